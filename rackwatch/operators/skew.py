@@ -1,0 +1,44 @@
+"""Finding the keys that hold too many rows for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A key with fewer rows than this is never split: one task gets through it in a moment.
+MIN_HEAVY_ROWS_SETTING = "spark.rackwatch.minHeavyKeyRows"
+DEFAULT_MIN_HEAVY_ROWS = 100_000
+
+# How many rows of the smallest heavy key the probe expects to see.
+_PROBE_ROWS = 200
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def heavy_key_condition(frame: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition for the rows of heavy keys, or None if there are no such keys.
+
+    A key is heavy if it would fill more than half of a shuffle task's fair share, so there are at
+    most twice as many heavy keys as tasks. They are spotted in a sample. The answer only chooses
+    between two exact ways of processing a key, so an unlucky sample costs time and never rows.
+    """
+    spark = frame.sparkSession
+    min_rows = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
+    most_keys = 2 * shuffle_tasks(spark)
+    rate = min(1.0, _PROBE_ROWS / min_rows)
+    key_hash = F.xxhash64(*keys)
+    largest = (
+        frame.sample(rate, seed=0)
+        .select(key_hash.alias("key_hash"))
+        .rollup("key_hash")
+        .count()
+        .where(F.col("count") >= min_rows * rate)
+        .orderBy(F.desc("count"))
+        .take(most_keys + 1)
+    )
+    rows_by_key = dict(largest)
+    all_rows = rows_by_key.pop(None, 0)
+    heavy = [key for key, rows in rows_by_key.items() if rows * most_keys > all_rows]
+    return key_hash.isin(heavy) if heavy else None

@@ -1,0 +1,181 @@
+"""Running totals and neighbours along ordered rows, however many rows one key holds.
+
+A plain window function sends all rows of a key to one task. A `Timeline` does that only for
+light keys. Heavy keys are cut into slices of consecutive rows by range partitioning. Each slice
+is windowed on its own and then corrected with what the slices before it add up to, which gives
+exactly the result of the plain window.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from rackwatch.operators.skew import heavy_key_condition
+from rackwatch.storage import pin
+
+_SLICE = "_slice"
+_IS_NEW = "_is_new"
+
+
+@dataclass(frozen=True)
+class Scan:
+    """A value gathered along a key's rows. Make one with the functions below."""
+
+    value: Column
+    gather: Callable[[Column], Column]
+    join: Callable[[Column, Column], Column]
+    own_row: bool = True
+    adjacent_only: bool = False
+    from_end: bool = False
+
+
+def total(value: Column) -> Scan:
+    """The sum up to and including this row."""
+    return Scan(value, F.sum, lambda near, far: F.coalesce(near + far, near, far))
+
+
+def highest(value: Column, own_row: bool = True) -> Scan:
+    """The maximum up to this row."""
+    return Scan(value, F.max, F.greatest, own_row)
+
+
+def latest(value: Column) -> Scan:
+    """The most recent value that is not null, this row's included."""
+    return Scan(value, _nearest, F.coalesce)
+
+
+def upcoming(value: Column) -> Scan:
+    """The next value that is not null, this row's included."""
+    return Scan(value, _nearest, F.coalesce, from_end=True)
+
+
+def previous(value: Column) -> Scan:
+    """The value in the row before. It must never be null; the first row of a key gets null."""
+    return Scan(value, _nearest, F.coalesce, adjacent_only=True)
+
+
+def following(value: Column) -> Scan:
+    """The value in the row after. It must never be null; the last row of a key gets null."""
+    return Scan(value, _nearest, F.coalesce, adjacent_only=True, from_end=True)
+
+
+def _nearest(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Rows grouped by `keys` and sorted by `order`, which must tell a key's rows apart."""
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    light: DataFrame | None
+    heavy: DataFrame | None
+    is_heavy: Column | None
+
+    @classmethod
+    def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """Order `frame`. Pass only the columns needed, since rows of heavy keys get written out.
+
+        Without keys the whole frame is one timeline, and it is always sliced.
+        """
+        is_heavy = heavy_key_condition(frame, keys) if keys else F.lit(True)
+        if is_heavy is None:
+            return cls(tuple(keys), tuple(order), frame, None, None)
+        ranges = frame.where(is_heavy).repartitionByRange(*keys, *order)
+        slices = pin(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(tuple(keys), tuple(order), frame.where(~is_heavy) if keys else None, slices, is_heavy)
+
+    def rows(self) -> DataFrame:
+        parts = (part.drop(_SLICE, _IS_NEW) for part in (self.light, self.heavy) if part is not None)
+        return reduce(DataFrame.unionByName, parts)
+
+    def apply(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        """Filter, add or drop columns, or explode. Columns that `change` does not name must stay."""
+        return self.within_slices(lambda rows, window: change(rows))
+
+    def with_columns(self, **columns: Column) -> "Timeline":
+        return self.apply(lambda rows: rows.withColumns(columns))
+
+    def within_slices(self, change: Callable[[DataFrame, WindowSpec], DataFrame]) -> "Timeline":
+        """Like `apply`, with a window over consecutive rows that may be only part of a key."""
+        light = None if self.light is None else change(self.light, self._window(self.keys))
+        heavy = None if self.heavy is None else change(self.heavy, self._window((*self.keys, _SLICE)))
+        return replace(self, light=light, heavy=heavy)
+
+    def refine(self, keys: Sequence[str] = (), order: Sequence[str] = ()) -> "Timeline":
+        """Add keys or tie-breakers, as needed after exploding rows."""
+        return replace(self, keys=(*self.keys, *keys), order=(*self.order, *order))
+
+    def pin_heavy(self) -> "Timeline":
+        """Write the heavy rows out again. Worth it after they shrank, since each scan rereads them."""
+        return self if self.heavy is None else replace(self, heavy=pin(self.heavy))
+
+    def prepend(self, earlier: DataFrame) -> "Timeline":
+        """Put a few rows per key before all others, whatever their order columns say."""
+        earlier = earlier.withColumn(_IS_NEW, F.lit(False))
+
+        def extended(part: DataFrame | None, extra: DataFrame) -> DataFrame | None:
+            if part is None:
+                return None
+            return part.withColumn(_IS_NEW, F.lit(True)).unionByName(extra, allowMissingColumns=True)
+
+        is_heavy = F.lit(False) if self.is_heavy is None else self.is_heavy
+        return replace(
+            self,
+            order=(_IS_NEW, *self.order),
+            light=extended(self.light, earlier.where(~is_heavy)),
+            heavy=extended(self.heavy, earlier.where(is_heavy).withColumn(_SLICE, F.lit(-1))),
+        )
+
+    def scan(self, **scans: Scan) -> "Timeline":
+        """Add one column per scan. All scans of one call share a single pass."""
+        light = None if self.light is None else self.light.withColumns(self._windowed(scans, self.keys))
+        heavy = None if self.heavy is None else self._scan_slices(scans)
+        return replace(self, light=light, heavy=heavy)
+
+    def _window(self, groups: Sequence[str], from_end: bool = False) -> WindowSpec:
+        return Window.partitionBy(*groups).orderBy(*(map(F.desc, self.order) if from_end else self.order))
+
+    def _windowed(self, scans: dict[str, Scan], groups: Sequence[str]) -> dict[str, Column]:
+        forwards = self._window(groups)
+
+        def column(scan: Scan) -> Column:
+            if scan.adjacent_only:
+                return (F.lead if scan.from_end else F.lag)(scan.value).over(forwards)
+            window = self._window(groups, from_end=True) if scan.from_end else forwards
+            reach = Window.currentRow if scan.own_row else -1
+            return scan.gather(scan.value).over(window.rowsBetween(Window.unboundedPreceding, reach))
+
+        return {name: column(scan) for name, scan in scans.items()}
+
+    def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
+        groups = (*self.keys, _SLICE)
+        carried = self._carried(scans)
+        windowed = self.heavy.withColumns(self._windowed(scans, groups)).withColumn("_group", F.struct(*groups))
+        # Range partitioning leaves at most one slice per task plus one per heavy key.
+        joined = windowed.join(F.broadcast(carried), "_group")
+        corrected = {name: scan.join(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
+        return joined.withColumns(corrected).drop("_group", "_carried")
+
+    def _carried(self, scans: dict[str, Scan]) -> DataFrame:
+        """One row per slice with what the key's other slices contribute to each scan."""
+        groups = (*self.keys, _SLICE)
+        position = F.struct(*self.order)
+
+        def summary(scan: Scan) -> Column:
+            if scan.gather is not _nearest:
+                return scan.gather(scan.value)
+            at_edge = F.min_by if scan.from_end else F.max_by
+            return at_edge(scan.value, F.when(scan.value.isNotNull(), position))
+
+        def from_other_slices(name: str, scan: Scan) -> Column:
+            slices = Window.partitionBy(*self.keys).orderBy(F.desc(_SLICE) if scan.from_end else _SLICE)
+            return scan.gather(F.col(name)).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+        summaries = self.heavy.groupBy(*groups).agg(*(summary(scan).alias(name) for name, scan in scans.items()))
+        carried = F.struct(*(from_other_slices(name, scan).alias(name) for name, scan in scans.items()))
+        return pin(summaries.select(F.struct(*groups).alias("_group"), carried.alias("_carried")))
