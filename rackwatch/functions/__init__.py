@@ -1 +1,5 @@
-"""Column expressions: times, numbers, payloads and message texts."""
+"""Column expressions for times, numbers, payloads and message texts.
+
+They take and return Spark SQL text. One call then hands a whole expression to Spark, whereas
+`Column` operators cost a round trip each, which adds up in jobs that plan every micro-batch.
+"""

@@ -3,18 +3,15 @@
 from datetime import timedelta
 from string import Formatter
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from rackwatch.functions.numbers import round_half_even
+from rackwatch.functions.sql import listed, literal
 from rackwatch.functions.times import MINUTE
 from rackwatch.rules import Rules, rule_setting
 from rackwatch.schema import CLOSED, RECOVERY_STARTED
 
 # The texts that operators receive.
 ALARM = (
-    "{severity} {title}\nServer: {server_id}\nRack: {rack_id}\n"
-    "Current: {value}\nThreshold: {threshold}\nStatus: OPEN"
+    "{severity} {title}\nServer: {server_id}\nRack: {rack_id}\nCurrent: {value}\nThreshold: {threshold}\nStatus: OPEN"
 )
 RECOVERING = (
     "RECOVERY STARTED: {incident_type} on server {server_id} ({rack_id}). "
@@ -30,30 +27,30 @@ TIMED_OUT = (
 )
 
 
-def incident_message(rules: Rules, timeout: timedelta) -> Column:
-    """The text of an event, from its type, severity, ids, `metric_value` and `threshold`."""
-    unit = rule_setting(rules, lambda rule: rule.unit)
+def incident_message(rules: Rules, timeout: timedelta) -> str:
+    """The text of an event, from its type, severity, ids, `metric_value` and its two thresholds."""
 
-    def quantity(number: Column) -> Column:
-        return F.format_string("%.1f%s", round_half_even(number, 1), unit)
+    def quantity(number: str) -> str:
+        return f"format_string('%.1f%s', {round_half_even(number, 1)}, {rule_setting(rules, 'unit')})"
 
-    parts = {name: F.col(name) for name in ("severity", "incident_type", "server_id", "rack_id")} | {
-        "title": F.translate("incident_type", "_", " "),
-        "value": quantity(F.col("metric_value")),
-        "threshold": quantity(F.col("threshold")),
-        "recovery_threshold": quantity(rule_setting(rules, lambda rule: float(rule.recovery_threshold))),
-        "minutes": F.lit(f"{timeout / MINUTE:g}"),
+    parts = {
+        "title": "translate(incident_type, '_', ' ')",
+        "value": quantity("metric_value"),
+        "threshold": quantity("threshold"),
+        "recovery_threshold": quantity("recovery_threshold"),
+        "minutes": literal(f"{timeout / MINUTE:g}"),
     }
-    return (
-        F.when(F.col("timed_out"), _filled(TIMED_OUT, parts))
-        .when(F.col("event_type") == CLOSED, _filled(RESOLVED, parts))
-        .when(F.col("event_type") == RECOVERY_STARTED, _filled(RECOVERING, parts))
-        .otherwise(_filled(ALARM, parts))
-    )
+    return f"""CASE
+        WHEN timed_out THEN {_filled(TIMED_OUT, parts)}
+        WHEN event_type = '{CLOSED}' THEN {_filled(RESOLVED, parts)}
+        WHEN event_type = '{RECOVERY_STARTED}' THEN {_filled(RECOVERING, parts)}
+        ELSE {_filled(ALARM, parts)}
+    END"""
 
 
-def _filled(template: str, parts: dict[str, Column]) -> Column:
+def _filled(template: str, parts: dict[str, str]) -> str:
+    """A placeholder that is not among `parts` stands for the column of its name."""
     pieces = []
     for text, name, _, _ in Formatter().parse(template):
-        pieces += [F.lit(text), parts[name]] if name else [F.lit(text)]
-    return F.concat(*pieces)
+        pieces += [literal(text), parts.get(name, name)] if name else [literal(text)]
+    return f"concat({listed(pieces)})"

@@ -1,33 +1,22 @@
-"""Rounding that goes by the exact value of a double."""
+"""Rounding and padding of numbers."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_HALF_MANTISSA = 2**27 + 1
 
-_HALF_MANTISSA = float(2**27 + 1)
 
-
-def round_half_even(value: Column, decimals: int) -> Column:
-    """Round to the nearest decimal; only exact halves go to the even neighbour.
+def round_half_even(value: str, decimals: int) -> str:
+    """Round a double to the nearest decimal; only exact halves go to the even neighbour.
 
     Spark's `round` and `bround` go by the printed form, in which 82.35 is a half although the
     double lies just below it. Scaling can produce such a false half as well, so for halves the
     rounding error of the product is recovered exactly (Dekker, 1971) and decides the direction.
     """
-    scale = 10.0**decimals
-    scaled = value * scale
-    spread = value * _HALF_MANTISSA
-    leading = spread - (spread - value)
-    error = (leading * scale - scaled) + (value - leading) * scale
-    is_half = F.abs(scaled - F.rint(scaled)) == 0.5
-    return F.rint(F.when(is_half, scaled + F.signum(error) / 4).otherwise(scaled)) / scale
-
-
-def ratio(part: Column | str, whole: Column | str) -> Column:
-    """`part / whole`, or null when `whole` is 0."""
-    return F.try_divide(part, whole)
+    scale = f"1e{decimals}"
+    scaled, spread = f"(({value}) * {scale})", f"(({value}) * {_HALF_MANTISSA})"
+    leading = f"({spread} - ({spread} - ({value})))"
+    error = f"({leading} * {scale} - {scaled}) + (({value}) - {leading}) * {scale}"
+    return f"(rint(if(abs({scaled} - rint({scaled})) = 0.5D, {scaled} + signum({error}) / 4, {scaled})) / {scale})"
 
 
-def zero_padded(number: Column, digits: int) -> Column:
+def zero_padded(number: str, digits: int) -> str:
     """Pad with leading zeros, without ever cutting a longer number."""
-    text = number.cast("string")
-    return F.lpad(text, F.greatest(F.length(text), F.lit(digits)), "0")
+    return f"lpad(string({number}), greatest(length(string({number})), {digits}), '0')"

@@ -1,100 +1,106 @@
 """Strict reading of JSON payloads.
 
-`from_json` alone is too forgiving for sensor data: it ignores whatever follows an object, takes
-"NaN" in quotes for a number and lets an earlier copy of a key stand in for a mistyped later one.
-Payloads in the senders' usual layout can show none of this and are parsed directly. In all
-others every string is first marked, so that its type is still known once it is parsed as text.
+`from_json` alone is too forgiving for sensor data: it ignores whatever follows an object, keeps
+the fields of a cut-off one, takes "NaN" in quotes for a number and lets an earlier copy of a key
+stand in for a mistyped later one. So its result is used only where none of this can have
+happened, which is nearly always. The other payloads are parsed again with every string marked,
+so that the type of each value is still known after it has been read as text.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from rackwatch.functions.sql import listed, literal, struct_of
 from rackwatch.schema import METRICS, PAYLOAD_SCHEMA, PAYLOAD_TEXT_KEYS
 
-_MARK = "'"
+_MARK = "#"
+_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken')"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _PLAIN_TEXT = r'"[ !#-\[\]-~]*+"'
 _PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?+"
-_USUAL_MEMBERS = [f'"{key}": ?{_PLAIN_TEXT}' for key in PAYLOAD_TEXT_KEYS] + [
-    f'"{metric}": ?{_PLAIN_NUMBER}' for metric in METRICS
-]
-_USUAL_LAYOUT = r"\A\{" + ", ?".join(_USUAL_MEMBERS) + r"\}\z"
 
 
-def has_usual_layout(text: Column) -> Column:
+def has_usual_layout(text: str) -> str:
     """Whether the payload has just the thirteen keys, in order, with plain text and numbers."""
-    return F.coalesce(text.rlike(_USUAL_LAYOUT), F.lit(False))
+    members = [f'"{key}": ?{_PLAIN_NUMBER if key in METRICS else _PLAIN_TEXT}' for key in PAYLOAD_SCHEMA.names]
+    layout = r"\A\{" + ", ?".join(members) + r"\}\z"
+    return f"coalesce({text} RLIKE {literal(layout)}, false)"
+
+
+def parse_quickly(text: str) -> str:
+    """The thirteen payload fields by the declared schema. Check the result with `is_trusted`."""
+    fields = listed(f"`{field.name}` {field.dataType.simpleString()}" for field in PAYLOAD_SCHEMA)
+    return f"from_json({text}, '{fields}, broken string', {_OPTIONS})"
 
 
-def parse_usual(text: Column) -> Column:
-    return F.from_json(text, PAYLOAD_SCHEMA)
+def is_trusted(text: str, parsed: str) -> str:
+    """Whether every value fitted its field, all numbers are finite and nothing trails the object."""
+    numbers = " + ".join(f"coalesce({parsed}.{metric}, 0)" for metric in METRICS)
+    checks = [
+        f"{parsed}.broken IS NULL",
+        f"abs({numbers}) < double('infinity')",
+        *(f"""NOT contains(coalesce({parsed}.{name}, ''), '"')""" for name in PAYLOAD_TEXT_KEYS),
+        f"octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1",
+        f"NOT contains({text}, 'INF') AND NOT contains({text}, '+Inf')",
+        f"is_valid_utf8({text})",
+    ]
+    return " AND ".join(checks)
 
 
-def parse_marked_fields(text: Column) -> Column:
+def parse_marked_fields(text: str) -> str:
     """Parse any payload for `fields_of`."""
-    fields = ", ".join(f"`{_MARK}{key}`: string" for key in PAYLOAD_SCHEMA.names)
+    fields = listed(f"`{_MARK}{key}`: string" for key in PAYLOAD_SCHEMA.names)
     return _parse_marked(text, f"struct<{fields}, last: string>")
 
 
-def parse_marked_members(text: Column) -> Column:
+def parse_marked_members(text: str) -> str:
     """Parse any payload for `members_of`."""
     return _parse_marked(text, "map<string, string>")
 
 
-def fields_of(parsed: Column) -> Column:
-    """The thirteen payload fields; a mistyped metric is null, and so is all of a broken payload."""
-    found = F.get(parsed["items"], 0)
-    texts = (_as_text(found[_MARK + key]).alias(key) for key in PAYLOAD_TEXT_KEYS)
-    numbers = (_as_number(found[_MARK + metric]).alias(metric) for metric in METRICS)
-    return F.when(_is_whole(parsed), F.struct(*texts, *numbers))
+def fields_of(parsed: str) -> str:
+    """Like `parse_quickly`; a mistyped metric is null, and so is all of a broken payload."""
+    tokens = {key: f"get({parsed}.items, 0).`{_MARK}{key}`" for key in PAYLOAD_SCHEMA.names}
+    fields = {key: _as_number(token) if key in METRICS else _as_text(token) for key, token in tokens.items()}
+    return f"if({_is_whole(parsed)}, {struct_of(fields | {'broken': 'string(NULL)'})}, NULL)"
 
 
-def members_of(parsed: Column) -> Column:
+def members_of(parsed: str) -> str:
     """The top-level keys in order, each with the kind of its value; null for a broken payload."""
-    members = F.transform(
-        F.map_entries(F.get(parsed["items"], 0)),
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(2)).alias("key"), _kind(member["value"]).alias("kind")
-        ),
-    )
-    return F.when(_is_whole(parsed), members)
+    member = struct_of({"key": "substr(entry.key, 2)", "kind": _kind("entry.value")})
+    return f"if({_is_whole(parsed)}, transform(map_entries(get({parsed}.items, 0)), entry -> {member}), NULL)"
 
 
-def _parse_marked(text: Column, item_type: str) -> Column:
+def _parse_marked(text: str, item_type: str) -> str:
     """Parse the payload as the first of two items; the second proves that nothing trails it."""
-    outside_strings = F.regexp_replace(text, f'"{_STRING_BODY}"?', "")
-    is_readable = F.is_valid_utf8(text) & ~outside_strings.rlike(r"INF|\+Inf")
-    marked = F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{_MARK}$1')
-    return F.from_json(
-        F.when(is_readable, F.concat(F.lit('{"items":['), marked, F.lit(',{"last":"item"}]}'))),
-        f"items array<{item_type}>, broken string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"},
-    )
+    any_string = literal(f'"({_STRING_BODY}"?)')
+    outside_strings = f"regexp_replace({text}, {any_string}, '')"
+    is_readable = f"is_valid_utf8({text}) AND {outside_strings} NOT RLIKE 'INF|[+]Inf'"
+    marked = f"""regexp_replace({text}, {any_string}, '"{_MARK}$1')"""
+    items = f"""concat('{{"items":[', {marked}, ',{{"last":"item"}}]}}')"""
+    return f"from_json(if({is_readable}, {items}, NULL), 'items array<{item_type}>, broken string', {_OPTIONS})"
 
 
-def _is_whole(parsed: Column) -> Column:
-    items = parsed["items"]
-    return parsed["broken"].isNull() & F.get(items, 0).isNotNull() & F.get(items, 1)["last"].isNotNull()
+def _is_whole(parsed: str) -> str:
+    first, second = f"get({parsed}.items, 0)", f"get({parsed}.items, 1)"
+    return f"{parsed}.broken IS NULL AND {first} IS NOT NULL AND {second}['last'] IS NOT NULL"
 
 
-def _as_text(token: Column) -> Column:
-    json_text = F.regexp_replace(token, f'"{_MARK}({_STRING_BODY}")', '"$1')
-    return (
-        F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
-        .when(token.startswith('"'), F.btrim(token, F.lit('"')))
-        .otherwise(json_text)
-    )
+def _as_text(token: str) -> str:
+    marked_string = literal(f'"{_MARK}({_STRING_BODY}")')
+    return f"""CASE
+        WHEN startswith({token}, '{_MARK}') THEN substr({token}, 2)
+        WHEN startswith({token}, '"') THEN btrim({token}, '"')
+        ELSE regexp_replace({token}, {marked_string}, '"$1')
+    END"""
 
 
-def _as_number(token: Column) -> Column:
+def _as_number(token: str) -> str:
     """Bare NaN and infinities come out of the parser in quotes; real strings carry the mark."""
-    return F.btrim(token, F.lit('"')).try_cast("double")
+    return f"""try_cast(btrim({token}, '"') AS double)"""
 
 
-def _kind(token: Column) -> Column:
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(_MARK), "string")
-        .when(_as_number(token).isNotNull(), "number")
-        .otherwise("other")
-    )
+def _kind(token: str) -> str:
+    return f"""CASE
+        WHEN {token} IS NULL THEN 'null'
+        WHEN startswith({token}, '{_MARK}') THEN 'string'
+        WHEN {_as_number(token)} IS NOT NULL THEN 'number'
+        ELSE 'other'
+    END"""

@@ -1,17 +1,18 @@
 """Time arithmetic in UTC. Nothing here depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from rackwatch.functions.sql import literal
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 TEN_MINUTES = timedelta(minutes=10)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-_WIRE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
-_ISO_TIME = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_WIRE_TIME = literal(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")
+_ISO_TIME = literal(r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)?\z")
 
 
 def micros(duration: timedelta) -> int:
@@ -19,41 +20,57 @@ def micros(duration: timedelta) -> int:
 
 
 def interval_text(duration: timedelta) -> str:
-    """A duration as Spark's windows and watermarks take it."""
+    """A duration as Spark's windows, watermarks and triggers take it."""
     return f"{micros(duration)} microseconds"
 
 
-def shifted(time: Column | str, by: timedelta) -> Column:
-    return F.timestamp_micros(F.unix_micros(time) + micros(by))
+def instant(time: datetime | None) -> str:
+    """A constant time. It must carry a time zone."""
+    return "timestamp(NULL)" if time is None else f"timestamp_micros({micros(time - EPOCH)})"
 
 
-def slot_start(time: Column | str, length: timedelta) -> Column:
+def shifted(time: str, by: timedelta) -> str:
+    return f"timestamp_micros(unix_micros({time}) + {micros(by)})"
+
+
+def slot_start(time: str, length: timedelta) -> str:
     """The start of the slot that holds `time`; slots are counted from 1970."""
-    instant = F.unix_micros(time)
-    return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(length))))
+    return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {micros(length)}))"
+
+
+def micros_between(start: str, end: str) -> str:
+    return f"(unix_micros({end}) - unix_micros({start}))"
+
+
+def seconds_between(start: str, end: str) -> str:
+    return f"({micros_between(start, end)} / 1e6)"
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
-    return F.unix_micros(end) - F.unix_micros(start)
+def at_least_apart(start: str, end: str, duration: timedelta) -> str:
+    return f"({micros_between(start, end)} >= {micros(duration)})"
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    return micros_between(start, end) / 1e6
+def date_text(time: str) -> str:
+    """The UTC date as YYYY-MM-DD."""
+    return f"string(date_from_unix_date(int(unix_micros({slot_start(time, DAY)}) div {micros(DAY)})))"
 
 
-def utc_date(time: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
+def hour_text(time: str) -> str:
+    """The UTC hour as YYYY-MM-DD-HH."""
+    hour = f"pmod(unix_micros({time}), {micros(DAY)}) div {micros(HOUR)}"
+    return f"concat({date_text(time)}, '-', lpad(string({hour}), 2, '0'))"
 
 
-def iso_text(time: Column | str) -> Column:
-    """Write a time as YYYY-MM-DDTHH:MM:SSZ, cutting off any fraction."""
-    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(time), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.concat(F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+def iso_text(time: str) -> str:
+    """A time as YYYY-MM-DDTHH:MM:SSZ, with any fraction cut off."""
+    wall_clock = f"timestampadd(SECOND, unix_seconds({time}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    return f"concat(replace(string({wall_clock}), ' ', 'T'), 'Z')"
 
 
-def parse_iso_time(text: Column) -> Column:
+def parse_iso_time(text: str) -> str:
     """Read an ISO 8601 date and time; no zone means UTC, and anything else gives null."""
-    spelled_out = F.regexp_replace(text, _ISO_TIME, "$1-$2-$3T$4:$5:$6.$7 $8")
-    with_seconds = F.replace(spelled_out, F.lit(":."), F.lit(":00."))
-    with_zone = F.replace(F.regexp_replace(with_seconds, r" \z", "Z"), F.lit(" "))
-    return F.when(text.rlike(_WIRE_TIME), text).when(text.rlike(_ISO_TIME), with_zone).try_cast("timestamp")
+    spelled_out = f"regexp_replace({text}, {_ISO_TIME}, '$1-$2-$3T$4:$5:$6.$7 $8')"
+    with_seconds = f"replace({spelled_out}, ':.', ':00.')"
+    with_zone = f"replace(regexp_replace({with_seconds}, ' $', 'Z'), ' ')"
+    standard_form = f"CASE WHEN {text} RLIKE {_WIRE_TIME} THEN {text} WHEN {text} RLIKE {_ISO_TIME} THEN {with_zone} END"
+    return f"try_cast({standard_form} AS timestamp)"

@@ -1,78 +1,63 @@
 """From payload bytes to typed readings, and from readings and events back to topic records."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rackwatch.functions import payloads
 from rackwatch.functions.numbers import round_half_even
+from rackwatch.functions.sql import literal, named, struct_of
 from rackwatch.functions.times import iso_text, parse_iso_time
-from rackwatch.schema import ID_FIELDS, INCIDENT_TOPIC, METRICS, TELEMETRY_TOPIC
-
-INCIDENT_EVENT_FIELDS = (
-    "incident_id",
-    "timestamp",
-    "server_id",
-    "rack_id",
-    "incident_type",
-    "severity",
-    "status",
-    "event_type",
-    "first_seen",
-    "last_seen",
-    "current_value",
-    "threshold",
-    "notification_required",
-    "message",
-)
-
-
-def decode_readings(
-    records: DataFrame, keep: Sequence[str] = ("partition_id", "msg_offset"), payload: str = "msg_value"
-) -> DataFrame:
+from rackwatch.schema import ID_FIELDS, INCIDENT_EVENT_FIELDS, INCIDENT_TOPIC, METRICS, RECORD_KEY, TELEMETRY_TOPIC
+
+
+def decode_readings(records: DataFrame, keep: Sequence[str] = RECORD_KEY, payload: str = "msg_value") -> DataFrame:
     """One row per record: the columns in `keep` and the thirteen fields of a reading.
 
     Nothing is rejected here. A payload that is no complete UTF-8 JSON object gives thirteen
     nulls, a mistyped metric or impossible time gives one, and unknown keys are ignored.
     """
-    text = F.col(payload).cast("string")
-    is_usual = F.col("_is_usual")
-    parsed = records.withColumn("_is_usual", payloads.has_usual_layout(text)).select(
-        *keep,
-        F.when(is_usual, payloads.parse_usual(text)).alias("_usual"),
-        F.when(~is_usual, payloads.parse_marked_fields(text)).alias("_unusual"),
+    text = f"string({payload})"
+    suspect = f"if({payloads.is_trusted(text, '_quick')}, NULL, {text})"
+    fields = f"if(_is_suspect, {payloads.fields_of('_strict')}, _quick)"
+    return (
+        records.selectExpr("*", f"{payloads.parse_quickly(text)} AS _quick")
+        .selectExpr(*keep, "_quick", f"{suspect} AS _suspect")
+        .selectExpr("*", "_suspect IS NOT NULL AS _is_suspect", f"{payloads.parse_marked_fields('_suspect')} AS _strict")
+        # Behind `inline`, later filters cannot be pushed into the parse and repeat it for each field.
+        .selectExpr(*keep, f"inline(array({fields}))")
+        .selectExpr(*keep, f"{parse_iso_time('timestamp')} AS event_time", *ID_FIELDS, *METRICS)
     )
-    # Behind `inline`, later filters cannot be pushed into the parse and repeat it for each field.
-    fields = parsed.select(*keep, F.inline(F.array(F.coalesce("_usual", payloads.fields_of(F.col("_unusual"))))))
-    return fields.select(*keep, parse_iso_time(F.col("timestamp")).alias("event_time"), *ID_FIELDS, *METRICS)
 
 
-def encode_readings(readings: DataFrame, keep: Sequence[str] = (), topic: str = TELEMETRY_TOPIC) -> DataFrame:
-    """Valid readings as senders write them: two decimals, and a whole number for the fan."""
+def capture_lines(files: DataFrame) -> DataFrame:
+    """The lines of files that hold more than blanks, each with its `file_name` and `line_no`."""
+    line_end, non_blank = literal(r"\r?\n"), literal(r"[^ \t]")
+    lines = files.selectExpr("file_name", f"posexplode(split(content, {line_end})) AS (position, line)")
+    return lines.where(f"line RLIKE {non_blank}").selectExpr("file_name", "position + 1L AS line_no", "line")
 
-    def on_wire(metric: str) -> Column:
-        if metric == "fan_speed":
-            return F.rint(metric).cast("long").alias(metric)
-        return round_half_even(F.col(metric), 2).alias(metric)
 
-    rounded = readings.select(*keep, iso_text("event_time").alias("timestamp"), *ID_FIELDS, *map(on_wire, METRICS))
-    return _records(rounded, keep, topic, ("timestamp", *ID_FIELDS, *METRICS))
+def decode_captures(files: DataFrame) -> DataFrame:
+    """One row per line of JSON-lines files: where it stands, its text and its thirteen fields."""
+    return decode_readings(capture_lines(files), keep=("file_name", "line_no", "line"), payload="line")
+
+
+def encode_readings(readings: DataFrame, keep: Sequence[str] = (), topic: str = TELEMETRY_TOPIC) -> DataFrame:
+    """Valid readings as senders write them: two decimals, and a whole number for the fan."""
+    metrics = {metric: round_half_even(metric, 2) for metric in METRICS} | {"fan_speed": "bigint(rint(fan_speed))"}
+    fields = {"timestamp": iso_text("event_time")} | {name: name for name in ID_FIELDS} | metrics
+    return _records(readings, keep, topic, fields)
 
 
 def encode_incident_events(events: DataFrame, keep: Sequence[str] = (), topic: str = INCIDENT_TOPIC) -> DataFrame:
     """Incident events as JSON records; takes both detected events and rows of the incident log."""
+    fields = {name: name for name in INCIDENT_EVENT_FIELDS}
     if "timestamp" not in events.columns:
-        times = {"timestamp": "event_time", "first_seen": "first_seen", "last_seen": "last_seen"}
-        events = events.withColumns({name: iso_text(source) for name, source in times.items()})
-    return _records(events, keep, topic, INCIDENT_EVENT_FIELDS)
+        fields |= {"timestamp": iso_text("event_time")} | {name: iso_text(name) for name in ("first_seen", "last_seen")}
+    return _records(events, keep, topic, fields)
 
 
-def _records(rows: DataFrame, keep: Sequence[str], topic: str, fields: Sequence[str]) -> DataFrame:
+def _records(rows: DataFrame, keep: Sequence[str], topic: str, fields: Mapping[str, str]) -> DataFrame:
     """Keyed by server, so that each server's records stay in order within one partition."""
-    return rows.select(
-        *keep,
-        F.lit(topic).alias("topic"),
-        F.col("server_id").cast("binary").alias("msg_key"),
-        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
-    )
+    payload = f"binary(to_json({struct_of(fields)}, map('ignoreNullFields', 'false')))"
+    return rows.select(*keep, *named(topic=literal(topic), msg_key="binary(server_id)", msg_value=payload))

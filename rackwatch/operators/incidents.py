@@ -1,4 +1,4 @@
-"""Incident detection: from valid readings to phases, events and current state.
+"""Incident detection: from valid readings to the phase of every server under every rule.
 
 Under each rule a server is NORMAL, WARNING, CRITICAL or in RECOVERY:
 
@@ -15,43 +15,40 @@ so a flooding server is spread over many tasks. The marks in a key's last row ar
 be kept to carry on later, which is how the streaming job uses the same code.
 """
 
-import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import timedelta
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, WindowSpec
-from pyspark.sql import functions as F
-
-from rackwatch.functions.messages import incident_message
-from rackwatch.functions.numbers import round_half_even, zero_padded
-from rackwatch.functions.times import iso_text, micros, micros_between, utc_date
-from rackwatch.operators.decoding import INCIDENT_EVENT_FIELDS
-from rackwatch.operators.timeline import Scan, Timeline, following, highest, latest, previous, total
-from rackwatch.rules import SILENCE, AlertRule, Rules, per_rule, rule_setting
-from rackwatch.schema import (
-    CLOSED,
-    CRITICAL,
-    ESCALATED,
-    NORMAL,
-    OPENED,
-    RECOVERY,
-    RECOVERY_STARTED,
-    STORED_ORDER,
-    UNKNOWN_RACK,
-    WARNING,
-)
-
-COUNTERS = ("consecutive_warning", "consecutive_critical", "consecutive_recovery")
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+
+from rackwatch.functions.sql import columns, listed, named
+from rackwatch.functions.times import at_least_apart, instant
+from rackwatch.rules import AlertRule, Rules, per_rule, rule_setting, rule_values
+from rackwatch.scaling.skew import reusable
+from rackwatch.scaling.timeline import Scan, Timeline, following, highest, latest, previous, total
+from rackwatch.schema import CLOSED, ESCALATED, OPENED, RECOVERY_STARTED, STORED_ORDER
+
+# A band takes two bits, so one bigint holds a reading's bands under this many rules.
+_RULES_PER_WORD = 31
+
+Scanner = Callable[..., Timeline]
 
 
 def band_counters(readings: DataFrame, rules: Rules, order: Sequence[str] = STORED_ORDER) -> DataFrame:
-    """Every reading under every rule, with its band and the three confirmation counters."""
-    timeline = Timeline.of(readings.select("server_id", *order, *_values_and_bands(rules)), ["server_id"], order)
-    by_rule = timeline.apply(lambda rows: rows.select("*", per_rule(rules, _value_and_band)))
-    counted = _count_bands(by_rule.refine(keys=["incident_type"]).with_columns(skipped=F.lit(0)))
-    return counted.rows().select(*order[1:], "incident_type", "server_id", "metric_value", "band", *COUNTERS)
+    """Every reading under every rule, with its band and the three confirmation counters.
+
+    The rules are followed side by side, so the readings are sorted once and fanned out last.
+    """
+    suffixes = [f"_{n}" for n in range(len(rules))]
+    timeline = (
+        Timeline.of(readings.select("server_id", *order, *named(**rule_values(rules))), ["server_id"], order)
+        .with_columns(**{f"band_{n}": rule.band(f"value_{n}") for n, rule in enumerate(rules)})
+        .scan(step=total("1"), **{f"calm_count{suffix}": total(f"int(band{suffix} = 'R')") for suffix in suffixes})
+        .scan(**{name: scan for suffix in suffixes for name, scan in _run_starts(suffix).items()})
+    )
+    by_rule = per_rule(rules, lambda n, rule: {"metric_value": f"value_{n}", "band": f"band_{n}", **_counters(f"_{n}")})
+    counted = timeline.rows().select(*order[1:], "server_id", by_rule)
+    return counted.select(*order[1:], "incident_type", "server_id", "metric_value", "band", *_counters())
 
 
 def trace_incidents(
@@ -60,283 +57,181 @@ def trace_incidents(
     order: Sequence[str] = STORED_ORDER,
     *,
     timeout: timedelta | None = None,
-    clock: Column | None = None,
+    clock: datetime | None = None,
     saved: DataFrame | None = None,
     with_peaks: bool = False,
 ) -> DataFrame:
-    """Follow every server under every rule. The other functions here read the result.
+    """Follow every server under every rule. `incident_views` turns the result into reports.
 
-    It has a row for each reading that matters under a rule, with the state after it. `order` must
-    include `event_time` and tell a server's readings apart. With a `timeout`, a silence that long
-    adds a `timed_out` row; `clock` is the present time, against which each last reading is held.
-    `saved` holds the `is_last` rows of an earlier trace, to be continued with these readings.
+    The trace has a row for each reading that matters under a rule, with the state after it and
+    the `event_type` that it causes, if any. `order` starts with `event_time` and must tell a
+    server's readings apart. With a `timeout`, a silence that long adds a `timed_out` row; `clock`
+    is the present time, against which each server's last reading is held. `saved` holds the
+    `is_last` rows of an earlier trace, to be continued; they come first and are marked `resumed`.
     """
-    timeline = _eventful_readings(readings, rules, order)
-    if saved is not None:
-        in_force = saved.where(F.col("incident_type").isin([rule.incident_type for rule in rules]))
-        reading = ("server_id", "incident_type", "rack_id", *order, "metric_value", "band")
-        timeline = timeline.prepend(in_force.select(*reading, F.struct("*").alias("saved")))
-    timeline = _count_bands(timeline, heard_at=highest(F.col("event_time")), next_time=following(F.col("event_time")))
-    timeline = _add_timeouts(timeline, timeout, clock)
-    timeline = _find_events(_find_phases(timeline, rules))
-    timeline = _name_incidents(timeline, order)
-    if with_peaks:
-        timeline = _advance(timeline, peak=highest(F.struct("incident_no", "metric_value")))
-    return timeline.rows().drop("saved")
-
-
-def incident_events(
-    trace: DataFrame, rules: Rules, keep: Sequence[str] = ("reading_id",), timeout: timedelta = SILENCE
-) -> DataFrame:
-    """One row per change of phase: the columns in `keep` and the fourteen fields of an event."""
-    is_critical = F.col("severity") == CRITICAL
-    threshold = F.when(is_critical, rule_setting(rules, lambda rule: float(rule.critical_threshold))).otherwise(
-        rule_setting(rules, lambda rule: float(rule.warning_threshold))
-    )
-    events = trace.where(F.col("event_type").isNotNull()).withColumn("threshold", threshold)
-    fields = {
-        "incident_id": _incident_id(rules),
-        "timestamp": iso_text("event_time"),
-        "rack_id": F.when(F.col("timed_out"), UNKNOWN_RACK).otherwise(F.col("rack_id")),
-        "status": _status(),
-        "first_seen": iso_text("opening.event_time"),
-        "last_seen": iso_text("event_time"),
-        "current_value": round_half_even(F.col("metric_value"), 2),
-        "threshold": round_half_even(F.col("threshold"), 2),
-        "message": incident_message(rules, timeout),
-    }
-    return events.select(*keep, *(fields.get(name, F.col(name)).alias(name) for name in INCIDENT_EVENT_FIELDS))
-
-
-def number_across_fleet(trace: DataFrame, rules: Rules, order: Sequence[str] = STORED_ORDER) -> DataFrame:
-    """The events of a trace, with incidents numbered 1, 2, 3 over the whole fleet as they opened."""
-    opened_at = {f"opening_{name}": F.col("opening")[name] for name in order}
-    rule_rank = rule_setting(rules, list(rules).index)
-    events = trace.where(F.col("event_type").isNotNull()).select(
-        *order,
-        *("server_id", "rack_id", "incident_type", "metric_value", "phase", "severity"),
-        *("event_type", "notification_required", "timed_out", "opening", "step"),
-        *(column.alias(name) for name, column in opened_at.items()),
-        rule_rank.alias("rule_rank"),
-    )
-    by_opening = Timeline.of(events, [], [*opened_at, "rule_rank", "step", "timed_out"])
-    return by_opening.scan(incident_no=total((F.col("event_type") == OPENED).cast("long"))).rows()
-
-
-def current_states(trace: DataFrame) -> DataFrame:
-    """Where every server stands under every rule after its last reading."""
-    return trace.where("is_last").select(
-        "server_id",
-        "incident_type",
-        "phase",
-        _status().alias("status"),
-        F.when(F.col("phase") != NORMAL, F.col("severity")).alias("severity"),
-        F.col("opening.event_time").alias("first_seen"),
-        F.col("event_time").alias("last_seen"),
-        F.col("metric_value").alias("current_value"),
-        *COUNTERS,
-        "has_notified",
+    timeline = _turning_points(readings, rules, order, timeout, with_peaks).with_columns(resumed="false")
+    if saved is None:
+        timeline, scan = timeline.reconsider(), Timeline.scan
+    else:
+        timeline, scan = _resume(timeline, saved, rules), _scan_onwards(saved)
+    timeline = scan(
+        timeline,
+        step=total("weight"),
+        calm_count=total("if(band = 'R', weight, 0)"),
+        heard_at=highest("event_time"),
+        next_time=following("event_time"),
     )
-
-
-def stale_closures(trace: DataFrame, rules: Rules, clock: Column, timeout: timedelta = SILENCE) -> DataFrame:
-    """Closing events for the incidents whose server has been silent for `timeout` at `clock`."""
-    is_silent = micros_between("heard_at", clock) >= micros(timeout)
-    stale = trace.where(F.col("is_last") & (F.col("phase") != NORMAL) & is_silent)
-    closing = {"phase": NORMAL, "event_type": CLOSED, "timed_out": True, "notification_required": False}
-    return incident_events(stale.withColumns({name: F.lit(value) for name, value in closing.items()}), rules, (), timeout)
-
-
-def ends_record() -> Column:
-    """Whether a row of a trace is the newest one of an incident."""
-    is_open = F.col("phase") != NORMAL
-    return F.col("event_type").eqNullSafe(CLOSED) | (is_open & (F.col("is_last") | F.col("next_opens")))
-
-
-def incident_records(trace: DataFrame, ids: Sequence[str] = ("reading_id",)) -> DataFrame:
-    """One current row per incident, known by the `ids` of its opening reading. Needs peaks."""
-    opening = F.col("opening")
-    return trace.where(ends_record()).select(
-        *(opening[name].alias(f"opening_{name}") for name in ids),
-        "incident_type",
-        "server_id",
-        "rack_id",
-        "severity",
-        _status().alias("status"),
-        opening["event_time"].alias("first_seen"),
-        F.col("event_time").alias("last_seen"),
-        F.col("metric_value").alias("current_value"),
-        F.col("peak.metric_value").alias("peak_value"),
-        (F.col("step") - opening["step"] + 1).alias("reading_count"),
-        (F.col("notified_at") >= opening["step"]).alias("notified"),
-        ((F.col("phase") != NORMAL) & ~F.col("is_last")).alias("superseded"),
+    timeline = scan(timeline, **_run_starts()).with_columns(**_counters(), timed_out="false")
+    if timeout is not None:
+        timeline = _add_timeouts(timeline, timeout, clock)
+    timeline = _find_events(_find_phases(timeline, rules, scan))
+    opens = f"event_type <=> '{OPENED}'"
+    timeline = scan(
+        timeline,
+        incident_no=total(f"int({opens})"),
+        opening=latest(f"if({opens}, struct({listed(order)}, step), NULL)"),
+        severity=latest("if(phase IN ('WARNING', 'CRITICAL'), phase, NULL)"),
+        notified_at=_last_seen("notification_required"),
+        next_opens=following(opens),
     )
+    if with_peaks:
+        timeline = scan(timeline, peak=highest("struct(incident_no, metric_value)"))
+    return timeline.rows()
 
 
-def _values_and_bands(rules: Rules) -> list[Column]:
-    return [
-        column
-        for position, rule in enumerate(rules)
-        for column in (rule.value().alias(f"value_{position}"), rule.band().alias(f"band_{position}"))
-    ]
-
-
-def _value_and_band(position: int, rule: AlertRule) -> dict[str, Column]:
-    return {"metric_value": F.col(f"value_{position}"), "band": F.col(f"band_{position}")}
-
-
-def _eventful_readings(readings: DataFrame, rules: Rules, order: Sequence[str]) -> Timeline:
-    """One row per reading and rule, without the readings deep inside a run of R.
+def _turning_points(
+    readings: DataFrame, rules: Rules, order: Sequence[str], timeout: timedelta | None, with_peaks: bool
+) -> Timeline:
+    """One row per reading and rule, without the readings deep inside a run of one band.
 
-    Those are most readings, and they cannot change anything: a server is NORMAL after a few of
-    them. Leaving them out before fanning out to the rules saves most of the work. `skipped` says
-    how many were left out before a row, so that counters stay exact.
+    Those are nearly all readings, and they cannot change anything: whatever a run confirms, its
+    first few readings do. Leaving them out before fanning out to the rules saves most of the
+    work. A row's `weight` counts itself and the readings left out just before it, which share its
+    band, so all counters stay exact. Where peaks are wanted, only runs of R are shortened.
     """
-    settled_after = max(2, *(rule.recovery_count for rule in rules))
-    bits = [1 << position % 62 for position in range(len(rules))]
-    stirred = reduce(
-        Column.bitwiseOR,
-        (F.when(rule.band() == "R", 0).otherwise(bit).cast("long") for rule, bit in zip(rules, bits)),
-    )
-    values = [rule.value().alias(f"value_{position}") for position, rule in enumerate(rules)]
-    wide = readings.select("server_id", "rack_id", *order, *values, stirred.alias("stirred"))
-
-    def under_rule(position: int, rule: AlertRule) -> dict[str, Column]:
-        value = F.col(f"value_{position}")
-        matters = F.col("stirred").bitwiseAND(bits[position]) != 0
-        return {"metric_value": value, "band": rule.band(value), "matters": matters}
-
-    def thinned(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        row_no = F.row_number().over(window)
-        at_edge = (row_no <= settled_after) | F.lead("server_id").over(window).isNull()
-        lately = F.bit_or("stirred").over(window.rowsBetween(-settled_after, 0))
-        marked = rows.withColumns({"row_no": row_no, "stirred": F.when(at_edge, -1).otherwise(lately)})
-        fanned_out = marked.where(F.col("stirred") != 0).select("*", per_rule(rules, under_rule))
-        return fanned_out.where("matters").drop("matters", "stirred", *(f"value_{n}" for n in range(len(rules))))
-
-    def with_skipped(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("skipped", F.col("row_no") - F.lag("row_no", 1, 0).over(window) - 1).drop("row_no")
-
-    by_rule = Timeline.of(wide, ["server_id"], order).within_slices(thinned).refine(keys=["incident_type"])
-    return by_rule.within_slices(with_skipped).pin_heavy()
-
+    depth = max(2, *(max(rule.warning_count, rule.critical_count, rule.recovery_count) for rule in rules))
+    values = rule_values(rules)
+    places = [(f"bands_{n // _RULES_PER_WORD}", 2 * (n % _RULES_PER_WORD)) for n in range(len(rules))]
+    words: dict[str, str] = {}
+    for rule, value, (word, shift) in zip(rules, values, places):
+        words[word] = f"{words.get(word, '0L')} + shiftleft(bigint({rule.band(value, (3, 2, 0, 1))}), {shift})"
+
+    def under_rule(n: int, rule: AlertRule) -> dict[str, str]:
+        word, shift = places[n]
+        matters = f"at_edge OR ({word} & {3 << shift}L) != 0"
+        return {"metric_value": f"value_{n}", "band": rule.band(f"value_{n}"), "matters": matters}
+
+    def shortened(rows: DataFrame, window: str) -> DataFrame:
+        nearby = f"OVER ({window} ROWS BETWEEN {depth} PRECEDING AND 1 FOLLOWING)"
+        varying = {
+            word: f"bit_or({word}) {nearby}" + ("" if with_peaks else f" ^ bit_and({word}) {nearby}") for word in words
+        }
+        row_no, before, after = (f"{f} OVER ({window})" for f in ("row_number()", "lag(event_time)", "lead(event_time)"))
+        edges = [f"{row_no} <= {depth}", f"{after} IS NULL"]
+        if timeout is not None:
+            edges += [at_least_apart(before, "event_time", timeout), at_least_apart("event_time", after, timeout)]
+        return (
+            rows.withColumns(columns(**words))
+            .withColumns(columns(row_no=row_no, at_edge=" OR ".join(edges), **varying))
+            .where(" OR ".join(["at_edge", *(f"{word} != 0" for word in words)]))
+            .select("*", per_rule(rules, under_rule))
+            .where("matters")
+        )
+
+    def weighted(rows: DataFrame, window: str) -> DataFrame:
+        helpers = {"row_no", "at_edge", "matters", *words, *values}
+        kept = [name for name in rows.columns if name not in helpers]
+        return rows.selectExpr(*kept, f"row_no - lag(row_no, 1, 0) OVER ({window}) AS weight")
+
+    by_server = Timeline.of(readings.select("server_id", "rack_id", *order, *named(**values)), ["server_id"], order)
+    return by_server.within_slices(shortened).refine(keys=["incident_type"]).within_slices(weighted)
+
+
+def _resume(timeline: Timeline, saved: DataFrame, rules: Rules) -> Timeline:
+    """Put each key's saved row before its new ones, even if some of those are older."""
+    in_force = saved.where(saved["incident_type"].isin([rule.incident_type for rule in rules]))
+    earlier = in_force.withColumns(columns(resumed="true", is_new="false"))
+    later = reusable(timeline.with_columns(is_new="true").rows())
+    return Timeline.of(later.unionByName(earlier, allowMissingColumns=True), timeline.keys, ["is_new", *timeline.order])
+
+
+def _scan_onwards(saved: DataFrame) -> Scanner:
+    """Like `Timeline.scan`, but each running value starts from the one in the saved row."""
+
+    def onwards(name: str, scan: Scan) -> Scan:
+        if scan.kind == "neighbour" or name not in saved.columns:
+            return scan
+        return replace(scan, value=f"if(resumed, {name}, {scan.value})")
+
+    return lambda timeline, **scans: timeline.scan(**{name: onwards(name, scan) for name, scan in scans.items()})
+
+
+def _last_seen(condition: str, counter: str = "step") -> Scan:
+    """The counter's value in the latest row that meets the condition, or 0 if none has."""
+    return highest(f"if({condition}, {counter}, 0)")
 
-def _advance(timeline: Timeline, **scans: Scan) -> Timeline:
-    """Scan, starting each running value from its saved one where there is any."""
-    if "saved" in timeline.columns:
-        saved = F.col("saved")
-        known = timeline.schema["saved"].dataType.names
-        for name, scan in scans.items():
-            if name in known and not scan.adjacent_only:
-                scans[name] = replace(scan, value=F.when(saved.isNotNull(), saved[name]).otherwise(scan.value))
-    return timeline.scan(**scans)
 
+def _run_starts(suffix: str = "") -> dict[str, Scan]:
+    return {
+        f"breach_from{suffix}": _last_seen(f"band{suffix} IN ('R', 'N')"),
+        f"critical_from{suffix}": _last_seen(f"band{suffix} != 'C'"),
+        f"calm_from{suffix}": _last_seen(f"band{suffix} IN ('W', 'C')", f"calm_count{suffix}"),
+    }
 
-def _is_saved(timeline: Timeline) -> Column:
-    return F.col("saved").isNotNull() if "saved" in timeline.columns else F.lit(False)
 
+def _counters(suffix: str = "") -> dict[str, str]:
+    return {
+        "consecutive_warning": f"step - breach_from{suffix}",
+        "consecutive_critical": f"step - critical_from{suffix}",
+        "consecutive_recovery": f"calm_count{suffix} - calm_from{suffix}",
+    }
 
-def _last_seen(condition: Column, counter: str = "step") -> Scan:
-    """The counter's value in the latest row that meets the condition, or 0 if none has."""
-    return highest(F.when(condition, F.col(counter)).otherwise(0))
 
+def _add_timeouts(timeline: Timeline, timeout: timedelta, clock: datetime | None) -> Timeline:
+    """Repeat the reading before each silence as a `timed_out` row."""
+    falls_silent = at_least_apart("heard_at", f"coalesce(next_time, {instant(clock)})", timeout)
+    repeated = timeline.with_columns(timed_out=f"explode(if({falls_silent}, array(false, true), array(false)))")
+    return repeated.refine(order=["timed_out"]).with_columns(resumed="resumed AND NOT timed_out")
 
-def _count_bands(timeline: Timeline, **more: Scan) -> Timeline:
-    band = F.col("band")
-    is_breach = band.isin("W", "C")
-    calm = F.col("skipped") + (band == "R").cast("long")
-    timeline = _advance(timeline, step=total(F.lit(1)), calm_count=total(calm), **more)
-    return _advance(
-        timeline,
-        breach_from=_last_seen(~is_breach),
-        critical_from=_last_seen(band != "C"),
-        calm_from=_last_seen(is_breach, "calm_count"),
-    ).with_columns(
-        consecutive_warning=F.col("step") - F.col("breach_from"),
-        consecutive_critical=F.col("step") - F.col("critical_from"),
-        consecutive_recovery=F.col("calm_count") - F.col("calm_from"),
-    )
 
+def _find_phases(timeline: Timeline, rules: Rules, scan: Scanner) -> Timeline:
+    def confirmed(band: str, kind: str) -> str:
+        return f"(band = '{band}' AND consecutive_{kind} >= {rule_setting(rules, f'{kind}_count')})"
 
-def _add_timeouts(timeline: Timeline, timeout: timedelta | None, clock: Column | None) -> Timeline:
-    """Repeat the reading before each silence as a `timed_out` row."""
-    if timeout is None:
-        return timeline.with_columns(timed_out=F.lit(False))
-    silent_until = F.col("next_time") if clock is None else F.coalesce("next_time", clock)
-    falls_silent = micros_between("heard_at", silent_until) >= micros(timeout)
-    copies = F.when(falls_silent, F.lit([False, True])).otherwise(F.lit([False]))
-    timeline = timeline.with_columns(timed_out=F.explode(copies)).refine(order=["timed_out"])
-    if "saved" in timeline.columns:
-        timeline = timeline.with_columns(saved=F.when(~F.col("timed_out"), F.col("saved")))
-    return timeline
-
-
-def _find_phases(timeline: Timeline, rules: Rules) -> Timeline:
-    def confirmed(band: str, counter: str, count: str) -> Column:
-        return (F.col("band") == band) & (F.col(counter) >= rule_setting(rules, operator.attrgetter(count)))
-
-    is_critical = confirmed("C", "consecutive_critical", "critical_count")
-    is_alarm = is_critical | confirmed("W", "consecutive_warning", "warning_count")
-    timeline = _advance(
+    is_critical = confirmed("C", "critical")
+    is_alarm = f"{is_critical} OR {confirmed('W', 'warning')}"
+    timeline = scan(
         timeline,
         alarm_at=_last_seen(is_alarm),
         critical_at=_last_seen(is_critical),
-        calm_at=_last_seen(F.col("band") == "R"),
+        calm_at=_last_seen("band = 'R'"),
         calm_count_at_alarm=_last_seen(is_alarm, "calm_count"),
     )
-    was_recovering = F.col("calm_count") - F.col("calm_count_at_alarm") > 1
-    settles = confirmed("R", "consecutive_recovery", "recovery_count") & was_recovering
-    timeline = _advance(timeline, normal_at=_last_seen(settles | F.col("timed_out")))
-    return timeline.with_columns(
-        phase=F.when(F.col("normal_at") >= F.col("alarm_at"), NORMAL)
-        .when(F.col("calm_at") > F.col("alarm_at"), RECOVERY)
-        .when(F.col("critical_at") > F.greatest("calm_at", "normal_at"), CRITICAL)
-        .otherwise(WARNING),
-        has_notified=F.col("critical_at") > F.col("normal_at"),
+    settles = f"{confirmed('R', 'recovery')} AND calm_count - calm_count_at_alarm > 1"
+    return scan(timeline, normal_at=_last_seen(f"{settles} OR timed_out")).with_columns(
+        phase="""CASE
+            WHEN normal_at >= alarm_at THEN 'NORMAL'
+            WHEN calm_at > alarm_at THEN 'RECOVERY'
+            WHEN critical_at > greatest(calm_at, normal_at) THEN 'CRITICAL'
+            ELSE 'WARNING'
+        END""",
+        has_notified="critical_at > normal_at",
     )
 
 
 def _find_events(timeline: Timeline) -> Timeline:
-    """An event is a change of phase. The events of a saved row have been emitted before."""
-    timeline = timeline.scan(
-        phase_before=previous(F.col("phase")),
-        had_notified=previous(F.col("has_notified")),
-        has_next=following(F.lit(True)),
-    )
-    phase, before = F.col("phase"), F.coalesce("phase_before", F.lit(NORMAL))
-    is_new = ~_is_saved(timeline)
-    event_type = (
-        F.when(phase == NORMAL, CLOSED)
-        .when(phase == RECOVERY, RECOVERY_STARTED)
-        .when((phase == CRITICAL) & (before != NORMAL), ESCALATED)
-        .otherwise(OPENED)
+    """An event is a change of phase. The events of a resumed row have been emitted before."""
+    neighbours = timeline.scan(
+        phase_before=previous("phase"), had_notified=previous("has_notified"), next_step=following("step")
     )
-    return timeline.with_columns(
-        event_type=F.when(is_new & (phase != before), event_type),
-        notification_required=is_new & F.col("has_notified") & ~F.col("had_notified").eqNullSafe(True),
-        is_last=F.col("has_next").isNull(),
-    )
-
-
-def _name_incidents(timeline: Timeline, order: Sequence[str]) -> Timeline:
-    opens = F.col("event_type").eqNullSafe(OPENED)
-    return _advance(
-        timeline,
-        incident_no=total(opens.cast("long")),
-        opening=latest(F.when(opens, F.struct(*order, "step"))),
-        severity=latest(F.when(F.col("phase").isin(WARNING, CRITICAL), F.col("phase"))),
-        notified_at=_last_seen(F.col("notification_required")),
-        next_opens=following(opens),
+    return neighbours.with_columns(
+        event_type=f"""CASE
+            WHEN resumed OR phase = coalesce(phase_before, 'NORMAL') THEN NULL
+            WHEN phase = 'NORMAL' THEN '{CLOSED}'
+            WHEN phase = 'RECOVERY' THEN '{RECOVERY_STARTED}'
+            WHEN phase = 'CRITICAL' AND phase_before != 'NORMAL' THEN '{ESCALATED}'
+            ELSE '{OPENED}'
+        END""",
+        notification_required="has_notified AND NOT (resumed OR had_notified <=> true)",
+        is_last="next_step IS NULL",
     )
-
-
-def _status() -> Column:
-    phase = F.col("phase")
-    return F.when(phase == NORMAL, "CLOSED").when(phase == RECOVERY, "RECOVERING").otherwise("OPEN")
-
-
-def _incident_id(rules: Rules) -> Column:
-    """INC-yyyymmdd-server-code-number, dated by the opening."""
-    day = F.replace(utc_date("opening.event_time").cast("string"), F.lit("-"))
-    code = rule_setting(rules, lambda rule: rule.id_code)
-    return F.concat_ws("-", F.lit("INC"), day, "server_id", code, zero_padded(F.col("incident_no"), 4))

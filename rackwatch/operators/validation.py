@@ -1,14 +1,23 @@
 """Which readings can be trusted, why the others cannot, and what can be repaired."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
 
+from rackwatch.functions.sql import columns, fan_out, listed, literal, named, struct_of
 from rackwatch.schema import DECISION_FIELDS, ID_FIELDS, ID_PATTERNS, METRIC_BOUNDS, METRICS, READING_FIELDS
 
+# Plain comparisons that Parquet can evaluate. NaN sorts above every bound and so fails.
+_MEETS_RULES = " AND ".join(
+    [
+        "event_time IS NOT NULL",
+        *(f"{name} IS NOT NULL AND {name} != ''" for name in ID_FIELDS),
+        *(f"{name} >= {low}D AND {name} <= {high}D" for name, (low, high) in METRIC_BOUNDS.items()),
+    ]
+)
+
+# Whether a reading has a time, both ids and every metric in range. Never null.
+IS_VALID = f"coalesce({_MEETS_RULES}, false)"
+
 
 def require_reading_schema(readings: DataFrame) -> None:
     """Refuse input that lacks a field, has a metric that is no double, or carries verdicts."""
@@ -20,106 +29,86 @@ def require_reading_schema(readings: DataFrame) -> None:
         raise ValueError("not raw telemetry: " + "; ".join(problems))
 
 
-def is_valid() -> Column:
-    """Whether a reading has a time, both ids and every metric in range. Never null."""
-    return F.coalesce(_meets_rules(), F.lit(False))
+def with_verdict(readings: DataFrame) -> DataFrame:
+    """All readings, with `is_valid`."""
+    require_reading_schema(readings)
+    return readings.withColumns(columns(is_valid=IS_VALID))
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
     require_reading_schema(readings)
-    return readings.where(_meets_rules())
+    return readings.where(_MEETS_RULES)
 
 
-def split_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid readings, and the others with `is_valid`. Every row is in exactly one of them."""
-    return valid_readings(readings), readings.where(~is_valid()).withColumn("is_valid", F.lit(False))
+def quarantined_readings(readings: DataFrame) -> DataFrame:
+    """Exactly the rows that `valid_readings` leaves out, a null metric included, with `is_valid`."""
+    return with_verdict(readings).where("NOT is_valid")
 
 
-def failed_fields() -> Column:
+def failed_fields() -> str:
     """The names of the fields that break their rule, in alphabetical order, joined by commas."""
-    return F.concat_ws(",", *(F.when(_defect(name).isNotNull(), name) for name in sorted(READING_FIELDS)))
+    names = listed(f"if({_defect(name)} IS NULL, NULL, '{name}')" for name in sorted(READING_FIELDS))
+    return f"concat_ws(',', {names})"
 
 
 def reject_counts(readings: DataFrame) -> DataFrame:
     """Rejected readings per field and defect, and how many of them have no other defect."""
-    defects = (F.struct(F.lit(name).alias("field_name"), _defect(name).alias("reason")) for name in READING_FIELDS)
+    defects = listed(struct_of({"field_name": literal(name), "reason": _defect(name)}) for name in READING_FIELDS)
     return (
-        readings.where(~is_valid())
-        .select(F.filter(F.array(*defects), lambda defect: defect["reason"].isNotNull()).alias("defects"))
-        .select(F.inline("defects"), (F.size("defects") == 1).alias("is_sole"))
+        quarantined_readings(readings)
+        .selectExpr(f"filter(array({defects}), defect -> defect.reason IS NOT NULL) AS defects")
+        .selectExpr("inline(defects)", "size(defects) = 1 AS is_sole")
         .groupBy("field_name", "reason")
-        .agg(F.count("*").alias("reading_count"), F.count_if("is_sole").alias("sole_cause_count"))
+        .agg(*named(reading_count="count(*)", sole_cause_count="count_if(is_sole)"))
     )
 
 
 def misspelled_ids(readings: DataFrame) -> DataFrame:
     """Server and rack ids that are present but break the naming standard."""
 
-    def misspelled(name: str) -> Column:
-        return (F.col(name) != "") & ~F.col(name).rlike(rf"\A{ID_PATTERNS[name]}\z")
+    def misspelled(name: str) -> dict[str, str]:
+        pattern = literal(rf"\A({ID_PATTERNS[name]})?\z")
+        return {"field_name": literal(name), "id_value": f"if({name} RLIKE {pattern}, NULL, {name})"}
 
-    ids = (
-        F.struct(F.lit(name).alias("field_name"), F.when(misspelled(name), F.col(name)).alias("id_value"))
-        for name in ID_FIELDS
-    )
     return (
-        readings.where(reduce(operator.or_, map(misspelled, ID_FIELDS)))
-        .select(F.inline(F.array(*ids)), "received_at")
-        .where(F.col("id_value").isNotNull())
+        readings.select(fan_out(map(misspelled, ID_FIELDS)), "received_at")
+        .where("id_value IS NOT NULL")
         .groupBy("field_name", "id_value")
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-        )
+        .agg(*named(reading_count="count(*)", first_received="min(received_at)", last_received="max(received_at)"))
     )
 
 
 def clamp_to_bounds(readings: DataFrame) -> DataFrame:
     """Move out-of-range metrics to the nearest bound; nulls and NaN have none and stay."""
-    clamped, changes = {}, []
-    for name, (lowest, highest) in METRIC_BOUNDS.items():
-        value = F.col(name)
-        too_low, too_high = value < lowest, (value > highest) & ~F.isnan(value)
-        clamped[name] = F.when(too_low, lowest).when(too_high, highest).otherwise(value)
-        changes.append(F.when(too_low | too_high, 1).otherwise(0))
-    counted = readings.withColumn("clamped_count", reduce(operator.add, changes))
-    return counted.withColumns(clamped).withColumn("is_valid", is_valid())
+    clamped = {
+        name: f"CASE WHEN {name} < {low}D THEN {low}D WHEN nanvl({name}, 0) > {high}D THEN {high}D ELSE {name} END"
+        for name, (low, high) in METRIC_BOUNDS.items()
+    }
+    changes = " + ".join(f"int(NOT {name} <=> {value})" for name, value in clamped.items())
+    return with_verdict(readings.withColumns(columns(**clamped, clamped_count=changes)))
 
 
 def conflicting_versions(readings: DataFrame) -> DataFrame:
     """Moments at which one server has readings that differ, as opposed to mere copies."""
-    versions = readings.groupBy(*READING_FIELDS).agg(
-        F.count("*").alias("copies"), F.min("reading_id").alias("reading_id")
-    )
-    return (
-        versions.groupBy("server_id", "event_time")
-        .agg(
-            F.sum("copies").alias("reading_count"),
-            F.count("*").alias("version_count"),
-            F.min("reading_id").alias("first_reading_id"),
-            F.min("cpu_utilization").alias("min_cpu_utilization"),
-            F.max("cpu_utilization").alias("max_cpu_utilization"),
+    versions = readings.groupBy(*READING_FIELDS).agg(*named(copies="count(*)", reading_id="min(reading_id)"))
+    moments = versions.groupBy("server_id", "event_time").agg(
+        *named(
+            reading_count="sum(copies)",
+            version_count="count(*)",
+            first_reading_id="min(reading_id)",
+            min_cpu_utilization="min(cpu_utilization)",
+            max_cpu_utilization="max(cpu_utilization)",
         )
-        .where(F.col("version_count") > 1)
     )
+    return moments.where("version_count > 1")
 
 
-def _meets_rules() -> Column:
-    """Plain comparisons that Parquet can evaluate. NaN sorts above every bound and so fails."""
-    rules = [F.col("event_time").isNotNull()]
-    rules += [F.col(name) != "" for name in ID_FIELDS]
-    rules += [(F.col(name) >= low) & (F.col(name) <= high) for name, (low, high) in METRIC_BOUNDS.items()]
-    return reduce(operator.and_, rules)
-
-
-def _defect(name: str) -> Column:
+def _defect(name: str) -> str:
     """What is wrong with a field, or null if nothing is."""
-    value = F.col(name)
-    defect = F.when(value.isNull(), "null")
+    reasons = {"null": f"{name} IS NULL"}
     if name in ID_FIELDS:
-        return defect.when(value == "", "empty")
+        reasons["empty"] = f"{name} = ''"
     if name in METRIC_BOUNDS:
-        lowest, highest = METRIC_BOUNDS[name]
-        return defect.when(F.isnan(value), "nan").when(value < lowest, "below_min").when(value > highest, "above_max")
-    return defect
+        low, high = METRIC_BOUNDS[name]
+        reasons |= {"nan": f"isnan({name})", "below_min": f"{name} < {low}D", "above_max": f"{name} > {high}D"}
+    return "CASE " + " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in reasons.items()) + " END"

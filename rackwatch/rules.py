@@ -1,12 +1,12 @@
 """Alert rules: which value to watch, its thresholds, and how many readings confirm a change."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, fields
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
+from rackwatch.functions.sql import fan_out, literal
 from rackwatch.schema import METRICS
 
 # Rules become constants of the query plan, so a rule table has to be small.
@@ -37,21 +37,22 @@ class AlertRule:
     critical_count: int = 2
     recovery_count: int = 2
 
-    def value(self) -> Column:
+    @property
+    def value(self) -> str:
         """The value of a reading under this rule."""
         if self.metric_field == "network_max":
-            return F.greatest("network_in", "network_out")
-        return F.col(self.metric_field) if self.metric_field in METRICS else F.lit(0.0)
+            return "greatest(network_in, network_out)"
+        return self.metric_field if self.metric_field in METRICS else "0D"
 
-    def band(self) -> Column:
-        """C for critical, W for warning, R for recovered or N for neutral."""
-        value = self.value()
-        return (
-            F.when(value >= self.critical_threshold, "C")
-            .when(value >= self.warning_threshold, "W")
-            .when(value < self.recovery_threshold, "R")
-            .otherwise("N")
-        )
+    def band(self, value: str, labels: Sequence[str | int] = "CWRN") -> str:
+        """C for a critical value, W for a warning, R for a recovered and N for a neutral one."""
+        critical, warning, recovered, neutral = map(literal, labels)
+        return f"""CASE
+            WHEN {value} >= {literal(float(self.critical_threshold))} THEN {critical}
+            WHEN {value} >= {literal(float(self.warning_threshold))} THEN {warning}
+            WHEN {value} < {literal(float(self.recovery_threshold))} THEN {recovered}
+            ELSE {neutral}
+        END"""
 
 
 # The standard rules: type, value, warning, critical and recovery threshold, unit, code, order.
@@ -66,42 +67,41 @@ DEFAULT_RULES = (
 Rules = Sequence[AlertRule]
 
 
-def load_rules(table: DataFrame) -> tuple[AlertRule, ...]:
+def load_rules(table: DataFrame) -> Rules:
     """Read rules from a table whose columns are named like the fields of `AlertRule`."""
-    known = [name for name in table.columns if name in AlertRule.__dataclass_fields__]
-    rows = table.select(*known).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a rule table may hold at most {MAX_RULES} rules")
-    rules = [AlertRule(**row.asDict()) for row in rows]
+    known = [field.name for field in fields(AlertRule) if field.name in table.columns]
+    rules = [AlertRule(**row.asDict()) for row in table.selectExpr(*known).take(MAX_RULES + 1)]
+    if not 0 < len(rules) <= MAX_RULES:
+        raise ValueError(f"a rule table must hold between 1 and {MAX_RULES} rules")
     if len({rule.incident_type for rule in rules}) < len(rules):
         raise ValueError("every rule needs an incident_type of its own")
     return tuple(sorted(rules, key=lambda rule: (rule.rule_order, rule.incident_type)))
 
 
-def per_rule(rules: Rules, columns: Callable[[int, AlertRule], dict[str, Column]]) -> Column:
-    """Turn a row into one row per rule, with `incident_type` and `columns(position, rule)`."""
-    if not rules:
-        raise ValueError("at least one alert rule is needed")
-    return F.inline(
-        F.array(
-            *(
-                F.struct(
-                    F.lit(rule.incident_type).alias("incident_type"),
-                    *(column.alias(name) for name, column in columns(position, rule).items()),
-                )
-                for position, rule in enumerate(rules)
-            )
-        )
-    )
-
-
-def rule_setting(rules: Rules, setting: Callable[[AlertRule], object]) -> Column:
-    """Look up a setting of the rule that the row's `incident_type` names."""
-    entries = (F.lit(item) for rule in rules for item in (rule.incident_type, setting(rule)))
-    return F.create_map(*entries)[F.col("incident_type")]
-
-
-def for_every_rule(spark: SparkSession, rules: Rules, totals: DataFrame, counts: list[str]) -> DataFrame:
-    """Complete `totals` with the rules that it lacks, whose `counts` are then 0."""
-    names = spark.range(1, numPartitions=1).select(per_rule(rules, lambda position, rule: {}))
-    return names.join(totals, "incident_type", "left").fillna(0, counts)
+def rule_values(rules: Rules) -> dict[str, str]:
+    """A reading's values side by side, as `value_0`, `value_1` and so on."""
+    return {f"value_{n}": rule.value for n, rule in enumerate(rules)}
+
+
+def per_rule(rules: Rules, row: Callable[[int, AlertRule], Mapping[str, str]]) -> Column:
+    """In a `select`, turn each row into one per rule, with `incident_type` and `row(n, rule)`."""
+    return fan_out({"incident_type": literal(rule.incident_type), **row(n, rule)} for n, rule in enumerate(rules))
+
+
+def by_rule(rules: Rules, expressions: Iterable[str]) -> str:
+    """Of one expression per rule, the one that belongs to the row's `incident_type`."""
+    cases = {literal(rule.incident_type): expression for rule, expression in zip(rules, expressions, strict=True)}
+    if len(set(cases.values())) == 1:
+        return cases.popitem()[1]
+    return "CASE incident_type " + " ".join(f"WHEN {name} THEN {value}" for name, value in cases.items()) + " END"
+
+
+def rule_setting(rules: Rules, name: str) -> str:
+    """A setting of the rule that the row's `incident_type` names."""
+    return by_rule(rules, (literal(getattr(rule, name)) for rule in rules))
+
+
+def for_every_rule(totals: DataFrame, rules: Rules, counts: Sequence[str]) -> DataFrame:
+    """One row of `totals` per rule. For a rule that has none, the `counts` are 0."""
+    names = totals.sparkSession.range(1, numPartitions=1).select(per_rule(rules, lambda n, rule: {}))
+    return names.join(totals, "incident_type", "left").fillna(0, list(counts))

@@ -47,16 +47,35 @@ PAYLOAD_SCHEMA = StructType(
     + [StructField(metric, DoubleType()) for metric in METRICS]
 )
 
+# The fourteen fields of an incident event, with their types. The three times are ISO 8601 text.
+INCIDENT_EVENT_FIELDS = {
+    "incident_id": "string",
+    "timestamp": "string",
+    "server_id": "string",
+    "rack_id": "string",
+    "incident_type": "string",
+    "severity": "string",
+    "status": "string",
+    "event_type": "string",
+    "first_seen": "string",
+    "last_seen": "string",
+    "current_value": "double",
+    "threshold": "double",
+    "notification_required": "boolean",
+    "message": "string",
+}
+
+# What identifies a record of a topic.
+RECORD_KEY = ("partition_id", "msg_offset")
+
 # The order in which a server's readings happened, for stored readings and for topic records.
 STORED_ORDER = ("event_time", "reading_id")
-TOPIC_ORDER = ("event_time", "partition_id", "msg_offset")
+TOPIC_ORDER = ("event_time", *RECORD_KEY)
 
 TELEMETRY_TOPIC = "server_telemetry"
 INCIDENT_TOPIC = "incident_events"
 
-# Phases of a server under one rule. WARNING and CRITICAL are also the two severities.
-NORMAL, WARNING, CRITICAL, RECOVERY = "NORMAL", "WARNING", "CRITICAL", "RECOVERY"
-
+# The kinds of incident event.
 OPENED = "INCIDENT_OPENED"
 ESCALATED = "INCIDENT_ESCALATED"
 RECOVERY_STARTED = "INCIDENT_RECOVERY_STARTED"

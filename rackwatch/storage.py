@@ -1,11 +1,17 @@
 """Folders on the cluster's shared file system, and scratch space for intermediate results."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scoped_folders: ContextVar[list["Folder"] | None] = ContextVar("scoped_folders", default=None)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -17,6 +23,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it, which take some characters for wildcards."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+
     def exists(self) -> bool:
         file_system, location = self._hadoop()
         return file_system.exists(location)
@@ -30,8 +41,10 @@ class Folder:
         file_system, location = self._hadoop()
         if not file_system.exists(location):
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
-        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+        # Fetched as one text, {path,path}, so that a long listing is still one call into the JVM.
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return re.findall(rf"/{re.escape(column)}=([\w+-]+)[,}}]", listing)
 
     def create(self) -> "Folder":
         file_system, location = self._hadoop()
@@ -42,29 +55,64 @@ class Folder:
         """Rename this folder, so that all of its files appear under `target` at once."""
         file_system, location = self._hadoop()
         _, destination = target._hadoop()
-        file_system.mkdirs(destination.getParent())
         if file_system.exists(destination) or not file_system.rename(location, destination):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    @contextmanager
+    def draft(self) -> Iterator["Folder"]:
+        """Make a new folder inside this one that readers ignore, and remove it after use."""
+        draft = (self / f"_draft-{uuid.uuid4().hex}").create()
+        try:
+            yield draft
+        finally:
+            file_system, location = draft._hadoop()
+            file_system.delete(location, True)
+
     def _hadoop(self):
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    """Make a new folder under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends or, without one, until the application does.
+    """
     folder = (Folder(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}").create()
-    file_system, location = folder._hadoop()
-    file_system.deleteOnExit(location)
+    scope = _scoped_folders.get()
+    if scope is None:
+        file_system, location = folder._hadoop()
+        file_system.deleteOnExit(location)
+    else:
+        scope.append(folder)
     return folder
 
 
+def output_folder(spark: SparkSession, path: str | None) -> Folder:
+    """The folder at `path`, or a scratch folder if there is none."""
+    return scratch_folder(spark, "output") if path is None else Folder(spark, path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside this block, so that a stream doesn't pile them up."""
+    made_here: list[Folder] = []
+    token = _scoped_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made_here:
+            file_system, location = folder._hadoop()
+            file_system.delete(location, True)
+
+
 def pin(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into shared scratch space, where it outlives any executor."""
     spark = frame.sparkSession
     rows = scratch_folder(spark, "pinned") / "rows"
     frame.write.parquet(rows.path)
-    return spark.read.schema(frame.schema).parquet(rows.path)
+    return spark.read.schema(frame.schema).parquet(rows.pattern)
 
 
 def _shared_root(spark: SparkSession) -> str:
