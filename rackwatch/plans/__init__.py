@@ -1,6 +1,7 @@
 """Ready-made jobs over a folder of stored tables.
 
-Each job is a function of `(spark, data_dir)` that returns its result. Jobs that write tables do
-so in a fresh scratch folder and return what they read back. Beside each module of jobs, a `_sql`
-module states the same results in DuckDB SQL, which the tests compare them with.
+Each job is a function of `(spark, data_dir)` that returns its result. A job that writes tables
+also takes an `output` folder and returns what it reads back from there. Run again on the same
+folder, it resumes; without one, it works in fresh scratch space. Beside each module of jobs, a
+`_sql` module states the same results in DuckDB SQL, which the tests compare them with.
 """
