@@ -3,6 +3,15 @@
 _HALF_MANTISSA = 2**27 + 1
 
 
+def round_half_up(value: str, decimals: int) -> str:
+    """Round a double that is not negative to the nearest decimal, and a half upwards.
+
+    A mean that is exactly a half comes out a hair above or below it, depending on the order in which
+    the values were added. The tiny allowance makes both round alike, so that reruns agree.
+    """
+    return f"(floor(({value}) * 1e{decimals} + 0.50000001D) / 1e{decimals})"
+
+
 def round_half_even(value: str, decimals: int) -> str:
     """Round a double to the nearest decimal; only exact halves go to the even neighbour.
 

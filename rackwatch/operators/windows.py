@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackwatch.functions.numbers import round_half_up
 from rackwatch.functions.sql import named
 from rackwatch.functions.times import MINUTE, TEN_MINUTES, interval_text, micros, slot_start
 
@@ -161,7 +162,7 @@ def _with_figures(totals: DataFrame, report: WindowReport) -> DataFrame:
     return totals.selectExpr(
         *WINDOW_BOUNDS,
         *report.keys,
-        *(f"round(sum_{metric} / reading_count, 2) AS {name}" for name, metric in report.means.items()),
-        *(f"round({name}, 2) AS {name}" for name in report.peaks),
+        *(f"{round_half_up(f'sum_{metric} / reading_count', 2)} AS {name}" for name, metric in report.means.items()),
+        *(f"{round_half_up(name, 2)} AS {name}" for name in report.peaks),
         *(name for name in totals.columns if name not in report.columns()),
     )
