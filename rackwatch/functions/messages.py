@@ -6,7 +6,7 @@ from string import Formatter
 from rackwatch.functions.numbers import round_half_even
 from rackwatch.functions.sql import listed, literal
 from rackwatch.functions.times import MINUTE
-from rackwatch.rules import Rules, rule_setting
+from rackwatch.rules import Rules, by_rule, rule_setting
 from rackwatch.schema import CLOSED, RECOVERY_STARTED
 
 # The texts that operators receive.
@@ -27,17 +27,21 @@ TIMED_OUT = (
 )
 
 
-def incident_message(rules: Rules, timeout: timedelta) -> str:
-    """The text of an event, from its type, severity, ids, `metric_value` and its two thresholds."""
+def shown_value(rules: Rules) -> str:
+    """An event's `metric_value` with one decimal and its rule's unit."""
+    return f"format_string('%.1f%s', {round_half_even('metric_value', 1)}, {rule_setting(rules, 'unit')})"
 
-    def quantity(number: str) -> str:
-        return f"format_string('%.1f%s', {round_half_even(number, 1)}, {rule_setting(rules, 'unit')})"
 
+def incident_message(rules: Rules, timeout: timedelta) -> str:
+    """The text of an event, from its type, its severity, its ids and its `value`, which is the `shown_value`."""
+    warning, critical, recovery = (
+        by_rule(rules, (literal(f"{getattr(rule, threshold):.1f}{rule.unit}") for rule in rules))
+        for threshold in ("warning_threshold", "critical_threshold", "recovery_threshold")
+    )
     parts = {
         "title": "translate(incident_type, '_', ' ')",
-        "value": quantity("metric_value"),
-        "threshold": quantity("threshold"),
-        "recovery_threshold": quantity("recovery_threshold"),
+        "threshold": f"if(severity = 'CRITICAL', {critical}, {warning})",
+        "recovery_threshold": recovery,
         "minutes": literal(f"{timeout / MINUTE:g}"),
     }
     return f"""CASE

@@ -44,43 +44,34 @@ def is_trusted(text: str, parsed: str) -> str:
     return " AND ".join(checks)
 
 
-def parse_marked_fields(text: str) -> str:
-    """Parse any payload for `fields_of`."""
-    fields = listed(f"`{_MARK}{key}`: string" for key in PAYLOAD_SCHEMA.names)
-    return _parse_marked(text, f"struct<{fields}, last: string>")
-
-
-def parse_marked_members(text: str) -> str:
-    """Parse any payload for `members_of`."""
-    return _parse_marked(text, "map<string, string>")
-
-
-def fields_of(parsed: str) -> str:
-    """Like `parse_quickly`; a mistyped metric is null, and so is all of a broken payload."""
-    tokens = {key: f"get({parsed}.items, 0).`{_MARK}{key}`" for key in PAYLOAD_SCHEMA.names}
+def parse_strictly(text: str) -> str:
+    """Like `parse_quickly`, for any payload: a mistyped metric is null, and so is all of a broken payload."""
+    tokens = {key: f"object.`{_MARK}{key}`" for key in PAYLOAD_SCHEMA.names}
     fields = {key: _as_number(token) if key in METRICS else _as_text(token) for key, token in tokens.items()}
-    return f"if({_is_whole(parsed)}, {struct_of(fields | {'broken': 'string(NULL)'})}, NULL)"
+    token_types = listed(f"`{_MARK}{key}`: string" for key in PAYLOAD_SCHEMA.names)
+    return _read_marked(text, f"struct<{token_types}, last: string>", struct_of(fields | {"broken": "string(NULL)"}))
 
 
-def members_of(parsed: str) -> str:
+def members(text: str) -> str:
     """The top-level keys in order, each with the kind of its value; null for a broken payload."""
     member = struct_of({"key": "substr(entry.key, 2)", "kind": _kind("entry.value")})
-    return f"if({_is_whole(parsed)}, transform(map_entries(get({parsed}.items, 0)), entry -> {member}), NULL)"
+    return _read_marked(text, "map<string, string>", f"transform(map_entries(object), entry -> {member})")
 
 
-def _parse_marked(text: str, item_type: str) -> str:
-    """Parse the payload as the first of two items; the second proves that nothing trails it."""
+def _read_marked(text: str, object_type: str, result: str) -> str:
+    """Mark every string, parse the payload as `object`, and compute `result` from that if it is whole.
+
+    The payload is parsed as the first of two items; finding the second proves that nothing trails it.
+    """
     any_string = literal(f'"({_STRING_BODY}"?)')
     outside_strings = f"regexp_replace({text}, {any_string}, '')"
     is_readable = f"is_valid_utf8({text}) AND {outside_strings} NOT RLIKE 'INF|[+]Inf'"
     marked = f"""regexp_replace({text}, {any_string}, '"{_MARK}$1')"""
-    items = f"""concat('{{"items":[', {marked}, ',{{"last":"item"}}]}}')"""
-    return f"from_json(if({is_readable}, {items}, NULL), 'items array<{item_type}>, broken string', {_OPTIONS})"
-
-
-def _is_whole(parsed: str) -> str:
-    first, second = f"get({parsed}.items, 0)", f"get({parsed}.items, 1)"
-    return f"{parsed}.broken IS NULL AND {first} IS NOT NULL AND {second}['last'] IS NOT NULL"
+    items = f"""if({is_readable}, concat('{{"items":[', {marked}, ',{{"last":"item"}}]}}'), NULL)"""
+    parsed = f"from_json({items}, 'items array<{object_type}>, broken string', {_OPTIONS})"
+    is_whole = "doc.broken IS NULL AND get(doc.items, 0) IS NOT NULL AND get(doc.items, 1)['last'] IS NOT NULL"
+    objects = f"transform(filter(array({parsed}), doc -> {is_whole}), doc -> doc.items[0])"
+    return f"get(transform({objects}, object -> {result}), 0)"
 
 
 def _as_text(token: str) -> str:

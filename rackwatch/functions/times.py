@@ -72,5 +72,5 @@ def parse_iso_time(text: str) -> str:
     spelled_out = f"regexp_replace({text}, {_ISO_TIME}, '$1-$2-$3T$4:$5:$6.$7 $8')"
     with_seconds = f"replace({spelled_out}, ':.', ':00.')"
     with_zone = f"replace(regexp_replace({with_seconds}, ' $', 'Z'), ' ')"
-    standard_form = f"CASE WHEN {text} RLIKE {_WIRE_TIME} THEN {text} WHEN {text} RLIKE {_ISO_TIME} THEN {with_zone} END"
-    return f"try_cast({standard_form} AS timestamp)"
+    standard = f"CASE WHEN {text} RLIKE {_WIRE_TIME} THEN {text} WHEN {text} RLIKE {_ISO_TIME} THEN {with_zone} END"
+    return f"try_cast({standard} AS timestamp)"

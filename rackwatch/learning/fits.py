@@ -56,7 +56,8 @@ def thermal_model(readings: DataFrame, step: timedelta = timedelta(seconds=5), m
     return (
         moments.where(f"pair_count >= {min_pairs}")
         .withColumns(columns(determinant=f"if(tt * xx - tx * tx > {_COLLINEAR} * tt * xx, tt * xx - tx * tx, NULL)"))
-        .withColumns(columns(carry_over="(ty * xx - xy * tx) / determinant", cpu_gain="(xy * tt - ty * tx) / determinant"))
+        .withColumns(columns(carry_over="(ty * xx - xy * tx) / determinant"))
+        .withColumns(columns(cpu_gain="(xy * tt - ty * tx) / determinant"))
         .selectExpr(
             "server_id",
             "pair_count",

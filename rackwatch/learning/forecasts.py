@@ -96,10 +96,12 @@ def _signals(rules: Rules) -> Mapping[str, str]:
         "step": "mean_{0} - before_{0}",
     }
     scales = [literal(abs(float(rule.critical_threshold)) or 1.0) for rule in rules]
-    return {
-        name: f"greatest(0D, {listed(f'({shape.format(value)}) / {scale}' for value, scale in zip(rule_values(rules), scales))})"
-        for name, shape in shapes.items()
-    }
+
+    def pooled(shape: str) -> str:
+        shares = (f"({shape.format(value)}) / {scale}" for value, scale in zip(rule_values(rules), scales, strict=True))
+        return f"greatest(0D, {listed(shares)})"
+
+    return {name: pooled(shape) for name, shape in shapes.items()}
 
 
 def _scores(examples: DataFrame, rules: Rules, label: str, score: str) -> DataFrame:

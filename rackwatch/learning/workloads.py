@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import listed, literal, named
 from rackwatch.learning.classifier import IS_HELD_OUT, class_probabilities
-from rackwatch.storage import pin
+from rackwatch.storage import checkpointed, pin
 
 RESOURCES = (
     "cpu_utilization",
@@ -32,12 +32,14 @@ def workload_groups(readings: DataFrame, servers: DataFrame, groups: int = 5, at
     """Cluster servers by standardized resource use, and tell how far each is from its group's mean.
 
     K-means can settle for a poor grouping, so it runs to convergence from several seeds and the
-    tightest result wins. Groups are numbered in the order of their means.
+    tightest result wins. Groups are numbered in the order of their means, and there are fewer
+    than asked for only if there are fewer different servers.
     """
     usage = pin(mean_usage(readings, servers.select("server_id")))
-    if usage.isEmpty():
-        return usage.selectExpr("server_id", "0 AS cluster_no", "0D AS distance")
     points = _standardized(usage).withColumn("features", array_to_vector("point"))
+    groups = min(groups, points.select("point").distinct().count())
+    if groups < 2:
+        return usage.selectExpr("server_id", "0 AS cluster_no", "0D AS distance")
     model = _tightest_model(points, groups, attempts)
 
     centers = [center.tolist() for center in model.clusterCenters()]
@@ -69,8 +71,8 @@ def _standardized(usage: DataFrame) -> DataFrame:
     """Means of equal readings can differ by rounding, so a spread that tiny counts as constant."""
     scales = usage.selectExpr(*(f"struct(avg({metric}), stddev_pop({metric}))" for metric in RESOURCES)).first()
     coordinates = (
-        f"({metric} - {literal(mean)}) / {literal(deviation)}" if deviation > 1e-12 * abs(mean) else "0D"
-        for metric, (mean, deviation) in zip(RESOURCES, scales)
+        f"({metric} - {literal(mean)}) / {literal(deviation)}" if deviation and deviation > 1e-12 * abs(mean) else "0D"
+        for metric, (mean, deviation) in zip(RESOURCES, scales, strict=True)
     )
     return usage.selectExpr("server_id", f"array({listed(coordinates)}) AS point")
 
@@ -78,7 +80,7 @@ def _standardized(usage: DataFrame) -> DataFrame:
 def _tightest_model(points: DataFrame, groups: int, attempts: int) -> KMeansModel:
     """Seeds pick points by their place in a partition, so reruns agree only on a fixed layout."""
     layout = points.repartition(points.count() // 100_000 + 1, "server_id").sortWithinPartitions("server_id")
-    features = layout.select("features").checkpoint()
+    features = checkpointed(layout.select("features"))
 
     @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:

@@ -93,7 +93,9 @@ def hourly_rollups(readings: DataFrame) -> DataFrame:
     }
     scopes = {"server": "server_id", "rack": "rack_id", "fleet": "''"}
     by_scope = fan_out({"scope": literal(scope), "scope_id": scope_id} for scope, scope_id in scopes.items())
-    side_by_side = {f"{metric}_{name}": value.format(metric) for metric in METRICS for name, value in statistics.items()}
+    side_by_side = {
+        f"{metric}_{name}": value.format(metric) for metric in METRICS for name, value in statistics.items()
+    }
     by_metric = fan_out(
         {"metric": literal(metric), "reading_count": "readings"} | {name: f"{metric}_{name}" for name in statistics}
         for metric in METRICS

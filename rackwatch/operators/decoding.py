@@ -18,14 +18,12 @@ def decode_readings(records: DataFrame, keep: Sequence[str] = RECORD_KEY, payloa
     nulls, a mistyped metric or impossible time gives one, and unknown keys are ignored.
     """
     text = f"string({payload})"
-    suspect = f"if({payloads.is_trusted(text, '_quick')}, NULL, {text})"
-    fields = f"if(_is_suspect, {payloads.fields_of('_strict')}, _quick)"
+    fields = f"if({payloads.is_trusted(text, '_quick')}, _quick, {payloads.parse_strictly(text)})"
     return (
         records.selectExpr("*", f"{payloads.parse_quickly(text)} AS _quick")
-        .selectExpr(*keep, "_quick", f"{suspect} AS _suspect")
-        .selectExpr("*", "_suspect IS NOT NULL AS _is_suspect", f"{payloads.parse_marked_fields('_suspect')} AS _strict")
+        .selectExpr(*keep, f"{fields} AS _fields")
         # Behind `inline`, later filters cannot be pushed into the parse and repeat it for each field.
-        .selectExpr(*keep, f"inline(array({fields}))")
+        .selectExpr(*keep, "inline(array(_fields))")
         .selectExpr(*keep, f"{parse_iso_time('timestamp')} AS event_time", *ID_FIELDS, *METRICS)
     )
 

@@ -22,11 +22,11 @@ _IS_TIMEOUT = f"(event_type = '{CLOSED}' AND rack_id = '{UNKNOWN_RACK}')"
 
 def summarize_events(events: DataFrame) -> DataFrame:
     """One row per incident with its first and last event. Only `event_count` is upset by copies."""
+    state = f"event_type, severity, status, last_seen, current_value, {_IS_TIMEOUT} AS timed_out"
     singles = events.selectExpr(
         "incident_id",
         "struct(event_time, event_id, server_id, rack_id, incident_type) AS first_event",
-        f"struct(event_time, event_id, event_type, severity, status, last_seen, current_value, {_IS_TIMEOUT} AS timed_out)"
-        " AS last_event",
+        f"struct(event_time, event_id, {state}) AS last_event",
         "first_seen",
         "1L AS event_count",
         "notification_required AS notified",
@@ -129,7 +129,12 @@ def abandoned(events: DataFrame) -> DataFrame:
         succession.rows()
         .where("successor_id IS NOT NULL AND NOT was_closed")
         .selectExpr(
-            *("incident_id", "server_id", "incident_type", "last_status", "ended_at AS last_event_time", "successor_id"),
+            "incident_id",
+            "server_id",
+            "incident_type",
+            "last_status",
+            "ended_at AS last_event_time",
+            "successor_id",
             f"{seconds_between('ended_at', 'succeeded_at')} AS gap_seconds",
         )
     )
@@ -152,7 +157,10 @@ def hourly_load(events: DataFrame) -> DataFrame:
         return f"unix_micros({slot_start(time, HOUR)})"
 
     spans = incident_spans(events)
-    edges = [{"hour": hour_of("started_at"), "change": "1"}, {"hour": f"{hour_of('ended_at')} + {hour}", "change": "-1"}]
+    edges = [
+        {"hour": hour_of("started_at"), "change": "1"},
+        {"hour": f"{hour_of('ended_at')} + {hour}", "change": "-1"},
+    ]
     counted = events.where(" OR ".join(flags.values())).select(
         "incident_id", "event_id", *named(hour=hour_of("event_time"), **flags)
     )
@@ -183,9 +191,10 @@ def flapping(events: DataFrame, period: timedelta = HOUR, min_burst: int = 3) ->
     openings = events.where(f"event_type = '{OPENED}'").groupBy(*keys, "event_time")
     moments = reusable(openings.agg(*named(openings="count(DISTINCT event_id)")))
     period_ends = moments.withColumns(columns(since="event_time", event_time=shifted("event_time", period)))
+    start_of_greatest = "min(struct(-burst, since)).since"
     return (
         look_back(period_ends, moments, keys, period, sums={"burst": "openings"})
         .groupBy(*keys)
-        .agg(*named(opened_count="sum(openings)", max_burst="max(burst)", burst_start="min(struct(-burst, since)).since"))
+        .agg(*named(opened_count="sum(openings)", max_burst="max(burst)", burst_start=start_of_greatest))
         .where(f"max_burst >= {min_burst}")
     )

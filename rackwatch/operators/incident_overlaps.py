@@ -94,7 +94,8 @@ def cascades(events: DataFrame) -> DataFrame:
     node = "first_event_id"
     on_server = chain_spans(incident_spans(events), ["server_id"], node).rows()
     incidents = pin(on_server.withColumnRenamed("chain_id", "cascade").drop("covered_until"))
-    in_rack = chain_spans(incidents.where(_HAS_RACK).drop("incident_id", "server_id"), ["rack_id", "incident_type"], node)
+    located = incidents.where(_HAS_RACK).drop("incident_id", "server_id")
+    in_rack = chain_spans(located, ["rack_id", "incident_type"], node)
     components = connected_components(in_rack.rows().selectExpr("cascade AS a", "chain_id AS b"))
     members = with_leaders(incidents, "cascade", components)
     extents = {

@@ -5,13 +5,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from rackwatch.functions.messages import incident_message
+from rackwatch.functions.messages import incident_message, shown_value
 from rackwatch.functions.numbers import round_half_even, zero_padded
-from rackwatch.functions.sql import columns, named
+from rackwatch.functions.sql import columns, literal, named
 from rackwatch.functions.times import at_least_apart, date_text, instant, iso_text
 from rackwatch.operators.arrivals import newest_time
 from rackwatch.operators.incidents import trace_incidents
-from rackwatch.rules import SILENCE, Rules, rule_setting
+from rackwatch.rules import SILENCE, Rules, by_rule, rule_setting
 from rackwatch.scaling.skew import join_lookup
 from rackwatch.scaling.timeline import Timeline, total
 from rackwatch.schema import CLOSED, INCIDENT_EVENT_FIELDS, OPENED, STORED_ORDER, UNKNOWN_RACK
@@ -33,25 +33,23 @@ def incident_events(
     An id reads INC-yyyymmdd-server-code-number and is dated by the opening. Unless the trace went
     through `number_across_fleet`, each server counts its incidents of each type from 1.
     """
-    warning, critical = rule_setting(rules, "warning_threshold"), rule_setting(rules, "critical_threshold")
-    thresholds = columns(
-        threshold=f"double(if(severity = 'CRITICAL', {critical}, {warning}))",
-        recovery_threshold=f"double({rule_setting(rules, 'recovery_threshold')})",
-    )
+    warning = by_rule(rules, (literal(round(float(rule.warning_threshold), 2)) for rule in rules))
+    critical = by_rule(rules, (literal(round(float(rule.critical_threshold), 2)) for rule in rules))
     day, code = f"replace({date_text('opening.event_time')}, '-')", rule_setting(rules, "id_code")
+    number = "fleet_no" if "fleet_no" in trace.columns else _number_on_server(rules)
     fields = {
-        "incident_id": f"concat_ws('-', 'INC', {day}, server_id, {code}, {zero_padded('incident_no', 4)})",
+        "incident_id": f"concat_ws('-', 'INC', {day}, server_id, {code}, {zero_padded(number, 4)})",
         "timestamp": iso_text("event_time"),
         "rack_id": f"if(timed_out, '{UNKNOWN_RACK}', rack_id)",
         "status": _STATUS,
         "first_seen": iso_text("opening.event_time"),
         "last_seen": iso_text("event_time"),
         "current_value": round_half_even("metric_value", 2),
-        "threshold": round_half_even("threshold", 2),
+        "threshold": f"if(severity = 'CRITICAL', {critical}, {warning})",
         "message": incident_message(rules, timeout),
     }
     worded = (f"{fields.get(name, name)} AS {name}" for name in INCIDENT_EVENT_FIELDS)
-    return trace.where(IS_EVENT).withColumns(thresholds).selectExpr(*keep, *worded)
+    return trace.where(IS_EVENT).withColumns(columns(value=shown_value(rules))).selectExpr(*keep, *worded)
 
 
 def number_across_fleet(trace: DataFrame, rules: Rules, order: Sequence[str] = STORED_ORDER) -> DataFrame:
@@ -60,10 +58,11 @@ def number_across_fleet(trace: DataFrame, rules: Rules, order: Sequence[str] = S
     Sorted by their opening, an incident's events follow it directly and share its running count.
     """
     needed = "server_id rack_id incident_type metric_value phase severity event_type notification_required".split()
-    position = {f"opening_{name}": f"opening.{name}" for name in order} | {"rule_order": rule_setting(rules, "rule_order")}
+    position = {f"opening_{name}": f"opening.{name}" for name in order}
+    position["rule_order"] = rule_setting(rules, "rule_order")
     events = pin(trace.where(IS_EVENT).select(*order, *needed, "opening", "step", "timed_out", *named(**position)))
     by_opening = Timeline.of(events, [], [*position, "incident_type", "step", "timed_out"])
-    return by_opening.scan(incident_no=total(f"int(event_type = '{OPENED}')")).rows()
+    return by_opening.scan(fleet_no=total(f"int(event_type = '{OPENED}')")).rows()
 
 
 def current_states(trace: DataFrame) -> DataFrame:
@@ -115,3 +114,12 @@ def stale_closures(
     trace = trace_incidents(join_lookup(readings, silent.select("server_id"), ["server_id"], "left_semi"), rules)
     closing = columns(phase="'NORMAL'", event_type=f"'{CLOSED}'", timed_out="true", notification_required="false")
     return incident_events(trace.where("is_last AND phase != 'NORMAL'").withColumns(closing), rules, (), timeout)
+
+
+def _number_on_server(rules: Rules) -> str:
+    """Rules that share an id code take turns with the numbers, so that their ids still differ."""
+    numbers = []
+    for rule in rules:
+        peers = [peer for peer in rules if peer.id_code == rule.id_code]
+        numbers.append(f"(incident_no - 1) * {len(peers)} + {peers.index(rule) + 1}")
+    return by_rule(rules, numbers)

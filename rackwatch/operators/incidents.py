@@ -9,10 +9,17 @@ Under each rule a server is NORMAL, WARNING, CRITICAL or in RECOVERY:
 * a further R reading makes it NORMAL once enough of them have come since the last W or C;
 * with a timeout, so does silence.
 
-No loop over readings is needed to follow these rules. The phase depends only on where each kind
-of signal was last seen, and those marks are running maxima. They are computed on a `Timeline`,
-so a flooding server is spread over many tasks. The marks in a key's last row are all that has to
-be kept to carry on later, which is how the streaming job uses the same code.
+No loop over readings is needed to follow these rules. The phase depends only on the step at which
+each of four signals was last seen:
+
+    alarm_at      a confirmed W or C reading
+    critical_at   a confirmed C reading
+    calm_at       an R reading
+    normal_at     a confirmed recovery, or a timeout
+
+These marks are running maxima. They are computed on a `Timeline`, so a flooding server is spread
+over many tasks. The marks in a key's last row are all that has to be kept to carry on later, which
+is how the streaming job uses the same code.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,36 +28,17 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from rackwatch.functions.sql import columns, listed, named
+from rackwatch.functions.sql import columns, listed
 from rackwatch.functions.times import at_least_apart, instant
-from rackwatch.rules import AlertRule, Rules, per_rule, rule_setting, rule_values
-from rackwatch.scaling.skew import reusable
+from rackwatch.operators.bands import last_seen, run_lengths, run_starts, turning_points
+from rackwatch.rules import Rules, rule_setting
 from rackwatch.scaling.timeline import Scan, Timeline, following, highest, latest, previous, total
 from rackwatch.schema import CLOSED, ESCALATED, OPENED, RECOVERY_STARTED, STORED_ORDER
 
-# A band takes two bits, so one bigint holds a reading's bands under this many rules.
-_RULES_PER_WORD = 31
-
+# `Timeline.scan`, or its variant that carries on from saved rows.
 Scanner = Callable[..., Timeline]
 
 
-def band_counters(readings: DataFrame, rules: Rules, order: Sequence[str] = STORED_ORDER) -> DataFrame:
-    """Every reading under every rule, with its band and the three confirmation counters.
-
-    The rules are followed side by side, so the readings are sorted once and fanned out last.
-    """
-    suffixes = [f"_{n}" for n in range(len(rules))]
-    timeline = (
-        Timeline.of(readings.select("server_id", *order, *named(**rule_values(rules))), ["server_id"], order)
-        .with_columns(**{f"band_{n}": rule.band(f"value_{n}") for n, rule in enumerate(rules)})
-        .scan(step=total("1"), **{f"calm_count{suffix}": total(f"int(band{suffix} = 'R')") for suffix in suffixes})
-        .scan(**{name: scan for suffix in suffixes for name, scan in _run_starts(suffix).items()})
-    )
-    by_rule = per_rule(rules, lambda n, rule: {"metric_value": f"value_{n}", "band": f"band_{n}", **_counters(f"_{n}")})
-    counted = timeline.rows().select(*order[1:], "server_id", by_rule)
-    return counted.select(*order[1:], "incident_type", "server_id", "metric_value", "band", *_counters())
-
-
 def trace_incidents(
     readings: DataFrame,
     rules: Rules,
@@ -63,96 +51,38 @@ def trace_incidents(
 ) -> DataFrame:
     """Follow every server under every rule. `incident_views` turns the result into reports.
 
-    The trace has a row for each reading that matters under a rule, with the state after it and
-    the `event_type` that it causes, if any. `order` starts with `event_time` and must tell a
-    server's readings apart. With a `timeout`, a silence that long adds a `timed_out` row; `clock`
-    is the present time, against which each server's last reading is held. `saved` holds the
-    `is_last` rows of an earlier trace, to be continued; they come first and are marked `resumed`.
+    Args:
+        readings: Valid readings.
+        rules: The rules to follow.
+        order: Starts with `event_time` and must tell a server's readings apart.
+        timeout: A silence this long adds a `timed_out` row after the reading before it.
+        clock: The present time, against which each server's last reading is held for the timeout.
+        saved: The `is_last` rows of an earlier trace, to be continued. They come first, marked `resumed`.
+        with_peaks: Also follow each incident's greatest value, as `peak`.
+
+    Returns:
+        A row for each reading that matters under a rule, with the state after it: `phase`, the
+        counters, and the latest incident's `incident_no`, `opening` and `severity`. If the reading
+        changed the phase, the row has an `event_type` and perhaps `notification_required`.
     """
-    timeline = _turning_points(readings, rules, order, timeout, with_peaks).with_columns(resumed="false")
+    timeline = turning_points(readings, rules, order, timeout, with_peaks).with_columns(resumed="false")
     if saved is None:
         timeline, scan = timeline.reconsider(), Timeline.scan
     else:
-        timeline, scan = _resume(timeline, saved, rules), _scan_onwards(saved)
-    timeline = scan(
-        timeline,
-        step=total("weight"),
-        calm_count=total("if(band = 'R', weight, 0)"),
-        heard_at=highest("event_time"),
-        next_time=following("event_time"),
-    )
-    timeline = scan(timeline, **_run_starts()).with_columns(**_counters(), timed_out="false")
+        timeline, scan = timeline.preceded_by(_still_in_force(saved, rules)), _scan_onwards(saved)
+
+    timeline = _count_runs(timeline, scan)
     if timeout is not None:
         timeline = _add_timeouts(timeline, timeout, clock)
-    timeline = _find_events(_find_phases(timeline, rules, scan))
-    opens = f"event_type <=> '{OPENED}'"
-    timeline = scan(
-        timeline,
-        incident_no=total(f"int({opens})"),
-        opening=latest(f"if({opens}, struct({listed(order)}, step), NULL)"),
-        severity=latest("if(phase IN ('WARNING', 'CRITICAL'), phase, NULL)"),
-        notified_at=_last_seen("notification_required"),
-        next_opens=following(opens),
-    )
+    timeline = _follow_incidents(_find_events(_find_phases(timeline, rules, scan)), order, scan)
     if with_peaks:
         timeline = scan(timeline, peak=highest("struct(incident_no, metric_value)"))
     return timeline.rows()
 
 
-def _turning_points(
-    readings: DataFrame, rules: Rules, order: Sequence[str], timeout: timedelta | None, with_peaks: bool
-) -> Timeline:
-    """One row per reading and rule, without the readings deep inside a run of one band.
-
-    Those are nearly all readings, and they cannot change anything: whatever a run confirms, its
-    first few readings do. Leaving them out before fanning out to the rules saves most of the
-    work. A row's `weight` counts itself and the readings left out just before it, which share its
-    band, so all counters stay exact. Where peaks are wanted, only runs of R are shortened.
-    """
-    depth = max(2, *(max(rule.warning_count, rule.critical_count, rule.recovery_count) for rule in rules))
-    values = rule_values(rules)
-    places = [(f"bands_{n // _RULES_PER_WORD}", 2 * (n % _RULES_PER_WORD)) for n in range(len(rules))]
-    words: dict[str, str] = {}
-    for rule, value, (word, shift) in zip(rules, values, places):
-        words[word] = f"{words.get(word, '0L')} + shiftleft(bigint({rule.band(value, (3, 2, 0, 1))}), {shift})"
-
-    def under_rule(n: int, rule: AlertRule) -> dict[str, str]:
-        word, shift = places[n]
-        matters = f"at_edge OR ({word} & {3 << shift}L) != 0"
-        return {"metric_value": f"value_{n}", "band": rule.band(f"value_{n}"), "matters": matters}
-
-    def shortened(rows: DataFrame, window: str) -> DataFrame:
-        nearby = f"OVER ({window} ROWS BETWEEN {depth} PRECEDING AND 1 FOLLOWING)"
-        varying = {
-            word: f"bit_or({word}) {nearby}" + ("" if with_peaks else f" ^ bit_and({word}) {nearby}") for word in words
-        }
-        row_no, before, after = (f"{f} OVER ({window})" for f in ("row_number()", "lag(event_time)", "lead(event_time)"))
-        edges = [f"{row_no} <= {depth}", f"{after} IS NULL"]
-        if timeout is not None:
-            edges += [at_least_apart(before, "event_time", timeout), at_least_apart("event_time", after, timeout)]
-        return (
-            rows.withColumns(columns(**words))
-            .withColumns(columns(row_no=row_no, at_edge=" OR ".join(edges), **varying))
-            .where(" OR ".join(["at_edge", *(f"{word} != 0" for word in words)]))
-            .select("*", per_rule(rules, under_rule))
-            .where("matters")
-        )
-
-    def weighted(rows: DataFrame, window: str) -> DataFrame:
-        helpers = {"row_no", "at_edge", "matters", *words, *values}
-        kept = [name for name in rows.columns if name not in helpers]
-        return rows.selectExpr(*kept, f"row_no - lag(row_no, 1, 0) OVER ({window}) AS weight")
-
-    by_server = Timeline.of(readings.select("server_id", "rack_id", *order, *named(**values)), ["server_id"], order)
-    return by_server.within_slices(shortened).refine(keys=["incident_type"]).within_slices(weighted)
-
-
-def _resume(timeline: Timeline, saved: DataFrame, rules: Rules) -> Timeline:
-    """Put each key's saved row before its new ones, even if some of those are older."""
+def _still_in_force(saved: DataFrame, rules: Rules) -> DataFrame:
     in_force = saved.where(saved["incident_type"].isin([rule.incident_type for rule in rules]))
-    earlier = in_force.withColumns(columns(resumed="true", is_new="false"))
-    later = reusable(timeline.with_columns(is_new="true").rows())
-    return Timeline.of(later.unionByName(earlier, allowMissingColumns=True), timeline.keys, ["is_new", *timeline.order])
+    return in_force.withColumns(columns(resumed="true"))
 
 
 def _scan_onwards(saved: DataFrame) -> Scanner:
@@ -166,25 +96,15 @@ def _scan_onwards(saved: DataFrame) -> Scanner:
     return lambda timeline, **scans: timeline.scan(**{name: onwards(name, scan) for name, scan in scans.items()})
 
 
-def _last_seen(condition: str, counter: str = "step") -> Scan:
-    """The counter's value in the latest row that meets the condition, or 0 if none has."""
-    return highest(f"if({condition}, {counter}, 0)")
-
-
-def _run_starts(suffix: str = "") -> dict[str, Scan]:
-    return {
-        f"breach_from{suffix}": _last_seen(f"band{suffix} IN ('R', 'N')"),
-        f"critical_from{suffix}": _last_seen(f"band{suffix} != 'C'"),
-        f"calm_from{suffix}": _last_seen(f"band{suffix} IN ('W', 'C')", f"calm_count{suffix}"),
-    }
-
-
-def _counters(suffix: str = "") -> dict[str, str]:
-    return {
-        "consecutive_warning": f"step - breach_from{suffix}",
-        "consecutive_critical": f"step - critical_from{suffix}",
-        "consecutive_recovery": f"calm_count{suffix} - calm_from{suffix}",
-    }
+def _count_runs(timeline: Timeline, scan: Scanner) -> Timeline:
+    timeline = scan(
+        timeline,
+        step=total("weight"),
+        calm_count=total("if(band = 'R', weight, 0)"),
+        heard_at=highest("event_time"),
+        next_time=following("event_time"),
+    )
+    return scan(timeline, **run_starts()).with_columns(**run_lengths(), timed_out="false")
 
 
 def _add_timeouts(timeline: Timeline, timeout: timedelta, clock: datetime | None) -> Timeline:
@@ -202,13 +122,14 @@ def _find_phases(timeline: Timeline, rules: Rules, scan: Scanner) -> Timeline:
     is_alarm = f"{is_critical} OR {confirmed('W', 'warning')}"
     timeline = scan(
         timeline,
-        alarm_at=_last_seen(is_alarm),
-        critical_at=_last_seen(is_critical),
-        calm_at=_last_seen("band = 'R'"),
-        calm_count_at_alarm=_last_seen(is_alarm, "calm_count"),
+        alarm_at=last_seen(is_alarm),
+        critical_at=last_seen(is_critical),
+        calm_at=last_seen("band = 'R'"),
+        calm_count_at_alarm=last_seen(is_alarm, "calm_count"),
     )
+    # The first R after an alarm only starts the recovery, even where one R is enough to confirm it.
     settles = f"{confirmed('R', 'recovery')} AND calm_count - calm_count_at_alarm > 1"
-    return scan(timeline, normal_at=_last_seen(f"{settles} OR timed_out")).with_columns(
+    return scan(timeline, normal_at=last_seen(f"{settles} OR timed_out")).with_columns(
         phase="""CASE
             WHEN normal_at >= alarm_at THEN 'NORMAL'
             WHEN calm_at > alarm_at THEN 'RECOVERY'
@@ -235,3 +156,16 @@ def _find_events(timeline: Timeline) -> Timeline:
         notification_required="has_notified AND NOT (resumed OR had_notified <=> true)",
         is_last="next_step IS NULL",
     )
+
+
+def _follow_incidents(timeline: Timeline, order: Sequence[str], scan: Scanner) -> Timeline:
+    """Hand the facts of each opening on to the rows after it."""
+    opens = f"event_type <=> '{OPENED}'"
+    return scan(
+        timeline,
+        incident_no=total(f"int({opens})"),
+        opening=latest(f"if({opens}, struct({listed(order)}, step), NULL)"),
+        severity=latest("if(phase IN ('WARNING', 'CRITICAL'), phase, NULL)"),
+        notified_at=last_seen("notification_required"),
+        next_opens=following(opens),
+    )

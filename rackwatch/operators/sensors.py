@@ -205,7 +205,7 @@ def _baselines_by_window(values: DataFrame, rules: Rules) -> DataFrame:
     server = "OVER (PARTITION BY server_id)"
     numbers = range(len(rules))
     by_rule = per_rule(
-        rules, lambda n, rule: {"metric_value": f"value_{n}", "baseline": f"baseline_{n}", "deviation": f"deviation_{n}"}
+        rules, lambda n, _: {"metric_value": f"value_{n}", "baseline": f"baseline_{n}", "deviation": f"deviation_{n}"}
     )
     return (
         values.selectExpr("*", *(f"median(value_{n}) {server} AS baseline_{n}" for n in numbers))

@@ -27,7 +27,8 @@ def payload_problems(records: DataFrame) -> DataFrame:
         return struct_of({"problem": problem, "key_name": literal(key)})
 
     known, forbidden = (listed(map(literal, keys)) for keys in (PAYLOAD_SCHEMA.names, DECISION_FIELDS))
-    of_extra_key = struct_of({"problem": f"if(key IN ({forbidden}), 'forbidden_key', 'unknown_key')", "key_name": "key"})
+    extra_key_problem = f"if(key IN ({forbidden}), 'forbidden_key', 'unknown_key')"
+    of_extra_key = struct_of({"problem": extra_key_problem, "key_name": "key"})
     of_object = f"""concat(
         array({listed(map(of_known_key, PAYLOAD_SCHEMA.names))}),
         transform(array_except(members.key, array({known})), key -> {of_extra_key})
@@ -35,8 +36,7 @@ def payload_problems(records: DataFrame) -> DataFrame:
     of_anything_else = struct_of({"problem": "'not_object'", "key_name": "''"})
     return (
         records.where(f"NOT {payloads.has_usual_layout('string(msg_value)')}")
-        .selectExpr(f"{payloads.parse_marked_members('string(msg_value)')} AS parsed")
-        .selectExpr(f"{payloads.members_of('parsed')} AS members")
+        .selectExpr(f"{payloads.members('string(msg_value)')} AS members")
         .selectExpr(f"inline(if(members IS NULL, array({of_anything_else}), {of_object}))")
         .where("problem IS NOT NULL")
         .groupBy("problem", "key_name")

@@ -45,6 +45,17 @@ def quarantined_readings(readings: DataFrame) -> DataFrame:
     return with_verdict(readings).where("NOT is_valid")
 
 
+def split_by_validity(readings: DataFrame, null_policy: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """The valid and the quarantined readings, which together are all of them.
+
+    With the `null_policy` "drop", a reading whose only defect is a null metric is in neither.
+    """
+    if null_policy not in ("quarantine", "drop"):
+        raise ValueError(f"the null policy must be 'quarantine' or 'drop', not '{null_policy}'")
+    decided = readings.where(f"NOT ({_MEETS_RULES})") if null_policy == "drop" else readings
+    return valid_readings(readings), quarantined_readings(decided)
+
+
 def failed_fields() -> str:
     """The names of the fields that break their rule, in alphabetical order, joined by commas."""
     names = listed(f"if({_defect(name)} IS NULL, NULL, '{name}')" for name in sorted(READING_FIELDS))

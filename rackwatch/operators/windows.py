@@ -111,6 +111,13 @@ def window_report(readings: DataFrame, report: WindowReport, windows: Windows =
     return report_from_panes(pane_totals(readings, [report], windows), report, windows)
 
 
+def standard_reports(readings: DataFrame, windows: Windows = SLIDING) -> dict[str, DataFrame]:
+    """The three standard reports over valid readings by name, ready for any sink."""
+    return {
+        report.name: window_report(readings, report, windows).select(report.columns()) for report in STANDARD_REPORTS
+    }
+
+
 def pane_totals(readings: DataFrame, reports: Sequence[WindowReport], windows: Windows = SLIDING) -> DataFrame:
     """Totals per pane and finest group, from which each of the reports can be put together.
 

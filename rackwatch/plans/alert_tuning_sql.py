@@ -45,7 +45,8 @@ FROM durations
 OPENING_CONTEXT = f"""
 WITH RECURSIVE {VALID}, {transitions()},
 openings AS (
-    SELECT reading_id, incident_type, server_id, rack_id, opened_at FROM transitions WHERE event_type = 'INCIDENT_OPENED'
+    SELECT reading_id, incident_type, server_id, rack_id, opened_at
+    FROM transitions WHERE event_type = 'INCIDENT_OPENED'
 ),
 on_server AS (
     SELECT o.*, count(metric_value) AS prior_count, avg(metric_value) AS prior_avg_value,

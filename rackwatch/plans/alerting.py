@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rackwatch.functions.sql import columns, literal
 from rackwatch.functions.times import instant
 from rackwatch.operators import incident_views
-from rackwatch.operators.incidents import band_counters, trace_incidents
+from rackwatch.operators.bands import band_counters
+from rackwatch.operators.incidents import trace_incidents
 from rackwatch.operators.windows import STANDARD_REPORTS
-from rackwatch.rules import SILENCE
+from rackwatch.rules import SILENCE, rule_inputs
 from rackwatch.schema import INCIDENT_EVENT_FIELDS, RECORD_KEY
 from rackwatch.sinks.tables import CurrentTable
 from rackwatch.sources.replay import Replay
@@ -42,7 +43,8 @@ def incident_stream_restart(
     """Detect incidents in two runs, before and from `cut`, that share nothing but the output folder."""
     tables, folder = StoredTables(spark, data_dir), output_folder(spark, output)
     settings = AlertSettings(tables.rules())
-    replay = Replay(tables.valid_readings(), f"if(event_time < {instant(cut)}, 1, 2)", folder / "deliveries")
+    stored = tables.valid_readings().select("reading_id", *rule_inputs(settings.rules))
+    replay = Replay(stored, f"if(event_time < {instant(cut)}, 1, 2)", folder / "deliveries")
     for run_no in (1, 2):
         if run_no in replay.waiting():
             replay.deliver(run_no)
@@ -54,8 +56,10 @@ def incident_stream_restart(
 def incidents_in_arrival_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay readings as they arrived and alert on each delivery at once, without waiting for stragglers."""
     tables, folder = StoredTables(spark, data_dir), output_folder(spark, output)
-    replay = Replay.by_arrival(tables.valid_readings(), folder / "deliveries")
-    job = alert_job(replay.stream(), folder, AlertSettings(tables.rules()), ids=("reading_id", "delivery_start"))
+    settings = AlertSettings(tables.rules())
+    stored = tables.valid_readings().select("reading_id", "received_at", *rule_inputs(settings.rules))
+    replay = Replay.by_arrival(stored, folder / "deliveries")
+    job = alert_job(replay.stream(), folder, settings, ids=("reading_id", "delivery_start"))
     replay.feed(job.start())
     return job.read("incident_events").select("delivery_start", "reading_id", *INCIDENT_EVENT_FIELDS)
 

@@ -11,7 +11,9 @@ last_events AS (
     SELECT server_id, incident_type, phase, status, severity, opened_at, incident_no, has_notified FROM transitions
     QUALIFY turn = max(turn) OVER (PARTITION BY server_id, incident_type)
 ),
-final_states AS (SELECT * FROM counted LEFT JOIN last_events USING (server_id, incident_type) WHERE next_time IS NULL)"""
+final_states AS (
+    SELECT * FROM counted LEFT JOIN last_events USING (server_id, incident_type) WHERE next_time IS NULL
+)"""
 
 INCIDENT_EVENTS = f"{_STORED} SELECT reading_id, {EVENT_FIELDS} FROM transitions"
 
@@ -23,7 +25,8 @@ WITH RECURSIVE {VALID}, {transitions(with_timeouts=True)} SELECT reading_id, {EV
 
 EVENTS_BY_RUN = f"""
 {_STORED}
-SELECT reading_id, {EVENT_FIELDS}, if(event_time < TIMESTAMPTZ '2026-11-18 00:00:00+00', 1, 2) AS run_no FROM transitions
+SELECT reading_id, {EVENT_FIELDS}, if(event_time < TIMESTAMPTZ '2026-11-18 00:00:00+00', 1, 2) AS run_no
+FROM transitions
 """
 
 EVENTS_IN_ARRIVAL_ORDER = f"""
@@ -34,7 +37,8 @@ SELECT {slot("received_at", 10)} AS delivery_start, reading_id, {EVENT_FIELDS} F
 FLEET_NUMBERED_EVENTS = f"""
 {_STORED},
 openings AS (
-    SELECT server_id, incident_type, incident_no, row_number() OVER (ORDER BY event_time, reading_id, rule_order) AS fleet_no
+    SELECT server_id, incident_type, incident_no,
+           row_number() OVER (ORDER BY event_time, reading_id, rule_order) AS fleet_no
     FROM transitions WHERE event_type = 'INCIDENT_OPENED'
 )
 SELECT reading_id, {EVENT_FIELDS} FROM (
@@ -49,7 +53,8 @@ lives AS (
     SELECT server_id, incident_type, arg_min(reading_id, step) AS opening_reading_id, min(step) AS first_step,
            max(step) FILTER (status = 'CLOSED') AS closing_step,
            lead(min(step)) OVER (PARTITION BY server_id, incident_type ORDER BY incident_no) AS next_opening,
-           arg_max(severity, step) AS severity, arg_max(status, step) AS status, bool_or(notification_required) AS notified
+           arg_max(severity, step) AS severity, arg_max(status, step) AS status,
+           bool_or(notification_required) AS notified
     FROM transitions GROUP BY server_id, incident_type, incident_no
 )
 SELECT opening_reading_id, incident_type, server_id, arg_max(rack_id, step) AS rack_id, severity, status,
@@ -90,7 +95,8 @@ FROM final_states
 STALE_CLOSURES = f"""
 {_STORED}, {_FINAL_STATES}
 SELECT {EVENT_FIELDS} FROM (
-    SELECT * REPLACE ('CLOSED' AS status), 'INCIDENT_CLOSED' AS event_type, true AS timed_out, false AS notification_required
+    SELECT * REPLACE ('CLOSED' AS status), 'INCIDENT_CLOSED' AS event_type, true AS timed_out,
+           false AS notification_required
     FROM final_states WHERE phase <> 'NORMAL' AND {seconds("event_time", "(SELECT max(event_time) FROM valid)")} >= 1800
 )
 """

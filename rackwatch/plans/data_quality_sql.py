@@ -7,12 +7,14 @@ _REASONS = (
     {"event_time": ""}
     | {name: f"WHEN {name} = '' THEN 'empty'" for name in ID_FIELDS}
     | {
-        name: f"WHEN isnan({name}) THEN 'nan' WHEN {name} < {low} THEN 'below_min' WHEN {name} > {high} THEN 'above_max'"
+        name: f"WHEN isnan({name}) THEN 'nan' "
+        f"WHEN {name} < {low} THEN 'below_min' WHEN {name} > {high} THEN 'above_max'"
         for name, (low, high) in METRIC_BOUNDS.items()
     }
 )
 _CHECKED_FIELDS = " UNION ALL ".join(
-    f"SELECT reading_id, '{name}' AS field_name, CASE WHEN {name} IS NULL THEN 'null' {cases} END AS reason FROM telemetry"
+    f"SELECT reading_id, '{name}' AS field_name, "
+    f"CASE WHEN {name} IS NULL THEN 'null' {cases} END AS reason FROM telemetry"
     for name, cases in _REASONS.items()
 )
 _CLAMPED_METRICS = ", ".join(
@@ -20,7 +22,8 @@ _CLAMPED_METRICS = ", ".join(
     for name, (low, high) in METRIC_BOUNDS.items()
 )
 _OUT_OF_BOUNDS = " + ".join(
-    f"if(NOT isnan({name}) AND {name} NOT BETWEEN {low} AND {high}, 1, 0)" for name, (low, high) in METRIC_BOUNDS.items()
+    f"if(NOT isnan({name}) AND {name} NOT BETWEEN {low} AND {high}, 1, 0)"
+    for name, (low, high) in METRIC_BOUNDS.items()
 )
 
 REJECT_COUNTS = f"""
@@ -41,7 +44,8 @@ MISSPELLED_IDS = """
 WITH ids AS (
     SELECT 'server_id' AS field_name, server_id AS id_value, received_at FROM telemetry
     WHERE NOT regexp_full_match(server_id, 'SRV[0-9]{3,}')
-    UNION ALL SELECT 'rack_id', rack_id, received_at FROM telemetry WHERE NOT regexp_full_match(rack_id, 'RACK[0-9]{2,}')
+    UNION ALL
+    SELECT 'rack_id', rack_id, received_at FROM telemetry WHERE NOT regexp_full_match(rack_id, 'RACK[0-9]{2,}')
 )
 SELECT field_name, id_value, count(*) AS reading_count, min(received_at) AS first_received,
        max(received_at) AS last_received
@@ -50,13 +54,15 @@ FROM ids WHERE id_value <> '' GROUP BY ALL
 
 CLAMPED_READINGS = f"""
 SELECT *, {IS_VALID} AS is_valid FROM (
-    SELECT reading_id, event_time, server_id, rack_id, {_CLAMPED_METRICS}, {_OUT_OF_BOUNDS} AS clamped_count FROM telemetry
+    SELECT reading_id, event_time, server_id, rack_id, {_CLAMPED_METRICS}, {_OUT_OF_BOUNDS} AS clamped_count
+    FROM telemetry
 )
 """
 
 CONFLICTING_READINGS = f"""
 WITH {VALID}
-SELECT server_id, event_time, count(*) AS reading_count, count(DISTINCT (rack_id, {", ".join(METRICS)})) AS version_count,
+SELECT server_id, event_time, count(*) AS reading_count,
+       count(DISTINCT (rack_id, {", ".join(METRICS)})) AS version_count,
        min(reading_id) AS first_reading_id, min(cpu_utilization) AS min_cpu_utilization,
        max(cpu_utilization) AS max_cpu_utilization
 FROM valid GROUP BY server_id, event_time HAVING version_count > 1
@@ -70,7 +76,8 @@ fronts AS (
                AS front_time
     FROM valid
 )
-SELECT *, {seconds("event_time", "front_time")} AS behind_seconds, {seconds("event_time", "received_at")} AS delay_seconds
+SELECT *, {seconds("event_time", "front_time")} AS behind_seconds,
+       {seconds("event_time", "received_at")} AS delay_seconds
 FROM fronts WHERE behind_seconds > 600
 """
 
@@ -79,7 +86,8 @@ WITH texts AS (SELECT try(decode(msg_value)) AS payload FROM telemetry_topic),
 docs AS MATERIALIZED (SELECT CASE WHEN json_valid(payload) THEN payload END AS doc FROM texts),
 objects AS (SELECT doc FROM docs WHERE json_type(doc) = 'OBJECT'),
 expected AS (
-    SELECT key_name, json_type(doc, '$.' || key_name) AS kind FROM objects, unnest({PAYLOAD_SCHEMA.names}) AS k (key_name)
+    SELECT key_name, json_type(doc, '$.' || key_name) AS kind
+    FROM objects, unnest({PAYLOAD_SCHEMA.names}) AS k (key_name)
 ),
 problems AS (
     SELECT 'not_object' AS problem, '' AS key_name FROM docs WHERE json_type(doc) IS DISTINCT FROM 'OBJECT'

@@ -16,7 +16,8 @@ FROM valid GROUP BY ROLLUP (valid.rack_id)
 SEVEN_SHARDS = """
 SELECT *, min(server_index) OVER shard AS shard_start, max(server_index) OVER shard AS shard_end
 FROM (
-    SELECT server_id, server_no, row_number() OVER fleet AS server_index, (ntile(7) OVER fleet - 1)::INTEGER AS shard_index
+    SELECT server_id, server_no, row_number() OVER fleet AS server_index,
+           (ntile(7) OVER fleet - 1)::INTEGER AS shard_index
     FROM servers WINDOW fleet AS (ORDER BY server_no, server_id)
 )
 WINDOW shard AS (PARTITION BY shard_index)
@@ -113,7 +114,9 @@ FROM draws GROUP BY rack_id
 HOURLY_ROLLUPS = f"""
 WITH {VALID},
 measured AS (UNPIVOT valid ON {", ".join(METRICS)} INTO NAME metric VALUE measurement),
-scoped AS (SELECT *, unnest(['server', 'rack', 'fleet']) AS scope, unnest([server_id, rack_id, '']) AS scope_id FROM measured)
+scoped AS (
+    SELECT *, unnest(['server', 'rack', 'fleet']) AS scope, unnest([server_id, rack_id, '']) AS scope_id FROM measured
+)
 SELECT {slot("event_time", 60)} AS hour_start, scope, scope_id, metric, count(*) AS reading_count,
        min(measurement) AS min_value, max(measurement) AS max_value, avg(measurement) AS avg_value,
        stddev_pop(measurement) AS stddev_value

@@ -9,7 +9,8 @@ def _linked_groups(is_link: str) -> str:
     """`members`: each incident with the earliest one that it reaches through overlapping, linked ones."""
     return f"""
     links AS MATERIALIZED (
-        SELECT a.incident_id AS origin, b.incident_id AS target FROM incidents a JOIN incidents b ON {_OVERLAP} WHERE {is_link}
+        SELECT a.incident_id AS origin, b.incident_id AS target
+        FROM incidents a JOIN incidents b ON {_OVERLAP} WHERE {is_link}
     ),
     reach (origin, target) AS (
         SELECT incident_id, incident_id FROM incidents
@@ -50,7 +51,8 @@ offences AS (
     UNION ALL SELECT *, 'opened_again' FROM logged WHERE place > 1 AND event_type = 'INCIDENT_OPENED'
     UNION ALL SELECT *, 'close_without_recovery' FROM logged e
     WHERE event_type = 'INCIDENT_CLOSED' AND rack_id <> 'UNKNOWN' AND NOT EXISTS (
-        FROM logged WHERE incident_id = e.incident_id AND place = e.place - 1 AND event_type = 'INCIDENT_RECOVERY_STARTED')
+        FROM logged
+        WHERE incident_id = e.incident_id AND place = e.place - 1 AND event_type = 'INCIDENT_RECOVERY_STARTED')
     UNION ALL SELECT *, 'event_after_close' FROM logged e
     WHERE EXISTS (FROM logged WHERE incident_id = e.incident_id AND place < e.place AND event_type = 'INCIDENT_CLOSED')
     UNION ALL SELECT *, 'notified_again' FROM logged e
@@ -85,7 +87,8 @@ FROM active a LEFT JOIN logged e ON e.incident_id = a.incident_id AND {slot("eve
 
 FLAPPING_SERVERS = """
 WITH openings AS (
-    SELECT DISTINCT event_id, server_id, incident_type, event_time FROM incident_log WHERE event_type = 'INCIDENT_OPENED'
+    SELECT DISTINCT event_id, server_id, incident_type, event_time
+    FROM incident_log WHERE event_type = 'INCIDENT_OPENED'
 ),
 bursts AS (
     SELECT a.*, count(*) AS burst FROM openings a JOIN openings b USING (server_id, incident_type)
@@ -123,7 +126,8 @@ pieces AS (SELECT *, lead(since) OVER (PARTITION BY rack_id, server_id ORDER BY
 troubled AS (
     SELECT rack_id, server_id, sum(epoch_us(until) - epoch_us(since)) / 1e6 AS covered FROM pieces p
     WHERE EXISTS (
-        FROM incidents WHERE rack_id = p.rack_id AND server_id = p.server_id AND started_at <= since AND ended_at >= until)
+        FROM incidents
+        WHERE rack_id = p.rack_id AND server_id = p.server_id AND started_at <= since AND ended_at >= until)
     GROUP BY ALL
 ),
 by_server AS (
@@ -137,7 +141,9 @@ SELECT rack_id,
 FROM by_server QUALIFY trouble_rank <= 3
 """
 
-_SPREADS = "a.server_id = b.server_id OR (a.incident_type = b.incident_type AND a.rack_id = nullif(b.rack_id, 'UNKNOWN'))"
+_SPREADS = (
+    "a.server_id = b.server_id OR (a.incident_type = b.incident_type AND a.rack_id = nullif(b.rack_id, 'UNKNOWN'))"
+)
 
 CASCADES = f"""
 WITH RECURSIVE {INCIDENTS}, {_linked_groups(_SPREADS)}

@@ -47,7 +47,8 @@ CAPTURED_LINES = f"WITH {_CAPTURED} SELECT file_name, line_no, {FIELDS}, {IS_VAL
 BACKFILLED_READINGS = f"""
 WITH {VALID}, {_CAPTURED},
 kept AS (
-    SELECT {FIELDS} FROM valid QUALIFY row_number() OVER (PARTITION BY server_id, event_time ORDER BY reading_id DESC) = 1
+    SELECT {FIELDS} FROM valid
+    QUALIFY row_number() OVER (PARTITION BY server_id, event_time ORDER BY reading_id DESC) = 1
 ),
 recovered AS (
     SELECT {FIELDS} FROM captured WHERE {IS_VALID}

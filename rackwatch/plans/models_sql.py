@@ -37,5 +37,6 @@ planes AS (
 )
 SELECT server_id, count(*) AS pair_count, intercept, carry_over, cpu_gain,
        sqrt(avg((temperature - intercept - carry_over * earlier - cpu_gain * cpu) ** 2)) AS rmse
-FROM pairs LEFT JOIN planes USING (server_id) GROUP BY server_id, intercept, carry_over, cpu_gain HAVING pair_count >= 30
+FROM pairs LEFT JOIN planes USING (server_id)
+GROUP BY server_id, intercept, carry_over, cpu_gain HAVING pair_count >= 30
 """

@@ -6,7 +6,8 @@ from rackwatch.schema import METRICS, OPERATING_EDGES
 
 _EDGES = ", ".join(str((metric, *edges)) for metric, edges in OPERATING_EDGES.items())
 _PAIRS = " UNION ALL ".join(
-    f"SELECT server_id, '{pair}' AS metric_pair, {x} AS x, {y} AS y FROM valid" for pair, (x, y) in RELATED_METRICS.items()
+    f"SELECT server_id, '{pair}' AS metric_pair, {x} AS x, {y} AS y FROM valid"
+    for pair, (x, y) in RELATED_METRICS.items()
 )
 
 OPERATING_BANDS = f"""

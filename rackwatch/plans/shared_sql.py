@@ -62,7 +62,8 @@ def decoded(source: str, text: str) -> str:
         f"THEN json_extract_string(doc, '$.{metric}')::DOUBLE END AS {metric}"
         for metric in METRICS
     )
-    time, date_and_time = "json_extract_string(doc, '$.timestamp')", r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?"
+    time = "json_extract_string(doc, '$.timestamp')"
+    date_and_time = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?"
     return rf"""
         SELECT * EXCLUDE (doc),
                try_cast(CASE WHEN regexp_full_match({time}, '{date_and_time}') THEN {time} || 'Z'
@@ -148,7 +149,8 @@ def transitions(
     ),
     changes AS (
         SELECT *, has_notified AND NOT had_notified AS notification_required,
-               CASE WHEN phase = 'NORMAL' THEN 'INCIDENT_CLOSED' WHEN phase = 'RECOVERY' THEN 'INCIDENT_RECOVERY_STARTED'
+               CASE WHEN phase = 'NORMAL' THEN 'INCIDENT_CLOSED'
+                    WHEN phase = 'RECOVERY' THEN 'INCIDENT_RECOVERY_STARTED'
                     WHEN phase = 'CRITICAL' AND was <> 'NORMAL' THEN 'INCIDENT_ESCALATED'
                     ELSE 'INCIDENT_OPENED' END AS event_type,
                CASE phase WHEN 'NORMAL' THEN 'CLOSED' WHEN 'RECOVERY' THEN 'RECOVERING' ELSE 'OPEN' END AS status

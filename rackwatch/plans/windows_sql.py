@@ -18,7 +18,8 @@ marks AS (
     FROM (SELECT {slot("received_at", 10)} AS delivery_start, event_time FROM valid) GROUP BY delivery_start
 ),
 in_time AS (
-    SELECT * FROM windowed JOIN marks ON delivery_start = {slot("received_at", 10)} WHERE mark IS NULL OR window_end > mark
+    SELECT * FROM windowed JOIN marks ON delivery_start = {slot("received_at", 10)}
+    WHERE mark IS NULL OR window_end > mark
 )"""
 
 _CPU = f"""
@@ -47,7 +48,8 @@ UNION ALL BY NAME SELECT 'rack_thermal' AS table_name, {_RACK_THERMAL}
 
 TUMBLING_CPU_WINDOWS = f"""
 WITH {VALID}
-SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, server_id, rack_id, count(*) AS reading_count, {_CPU}
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, server_id, rack_id,
+       count(*) AS reading_count, {_CPU}
 FROM (SELECT *, {slot("event_time", 10)} AS window_start FROM valid) GROUP BY ALL
 """
 

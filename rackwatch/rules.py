@@ -6,8 +6,8 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 
-from rackwatch.functions.sql import fan_out, literal
-from rackwatch.schema import METRICS
+from rackwatch.functions.sql import fan_out, listed, literal
+from rackwatch.schema import ID_FIELDS, METRICS
 
 # Rules become constants of the query plan, so a rule table has to be small.
 MAX_RULES = 256
@@ -37,12 +37,19 @@ class AlertRule:
     critical_count: int = 2
     recovery_count: int = 2
 
+    @property
+    def metrics(self) -> tuple[str, ...]:
+        """The metrics that this rule looks at."""
+        if self.metric_field == "network_max":
+            return ("network_in", "network_out")
+        return (self.metric_field,) if self.metric_field in METRICS else ()
+
     @property
     def value(self) -> str:
         """The value of a reading under this rule."""
-        if self.metric_field == "network_max":
-            return "greatest(network_in, network_out)"
-        return self.metric_field if self.metric_field in METRICS else "0D"
+        if len(self.metrics) > 1:
+            return f"greatest({listed(self.metrics)})"
+        return self.metric_field if self.metrics else "0D"
 
     def band(self, value: str, labels: Sequence[str | int] = "CWRN") -> str:
         """C for a critical value, W for a warning, R for a recovered and N for a neutral one."""
@@ -78,6 +85,11 @@ def load_rules(table: DataFrame) -> Rules:
     return tuple(sorted(rules, key=lambda rule: (rule.rule_order, rule.incident_type)))
 
 
+def rule_inputs(rules: Rules) -> list[str]:
+    """The fields of a reading that alerting needs under these rules."""
+    return ["event_time", *ID_FIELDS, *(name for name in METRICS if any(name in rule.metrics for rule in rules))]
+
+
 def rule_values(rules: Rules) -> dict[str, str]:
     """A reading's values side by side, as `value_0`, `value_1` and so on."""
     return {f"value_{n}": rule.value for n, rule in enumerate(rules)}

@@ -71,9 +71,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join with a table that has at most one row per key.
 
-    The table is broadcast if its measured size allows. Otherwise only its rows for the heavy keys
-    are, and the light keys meet in a shuffle.
+    Where there are enough rows for skew to hurt, the table is broadcast if its measured size allows.
+    Otherwise only its rows for the heavy keys are, and the light keys meet in a shuffle.
     """
+    if is_small(rows):
+        return rows.join(lookup, list(keys), how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     is_heavy = heavy_key_condition(rows, keys)

@@ -18,6 +18,7 @@ from rackwatch.scaling.skew import heavy_key_condition
 from rackwatch.storage import pin
 
 _SLICE = "_slice"
+_IS_LATER = "_is_later"
 
 
 @dataclass(frozen=True)
@@ -140,6 +141,15 @@ class Timeline:
         """Look for heavy keys anew. After most rows have been filtered out, few keys still are."""
         return self if self.heavy is None else Timeline.of(pin(self.rows()), self.keys, self.order)
 
+    def preceded_by(self, earlier: DataFrame) -> "Timeline":
+        """Put a few rows per key in front of all others, whatever their `order` columns say."""
+        later = self.rows().withColumn(_IS_LATER, F.lit(True))
+        rows = later.unionByName(earlier.withColumn(_IS_LATER, F.lit(False)), allowMissingColumns=True)
+        order = (_IS_LATER, *self.order)
+        if self.heavy is None:
+            return replace(self, order=order, light=rows)
+        return Timeline.of(pin(rows), self.keys, order)
+
     def _windowed(self, rows: DataFrame, groups: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
         return rows.withColumns(columns(**{name: scan.over(groups, self.order) for name, scan in scans.items()}))
 

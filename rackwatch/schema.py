@@ -75,6 +75,9 @@ TOPIC_ORDER = ("event_time", *RECORD_KEY)
 TELEMETRY_TOPIC = "server_telemetry"
 INCIDENT_TOPIC = "incident_events"
 
+# Marks the address of a broker where a folder could stand as well.
+KAFKA_PREFIX = "kafka://"
+
 # The kinds of incident event.
 OPENED = "INCIDENT_OPENED"
 ESCALATED = "INCIDENT_ESCALATED"

@@ -1,5 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # No result depends on these; they make output readable and let time filters skip Parquet files.
@@ -11,8 +15,29 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("rackwatch").config(map=SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("rackwatch").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for this block only, those of the settings that the user has not chosen."""
+    with _changing_settings:
+        added = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in added:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List files with one task per core. Spark's default is one per path, which is slow for many small files."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}

@@ -1,11 +1,13 @@
-"""Parquet tables that are written batch by batch, all or nothing, and at most once per batch.
+"""Parquet folders that take each micro-batch all or nothing, and at most once.
 
-A batch is written to a hidden folder and then renamed to `batch=N`. Readers never see half of it,
-and a replayed batch finds its folder and does nothing. No file is ever changed or removed.
+`foreachBatch` may hand over a batch twice, and plain Parquet has no transactions. So a batch is
+written to a hidden folder and then renamed to `batch=N`: readers never see half of it, and a
+replayed batch finds its folder and does nothing. A table has one writer at a time.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -38,12 +40,18 @@ def by_hour(time: str) -> Partitioning:
 
 
 @dataclass
-class Table:
+class Table(ABC):
     """What the two kinds of table share. A `schema` is needed only to read one that has no rows."""
 
     folder: Folder
     schema: StructType | str | None = None
     partitioning: Partitioning | None = None
+    # A finished batch never changes, so its partitions are listed once.
+    _listed: dict[int, dict[str, Folder]] = field(default_factory=dict, init=False, repr=False)
+
+    @abstractmethod
+    def current_folders(self, partitions: Collection[str] | None = None) -> list[Folder]:
+        """The folders that hold the table's rows, or those of some partitions."""
 
     def batch_ids(self) -> list[int]:
         return sorted(map(int, self.folder.values("batch")))
@@ -57,37 +65,36 @@ class Table:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._load(list(self._parts(self._batch(batch_id)).values()))
+        return self._load([self._batch(batch_id)])
 
-    def current_folders(self, partitions: Collection[str] | None = None) -> list[Folder]:
-        raise NotImplementedError
-
-    def _write(self, rows: DataFrame, batch_id: int | None, merge: Merge | None = None) -> None:
-        """Without a `batch_id`, the rows become the next batch."""
+    def _write(self, rows: DataFrame, batch_id: int | None, merge: Merge | None = None) -> int | None:
+        """Write the given batch, or else the next one. Returns its id, or None if it was there already."""
         self.schema = self.schema or rows.schema
         if batch_id is None:
             batch_id = max(self.batch_ids(), default=-1) + 1
         elif self.has_batch(batch_id):
-            return
+            return None
         with self.folder.draft() as draft:
             written = self._save(rows, draft / "new")
-            parts = self._parts(written) if merge else {}
-            touched = self.current_folders(parts) if parts else []
+            touched = self.current_folders(self._partitions_in(written)) if merge else []
             if touched:
-                written = self._save(merge(self._load(touched), self._load(list(parts.values()))), draft / "merged")
+                written = self._save(merge(self._load(touched), self._load([written])), draft / "merged")
             written.move_to(self._batch(batch_id))
+        return batch_id
 
     def _history(self, partitions: Collection[str] | None) -> Iterator[tuple[str, Folder]]:
         """The partitions that batches wrote, with their folders, newest first."""
         for batch_id in reversed(self.batch_ids()):
-            for partition, folder in self._parts(self._batch(batch_id)).items():
+            if batch_id not in self._listed:
+                self._listed[batch_id] = self._partitions_in(self._batch(batch_id))
+            for partition, folder in self._listed[batch_id].items():
                 if partitions is None or partition in partitions:
                     yield partition, folder
 
     def _batch(self, batch_id: int) -> Folder:
         return self.folder / f"batch={batch_id}"
 
-    def _parts(self, batch: Folder) -> dict[str, Folder]:
+    def _partitions_in(self, batch: Folder) -> dict[str, Folder]:
         if self.partitioning is None:
             return {_UNDIVIDED: batch}
         name = self.partitioning.name
@@ -103,11 +110,11 @@ class Table:
         if not folders and self.schema is None:
             raise ValueError(f"{self.folder.path} has no rows to take a schema from")
         reader = spark.read if self.schema is None else spark.read.schema(self.schema)
-        return reader.parquet(*(folder.pattern for folder in folders))
+        return reader.parquet(*(folder.pattern for folder in folders), recursiveFileLookup=True)
 
 
 class AppendTable(Table):
-    """A table that only grows: its rows are those of all batches."""
+    """A table that only grows: its rows are those of all batches, so any Parquet reader can read its folder."""
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._write(rows, batch_id)
@@ -121,18 +128,27 @@ class AppendTable(Table):
         self._write(rows, batch_id, lambda stored, new: new.join(stored, list(keys), "left_anti").select(new.columns))
 
     def current_folders(self, partitions: Collection[str] | None = None) -> list[Folder]:
+        if partitions is None or self.partitioning is None:
+            return [self.folder] if self.batch_ids() else []
         return [folder for _, folder in self._history(partitions)]
 
 
+@dataclass
 class CurrentTable(Table):
     """A table of current rows: each partition is what the latest batch wrote for it.
 
-    A batch rewrites only the partitions that it touches. A row's key must decide its partition.
+    A batch rewrites only the partitions that it touches, so a row's key must decide its partition.
+    A superseded batch stays for another `retained_batches`, since queries may still be reading it.
+    Then it is removed, but only if this very object wrote it.
     """
 
+    retained_batches: int = 100
+    # For each batch written here, the partitions that it still holds, and the last batch that took one over.
+    _own: dict[int, tuple[set[str], int]] = field(default_factory=dict, init=False, repr=False)
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the partitions that the rows fall into, or all of an undivided table."""
-        self._write(rows, batch_id)
+        self._retire_behind(self._write(rows, batch_id))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Add the rows, each taking the place of any stored row with its keys."""
@@ -140,7 +156,7 @@ class CurrentTable(Table):
 
     def merge(self, rows: DataFrame, merge: Merge, batch_id: int | None = None) -> None:
         """Combine the rows with the stored ones. Where nothing is stored, they are taken as they are."""
-        self._write(rows, batch_id, merge)
+        self._retire_behind(self._write(rows, batch_id, merge))
 
     def current_folders(self, partitions: Collection[str] | None = None) -> list[Folder]:
         wanted = partitions if self.partitioning else [_UNDIVIDED]
@@ -152,6 +168,19 @@ class CurrentTable(Table):
         return list(newest.values())
 
     def superseded_folders(self) -> list[Folder]:
-        """Older versions of partitions, which a retention policy may remove once no query reads them."""
+        """Older versions of partitions, such as earlier runs leave behind for a retention policy to remove."""
         current = set(self.current_folders())
         return [folder for _, folder in self._history(None) if folder not in current]
+
+    def _retire_behind(self, written: int | None) -> None:
+        if written is None:
+            return
+        rewritten = set(self._partitions_in(self._batch(written)))
+        for batch_id, (held, superseded_at) in list(self._own.items()):
+            if held & rewritten:
+                self._own[batch_id] = held - rewritten, written
+            elif not held and written - superseded_at >= self.retained_batches:
+                self._batch(batch_id).remove()
+                self._listed.pop(batch_id, None)
+                del self._own[batch_id]
+        self._own[written] = rewritten, written

@@ -1,9 +1,17 @@
-"""Handing encoded records to Kafka."""
+"""Handing encoded records to Kafka, and incident events to Kafka or the console."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.streaming import DataStreamWriter
 
+from rackwatch.operators.decoding import encode_incident_events
+from rackwatch.schema import KAFKA_PREFIX
+
+# Takes the incident events of one micro-batch.
+EventSink = Callable[[DataFrame], None]
+
 
 def kafka_records(records: DataFrame) -> DataFrame:
     """Encoded readings or events under the column names that Spark's Kafka connector expects."""
@@ -15,3 +23,12 @@ def kafka_writer(records: DataFrame, bootstrap_servers: str) -> DataFrameWriter
     shaped = kafka_records(records)
     writer = shaped.writeStream if shaped.isStreaming else shaped.write
     return writer.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+
+
+def event_sink(target: str) -> EventSink:
+    """`console` shows the first events of each batch; `kafka://host:port,...` publishes all to the incident topic."""
+    if target == "console":
+        return lambda events: events.show(truncate=False)
+    if target.startswith(KAFKA_PREFIX):
+        return lambda events: kafka_writer(encode_incident_events(events), target.removeprefix(KAFKA_PREFIX)).save()
+    raise ValueError(f"events can go to 'console' or to '{KAFKA_PREFIX}host:port', not to '{target}'")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from rackwatch.session import default_settings, listing_settings
 from rackwatch.storage import Folder
 
 
@@ -22,5 +23,6 @@ def unpack_capture_files(archive: DataFrame, folder: Folder) -> DataFrame:
     writer.trigger(availableNow=True).start(
         files.path, format="text", partitionBy="file_name", checkpointLocation=(folder / "checkpoint").path
     ).awaitTermination()
-    unpacked = spark.readStream.schema("value string, file_name string").text(files.pattern, wholetext=True)
+    with default_settings(spark, listing_settings(spark)):
+        unpacked = spark.readStream.schema("value string, file_name string").text(files.pattern, wholetext=True)
     return unpacked.selectExpr("coalesce(file_name, '') AS file_name", "left(value, length(value) - 1) AS content")

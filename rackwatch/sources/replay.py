@@ -29,9 +29,9 @@ class Replay:
 
     @classmethod
     def by_arrival(cls, readings: DataFrame, folder: Folder, slot: timedelta = TEN_MINUTES) -> "Replay":
-        """One delivery per slot of `received_at`, whose start each reading gets as `delivery_start`."""
+        """One delivery per slot of `received_at`, in place of which a reading gets its `delivery_start`."""
         slotted = readings.withColumns(columns(delivery_start=slot_start("received_at", slot)))
-        return cls(slotted, "unix_micros(delivery_start)", folder)
+        return cls(slotted.drop("received_at"), "unix_micros(delivery_start)", folder)
 
     def stream(self) -> DataFrame:
         reader = self._arrived.spark.readStream.schema(self._schema)

@@ -7,7 +7,8 @@ that no longer exist are skipped.
 """
 
 import json
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 
 from rackwatch.functions.sql import named
 from rackwatch.scaling.skew import fits_broadcast
-from rackwatch.schema import TELEMETRY_TOPIC
+from rackwatch.schema import KAFKA_PREFIX, TELEMETRY_TOPIC
 from rackwatch.sinks.tables import CurrentTable
 from rackwatch.sources.tables import StoredTables
 from rackwatch.storage import Folder
 
 EARLIEST, LATEST = "earliest", "latest"
-KAFKA_PREFIX = "kafka://"
+DEFAULT_BROKER = "localhost:9092"
 POSITIONS_SCHEMA = "partition_id bigint, next_offset bigint"
 
 # In Kafka's starting offsets, this number stands for the oldest record of a partition.
@@ -38,10 +39,12 @@ class Topic(Protocol):
         """The records from `start` on. A job that is restarted carries on where it was instead."""
 
 
-def open_topic(spark: SparkSession, source: str, name: str = TELEMETRY_TOPIC) -> Topic:
+def open_topic(
+    spark: SparkSession, source: str, name: str = TELEMETRY_TOPIC, kafka_options: Mapping[str, str] | None = None
+) -> Topic:
     """`source` is `kafka://host:port,...` or a folder of stored tables, one of which is the topic."""
     if source.startswith(KAFKA_PREFIX):
-        return KafkaTopic(spark, source.removeprefix(KAFKA_PREFIX), name)
+        return KafkaTopic(spark, source.removeprefix(KAFKA_PREFIX), name, more_options=kafka_options or {})
     return StoredTopic(StoredTables(spark, source), name)
 
 
@@ -54,9 +57,10 @@ class KafkaTopic:
     """
 
     spark: SparkSession
-    bootstrap_servers: str = "localhost:9092"
+    bootstrap_servers: str = DEFAULT_BROKER
     name: str = TELEMETRY_TOPIC
     partition_count: int | None = None
+    more_options: Mapping[str, str] = field(default_factory=dict)
 
     def options(self, start: Start = EARLIEST) -> dict[str, str]:
         return {
@@ -64,6 +68,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": _checked(start) if isinstance(start, str) else self._starting_offsets(start),
             "failOnDataLoss": "false",
+            **self.more_options,
         }
 
     def read(self) -> DataFrame:
@@ -114,6 +119,17 @@ def positions_after(records: DataFrame) -> DataFrame:
     return records.groupBy("partition_id").agg(*named(next_offset="max(msg_offset) + 1"))
 
 
+def saved_positions(folder: Folder) -> DataFrame:
+    """Read positions from the table that an ingest job keeps, or from plain Parquet."""
+    kept = CurrentTable(folder, POSITIONS_SCHEMA)
+    return kept.read() if kept.batch_ids() else folder.spark.read.parquet(folder.pattern)
+
+
+def start_positions(job_folder: Folder) -> CurrentTable:
+    """The positions at which a job first started; empty if it began with the oldest records."""
+    return CurrentTable(job_folder / "start_positions", POSITIONS_SCHEMA)
+
+
 def _checked(start: str) -> str:
     if start not in (EARLIEST, LATEST):
         raise ValueError(f"the start must be '{EARLIEST}', '{LATEST}' or a table of positions, not '{start}'")
@@ -127,8 +143,3 @@ def _unread(records: DataFrame, positions: DataFrame, job_folder: Folder) -> Dat
     lookup = fixed.read()
     joined = records.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, "partition_id", "left")
     return joined.where("coalesce(msg_offset >= next_offset, true)").drop("next_offset")
-
-
-def start_positions(job_folder: Folder) -> CurrentTable:
-    """The positions at which a job first started; empty if it began with the oldest records."""
-    return CurrentTable(job_folder / "start_positions", POSITIONS_SCHEMA)

@@ -36,6 +36,11 @@ class Folder:
         file_system, location = self._hadoop()
         return file_system.isFile(location)
 
+    def is_mounted(self) -> bool:
+        """Whether the operating system serves this path, as opposed to HDFS or an object store."""
+        file_system, _ = self._hadoop()
+        return file_system.getUri().getScheme() == "file"
+
     def values(self, column: str) -> list[str]:
         """The values of the `column=value` folders directly inside this one."""
         file_system, location = self._hadoop()
@@ -58,6 +63,11 @@ class Folder:
         if file_system.exists(destination) or not file_system.rename(location, destination):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Only for a folder that the caller has made itself."""
+        file_system, location = self._hadoop()
+        file_system.delete(location, True)
+
     @contextmanager
     def draft(self) -> Iterator["Folder"]:
         """Make a new folder inside this one that readers ignore, and remove it after use."""
@@ -65,8 +75,7 @@ class Folder:
         try:
             yield draft
         finally:
-            file_system, location = draft._hadoop()
-            file_system.delete(location, True)
+            draft.remove()
 
     def _hadoop(self):
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -103,8 +112,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _scoped_folders.reset(token)
         for folder in made_here:
-            file_system, location = folder._hadoop()
-            file_system.delete(location, True)
+            folder.remove()
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -115,6 +123,14 @@ def pin(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(rows.pattern)
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like `pin`, for the rare case in which every row must keep its partition and its place in it."""
+    context, root = frame.sparkSession.sparkContext, _shared_root(frame.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return frame.checkpoint()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -8,21 +8,23 @@ and the state can be queried like any other table.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import listed
 from rackwatch.functions.times import instant
 from rackwatch.operators.arrivals import newest_time
-from rackwatch.operators.incident_views import ENDS_RECORD, IS_EVENT, incident_events, incident_records
+from rackwatch.operators.incident_views import ENDS_RECORD, IS_EVENT, current_states, incident_events, incident_records
 from rackwatch.operators.incidents import trace_incidents
-from rackwatch.rules import DEFAULT_RULES, SILENCE, Rules
+from rackwatch.rules import DEFAULT_RULES, SILENCE, Rules, rule_inputs
 from rackwatch.schema import INCIDENT_EVENT_FIELDS, READING_FIELDS
 from rackwatch.sinks.tables import AppendTable, CurrentTable, Table, by_date
+from rackwatch.sinks.topics import EventSink
 from rackwatch.storage import Folder
 from rackwatch.streaming.jobs import StreamJob, into_tables
 
+_STATE_TABLE = "incident_state"
 _RECORD_FIELDS = (
     "incident_type string, server_id string, rack_id string, severity string, status string, first_seen timestamp, "
     "last_seen timestamp, current_value double, peak_value double, reading_count bigint, notified boolean, "
@@ -32,11 +34,16 @@ _RECORD_FIELDS = (
 
 @dataclass(frozen=True)
 class AlertSettings:
-    """How to detect incidents, and which tables to keep besides `incident_events`.
-
-    Within a batch, readings count in order of time. With `hold_back`, the newest ones wait that
-    long for stragglers from later batches. A reading that comes later still is never dropped: it
-    counts when it arrives. With a `timeout`, a server that silent has its incidents closed.
+    """How to detect incidents, and where their events go besides the table `incident_events`.
+
+    Attributes:
+        rules: The thresholds and confirmation counts. They may change between two runs.
+        timeout: A server that is silent for this long has its incidents closed.
+        hold_back: Within a batch, readings count in order of time; the newest wait this long for
+            stragglers from later batches. One that is later still counts when it arrives.
+        keep_notifications: Append the events that require a notification to `notifications`.
+        keep_records: Keep one current row per incident in `incident_records`.
+        forward: Also gets each batch's events; after a failure it may get a batch again.
     """
 
     rules: Rules = DEFAULT_RULES
@@ -44,6 +51,13 @@ class AlertSettings:
     hold_back: timedelta = timedelta(0)
     keep_notifications: bool = False
     keep_records: bool = False
+    forward: EventSink | None = None
+
+    def __post_init__(self) -> None:
+        if self.timeout is not None and self.timeout <= timedelta(0):
+            raise ValueError("the timeout must be positive")
+        if self.hold_back < timedelta(0):
+            raise ValueError("readings cannot be held back for a negative time")
 
 
 class IncidentDetector:
@@ -51,16 +65,19 @@ class IncidentDetector:
 
     def __init__(self, readings: DataFrame, folder: Folder, settings: AlertSettings, ids: Sequence[str]):
         self._settings, self._ids = settings, ids
+        # Readings that wait keep all of their metrics, because the next run may bring other rules.
+        self.inputs = [*ids, *(READING_FIELDS if settings.hold_back else rule_inputs(settings.rules))]
+
         id_fields = [f"{name} {readings.schema[name].dataType.simpleString()}" for name in ids]
         event_fields = ({"timed_out": "boolean"} if settings.timeout else {}) | INCIDENT_EVENT_FIELDS
         event_schema = listed([*id_fields, *(f"{name} {kind}" for name, kind in event_fields.items())])
         record_schema = listed([*(f"opening_{field}" for field in id_fields), _RECORD_FIELDS])
 
-        self._state = CurrentTable(folder / "incident_state")
+        self._state = CurrentTable(folder / _STATE_TABLE)
+        self._waiting = CurrentTable(folder / "held_back_readings", readings.select(self.inputs).schema)
         self._events = AppendTable(folder / "incident_events", event_schema)
         self._outbox = AppendTable(folder / "notifications", event_schema)
         self._records = CurrentTable(folder / "incident_records", record_schema, by_date("first_seen"))
-        self._waiting = CurrentTable(folder / "held_back_readings", readings.select(*ids, *READING_FIELDS).schema)
         self.tables: dict[str, Table] = {"incident_events": self._events}
         if settings.keep_notifications:
             self.tables["notifications"] = self._outbox
@@ -71,15 +88,11 @@ class IncidentDetector:
         """The state is written first and all else is derived from it, so a replay cannot disagree."""
         settings = self._settings
         saved = self._state.read_batch(batch_id - 1).where("is_last") if batch_id else None
-        if settings.hold_back:
-            readings = readings.select(*self._ids, *READING_FIELDS)
-            readings = readings.unionByName(self._waiting.read_batch(batch_id - 1)) if batch_id else readings
-
-        clock = None
-        if settings.timeout or settings.hold_back:
-            times = readings.select("event_time")
-            newest = newest_time(times if saved is None else times.union(saved.select("heard_at")))
-            clock = newest and newest - settings.hold_back
+        readings = readings.select(self.inputs)
+        if self._waiting.has_batch(batch_id - 1):
+            readings = readings.unionByName(self._waiting.read_batch(batch_id - 1))
+
+        clock = self._clock(readings, saved) if settings.timeout or settings.hold_back else None
         if settings.hold_back:
             self._waiting.replace(readings.where(f"event_time > {instant(clock)}"), batch_id)
             readings = readings.where(f"event_time <= {instant(clock)}")
@@ -96,10 +109,19 @@ class IncidentDetector:
         self._state.replace(trace.where(f"is_last OR {IS_EVENT} OR {ENDS_RECORD}"), batch_id)
         self._publish(self._state.read_batch(batch_id), batch_id)
 
+    def _clock(self, readings: DataFrame, saved: DataFrame | None) -> datetime | None:
+        """The time up to which readings count by now: the newest of any server, less the hold-back."""
+        times = readings.select("event_time")
+        newest = newest_time(times if saved is None else times.union(saved.select("heard_at")))
+        return None if newest is None else newest - self._settings.hold_back
+
     def _publish(self, trace: DataFrame, batch_id: int) -> None:
         settings = self._settings
         keep = [*self._ids, "timed_out"] if settings.timeout else self._ids
-        self._events.append(incident_events(trace, settings.rules, keep, settings.timeout or SILENCE), batch_id)
+        events = incident_events(trace, settings.rules, keep, settings.timeout or SILENCE)
+        if settings.forward and not self._events.has_batch(batch_id):
+            settings.forward(events)
+        self._events.append(events, batch_id)
         if settings.keep_notifications:
             self._outbox.append(self._events.read_batch(batch_id).where("notification_required"), batch_id)
         if settings.keep_records:
@@ -112,4 +134,9 @@ def alert_job(
 ) -> StreamJob:
     """Detect incidents on a stream of valid readings, and append their events to `incident_events`."""
     detector = IncidentDetector(readings, folder, settings or AlertSettings(), ids)
-    return into_tables(readings.select(*ids, *READING_FIELDS), folder, detector.tables, detector)
+    return into_tables(readings.select(detector.inputs), folder, detector.tables, detector)
+
+
+def live_states(folder: Folder) -> DataFrame:
+    """Where every server stands under every rule, as the job in this folder last saved it."""
+    return current_states(CurrentTable(folder / _STATE_TABLE).read())

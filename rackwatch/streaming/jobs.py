@@ -1,21 +1,32 @@
 """A streaming query together with its checkpoint and the tables that it keeps."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rackwatch.functions.times import interval_text
+from rackwatch.session import default_settings, listing_settings
 from rackwatch.sinks.tables import Table
 from rackwatch.storage import Folder, scratch_scope
 
 OUTPUT_MODES = ("update", "append", "complete")
 
-_starting = threading.Lock()
+_QUERY_SETTINGS = {
+    # Judge lateness by all earlier batches. For chained operators Spark lags one behind.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    # A task may update a sketch for each of this many windows without sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+
+# On a mounted file system a plain rename is atomic, and far quicker than Spark's default way.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -27,6 +38,10 @@ class StreamJob:
     mode: str
     tables: Mapping[str, Table]
 
+    def __post_init__(self) -> None:
+        if self.mode not in OUTPUT_MODES:
+            raise ValueError(f"the mode must be one of {', '.join(OUTPUT_MODES)}")
+
     def start(self, every: timedelta = timedelta(0)) -> StreamingQuery:
         """Run until stopped, looking for new input at most this often."""
         return self._start(processingTime=interval_text(every))
@@ -40,19 +55,18 @@ class StreamJob:
         return self.tables[table].read()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so the caller's session stays as it was."""
         spark = self.folder.spark
-        defaults = {
-            # Judge lateness by all earlier batches. For chained operators Spark lags one behind.
-            "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-            # Only append mode has anything to emit when the watermark moves without new input.
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.mode == "append").lower(),
-            # Partitions that hold state are never coalesced, so match them to the cluster.
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-            # A task may update a sketch for each of this many windows without sorting its rows.
-            "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-        }
+        settings = _QUERY_SETTINGS | listing_settings(spark)
+        # Only append mode has anything to emit when the watermark moves without new input.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self.mode == "append").lower()
+        if spark.sparkContext.master.startswith("local"):
+            # Partitions that hold state are never coalesced, and 200 are too many for one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if self.folder.is_mounted():
+            settings |= _MOUNTED_CHECKPOINT_SETTINGS
         writer = self.writer.outputMode(self.mode).trigger(**trigger)
-        with _starting, _unless_set(spark, defaults):
+        with default_settings(spark, settings):
             return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
 
 
@@ -81,20 +95,9 @@ def into_tables(
     return StreamJob(stream.writeStream.foreachBatch(process), folder, mode, tables)
 
 
-def into_sink(stream: DataFrame, folder: Folder, sink: str = "console", mode: str = "update", **options: str) -> StreamJob:
+def into_sink(
+    stream: DataFrame, folder: Folder, sink: str = "console", mode: str = "update", **options: str
+) -> StreamJob:
     """A job that writes to one of Spark's own sinks, such as console, memory, parquet, kafka or delta."""
     defaults = {"truncate": "false"} if sink == "console" else {}
     return StreamJob(stream.writeStream.format(sink).options(**defaults | options), folder, mode, {})
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the caller's session stays as it was."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in added:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)

@@ -19,8 +19,9 @@ def sql_rows(query: str, data_dir: str | Path) -> list[dict]:
         connection.execute("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-        return connection.execute(query).to_arrow_table().to_pylist()
+            # Parquet statistics leave out NaN, so DuckDB must not conclude from them that all values are in range.
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
+        return connection.sql(query).to_arrow_table().to_pylist()
 
 
 def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:
