@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from rackwatch.functions.sql import columns, fan_out, literal, named
 from rackwatch.functions.times import HOUR, micros, seconds_between, shifted, slot_start
 from rackwatch.scaling.intervals import look_back
-from rackwatch.scaling.quantiles import values_at_ranks
+from rackwatch.scaling.quantiles import value_counts, values_at_ranks
 from rackwatch.scaling.skew import join_lookup, reusable
 from rackwatch.scaling.timeline import Timeline, following, highest, previous, total
 from rackwatch.schema import CLOSED, OPENED, RECOVERY_STARTED, UNKNOWN_RACK
@@ -83,7 +83,8 @@ def resolution_stats(events: DataFrame) -> DataFrame:
         )
     )
     ranks = {"median_seconds": "(n + 1) div 2", "p95_seconds": "(95 * n + 99) div 100"}
-    return counts.join(values_at_ranks(outcomes, keys, "seconds", **ranks), keys, "left")
+    durations = reusable(value_counts(outcomes, keys, "seconds"))
+    return counts.join(values_at_ranks(durations, keys, "seconds", **ranks), keys, "left")
 
 
 def lifecycle_violations(events: DataFrame) -> DataFrame:

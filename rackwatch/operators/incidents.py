@@ -103,13 +103,15 @@ def _count_runs(timeline: Timeline, scan: Scanner) -> Timeline:
         calm_count=total("if(band = 'R', weight, 0)"),
         heard_at=highest("event_time"),
         next_time=following("event_time"),
+        next_weight=following("weight"),
     )
     return scan(timeline, **run_starts()).with_columns(**run_lengths(), timed_out="false")
 
 
 def _add_timeouts(timeline: Timeline, timeout: timedelta, clock: datetime | None) -> Timeline:
-    """Repeat the reading before each silence as a `timed_out` row."""
-    falls_silent = at_least_apart("heard_at", f"coalesce(next_time, {instant(clock)})", timeout)
+    """Repeat the reading before each silence as a `timed_out` row. A gap left by skipped readings is no silence."""
+    is_long_gap = at_least_apart("heard_at", f"coalesce(next_time, {instant(clock)})", timeout)
+    falls_silent = f"{is_long_gap} AND coalesce(next_weight, 1) = 1"
     repeated = timeline.with_columns(timed_out=f"explode(if({falls_silent}, array(false, true), array(false)))")
     return repeated.refine(order=["timed_out"]).with_columns(resumed="resumed AND NOT timed_out")
 

@@ -2,15 +2,14 @@
 
 import math
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import columns, fan_out, literal, named
 from rackwatch.functions.times import MINUTE, at_least_apart, seconds_between
 from rackwatch.rules import SILENCE, Rules, per_rule, rule_values
-from rackwatch.scaling.quantiles import medians
-from rackwatch.scaling.skew import heavy_key_condition, join_lookup
+from rackwatch.scaling.quantiles import medians, value_counts
+from rackwatch.scaling.skew import find_heavy_keys, join_lookup, reusable
 from rackwatch.scaling.timeline import Timeline, following, highest, previous, total
 from rackwatch.schema import OPERATING_EDGES, STORED_ORDER
 from rackwatch.storage import pin
@@ -143,13 +142,14 @@ def frozen_runs(readings: DataFrame, min_readings: int = 12, min_duration: timed
 def outliers(readings: DataFrame, rules: Rules, min_score: float = 6.0, min_readings: int = 30) -> DataFrame:
     """Values that lie more than `min_score` robust deviations from their server's exact median."""
     values = readings.select("reading_id", "server_id", *named(**rule_values(rules)))
-    is_heavy = heavy_key_condition(values, ["server_id"])
-    parts = [_baselines_by_window(values.where(f"NOT {is_heavy or 'false'}"), rules)]
-    if is_heavy is not None:
-        parts.append(_baselines_by_ranking(values.where(is_heavy), rules))
+    heavy_keys = find_heavy_keys(values, ["server_id"])
+    if heavy_keys is None:
+        baselines = _baselines_by_window(values, rules)
+    else:
+        light, heavy = heavy_keys.split(values)
+        baselines = _baselines_by_window(light, rules).unionByName(_baselines_by_ranking(heavy, rules))
     return (
-        reduce(DataFrame.unionByName, parts)
-        .withColumns(columns(spread=f"{_NORMAL_SPREAD}D * deviation"))
+        baselines.withColumns(columns(spread=f"{_NORMAL_SPREAD}D * deviation"))
         .withColumns(columns(score="try_divide(metric_value - baseline, spread)"))
         .where(f"readings >= {min_readings} AND abs(score) > {literal(min_score)}")
         .select("reading_id", "incident_type", "server_id", "metric_value", "baseline", "spread", "score")
@@ -216,10 +216,12 @@ def _baselines_by_window(values: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _baselines_by_ranking(values: DataFrame, rules: Rules) -> DataFrame:
-    """For flooding servers: the same figures, with each server's values spread over many tasks."""
+    """For flooding servers: the same figures, all from one count of how often each value occurs."""
     keys = ["server_id", "incident_type"]
-    rows = values.select("reading_id", "server_id", per_rule(rules, lambda n, rule: {"metric_value": f"value_{n}"}))
-    rows = join_lookup(rows, pin(medians(rows, keys, "metric_value", "baseline")), keys)
-    distances = rows.selectExpr(*keys, "abs(metric_value - baseline) AS distance")
-    rows = join_lookup(rows, pin(medians(distances, keys, "distance", "deviation")), keys)
-    return join_lookup(rows, pin(values.groupBy("server_id").agg(*named(readings="count(*)"))), ["server_id"])
+    rows = values.select("reading_id", "server_id", per_rule(rules, lambda n, _: {"metric_value": f"value_{n}"}))
+    counts = pin(value_counts(rows, keys, "metric_value"))
+    baselines = pin(medians(counts, keys, "metric_value", "baseline"))
+    distances = join_lookup(counts, baselines, keys).groupBy(*keys, *named(distance="abs(metric_value - baseline)"))
+    deviations = medians(reusable(distances.agg(*named(copies="sum(copies)"))), keys, "distance", "deviation")
+    sizes = counts.groupBy(*keys).agg(*named(readings="sum(copies)"))
+    return join_lookup(rows, pin(baselines.join(deviations, keys).join(sizes, keys)), keys)

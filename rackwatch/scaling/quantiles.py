@@ -5,22 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import named
-from rackwatch.scaling.skew import reusable
 from rackwatch.scaling.timeline import Timeline, total
 
 
-def values_at_ranks(frame: DataFrame, keys: Sequence[str], value: str, **ranks: str) -> DataFrame:
+def value_counts(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the `copies` of each value that is not null. The functions below start from these."""
+    return frame.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(copies="count(*)"))
+
+
+def values_at_ranks(counts: DataFrame, keys: Sequence[str], value: str, **ranks: str) -> DataFrame:
     """Per group, the values at the given positions in ascending order, counted from 1.
 
-    A rank is an expression in `n`, the group's number of values. Nulls are not counted.
+    A rank is an expression in `n`, the group's number of values.
     """
-    counts = reusable(frame.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(copies="count(*)")))
     ranked = Timeline.of(counts, keys, [value]).scan(up_to=total("copies"), from_here=total("copies", from_end=True))
     picks = {name: f"min(if(up_to >= {rank}, {value}, NULL))" for name, rank in ranks.items()}
     return ranked.with_columns(n="up_to + from_here - copies").rows().groupBy(*keys).agg(*named(**picks))
 
 
-def medians(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def medians(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per group, the middle value, or the mean of the middle two."""
-    middles = values_at_ranks(frame, keys, value, low="(n + 1) div 2", high="n div 2 + 1")
+    middles = values_at_ranks(counts, keys, value, low="(n + 1) div 2", high="n div 2 + 1")
     return middles.select(*keys, *named(**{name: "(low + high) / 2"}))

@@ -4,7 +4,9 @@ Every check here only chooses between exact ways of getting the same result. A w
 costs time and never rows.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,18 @@ _PROBE_ROWS = 200
 _STORED_ROW_BYTES = 32
 
 
+@dataclass(frozen=True)
+class HeavyKeys:
+    """A `condition` for the rows of the heavy keys, and into how many `pieces` to cut those rows."""
+
+    condition: str
+    pieces: int
+
+    def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the light keys and those of the heavy ones."""
+        return frame.where(f"NOT {self.condition}"), frame.where(self.condition)
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether, by Spark's estimate from file sizes, all of `frame` is less than one heavy key."""
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -41,8 +55,8 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if is_small(frame) else frame
 
 
-def heavy_key_condition(frame: DataFrame, keys: Sequence[str]) -> str | None:
-    """A condition for the rows of heavy keys, or None if there are no such keys.
+def find_heavy_keys(frame: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
+    """The heavy keys of `frame`, or None if it has none.
 
     A key is heavy if it alone exceeds the fair share of a shuffle task, so there are fewer heavy
     keys than tasks. They are spotted by counting a thin sample of the rows.
@@ -55,10 +69,14 @@ def heavy_key_condition(frame: DataFrame, keys: Sequence[str]) -> str | None:
     rate = min(1.0, _PROBE_ROWS / min_rows)
     key_hash = f"xxhash64({listed(keys)})"
     counts = frame.selectExpr(f"{key_hash} AS key_hash").sample(rate, seed=0).rollup("key_hash").count()
-    rows_by_key = dict(counts.where(f"count >= {min_rows * rate}").orderBy(F.desc("count")).take(tasks + 1))
-    all_rows = rows_by_key.pop(None, 0)
-    heavy = [f"{key}L" for key, rows in rows_by_key.items() if rows * tasks > all_rows]
-    return f"{key_hash} IN ({listed(heavy)})" if heavy else None
+    seen = dict(counts.where(f"count >= {min_rows * rate}").orderBy(F.desc("count")).take(tasks + 1))
+    seen_in_all = seen.pop(None, 0)
+    heavy = {key: rows / rate for key, rows in seen.items() if rows * tasks > seen_in_all}
+    if not heavy:
+        return None
+    # A piece is well below the size of a heavy key, as long as there are tasks to take them.
+    pieces = min(math.ceil(4 * sum(heavy.values()) / min_rows), 2 * tasks)
+    return HeavyKeys(f"{key_hash} IN ({listed(f'{key}L' for key in heavy)})", pieces)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -78,12 +96,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(lookup, list(keys), how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    is_heavy = heavy_key_condition(rows, keys)
-    if is_heavy is None:
+    heavy_keys = find_heavy_keys(rows, keys)
+    if heavy_keys is None:
         return rows.join(lookup, list(keys), how)
+    light, heavy = heavy_keys.split(rows)
     alike = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    heavy = rows.where(is_heavy).join(F.broadcast(alike.where(is_heavy)), list(keys), how)
-    return rows.where(f"NOT {is_heavy}").join(lookup, list(keys), how).unionByName(heavy)
+    for_heavy_keys = F.broadcast(alike.where(heavy_keys.condition))
+    return light.join(lookup, list(keys), how).unionByName(heavy.join(for_heavy_keys, list(keys), how))
 
 
 def _setting(spark: SparkSession, name: str) -> int:

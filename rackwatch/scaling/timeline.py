@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.functions.sql import columns, listed, named, struct_of
-from rackwatch.scaling.skew import heavy_key_condition
+from rackwatch.scaling.skew import find_heavy_keys
 from rackwatch.storage import pin
 
 _SLICE = "_slice"
@@ -103,12 +103,14 @@ class Timeline:
         A large frame is read more than once, so make it `reusable` if it is costly to compute.
         Pass only the columns needed, since the rows of heavy keys get written out.
         """
-        is_heavy = heavy_key_condition(frame, keys) if keys else "true"
-        if is_heavy is None:
+        if not keys:
+            return cls((), tuple(order), None, _as_slices(frame.repartitionByRange(*order)))
+        heavy_keys = find_heavy_keys(frame, keys)
+        if heavy_keys is None:
             return cls(tuple(keys), tuple(order), frame, None)
-        ranges = frame.where(is_heavy).repartitionByRange(*keys, *order)
-        slices = pin(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(tuple(keys), tuple(order), frame.where(f"NOT {is_heavy}") if keys else None, slices)
+        light, heavy = heavy_keys.split(frame)
+        ranges = heavy.repartitionByRange(heavy_keys.pieces, *keys, *order)
+        return cls(tuple(keys), tuple(order), light, _as_slices(ranges))
 
     def rows(self) -> DataFrame:
         parts = (part.drop(_SLICE) for part in (self.light, self.heavy) if part is not None)
@@ -162,12 +164,17 @@ class Timeline:
         from_others = {name: scan.across_slices(name).over(self.keys, [_SLICE]) for name, scan in scans.items()}
         carried = pin(summaries.select(*named(_group=group, _carried=struct_of(from_others))))
         windowed = self._windowed(self.heavy, groups, scans).withColumns(columns(_group=group))
-        # Range partitioning leaves at most one slice per task plus one per heavy key.
+        # Range partitioning leaves at most two slices per task plus one per heavy key.
         joined = windowed.join(F.broadcast(carried), "_group")
         corrected = {name: scan.joined(name, f"_carried.{name}") for name, scan in scans.items()}
         return joined.withColumns(columns(**corrected)).drop("_group", "_carried")
 
 
+def _as_slices(ranges: DataFrame) -> DataFrame:
+    """Spark draws the ranges anew in every job. Written out, each row keeps its slice, also after a retry."""
+    return pin(ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+
 def _window(groups: Sequence[str], order: Sequence[str]) -> str:
     partitioning = f"PARTITION BY {listed(groups)} " if groups else ""
     return f"{partitioning}ORDER BY {listed(order)}"
