@@ -1,5 +1,7 @@
 """Every ready-made job whose result SQL can state, against that SQL run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rackwatch.plans import (
@@ -22,8 +24,9 @@ from rackwatch.plans import (
     windows,
     windows_sql,
 )
+from rackwatch.scaling.skew import MAX_BROADCAST_BYTES, MIN_HEAVY_ROWS
 from tests.builders import write_tables
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.odd_fleet import odd_tables
 
 STATED_IN_SQL = {
@@ -107,22 +110,36 @@ STATED_IN_SQL = {
     models.thermal_inertia_fit: models_sql.THERMAL_MODELS,
 }
 
-every_job = pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
+
+@pytest.fixture(scope="module")
+def data_dirs(spark, sample_data, tmp_path_factory):
+    odd_dir = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+    return {"sample": str(sample_data / "sf0.001"), "odd": odd_dir}
 
 
 @pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+def runs(request, spark, data_dirs):
+    """The selected jobs, started side by side because each is too small to keep a machine busy.
+
+    On the odd tables they take the paths meant for huge inputs, with heavy keys split.
+    """
 
+    def run(job, tables):
+        session = spark.newSession()
+        if tables == "odd":
+            session.conf.set(MIN_HEAVY_ROWS, "1")
+            session.conf.set(MAX_BROADCAST_BYTES, "0")
+        return rows_of(job(session, data_dirs[tables]))
 
-@every_job
-def test_on_sample_tables(spark, sample_data, job):
-    data_dir = str(sample_data / "sf0.001")
-    assert_same_rows(job(spark, data_dir), sql_rows(STATED_IN_SQL[job], data_dir))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_odd_rows_with_heavy_keys_split(spark, odd_dir, as_if_huge, job):
-    expected = sql_rows(STATED_IN_SQL[job], odd_dir)
-    assert expected, "the odd tables should give every job something to find"
-    assert_same_rows(job(spark, odd_dir), expected)
+@pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("tables", ["odd", "sample"])
+def test_job_matches_its_sql(runs, data_dirs, job, tables):
+    expected = sql_rows(STATED_IN_SQL[job], data_dirs[tables])
+    assert expected or tables == "sample", "the odd tables should give every job something to find"
+    assert_same_rows(runs[job, tables].result(), expected)
