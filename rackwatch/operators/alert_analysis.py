@@ -4,10 +4,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from rackwatch.functions.sql import columns, fan_out, named
+from rackwatch.functions.sql import columns, fan_out, listed, named
 from rackwatch.functions.times import TEN_MINUTES, at_least_apart, micros_between, seconds_between
 from rackwatch.operators.incidents import trace_incidents
-from rackwatch.operators.sensors import server_timeline
+from rackwatch.operators.ordering import Readings, by_server
 from rackwatch.rules import SILENCE, Rules, by_rule, for_every_rule, per_rule, rule_values
 from rackwatch.scaling.intervals import look_back
 from rackwatch.scaling.skew import reusable
@@ -16,7 +16,7 @@ from rackwatch.schema import CLOSED, ESCALATED, OPENED, RECOVERY_STARTED
 from rackwatch.storage import pin
 
 
-def alarm_load(readings: DataFrame, rules: Rules) -> DataFrame:
+def alarm_load(readings: Readings, rules: Rules) -> DataFrame:
     """Per rule, the events that it raises over these readings. All rules share one shuffle."""
     counts = {
         "opened_count": f"count_if(event_type = '{OPENED}')",
@@ -30,7 +30,7 @@ def alarm_load(readings: DataFrame, rules: Rules) -> DataFrame:
     return _totals_per_rule(trace_incidents(readings, rules), rules, counts)
 
 
-def suppression(readings: DataFrame, rules: Rules) -> DataFrame:
+def suppression(readings: Readings, rules: Rules) -> DataFrame:
     """Per rule, the raw breaches and the few incidents and notifications that they become."""
     counts = {
         "breach_readings": "sum(if(band IN ('W', 'C'), weight, 0))",
@@ -44,13 +44,13 @@ def suppression(readings: DataFrame, rules: Rules) -> DataFrame:
     return totals.withColumns(columns(suppressed_share="1 - try_divide(notification_count, critical_readings)"))
 
 
-def time_in_bands(readings: DataFrame, rules: Rules, silence: timedelta = SILENCE) -> DataFrame:
+def time_in_bands(readings: Readings, rules: Rules, silence: timedelta = SILENCE) -> DataFrame:
     """How long each server spent in each band. A reading lasts until the next, but not across a `silence`."""
-    bands = {f"band_{n}": rule.band(rule.value) for n, rule in enumerate(rules)}
     duration = f"if(NOT {at_least_apart('event_time', 'until', silence)}, {micros_between('event_time', 'until')}, 0)"
     whole_time = "sum(band_seconds) OVER (PARTITION BY server_id, incident_type)"
     return (
-        server_timeline(readings, f"concat({', '.join(bands.values())}) AS bands")
+        by_server(readings)
+        .select(bands=f"concat({listed(rule.band(rule.value) for rule in rules)})")
         .scan(until=following("event_time"))
         .rows()
         .groupBy("server_id", "bands")
@@ -62,15 +62,16 @@ def time_in_bands(readings: DataFrame, rules: Rules, silence: timedelta = SILENC
     )
 
 
-def opening_context(readings: DataFrame, rules: Rules, lookback: timedelta = TEN_MINUTES) -> DataFrame:
+def opening_context(readings: Readings, rules: Rules, lookback: timedelta = TEN_MINUTES) -> DataFrame:
     """Each opening with its server's values and its rack's temperature in the time before it."""
     own = ["reading_id", "incident_type", "server_id", "rack_id"]
-    openings = pin(trace_incidents(readings, rules).where(f"event_type = '{OPENED}'").select(*own, "event_time"))
+    timeline = by_server(readings)
+    openings = pin(trace_incidents(timeline, rules).where(f"event_type = '{OPENED}'").select(*own, "event_time"))
 
     values = rule_values(rules)
     on_server = look_back(
         openings,
-        readings.select("server_id", "event_time", "reading_id", *named(**values)),
+        timeline.rows().select("server_id", "event_time", "reading_id", *named(**values)),
         ["server_id"],
         lookback,
         sums={"readings": "1L"} | {f"sum_{value}": value for value in values},
@@ -82,13 +83,13 @@ def opening_context(readings: DataFrame, rules: Rules, lookback: timedelta = TEN
         f"{by_rule(rules, (f'sum_{value}' for value in values))} / readings AS prior_avg_value",
         f"{by_rule(rules, (f'max_{value}' for value in values))} AS prior_max_value",
     )
-    rack_moments = readings.groupBy("rack_id", "event_time").agg(*named(n="count(*)", heat="sum(temperature)"))
+    rack_moments = timeline.rows().groupBy("rack_id", "event_time").agg(*named(n="count(*)", heat="sum(temperature)"))
     in_rack = look_back(openings, reusable(rack_moments), ["rack_id"], lookback, sums={"n": "n", "heat": "heat"})
     rack_means = in_rack.selectExpr("reading_id", "incident_type", "heat / n AS rack_avg_temperature")
     return on_server.join(rack_means, ["reading_id", "incident_type"]).withColumnRenamed("event_time", "opened_at")
 
 
-def detection_quality(readings: DataFrame, rules: Rules, faults: DataFrame) -> DataFrame:
+def detection_quality(readings: Readings, rules: Rules, faults: DataFrame) -> DataFrame:
     """Per rule, the confirmed faults that it caught, how fast, and its alarms outside any fault.
 
     Starts, alarms and ends are sorted into one line per server and rule, where a running count of

@@ -4,16 +4,15 @@ A counter is a distance. `step` counts a server's readings and `calm_count` its
 marks `breach_from`, `critical_from` and `calm_from` remember their values when a run last broke.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from rackwatch.functions.sql import columns, named
+from rackwatch.functions.sql import columns
 from rackwatch.functions.times import at_least_apart
+from rackwatch.operators.ordering import Readings, by_server
 from rackwatch.rules import AlertRule, Rules, per_rule, rule_values
 from rackwatch.scaling.timeline import Scan, Timeline, highest, total
-from rackwatch.schema import STORED_ORDER
 
 # C, W, R and N as two bits. R is zero, so a word of calm bands has no bit set.
 _BAND_BITS = (0b11, 0b10, 0b00, 0b01)
@@ -44,7 +43,7 @@ def run_lengths(suffix: str = "") -> dict[str, str]:
     }
 
 
-def band_counters(readings: DataFrame, rules: Rules, order: Sequence[str] = STORED_ORDER) -> DataFrame:
+def band_counters(readings: Readings, rules: Rules) -> DataFrame:
     """Every reading under every rule, with its band and the three confirmation counters.
 
     The rules are followed side by side, so the readings are sorted once and fanned out last.
@@ -54,20 +53,20 @@ def band_counters(readings: DataFrame, rules: Rules, order: Sequence[str] = STOR
         return {"metric_value": f"value_{n}", "band": f"band_{n}", **run_lengths(f"_{n}")}
 
     suffixes = [f"_{n}" for n in range(len(rules))]
+    timeline = by_server(readings)
+    _, *ids = timeline.order
     return (
-        Timeline.of(readings.select("server_id", *order, *named(**rule_values(rules))), ["server_id"], order)
+        timeline.select(**rule_values(rules))
         .with_columns(**{f"band_{n}": rule.band(f"value_{n}") for n, rule in enumerate(rules)})
         .scan(step=total("1"), **{f"calm_count{suffix}": total(f"int(band{suffix} = 'R')") for suffix in suffixes})
         .scan(**{name: scan for suffix in suffixes for name, scan in run_starts(suffix).items()})
         .rows()
-        .select(*order[1:], "server_id", per_rule(rules, under_rule))
-        .select(*order[1:], "incident_type", "server_id", "metric_value", "band", *run_lengths())
+        .select(*ids, "server_id", per_rule(rules, under_rule))
+        .select(*ids, "incident_type", "server_id", "metric_value", "band", *run_lengths())
     )
 
 
-def turning_points(
-    readings: DataFrame, rules: Rules, order: Sequence[str], silence: timedelta | None, keep_breaches: bool
-) -> Timeline:
+def turning_points(readings: Timeline, rules: Rules, silence: timedelta | None, keep_breaches: bool) -> Timeline:
     """One row per reading and rule, without the readings deep inside a run of one band.
 
     Those are nearly all readings, and they cannot change anything: whatever a run confirms, its
@@ -103,8 +102,8 @@ def turning_points(
         kept = [name for name in rows.columns if name not in helpers]
         return rows.selectExpr(*kept, f"row_no - lag(row_no, 1, 0) OVER ({window}) AS weight")
 
-    by_server = Timeline.of(readings.select("server_id", "rack_id", *order, *named(**values)), ["server_id"], order)
-    return by_server.within_slices(shortened).refine(keys=["incident_type"]).within_slices(weighted)
+    valued = readings.select("rack_id", **values)
+    return valued.within_slices(shortened).refine(keys=["incident_type"]).within_slices(weighted)
 
 
 def _place_in_words(rule_no: int) -> tuple[str, int]:

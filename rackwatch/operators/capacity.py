@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import columns, fan_out, literal, named
 from rackwatch.functions.times import HOUR, MINUTE, TEN_MINUTES, at_least_apart, micros, slot_start
-from rackwatch.operators.sensors import server_timeline
+from rackwatch.operators.ordering import Readings, by_server
 from rackwatch.rules import SILENCE, Rules, per_rule
 from rackwatch.scaling.timeline import following
 from rackwatch.schema import METRICS
@@ -17,11 +17,11 @@ USAGE_SUMS = tuple(f"sum_{metric}" for metric in USAGE_METRICS)
 _JOULES_PER_KWH = 3.6e6
 
 
-def hourly_energy(readings: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
+def hourly_energy(readings: Readings, silence: timedelta = SILENCE) -> DataFrame:
     """Energy per rack and hour. A reading's power holds until the next, unless a `silence` comes first."""
     hour = micros(HOUR)
     stretches = (
-        server_timeline(readings, "rack_id", "power_consumption")
+        by_server(readings)
         .scan(until=following("event_time"))
         .rows()
         .where(f"until > event_time AND NOT {at_least_apart('event_time', 'until', silence)}")
@@ -68,11 +68,11 @@ def profile_usage(readings: DataFrame, servers: DataFrame, slot: timedelta = TEN
 
     Readings are added up per server before they meet the inventory, so the join is small and even.
     """
-    by_server = readings.groupBy("server_id", *named(window_start=slot_start("event_time", slot))).agg(
+    per_server = readings.groupBy("server_id", *named(window_start=slot_start("event_time", slot))).agg(
         *named(reading_count="count(*)", **{f"sum_{metric}": f"sum({metric})" for metric in USAGE_METRICS})
     )
     profiles = servers.selectExpr("server_id", "coalesce(workload_profile, 'UNLABELLED') AS workload_profile")
-    return merge_usage(by_server.join(profiles, "server_id", "left").fillna("UNLISTED", ["workload_profile"]))
+    return merge_usage(per_server.join(profiles, "server_id", "left").fillna("UNLISTED", ["workload_profile"]))
 
 
 def merge_usage(usage: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from rackwatch.functions.sql import columns, literal, named
 from rackwatch.functions.times import at_least_apart, date_text, instant, iso_text
 from rackwatch.operators.arrivals import newest_time
 from rackwatch.operators.incidents import trace_incidents
+from rackwatch.operators.ordering import Readings, by_server
 from rackwatch.rules import SILENCE, Rules, by_rule, rule_setting
 from rackwatch.scaling.skew import join_lookup
 from rackwatch.scaling.timeline import Timeline, total
@@ -103,15 +104,17 @@ def incident_records(trace: DataFrame, ids: Sequence[str] = ("reading_id",)) ->
 
 
 def stale_closures(
-    readings: DataFrame, rules: Rules, clock: datetime | None = None, timeout: timedelta = SILENCE
+    readings: Readings, rules: Rules, clock: datetime | None = None, timeout: timedelta = SILENCE
 ) -> DataFrame:
     """Closing events for the incidents whose server has been silent for `timeout` at `clock`.
 
     The clock defaults to the newest reading. Only the readings of silent servers are shuffled.
     """
-    heard = pin(readings.groupBy("server_id").agg(*named(event_time="max(event_time)")))
+    timeline = by_server(readings)
+    heard = pin(timeline.rows().groupBy("server_id").agg(*named(event_time="max(event_time)")))
     silent = heard.where(at_least_apart("event_time", instant(clock or newest_time(heard)), timeout))
-    trace = trace_incidents(join_lookup(readings, silent.select("server_id"), ["server_id"], "left_semi"), rules)
+    of_silent = timeline.apply(lambda rows: join_lookup(rows, silent.select("server_id"), ["server_id"], "left_semi"))
+    trace = trace_incidents(of_silent, rules)
     closing = columns(phase="'NORMAL'", event_type=f"'{CLOSED}'", timed_out="true", notification_required="false")
     return incident_events(trace.where("is_last AND phase != 'NORMAL'").withColumns(closing), rules, (), timeout)
 

@@ -31,18 +31,18 @@ from pyspark.sql import DataFrame
 from rackwatch.functions.sql import columns, listed
 from rackwatch.functions.times import at_least_apart, instant
 from rackwatch.operators.bands import last_seen, run_lengths, run_starts, turning_points
+from rackwatch.operators.ordering import Readings, by_server
 from rackwatch.rules import Rules, rule_setting
 from rackwatch.scaling.timeline import Scan, Timeline, following, highest, latest, previous, total
-from rackwatch.schema import CLOSED, ESCALATED, OPENED, RECOVERY_STARTED, STORED_ORDER
+from rackwatch.schema import CLOSED, ESCALATED, OPENED, RECOVERY_STARTED
 
 # `Timeline.scan`, or its variant that carries on from saved rows.
 Scanner = Callable[..., Timeline]
 
 
 def trace_incidents(
-    readings: DataFrame,
+    readings: Readings,
     rules: Rules,
-    order: Sequence[str] = STORED_ORDER,
     *,
     timeout: timedelta | None = None,
     clock: datetime | None = None,
@@ -52,9 +52,8 @@ def trace_incidents(
     """Follow every server under every rule. `incident_views` turns the result into reports.
 
     Args:
-        readings: Valid readings.
+        readings: Valid readings. If they have no `reading_id` to break ties, order them with `by_server`.
         rules: The rules to follow.
-        order: Starts with `event_time` and must tell a server's readings apart.
         timeout: A silence this long adds a `timed_out` row after the reading before it.
         clock: The present time, against which each server's last reading is held for the timeout.
         saved: The `is_last` rows of an earlier trace, to be continued. They come first, marked `resumed`.
@@ -65,7 +64,8 @@ def trace_incidents(
         counters, and the latest incident's `incident_no`, `opening` and `severity`. If the reading
         changed the phase, the row has an `event_type` and perhaps `notification_required`.
     """
-    timeline = turning_points(readings, rules, order, timeout, with_peaks).with_columns(resumed="false")
+    ordered = by_server(readings)
+    timeline = turning_points(ordered, rules, timeout, with_peaks).with_columns(resumed="false")
     if saved is None:
         timeline, scan = timeline.reconsider(), Timeline.scan
     else:
@@ -74,7 +74,7 @@ def trace_incidents(
     timeline = _count_runs(timeline, scan)
     if timeout is not None:
         timeline = _add_timeouts(timeline, timeout, clock)
-    timeline = _follow_incidents(_find_events(_find_phases(timeline, rules, scan)), order, scan)
+    timeline = _follow_incidents(_find_events(_find_phases(timeline, rules, scan)), ordered.order, scan)
     if with_peaks:
         timeline = scan(timeline, peak=highest("struct(incident_no, metric_value)"))
     return timeline.rows()

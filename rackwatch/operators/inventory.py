@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from rackwatch.functions.sql import columns, named
 from rackwatch.functions.times import at_least_apart, instant, micros, micros_between
 from rackwatch.operators.arrivals import newest_time
+from rackwatch.operators.ordering import Readings, by_server
 from rackwatch.rules import SILENCE
 from rackwatch.scaling.intervals import join_ranges
 from rackwatch.scaling.skew import join_lookup
@@ -95,7 +96,7 @@ def reconcile(readings: DataFrame, servers: DataFrame, silence: timedelta = SILE
 
 
 def completeness(
-    readings: DataFrame, servers: DataFrame, producers: DataFrame, start: datetime, end: datetime
+    readings: Readings, servers: DataFrame, producers: DataFrame, start: datetime, end: datetime
 ) -> DataFrame:
     """Per owned server, the share of its reporting slots that hold a reading, and its longest silence.
 
@@ -106,9 +107,13 @@ def completeness(
     length = micros(end - start)
     owners = ownership(servers, producers.where("nanvl(interval_seconds, 0) > 0"))
     intervals = pin(owners.groupBy("server_id").agg(*named(interval_seconds="min(interval_seconds)")))
-    within = readings.where(f"event_time >= {instant(start)} AND event_time < {instant(end)}")
-    times = within.selectExpr("server_id", "reading_id", f"{micros_between(instant(start), 'event_time')} AS at")
-    steps = Timeline.of(times, ["server_id"], ["at", "reading_id"]).scan(before=previous("at")).rows()
+    steps = (
+        by_server(readings)
+        .apply(lambda rows: rows.where(f"event_time >= {instant(start)} AND event_time < {instant(end)}"))
+        .select(at=micros_between(instant(start), "event_time"))
+        .scan(before=previous("at"))
+        .rows()
+    )
     slot = "(interval_seconds * 1e6)"
     delivered = (
         join_lookup(steps, intervals, ["server_id"])

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import columns, fan_out, literal, named
 from rackwatch.functions.times import MINUTE, at_least_apart, seconds_between
+from rackwatch.operators.ordering import Readings, by_server
 from rackwatch.rules import SILENCE, Rules, per_rule, rule_values
 from rackwatch.scaling.quantiles import medians, value_counts
-from rackwatch.scaling.skew import find_heavy_keys, join_lookup, reusable
-from rackwatch.scaling.timeline import Timeline, following, highest, previous, total
-from rackwatch.schema import OPERATING_EDGES, STORED_ORDER
+from rackwatch.scaling.skew import join_lookup, reusable
+from rackwatch.scaling.timeline import following, highest, previous, total
+from rackwatch.schema import OPERATING_EDGES
 from rackwatch.storage import pin
 
 # Pairs of metrics in which the first should drive the second.
@@ -30,11 +31,6 @@ SENSOR_METRICS = ("temperature", "power_consumption", "fan_speed")
 _NORMAL_SPREAD = 1.4826
 
 
-def server_timeline(readings: DataFrame, *kept: str) -> Timeline:
-    """Each server's readings in the order in which they were taken."""
-    return Timeline.of(readings.selectExpr("server_id", *STORED_ORDER, *kept), ["server_id"], STORED_ORDER)
-
-
 def operating_bands(readings: DataFrame) -> DataFrame:
     """Readings and servers per rack, metric and operating range."""
     counts, bands = {}, []
@@ -77,27 +73,26 @@ def correlations(readings: DataFrame) -> DataFrame:
     )
 
 
-def implausible_steps(readings: DataFrame, cpu_jump: float = 15.0, temperature_jump: float = 5.0) -> DataFrame:
+def implausible_steps(readings: Readings, cpu_jump: float = 15.0, temperature_jump: float = 5.0) -> DataFrame:
     """Readings whose load or temperature is at least a jump away from the server's previous one."""
-    steps = server_timeline(readings, "cpu_utilization", "temperature").scan(
-        **{f"{name}_before": previous(name) for name in (*STORED_ORDER, "cpu_utilization", "temperature")}
-    )
     return (
-        steps.rows()
+        by_server(readings)
+        .scan(before=previous("struct(reading_id, event_time, cpu_utilization, temperature)"))
+        .rows()
         .selectExpr(
             "reading_id",
-            "reading_id_before AS previous_reading_id",
+            "before.reading_id AS previous_reading_id",
             "server_id",
             "event_time",
-            f"{seconds_between('event_time_before', 'event_time')} AS gap_seconds",
-            "cpu_utilization - cpu_utilization_before AS cpu_delta",
-            "temperature - temperature_before AS temperature_delta",
+            f"{seconds_between('before.event_time', 'event_time')} AS gap_seconds",
+            "cpu_utilization - before.cpu_utilization AS cpu_delta",
+            "temperature - before.temperature AS temperature_delta",
         )
         .where(f"abs(cpu_delta) >= {literal(cpu_jump)} OR abs(temperature_delta) >= {literal(temperature_jump)}")
     )
 
 
-def frozen_runs(readings: DataFrame, min_readings: int = 12, min_duration: timedelta = MINUTE) -> DataFrame:
+def frozen_runs(readings: Readings, min_readings: int = 12, min_duration: timedelta = MINUTE) -> DataFrame:
     """Stretches in which a sensor repeats exactly one value.
 
     Only the first and last reading of a run are kept, so that each end directly follows its start.
@@ -116,7 +111,8 @@ def frozen_runs(readings: DataFrame, min_readings: int = 12, min_duration: timed
         for metric in SENSOR_METRICS
     )
     ends = (
-        server_timeline(readings, *SENSOR_METRICS)
+        by_server(readings)
+        .select(*SENSOR_METRICS)
         .scan(step=total("1"), **neighbours)
         .apply(lambda rows: rows.select("*", by_metric).where("repeats != is_repeated").drop(*neighbours))
         .refine(keys=["metric"])
@@ -139,14 +135,14 @@ def frozen_runs(readings: DataFrame, min_readings: int = 12, min_duration: timed
     return runs.where(f"reading_count >= {min_readings} AND {at_least_apart('first_time', 'last_time', min_duration)}")
 
 
-def outliers(readings: DataFrame, rules: Rules, min_score: float = 6.0, min_readings: int = 30) -> DataFrame:
+def outliers(readings: Readings, rules: Rules, min_score: float = 6.0, min_readings: int = 30) -> DataFrame:
     """Values that lie more than `min_score` robust deviations from their server's exact median."""
-    values = readings.select("reading_id", "server_id", *named(**rule_values(rules)))
-    heavy_keys = find_heavy_keys(values, ["server_id"])
-    if heavy_keys is None:
+    timeline = by_server(readings)
+    values = timeline.rows().select("reading_id", "server_id", *named(**rule_values(rules)))
+    if timeline.is_cut is None:
         baselines = _baselines_by_window(values, rules)
     else:
-        light, heavy = heavy_keys.split(values)
+        light, heavy = values.where(f"NOT {timeline.is_cut}"), values.where(timeline.is_cut)
         baselines = _baselines_by_window(light, rules).unionByName(_baselines_by_ranking(heavy, rules))
     return (
         baselines.withColumns(columns(spread=f"{_NORMAL_SPREAD}D * deviation"))
@@ -157,7 +153,7 @@ def outliers(readings: DataFrame, rules: Rules, min_score: float = 6.0, min_read
 
 
 def cooling_residuals(
-    readings: DataFrame,
+    readings: Readings,
     inertia: float = 0.85,
     idle_temperature: float = 20.0,
     degrees_per_cpu: float = 0.22,
@@ -178,7 +174,8 @@ def cooling_residuals(
     keep = literal(inertia)
     level = f"{literal(idle_temperature)} + {literal(degrees_per_cpu)} * cpu_utilization"
     numbered = (
-        server_timeline(readings, "cpu_utilization", "temperature")
+        by_server(readings)
+        .select("cpu_utilization", "temperature")
         .scan(step=total("1"), time_before=previous("event_time"))
         .scan(first_step=highest(f"if({at_least_apart('time_before', 'event_time', silence)}, step, 1)"))
         .with_columns(

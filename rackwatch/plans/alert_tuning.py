@@ -12,31 +12,31 @@ def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay history under candidate settings, to compare their alarm load before changing the rules."""
     tables = StoredTables(spark, data_dir)
     trials = load_rules(tables.read("rule_trials").withColumnRenamed("trial_name", "incident_type"))
-    return alert_analysis.alarm_load(tables.valid_readings(), trials).withColumnRenamed("incident_type", "trial_name")
+    return alert_analysis.alarm_load(tables.valid_timeline(), trials).withColumnRenamed("incident_type", "trial_name")
 
 
 def alert_suppression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw threshold breaches confirmation and deduplication reduce to incidents and notifications."""
     tables = StoredTables(spark, data_dir)
-    return alert_analysis.suppression(tables.valid_readings(), tables.rules())
+    return alert_analysis.suppression(tables.valid_timeline(), tables.rules())
 
 
 def time_in_alert_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each server spends in each alert band, weighted by time instead of by readings."""
     tables = StoredTables(spark, data_dir)
-    return alert_analysis.time_in_bands(tables.valid_readings(), tables.rules())
+    return alert_analysis.time_in_bands(tables.valid_timeline(), tables.rules())
 
 
 def incident_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new incident with the ten minutes before it on its server and in its rack, for triage."""
     tables = StoredTables(spark, data_dir)
-    return alert_analysis.opening_context(tables.valid_readings(), tables.rules())
+    return alert_analysis.opening_context(tables.valid_timeline(), tables.rules())
 
 
 def fault_detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the rules against confirmed faults: what they catch, how fast, and their false alarms."""
     tables = StoredTables(spark, data_dir)
-    return alert_analysis.detection_quality(tables.valid_readings(), tables.rules(), tables.read("fault_labels"))
+    return alert_analysis.detection_quality(tables.valid_timeline(), tables.rules(), tables.read("fault_labels"))
 
 
 def rack_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def incident_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident event in the stored history, exactly as the streaming job would emit it."""
     tables = StoredTables(spark, data_dir)
     rules = tables.rules()
-    return incident_views.incident_events(trace_incidents(tables.valid_readings(), rules), rules)
+    return incident_views.incident_events(trace_incidents(tables.valid_timeline(), rules), rules)
 
 
 def incident_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def incident_replay_numbered(spark: SparkSession, data_dir: str, output: str | N
     """Reprocess history with incidents numbered through the whole fleet. A rerun replaces the table."""
     tables = StoredTables(spark, data_dir)
     rules = tables.rules()
-    numbered = incident_views.number_across_fleet(trace_incidents(tables.valid_readings(), rules), rules)
+    numbered = incident_views.number_across_fleet(trace_incidents(tables.valid_timeline(), rules), rules)
     table = CurrentTable(output_folder(spark, output) / "incident_events")
     table.replace(incident_views.incident_events(numbered, rules))
     return table.read()
@@ -115,7 +115,7 @@ def incident_replay_numbered(spark: SparkSession, data_dir: str, output: str | N
 def incident_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current alert state of every server under every rule, for a status board."""
     tables = StoredTables(spark, data_dir)
-    return incident_views.current_states(trace_incidents(tables.valid_readings(), tables.rules()))
+    return incident_views.current_states(trace_incidents(tables.valid_timeline(), tables.rules()))
 
 
 def stale_incident_closures(
@@ -123,10 +123,10 @@ def stale_incident_closures(
 ) -> DataFrame:
     """Sweep for incidents left open by servers that stopped reporting, and emit their closing events."""
     tables = StoredTables(spark, data_dir)
-    return incident_views.stale_closures(tables.valid_readings(), tables.rules(), clock, timeout)
+    return incident_views.stale_closures(tables.valid_timeline(), tables.rules(), clock, timeout)
 
 
 def alert_band_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain alert decisions: every reading's band and confirmation counters under every rule."""
     tables = StoredTables(spark, data_dir)
-    return band_counters(tables.valid_readings(), tables.rules())
+    return band_counters(tables.valid_timeline(), tables.rules())

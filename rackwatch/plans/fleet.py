@@ -42,7 +42,7 @@ def reporting_completeness(
 ) -> DataFrame:
     """How much of the expected telemetry each server delivered in a period, and its longest silence."""
     tables = StoredTables(spark, data_dir)
-    return inventory.completeness(tables.valid_readings(), tables.read("servers"), tables.read("producers"), start, end)
+    return inventory.completeness(tables.valid_timeline(), tables.read("servers"), tables.read("producers"), start, end)
 
 
 def reporting_sessions_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def profile_usage_stream(spark: SparkSession, data_dir: str, output: str | None
 
 def rack_energy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy used per rack and hour, whatever rate each server reports at."""
-    return capacity.hourly_energy(StoredTables(spark, data_dir).valid_readings())
+    return capacity.hourly_energy(StoredTables(spark, data_dir).valid_timeline())
 
 
 def rack_peak_power(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,20 +18,20 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_continuity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible jumps in CPU load or temperature between a server's consecutive readings."""
-    return sensors.implausible_steps(StoredTables(spark, data_dir).valid_readings())
+    return sensors.implausible_steps(StoredTables(spark, data_dir).valid_timeline())
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hardware sensors frozen at one value, which pass validation and can hide an incident."""
-    return sensors.frozen_runs(StoredTables(spark, data_dir).valid_readings())
+    return sensors.frozen_runs(StoredTables(spark, data_dir).valid_timeline())
 
 
 def baseline_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far from their own server's usual level."""
     tables = StoredTables(spark, data_dir)
-    return sensors.outliers(tables.valid_readings(), tables.rules())
+    return sensors.outliers(tables.valid_timeline(), tables.rules())
 
 
 def cooling_fault_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature that each server's load explains, and heat beyond it that points to a cooling fault."""
-    return sensors.cooling_residuals(StoredTables(spark, data_dir).valid_readings())
+    return sensors.cooling_residuals(StoredTables(spark, data_dir).valid_timeline())

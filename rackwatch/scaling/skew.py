@@ -29,14 +29,10 @@ _STORED_ROW_BYTES = 32
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """A `condition` for the rows of the heavy keys, and into how many `pieces` to cut those rows."""
+    """A `condition` for the rows of the heavy keys, and about how many `rows` meet it."""
 
     condition: str
-    pieces: int
-
-    def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the light keys and those of the heavy ones."""
-        return frame.where(f"NOT {self.condition}"), frame.where(self.condition)
+    rows: float
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -55,28 +51,39 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if is_small(frame) else frame
 
 
-def find_heavy_keys(frame: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-    """The heavy keys of `frame`, or None if it has none.
+def key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({listed(keys)})"
 
-    A key is heavy if it alone exceeds the fair share of a shuffle task, so there are fewer heavy
-    keys than tasks. They are spotted by counting a thin sample of the rows.
-    """
+
+def probe_rate(spark: SparkSession) -> float:
+    """The share of rows to sample so that no heavy key is overlooked."""
+    return min(1.0, _PROBE_ROWS / _setting(spark, MIN_HEAVY_ROWS))
+
+
+def find_heavy_keys(frame: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
+    """The heavy keys of `frame`, spotted by counting a thin sample, or None if it has none."""
     if is_small(frame):
         return None
-    spark = frame.sparkSession
-    min_rows = _setting(spark, MIN_HEAVY_ROWS)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rate = min(1.0, _PROBE_ROWS / min_rows)
-    key_hash = f"xxhash64({listed(keys)})"
-    counts = frame.selectExpr(f"{key_hash} AS key_hash").sample(rate, seed=0).rollup("key_hash").count()
-    seen = dict(counts.where(f"count >= {min_rows * rate}").orderBy(F.desc("count")).take(tasks + 1))
+    rate = probe_rate(frame.sparkSession)
+    return heavy_keys_in(frame.select(*keys).sample(rate, seed=0), keys, rate)
+
+
+def heavy_keys_in(sample: DataFrame, keys: Sequence[str], rate: float) -> HeavyKeys | None:
+    """A key is heavy if it alone exceeds the fair share of a shuffle task, so there are fewer of them than tasks."""
+    spark = sample.sparkSession
+    tasks = _shuffle_tasks(spark)
+    counts = sample.selectExpr(f"{key_hash(keys)} AS key_hash").rollup("key_hash").count()
+    large = counts.where(f"count >= {_setting(spark, MIN_HEAVY_ROWS) * rate}")
+    seen = dict(large.orderBy(F.desc("count")).take(tasks + 1))
     seen_in_all = seen.pop(None, 0)
-    heavy = {key: rows / rate for key, rows in seen.items() if rows * tasks > seen_in_all}
-    if not heavy:
-        return None
-    # A piece is well below the size of a heavy key, as long as there are tasks to take them.
-    pieces = min(math.ceil(4 * sum(heavy.values()) / min_rows), 2 * tasks)
-    return HeavyKeys(f"{key_hash} IN ({listed(f'{key}L' for key in heavy)})", pieces)
+    heavy = {f"{key}L": rows for key, rows in seen.items() if rows * tasks > seen_in_all}
+    return HeavyKeys(f"{key_hash(keys)} IN ({listed(heavy)})", sum(heavy.values()) / rate) if heavy else None
+
+
+def pieces_for(spark: SparkSession, rows: float) -> int:
+    """Into how many pieces to cut heavy rows. Pieces are hashed to tasks, so several per task even out the load."""
+    well_below_heavy = math.ceil(16 * rows / _setting(spark, MIN_HEAVY_ROWS))
+    return max(2, min(well_below_heavy, 4 * _shuffle_tasks(spark)))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -99,7 +106,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     heavy_keys = find_heavy_keys(rows, keys)
     if heavy_keys is None:
         return rows.join(lookup, list(keys), how)
-    light, heavy = heavy_keys.split(rows)
+    light, heavy = rows.where(f"NOT {heavy_keys.condition}"), rows.where(heavy_keys.condition)
     alike = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     for_heavy_keys = F.broadcast(alike.where(heavy_keys.condition))
     return light.join(lookup, list(keys), how).unionByName(heavy.join(for_heavy_keys, list(keys), how))
@@ -109,6 +116,10 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType | BinaryType):
         return f"8 + coalesce(octet_length(`{field.name}`), 0)"

@@ -1,20 +1,19 @@
 """Running totals and neighbours along ordered rows, however many rows one key holds.
 
 A plain window function sends all rows of a key to one task. A `Timeline` does that only for
-light keys. Heavy keys are cut into slices of consecutive rows by range partitioning. Each slice
-is windowed on its own and then corrected with what the slices before it add up to, which gives
-exactly the result of the plain window.
+light keys. Heavy keys are cut into slices of consecutive rows. Each slice is windowed on its own
+and then corrected with what the slices before it add up to, which gives exactly the result of the
+plain window.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.functions.sql import columns, listed, named, struct_of
-from rackwatch.scaling.skew import find_heavy_keys
+from rackwatch.scaling.slices import find_slicing
 from rackwatch.storage import pin
 
 _SLICE = "_slice"
@@ -89,51 +88,56 @@ def following(value: str) -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by the `keys` and sorted by the `order` columns, which must tell them apart."""
+    """Rows grouped by the `keys` and sorted by the `order` columns, which must tell them apart.
 
+    `is_cut` is the condition for the rows of keys that are cut into slices, if there are any.
+    """
+
+    frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    light: DataFrame | None
-    heavy: DataFrame | None
+    is_cut: str | None = None
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Order `frame`. Without keys all of it is one timeline, which is always sliced.
 
-        A large frame is read more than once, so make it `reusable` if it is costly to compute.
-        Pass only the columns needed, since the rows of heavy keys get written out.
+        A large frame is read more than once and must give the same rows each time. Make it
+        `reusable` if it might not, or if it is costly to compute.
         """
-        if not keys:
-            return cls((), tuple(order), None, _as_slices(frame.repartitionByRange(*order)))
-        heavy_keys = find_heavy_keys(frame, keys)
-        if heavy_keys is None:
-            return cls(tuple(keys), tuple(order), frame, None)
-        light, heavy = heavy_keys.split(frame)
-        ranges = heavy.repartitionByRange(heavy_keys.pieces, *keys, *order)
-        return cls(tuple(keys), tuple(order), light, _as_slices(ranges))
+        slicing = find_slicing(frame, keys, order)
+        if slicing is None:
+            return cls(frame, tuple(keys), tuple(order))
+        return cls(frame.withColumn(_SLICE, F.expr(slicing.number)), tuple(keys), tuple(order), slicing.is_cut)
 
     def rows(self) -> DataFrame:
-        parts = (part.drop(_SLICE) for part in (self.light, self.heavy) if part is not None)
-        return reduce(DataFrame.unionByName, parts)
+        return self.frame.drop(_SLICE)
 
     def scan(self, **scans: Scan) -> "Timeline":
         """Add or replace one column per scan. The scans of one call share a single pass."""
-        light = None if self.light is None else self._windowed(self.light, self.keys, scans)
-        heavy = None if self.heavy is None else self._scan_slices(scans)
-        return replace(self, light=light, heavy=heavy)
+        within = self.with_columns(**{name: scan.over(self._groups, self.order) for name, scan in scans.items()})
+        if self.is_cut is None:
+            return within
+        # One row per slice: at most four per shuffle task, plus one per heavy key.
+        carried = F.broadcast(self._carried_into_slices(scans))
+        joined = within.frame.join(carried, F.expr(f"struct({listed(self._groups)}) = _group"), "left")
+        corrected = {name: scan.joined(name, f"_carried.{name}") for name, scan in scans.items()}
+        return replace(self, frame=joined.withColumns(columns(**corrected)).drop("_group", "_carried"))
 
     def with_columns(self, **expressions: str) -> "Timeline":
         return self.apply(lambda rows: rows.withColumns(columns(**expressions)))
 
+    def select(self, *names: str, **expressions: str) -> "Timeline":
+        """Keep only these columns, besides the keys and the order."""
+        return self.apply(lambda rows: rows.select(*self._groups, *self.order, *names, *named(**expressions)))
+
     def apply(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
         """Filter, add or drop columns, or explode. Columns that `change` does not name must stay."""
-        return self.within_slices(lambda rows, window: change(rows))
+        return replace(self, frame=change(self.frame))
 
     def within_slices(self, change: Callable[[DataFrame, str], DataFrame]) -> "Timeline":
         """Like `apply`, with a window over consecutive rows that may be only part of a key."""
-        light = None if self.light is None else change(self.light, _window(self.keys, self.order))
-        heavy = None if self.heavy is None else change(self.heavy, _window((*self.keys, _SLICE), self.order))
-        return replace(self, light=light, heavy=heavy)
+        return replace(self, frame=change(self.frame, _window(self._groups, self.order)))
 
     def refine(self, keys: Sequence[str] = (), order: Sequence[str] = ()) -> "Timeline":
         """Add keys or tie-breakers after exploding each row into a fixed number of rows."""
@@ -141,38 +145,24 @@ class Timeline:
 
     def reconsider(self) -> "Timeline":
         """Look for heavy keys anew. After most rows have been filtered out, few keys still are."""
-        return self if self.heavy is None else Timeline.of(pin(self.rows()), self.keys, self.order)
+        return self if self.is_cut is None else Timeline.of(pin(self.rows()), self.keys, self.order)
 
     def preceded_by(self, earlier: DataFrame) -> "Timeline":
         """Put a few rows per key in front of all others, whatever their `order` columns say."""
         later = self.rows().withColumn(_IS_LATER, F.lit(True))
         rows = later.unionByName(earlier.withColumn(_IS_LATER, F.lit(False)), allowMissingColumns=True)
-        order = (_IS_LATER, *self.order)
-        if self.heavy is None:
-            return replace(self, order=order, light=rows)
-        return Timeline.of(pin(rows), self.keys, order)
-
-    def _windowed(self, rows: DataFrame, groups: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-        return rows.withColumns(columns(**{name: scan.over(groups, self.order) for name, scan in scans.items()}))
-
-    def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
-        groups = (*self.keys, _SLICE)
-        group = f"struct({listed(groups)})"
-        summaries = self.heavy.groupBy(*groups).agg(
-            *named(**{name: scan.summary(self.order) for name, scan in scans.items()})
-        )
-        from_others = {name: scan.across_slices(name).over(self.keys, [_SLICE]) for name, scan in scans.items()}
-        carried = pin(summaries.select(*named(_group=group, _carried=struct_of(from_others))))
-        windowed = self._windowed(self.heavy, groups, scans).withColumns(columns(_group=group))
-        # Range partitioning leaves at most two slices per task plus one per heavy key.
-        joined = windowed.join(F.broadcast(carried), "_group")
-        corrected = {name: scan.joined(name, f"_carried.{name}") for name, scan in scans.items()}
-        return joined.withColumns(columns(**corrected)).drop("_group", "_carried")
+        return replace(self, frame=rows, order=(_IS_LATER, *self.order)).reconsider()
 
+    @property
+    def _groups(self) -> tuple[str, ...]:
+        return self.keys if self.is_cut is None else (*self.keys, _SLICE)
 
-def _as_slices(ranges: DataFrame) -> DataFrame:
-    """Spark draws the ranges anew in every job. Written out, each row keeps its slice, also after a retry."""
-    return pin(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    def _carried_into_slices(self, scans: dict[str, Scan]) -> DataFrame:
+        """For each slice, what the other slices of its key contribute to each scan."""
+        summaries = {name: scan.summary(self.order) for name, scan in scans.items()}
+        slices = self.frame.where(self.is_cut).groupBy(*self._groups).agg(*named(**summaries))
+        from_others = {name: scan.across_slices(name).over(self.keys, [_SLICE]) for name, scan in scans.items()}
+        return pin(slices.select(*named(_group=f"struct({listed(self._groups)})", _carried=struct_of(from_others))))
 
 
 def _window(groups: Sequence[str], order: Sequence[str]) -> str:

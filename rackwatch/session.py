@@ -6,10 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they make output readable and let time filters skip Parquet files.
+# No result depends on these.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Lets filters on time skip Parquet files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep the code that Spark generates from one micro-batch, and one stream, to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,6 +28,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_on_cluster(spark: SparkSession) -> bool:
+    return not spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for this block only, those of the settings that the user has not chosen."""
@@ -36,8 +44,3 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         finally:
             for name in added:
                 spark.conf.unset(name)
-
-
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List files with one task per core. Spark's default is one per path, which is slow for many small files."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}

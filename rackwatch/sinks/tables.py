@@ -119,6 +119,11 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._write(rows, batch_id)
 
+    def adopt(self, files: Folder, batch_id: int) -> None:
+        """Append rows that have already been written, by moving their folder into the table."""
+        if not self.has_batch(batch_id):
+            files.move_to(self._batch(batch_id))
+
     def append_new(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Append the rows whose keys the table doesn't have yet.
 

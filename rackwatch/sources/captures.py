@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rackwatch.session import default_settings, listing_settings
+from rackwatch.session import default_settings
 from rackwatch.storage import Folder
 
 
@@ -19,10 +19,12 @@ def unpack_capture_files(archive: DataFrame, folder: Folder) -> DataFrame:
     capture lies in a folder that bears its name, and the extra line feed is taken off again.
     """
     spark, files = folder.spark, folder / "files"
-    writer = archive.repartition(spark.sparkContext.defaultParallelism, "file_name").writeStream
+    cores = spark.sparkContext.defaultParallelism
+    writer = archive.repartition(cores, "file_name").writeStream
     writer.trigger(availableNow=True).start(
         files.path, format="text", partitionBy="file_name", checkpointLocation=(folder / "checkpoint").path
     ).awaitTermination()
-    with default_settings(spark, listing_settings(spark)):
+    # By default, Spark would start one task for each folder that it has to list.
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}):
         unpacked = spark.readStream.schema("value string, file_name string").text(files.pattern, wholetext=True)
     return unpacked.selectExpr("coalesce(file_name, '') AS file_name", "left(value, length(value) - 1) AS content")

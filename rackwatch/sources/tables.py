@@ -4,8 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackwatch.operators.ordering import valid_timeline
 from rackwatch.operators.validation import valid_readings
 from rackwatch.rules import Rules, load_rules
+from rackwatch.scaling.timeline import Timeline
 from rackwatch.storage import Folder
 
 
@@ -27,6 +29,9 @@ class StoredTables:
     def valid_readings(self) -> DataFrame:
         return valid_readings(self.read("telemetry"))
 
+    def valid_timeline(self) -> Timeline:
+        return valid_timeline(self.read("telemetry"))
+
     def valid_stream(self) -> DataFrame:
         return valid_readings(self.stream("telemetry"))
 

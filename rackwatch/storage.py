@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackwatch.session import is_on_cluster
+
 _scoped_folders: ContextVar[list["Folder"] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -136,7 +138,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if is_on_cluster(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rackwatch-"))
     return context.getCheckpointDir()

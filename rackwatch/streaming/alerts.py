@@ -17,6 +17,7 @@ from rackwatch.functions.times import instant
 from rackwatch.operators.arrivals import newest_time
 from rackwatch.operators.incident_views import ENDS_RECORD, IS_EVENT, current_states, incident_events, incident_records
 from rackwatch.operators.incidents import trace_incidents
+from rackwatch.operators.ordering import by_server
 from rackwatch.rules import DEFAULT_RULES, SILENCE, Rules, rule_inputs
 from rackwatch.schema import INCIDENT_EVENT_FIELDS, READING_FIELDS
 from rackwatch.sinks.tables import AppendTable, CurrentTable, Table, by_date
@@ -98,9 +99,8 @@ class IncidentDetector:
             readings = readings.where(f"event_time <= {instant(clock)}")
 
         trace = trace_incidents(
-            readings,
+            by_server(readings, ["event_time", *self._ids]),
             settings.rules,
-            ("event_time", *self._ids),
             timeout=settings.timeout,
             clock=clock,
             saved=saved,

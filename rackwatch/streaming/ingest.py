@@ -1,7 +1,10 @@
 """Jobs that bring readings in: decoding the topic, validating, and loading capture files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from rackwatch.functions.sql import columns
 from rackwatch.operators.decoding import decode_captures, decode_readings
 from rackwatch.operators.validation import with_verdict
 from rackwatch.scaling.skew import spread
@@ -15,22 +18,24 @@ from rackwatch.streaming.jobs import StreamJob, into_sink, into_tables
 class ValiditySplit:
     """Appends judged readings to `valid_readings` or to `quarantine`, each row to exactly one.
 
-    The `evidence` columns help to investigate a rejection, so only the quarantine keeps them.
+    A batch is computed once and never cached: a single write sorts its rows into a folder per
+    verdict. The `evidence` columns help to investigate a rejection, so only rejected rows fill them.
     """
 
-    def __init__(self, judged: DataFrame, folder: Folder, evidence: tuple[str, ...] = ()):
-        self._dropped = ("is_valid", *evidence)
-        self.valid = AppendTable(folder / "valid_readings", judged.drop(*self._dropped).schema)
-        self.quarantine = AppendTable(folder / "quarantine", judged.schema)
+    def __init__(self, judged: DataFrame, folder: Folder, evidence: Mapping[str, str] | None = None):
+        self._evidence = columns(**{name: f"if(is_valid, NULL, {value})" for name, value in (evidence or {}).items()})
+        self.valid = AppendTable(folder / "valid_readings", judged.drop("is_valid", *self._evidence).schema)
+        self.quarantine = AppendTable(folder / "quarantine", judged.withColumns(self._evidence).schema)
         self.tables = {"valid_readings": self.valid, "quarantine": self.quarantine}
 
     def __call__(self, judged: DataFrame, batch_id: int) -> None:
-        judged.persist()
-        try:
-            self.valid.append(judged.where("is_valid").drop(*self._dropped), batch_id)
-            self.quarantine.append(judged.where("NOT is_valid"), batch_id)
-        finally:
-            judged.unpersist()
+        with self.valid.folder.draft() as draft:
+            sides = draft / "sides"
+            judged.withColumns(self._evidence).write.partitionBy("is_valid").parquet(sides.path)
+            passed, failed = ((sides / f"is_valid={verdict}").create() for verdict in ("true", "false"))
+            self.valid.adopt(passed, batch_id)
+            rejected = judged.sparkSession.read.schema(self.quarantine.schema).parquet(failed.pattern)
+            self.quarantine.append(rejected.withColumns(columns(is_valid="false")), batch_id)
 
 
 def ingest_job(topic: Topic, folder: Folder, start: Start = EARLIEST) -> StreamJob:
@@ -66,5 +71,5 @@ def validation_job(readings: DataFrame, folder: Folder) -> StreamJob:
 def capture_job(files: DataFrame, folder: Folder) -> StreamJob:
     """Load a stream of capture files into `valid_readings`; other lines go to `quarantine` with their text."""
     judged = with_verdict(decode_captures(files))
-    split = ValiditySplit(judged, folder, evidence=("line",))
+    split = ValiditySplit(judged, folder, evidence={"line": "line"})
     return into_tables(judged, folder, split.tables, split)

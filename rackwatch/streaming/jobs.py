@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rackwatch.functions.times import interval_text
-from rackwatch.session import default_settings, listing_settings
+from rackwatch.session import default_settings, is_on_cluster
 from rackwatch.sinks.tables import Table
 from rackwatch.storage import Folder, scratch_scope
 
@@ -19,6 +19,16 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     # A task may update a sketch for each of this many windows without sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task may write to this many partitions of a table without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
+# The windows of a large fleet do not fit the executors' heaps.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # On a mounted file system a plain rename is atomic, and far quicker than Spark's default way.
@@ -57,10 +67,12 @@ class StreamJob:
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         """A query copies the session's settings as it starts, so the caller's session stays as it was."""
         spark = self.folder.spark
-        settings = _QUERY_SETTINGS | listing_settings(spark)
+        settings = dict(_QUERY_SETTINGS)
         # Only append mode has anything to emit when the watermark moves without new input.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self.mode == "append").lower()
-        if spark.sparkContext.master.startswith("local"):
+        if is_on_cluster(spark):
+            settings |= _CLUSTER_SETTINGS
+        else:
             # Partitions that hold state are never coalesced, and 200 are too many for one machine.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         if self.folder.is_mounted():

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rackwatch.functions.sql import columns
 from rackwatch.operators.decoding import decode_readings
 from rackwatch.operators.validation import failed_fields, with_verdict
 from rackwatch.operators.windows import SLIDING, WindowReport, Windows
@@ -33,7 +32,7 @@ def monitor_job(
     """
     records = records.select(*_RECORD_FIELDS)
     judged = _judge(records)
-    split = ValiditySplit(judged, folder, evidence=("msg_value", "failed_fields"))
+    split = ValiditySplit(judged, folder, evidence={"msg_value": "msg_value", "failed_fields": failed_fields()})
     stages = [WindowTables(judged, folder, reports, windows)] if reports else []
     stages += [IncidentDetector(judged, folder, alerts, RECORD_KEY)] if alerts else []
 
@@ -47,6 +46,4 @@ def monitor_job(
 
 
 def _judge(records: DataFrame) -> DataFrame:
-    evidence = {"msg_value": "msg_value", "failed_fields": failed_fields()}
-    judged = with_verdict(decode_readings(records, keep=_RECORD_FIELDS))
-    return judged.withColumns(columns(**{name: f"if(is_valid, NULL, {value})" for name, value in evidence.items()}))
+    return with_verdict(decode_readings(records, keep=_RECORD_FIELDS))

@@ -21,9 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Far from UTC and off the hour, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
-        # Tests start many short streams, which can thus share the code that Spark generates.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
     }

@@ -64,7 +64,9 @@ def test_the_standard_reports_are_the_same_through_a_spark_sink(spark, tmp_path,
         assert_same_rows(spark.table(name), stored[name])
 
 
-def test_update_mode_counts_late_readings_until_it_releases_their_window(spark, folder, thermal_runs):
+@pytest.mark.parametrize("on_cluster", [False, True])
+def test_late_readings_count_until_their_window_is_released(spark, folder, thermal_runs, monkeypatch, on_cluster):
+    monkeypatch.setattr("rackwatch.streaming.jobs.is_on_cluster", lambda _: on_cluster)
     runs = thermal_runs("update")
     runs.deliver([reading(0), reading(1199)])
     with crash_after_writing("windows"):
