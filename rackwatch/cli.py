@@ -12,24 +12,23 @@ from rackwatch.operators.windows import SLIDING, STANDARD_REPORTS, Windows
 from rackwatch.plans.catalog import JOBS
 from rackwatch.rules import DEFAULT_RULES, load_rules
 from rackwatch.schema import KAFKA_PREFIX, TELEMETRY_TOPIC
+from rackwatch.service import TopicService
 from rackwatch.session import build_session
 from rackwatch.sinks.topics import event_sink
-from rackwatch.sources.topics import DEFAULT_BROKER, EARLIEST, LATEST, open_topic, saved_positions
-from rackwatch.storage import Folder, output_folder
+from rackwatch.sources.topics import DEFAULT_BROKER, EARLIEST, LATEST, saved_positions
+from rackwatch.storage import Folder
 from rackwatch.streaming.alerts import AlertSettings
-from rackwatch.streaming.ingest import ingest_job, tail_job
-from rackwatch.streaming.jobs import StreamJob
-from rackwatch.streaming.monitor import monitor_job
+from rackwatch.streaming.jobs import OUTPUT_MODES, StreamJob
 
 _TOPIC_COMMANDS = {
     "tail": "show newly published readings, decoded",
     "ingest": "decode the topic into a table of readings",
+    "report": "stream one window report to a Spark sink",
     "analytics": "validate the topic and keep the three window tables",
     "alerts": "validate the topic, detect incidents and fill the outbox",
     "monitor": "run analytics and alerts as one job",
 }
-_WITH_WINDOWS = ("analytics", "monitor")
-_WITH_ALERTS = ("alerts", "monitor")
+_REPORTS = {report.name: report for report in STANDARD_REPORTS}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -48,18 +47,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def parse_arguments(arguments: Sequence[str] | None, environment: Mapping[str, str]) -> argparse.Namespace:
     """An argument wins over its environment variable, and that over the default."""
     parser = argparse.ArgumentParser(prog="rackwatch", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, purpose in _TOPIC_COMMANDS.items():
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        _add_topic_arguments(command, environment, is_tail=name == "tail")
-        if name in _WITH_WINDOWS:
-            command.add_argument("--window", type=_seconds, default=SLIDING.length, help="seconds that a window lasts")
-            command.add_argument("--slide", type=_seconds, default=SLIDING.slide, help="seconds between two windows")
-        if name in _WITH_ALERTS:
-            _add_alert_arguments(command)
-
-    commands.add_parser("jobs", help="list the ready-made jobs")
-    run = commands.add_parser("run", help="run a ready-made job on a folder of stored tables")
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    commands = {name: subparsers.add_parser(name, help=purpose) for name, purpose in _TOPIC_COMMANDS.items()}
+    for name, command in commands.items():
+        _add_topic_arguments(command, environment, default_start=LATEST if name == "tail" else EARLIEST)
+    for name in ("ingest", "analytics", "alerts", "monitor"):
+        commands[name].add_argument("--output", required=True, help="the folder for tables and checkpoint")
+    for name in ("tail", "report"):
+        _add_sink_arguments(commands[name])
+    for name in ("report", "analytics", "monitor"):
+        _add_window_arguments(commands[name])
+    for name in ("alerts", "monitor"):
+        _add_alert_arguments(commands[name])
+    commands["report"].add_argument("report", choices=_REPORTS)
+    commands["report"].add_argument("--mode", choices=OUTPUT_MODES, default="update")
+
+    subparsers.add_parser("jobs", help="list the ready-made jobs")
+    run = subparsers.add_parser("run", help="run a ready-made job on a folder of stored tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--data", required=True, help="the folder of stored tables")
     run.add_argument("--output", help="where the job keeps its tables, or where its result is written")
@@ -67,27 +71,22 @@ def parse_arguments(arguments: Sequence[str] | None, environment: Mapping[str, s
 
 
 def topic_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
-    topic = open_topic(spark, options.source, options.topic, dict(options.kafka_option))
-    folder = output_folder(spark, options.output)
     start = options.start if options.start in (EARLIEST, LATEST) else saved_positions(Folder(spark, options.start))
-    if options.command == "tail":
-        return tail_job(topic, folder, start)
-    if options.command == "ingest":
-        return ingest_job(topic, folder, start)
-
-    stages = {}
-    if options.command in _WITH_WINDOWS:
-        stages |= {"reports": STANDARD_REPORTS, "windows": Windows(options.window, options.slide)}
-    if options.command in _WITH_ALERTS:
-        stages["alerts"] = AlertSettings(
-            rules=load_rules(spark.read.parquet(options.rules)) if options.rules else DEFAULT_RULES,
-            timeout=options.timeout,
-            hold_back=options.hold_back,
-            keep_notifications=True,
-            keep_records=options.records,
-            forward=options.forward,
-        )
-    return monitor_job(topic.stream(start, folder), folder, **stages)
+    service = TopicService(spark, options.source, options.topic, start, options.output, dict(options.kafka_option))
+    match options.command:
+        case "tail":
+            return service.tail(options.sink, **dict(options.sink_option))
+        case "ingest":
+            return service.ingest()
+        case "report":
+            report = _REPORTS[options.report]
+            return service.report(report, _windows(options), options.sink, options.mode, **dict(options.sink_option))
+        case "analytics":
+            return service.monitor(STANDARD_REPORTS, windows=_windows(options))
+        case "alerts":
+            return service.monitor(alerts=_alert_settings(spark, options))
+        case _:
+            return service.monitor(STANDARD_REPORTS, _alert_settings(spark, options), _windows(options))
 
 
 def run_stored_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,7 +100,22 @@ def run_stored_job(spark: SparkSession, options: argparse.Namespace) -> None:
         job(spark, options.data).write.parquet(options.output)
 
 
-def _add_topic_arguments(command: argparse.ArgumentParser, environment: Mapping[str, str], is_tail: bool) -> None:
+def _windows(options: argparse.Namespace) -> Windows:
+    return Windows(options.window, options.slide)
+
+
+def _alert_settings(spark: SparkSession, options: argparse.Namespace) -> AlertSettings:
+    return AlertSettings(
+        rules=load_rules(spark.read.parquet(options.rules)) if options.rules else DEFAULT_RULES,
+        timeout=options.timeout,
+        hold_back=options.hold_back,
+        keep_notifications=True,
+        keep_records=options.records,
+        forward=options.forward,
+    )
+
+
+def _add_topic_arguments(command: argparse.ArgumentParser, environment: Mapping[str, str], default_start: str) -> None:
     command.add_argument(
         "--source",
         default=KAFKA_PREFIX + environment.get("KAFKA_BOOTSTRAP_SERVERS", DEFAULT_BROKER),
@@ -112,22 +126,25 @@ def _add_topic_arguments(command: argparse.ArgumentParser, environment: Mapping[
     )
     command.add_argument(
         "--start",
-        default=environment.get("STARTING_OFFSETS", LATEST if is_tail else EARLIEST),
+        default=environment.get("STARTING_OFFSETS", default_start),
         help="earliest, latest or the path of a table of saved positions (default: STARTING_OFFSETS)",
     )
-    command.add_argument(
-        "--kafka-option",
-        type=_setting,
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="passed on to the Kafka connector, for example maxOffsetsPerTrigger=50000000",
-    )
-    command.add_argument("--output", required=not is_tail, help="the folder for tables and checkpoint")
+    _add_settings(command, "--kafka-option", "for the Kafka connector, such as maxOffsetsPerTrigger=50000000")
     command.add_argument("--every", type=_seconds, default=timedelta(0), help="least seconds between two batches")
     command.add_argument("--once", action="store_true", help="stop when the topic has been read to its end")
 
 
+def _add_sink_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="the folder for the checkpoint; without one the job cannot be resumed")
+    command.add_argument("--sink", default="console", help="any streaming format that Spark knows")
+    _add_settings(command, "--sink-option", "for the sink, such as path=/data/heat")
+
+
+def _add_window_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--window", type=_seconds, default=SLIDING.length, help="seconds that a window lasts")
+    command.add_argument("--slide", type=_seconds, default=SLIDING.slide, help="seconds between two windows")
+
+
 def _add_alert_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--rules", help="a Parquet table of alert rules, instead of the standard five")
     command.add_argument("--timeout", type=_seconds, help="seconds of silence that close a server's incidents")
@@ -136,6 +153,10 @@ def _add_alert_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--forward", type=event_sink, help="also hand events to console or kafka://host:port")
 
 
+def _add_settings(command: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+    command.add_argument(flag, type=_setting, action="append", default=[], metavar="NAME=VALUE", help=purpose)
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 

@@ -4,8 +4,6 @@ Both models see only the minute itself and the server's past, learn from three q
 servers and score the rest.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import columns, listed, literal, named
@@ -17,7 +15,24 @@ from rackwatch.storage import pin
 
 # A server's usual level is its mean over this many minutes before the present one.
 _USUAL_MINUTES = 60
-_BY_MINUTE = "PARTITION BY server_id ORDER BY minute_no"
+
+# How high a value is and how fast it moves, from its figures for the minute, the one before and the usual level.
+_SHAPES = {
+    "level": "mean_{0}",
+    "floor": "min_{0}",
+    "peak": "max_{0}",
+    "latest": "last_{0}",
+    "level_before": "before_{0}",
+    "heading": "last_{0} + 2 * (last_{0} - mean_{0})",
+    "excess": "mean_{0} - usual_{0}",
+    "excess_before": "before_{0} - usual_{0}",
+    "latest_excess": "last_{0} - usual_{0}",
+    "rise": "last_{0} - mean_{0}",
+    "fall": "max_{0} - last_{0}",
+    "step": "mean_{0} - before_{0}",
+}
+
+_FEATURES = (*_SHAPES, "pace", "critical_share", "was_just_critical")
 
 
 def fault_scores(readings: DataFrame, servers: DataFrame, faults: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -35,21 +50,27 @@ def fault_scores(readings: DataFrame, servers: DataFrame, faults: DataFrame, rul
         .rows()
         .where("is_minute")
     )
-    return _scores(examples, rules, "in_fault", "fault_score")
+    return _scores(examples, "in_fault", "fault_score")
 
 
 def critical_risks(readings: DataFrame, servers: DataFrame, rules: Rules) -> DataFrame:
     """For each uncritical minute of the held-out servers, the chance that the next one is critical."""
     examples = _server_minutes(readings, servers, rules).where("NOT is_critical")
-    return _scores(examples, rules, "turns_critical", "risk_score")
+    return _scores(examples, "turns_critical", "risk_score")
 
 
 def _server_minutes(readings: DataFrame, servers: DataFrame, rules: Rules) -> DataFrame:
-    """One row per listed server and minute, so a flooding server weighs no more than another."""
-    values = rule_values(rules)
-    figures = {"is_critical": " OR ".join(f"{rule.band(f'max({rule.value})')} = 'C'" for rule in rules)}
-    history = {"turns_critical": f"coalesce(max(is_critical) {_minutes_around(1, 1)}, false)"}
-    for name, value in values.items():
+    """The features of each listed server and minute, so a flooding server has no more rows than another."""
+    figures = {
+        "is_critical": " OR ".join(f"{rule.band(f'max({rule.value})')} = 'C'" for rule in rules),
+        "pace": "ln(count(*))",
+    }
+    history = {
+        "turns_critical": f"coalesce(max(is_critical) {_minutes_around(1, 1)}, false)",
+        "critical_share": f"coalesce(avg(int(is_critical)) {_minutes_around(-_USUAL_MINUTES, -1)}, 0)",
+        "was_just_critical": f"coalesce(avg(int(is_critical)) {_minutes_around(-1, -1)}, 0)",
+    }
+    for name, value in rule_values(rules).items():
         figures |= {
             f"mean_{name}": f"avg({value})",
             f"min_{name}": f"min({value})",
@@ -69,44 +90,29 @@ def _server_minutes(readings: DataFrame, servers: DataFrame, rules: Rules) -> Da
         .join(servers.select("server_id", "server_no"), "server_id")
         .withColumns(columns(minute_no=f"unix_micros(minute_start) div {micros(MINUTE)}"))
         .withColumns(columns(**history))
+        .withColumns(columns(**{name: _most_alarming(shape, rules) for name, shape in _SHAPES.items()}))
+        .select("server_id", "server_no", "minute_start", "is_critical", "turns_critical", *_FEATURES)
     )
 
 
 def _minutes_around(first: int, last: int) -> str:
-    return f"OVER ({_BY_MINUTE} RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING)"
+    return f"OVER (PARTITION BY server_id ORDER BY minute_no RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING)"
 
 
-def _signals(rules: Rules) -> Mapping[str, str]:
-    """How high and how fast the most alarming value is, as a share of its rule's critical threshold.
+def _most_alarming(shape: str, rules: Rules) -> str:
+    """The shape's greatest value under any rule, as a share of that rule's critical threshold.
 
     Trouble looks alike under every rule. Pooling the rules lets few faults teach the model enough.
     """
-    shapes = {
-        "level": "mean_{0}",
-        "floor": "min_{0}",
-        "peak": "max_{0}",
-        "latest": "last_{0}",
-        "level_before": "before_{0}",
-        "heading": "last_{0} + 2 * (last_{0} - mean_{0})",
-        "excess": "mean_{0} - usual_{0}",
-        "excess_before": "before_{0} - usual_{0}",
-        "latest_excess": "last_{0} - usual_{0}",
-        "rise": "last_{0} - mean_{0}",
-        "fall": "max_{0} - last_{0}",
-        "step": "mean_{0} - before_{0}",
-    }
-    scales = [literal(abs(float(rule.critical_threshold)) or 1.0) for rule in rules]
-
-    def pooled(shape: str) -> str:
-        shares = (f"({shape.format(value)}) / {scale}" for value, scale in zip(rule_values(rules), scales, strict=True))
-        return f"greatest(0D, {listed(shares)})"
-
-    return {name: pooled(shape) for name, shape in shapes.items()}
+    shares = (
+        f"({shape.format(name)}) / {literal(abs(float(rule.critical_threshold)) or 1.0)}"
+        for name, rule in zip(rule_values(rules), rules, strict=True)
+    )
+    return f"greatest(0D, {listed(shares)})"
 
 
-def _scores(examples: DataFrame, rules: Rules, label: str, score: str) -> DataFrame:
-    signals = _signals(rules)
-    examples = pin(examples.select("server_id", "server_no", "minute_start", label, *named(**signals)))
+def _scores(examples: DataFrame, label: str, score: str) -> DataFrame:
+    examples = pin(examples.select("server_id", "server_no", "minute_start", label, *_FEATURES))
     training, held_out = examples.where(f"NOT {IS_HELD_OUT}"), examples.where(IS_HELD_OUT)
-    scored = class_probabilities(training, held_out, list(signals), label, penalty=0.001)
+    scored = class_probabilities(training, held_out, _FEATURES, label, penalty=0.001)
     return scored.selectExpr("server_id", "minute_start", label, f"coalesce(chances[true], 0) AS {score}")

@@ -13,12 +13,13 @@ from rackwatch.operators.incidents import trace_incidents
 from rackwatch.operators.windows import STANDARD_REPORTS
 from rackwatch.rules import SILENCE, rule_inputs
 from rackwatch.schema import INCIDENT_EVENT_FIELDS, RECORD_KEY
+from rackwatch.service import TopicService
 from rackwatch.sinks.tables import CurrentTable
 from rackwatch.sources.replay import Replay
 from rackwatch.sources.tables import StoredTables
+from rackwatch.sources.topics import EARLIEST, STORED_TOPIC, Start
 from rackwatch.storage import output_folder
 from rackwatch.streaming.alerts import AlertSettings, alert_job
-from rackwatch.streaming.monitor import monitor_job
 
 
 def detect_incidents_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -73,19 +74,18 @@ def incident_records_upsert(spark: SparkSession, data_dir: str, output: str | No
 
 def topic_to_notifications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the alerting job from raw topic bytes to the outbox of messages that must be sent."""
-    tables = StoredTables(spark, data_dir)
-    alerts = AlertSettings(tables.rules(), keep_notifications=True)
-    job = monitor_job(tables.stream("telemetry_topic"), output_folder(spark, output), alerts=alerts).catch_up()
+    alerts = AlertSettings(StoredTables(spark, data_dir).rules(), keep_notifications=True)
+    job = TopicService(spark, data_dir, STORED_TOPIC, EARLIEST, output).monitor(alerts=alerts).catch_up()
     shown = ["incident_id", "timestamp", "server_id", "rack_id", "event_type", "current_value", "message"]
     return job.read("notifications").select(*RECORD_KEY, "incident_type", *shown)
 
 
-def fleet_monitoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fleet_monitoring_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, start: Start = EARLIEST
+) -> DataFrame:
     """Run the complete monitoring service over the topic, and count the rows of its seven tables."""
-    tables = StoredTables(spark, data_dir)
-    alerts = AlertSettings(tables.rules(), keep_notifications=True)
-    job = monitor_job(tables.stream("telemetry_topic"), output_folder(spark, output), STANDARD_REPORTS, alerts)
-    job.catch_up()
+    alerts = AlertSettings(StoredTables(spark, data_dir).rules(), keep_notifications=True)
+    job = TopicService(spark, data_dir, STORED_TOPIC, start, output).monitor(STANDARD_REPORTS, alerts).catch_up()
     counts = (job.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in job.tables)
     return reduce(DataFrame.union, counts)
 

@@ -8,28 +8,28 @@ from rackwatch.operators.decoding import decode_captures, decode_readings, encod
 from rackwatch.operators.validation import quarantined_readings, valid_readings
 from rackwatch.scaling.skew import spread
 from rackwatch.schema import ID_FIELDS, READING_FIELDS, RECORD_KEY, TELEMETRY_TOPIC
+from rackwatch.service import TopicService
 from rackwatch.sinks.tables import AppendTable, CurrentTable, by_hour
 from rackwatch.sources.captures import unpack_capture_files
 from rackwatch.sources.tables import StoredTables
-from rackwatch.sources.topics import StoredTopic
+from rackwatch.sources.topics import EARLIEST, STORED_TOPIC, Start
 from rackwatch.storage import output_folder
-from rackwatch.streaming.ingest import capture_job, ingest_job, validation_job
+from rackwatch.streaming.ingest import capture_job, validation_job
 from rackwatch.streaming.jobs import StreamJob
-from rackwatch.streaming.monitor import monitor_job
 from rackwatch.streaming.readings import dedupe_job, latest_readings_job
 
 
-def ingest_telemetry_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the raw topic from its oldest record and decode each one into the thirteen fields."""
-    topic = StoredTopic(StoredTables(spark, data_dir))
-    return ingest_job(topic, output_folder(spark, output)).catch_up().read("readings")
+def ingest_telemetry_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, start: Start = EARLIEST
+) -> DataFrame:
+    """Stream the raw topic and decode each record into the thirteen fields."""
+    return TopicService(spark, data_dir, STORED_TOPIC, start, output).ingest().catch_up().read("readings")
 
 
 def ingest_from_saved_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take over the topic where an earlier consumer stopped, carrying on past offsets that have vanished."""
-    tables = StoredTables(spark, data_dir)
-    job = ingest_job(StoredTopic(tables), output_folder(spark, output), start=tables.read("consumer_offsets"))
-    return job.catch_up().read("readings")
+    positions = StoredTables(spark, data_dir).read("consumer_offsets")
+    return ingest_telemetry_stream(spark, data_dir, output, start=positions)
 
 
 def decode_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def quarantined_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the topic's valid readings, and return the rejected records with their bytes and reasons."""
-    job = monitor_job(StoredTables(spark, data_dir).stream("telemetry_topic"), output_folder(spark, output))
+    job = TopicService(spark, data_dir, STORED_TOPIC, EARLIEST, output).monitor()
     rejected = job.catch_up().read("quarantine")
     return rejected.select(*RECORD_KEY, "broker_time", "msg_value", "event_time", *ID_FIELDS, "failed_fields")
 

@@ -18,10 +18,11 @@ from rackwatch.operators.windows import (
     hottest_racks,
     window_report,
 )
+from rackwatch.service import TopicService
 from rackwatch.sources.replay import Replay
 from rackwatch.sources.tables import StoredTables
+from rackwatch.sources.topics import EARLIEST, STORED_TOPIC
 from rackwatch.storage import output_folder
-from rackwatch.streaming.monitor import monitor_job
 from rackwatch.streaming.windows import change_log_job, window_job
 
 
@@ -83,8 +84,7 @@ def server_window_table_upsert(spark: SparkSession, data_dir: str, output: str |
 
 def topic_to_window_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the analytics job from raw topic bytes to the three window tables, and return them stacked."""
-    records = StoredTables(spark, data_dir).stream("telemetry_topic")
-    job = monitor_job(records, output_folder(spark, output), STANDARD_REPORTS).catch_up()
+    job = TopicService(spark, data_dir, STORED_TOPIC, EARLIEST, output).monitor(STANDARD_REPORTS).catch_up()
     tables = (
         job.read(report.name).selectExpr(f"{literal(report.name)} AS table_name", *report.columns())
         for report in STANDARD_REPORTS

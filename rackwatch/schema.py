@@ -68,9 +68,8 @@ INCIDENT_EVENT_FIELDS = {
 # What identifies a record of a topic.
 RECORD_KEY = ("partition_id", "msg_offset")
 
-# The order in which a server's readings happened, for stored readings and for topic records.
+# The order in which a server's stored readings happened.
 STORED_ORDER = ("event_time", "reading_id")
-TOPIC_ORDER = ("event_time", *RECORD_KEY)
 
 TELEMETRY_TOPIC = "server_telemetry"
 INCIDENT_TOPIC = "incident_events"

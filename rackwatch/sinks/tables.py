@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from rackwatch.functions.sql import columns
 from rackwatch.functions.times import date_text, hour_text
-from rackwatch.storage import Folder
+from rackwatch.storage import Folder, OwnFolder
 
 # Given the stored rows that a batch touches and the batch's own rows, the rows to write.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -67,8 +67,8 @@ class Table(ABC):
         """The rows that one batch wrote."""
         return self._load([self._batch(batch_id)])
 
-    def _write(self, rows: DataFrame, batch_id: int | None, merge: Merge | None = None) -> int | None:
-        """Write the given batch, or else the next one. Returns its id, or None if it was there already."""
+    def _write(self, rows: DataFrame, batch_id: int | None, merge: Merge | None = None) -> OwnFolder | None:
+        """Write the given batch, or else the next one. Returns its folder, or None if it was there already."""
         self.schema = self.schema or rows.schema
         if batch_id is None:
             batch_id = max(self.batch_ids(), default=-1) + 1
@@ -79,12 +79,13 @@ class Table(ABC):
             touched = self.current_folders(self._partitions_in(written)) if merge else []
             if touched:
                 written = self._save(merge(self._load(touched), self._load([written])), draft / "merged")
-            written.move_to(self._batch(batch_id))
-        return batch_id
+            return written.move_to(self._batch(batch_id))
 
     def _history(self, partitions: Collection[str] | None) -> Iterator[tuple[str, Folder]]:
         """The partitions that batches wrote, with their folders, newest first."""
-        for batch_id in reversed(self.batch_ids()):
+        batch_ids = self.batch_ids()
+        self._listed = {batch_id: self._listed[batch_id] for batch_id in batch_ids if batch_id in self._listed}
+        for batch_id in reversed(batch_ids):
             if batch_id not in self._listed:
                 self._listed[batch_id] = self._partitions_in(self._batch(batch_id))
             for partition, folder in self._listed[batch_id].items():
@@ -100,7 +101,7 @@ class Table(ABC):
         name = self.partitioning.name
         return {value: batch / f"{name}={value}" for value in batch.values(name)}
 
-    def _save(self, rows: DataFrame, target: Folder) -> Folder:
+    def _save(self, rows: DataFrame, target: OwnFolder) -> OwnFolder:
         divided_by = {self.partitioning.name: self.partitioning.value} if self.partitioning else {}
         rows.withColumns(columns(**divided_by)).write.partitionBy(*divided_by).parquet(target.path)
         return target
@@ -138,6 +139,15 @@ class AppendTable(Table):
         return [folder for _, folder in self._history(partitions)]
 
 
+@dataclass
+class _OwnBatch:
+    """A batch that a table object wrote, the partitions that it still holds, and for how long it has held none."""
+
+    folder: OwnFolder
+    partitions: set[str]
+    obsolete_for: int = 0
+
+
 @dataclass
 class CurrentTable(Table):
     """A table of current rows: each partition is what the latest batch wrote for it.
@@ -148,8 +158,7 @@ class CurrentTable(Table):
     """
 
     retained_batches: int = 100
-    # For each batch written here, the partitions that it still holds, and the last batch that took one over.
-    _own: dict[int, tuple[set[str], int]] = field(default_factory=dict, init=False, repr=False)
+    _own: list[_OwnBatch] = field(default_factory=list, init=False, repr=False)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the partitions that the rows fall into, or all of an undivided table."""
@@ -177,15 +186,14 @@ class CurrentTable(Table):
         current = set(self.current_folders())
         return [folder for _, folder in self._history(None) if folder not in current]
 
-    def _retire_behind(self, written: int | None) -> None:
+    def _retire_behind(self, written: OwnFolder | None) -> None:
         if written is None:
             return
-        rewritten = set(self._partitions_in(self._batch(written)))
-        for batch_id, (held, superseded_at) in list(self._own.items()):
-            if held & rewritten:
-                self._own[batch_id] = held - rewritten, written
-            elif not held and written - superseded_at >= self.retained_batches:
-                self._batch(batch_id).remove()
-                self._listed.pop(batch_id, None)
-                del self._own[batch_id]
-        self._own[written] = rewritten, written
+        rewritten = set(self._partitions_in(written))
+        for batch in list(self._own):
+            batch.partitions -= rewritten
+            batch.obsolete_for += not batch.partitions
+            if batch.obsolete_for > self.retained_batches:
+                batch.folder.remove()
+                self._own.remove(batch)
+        self._own.append(_OwnBatch(written, rewritten))

@@ -23,6 +23,7 @@ from rackwatch.storage import Folder
 
 EARLIEST, LATEST = "earliest", "latest"
 DEFAULT_BROKER = "localhost:9092"
+STORED_TOPIC = "telemetry_topic"
 POSITIONS_SCHEMA = "partition_id bigint, next_offset bigint"
 
 # In Kafka's starting offsets, this number stands for the oldest record of a partition.
@@ -91,7 +92,7 @@ class StoredTopic:
     """Records kept as a table. Files that are added to it are newly published records."""
 
     tables: StoredTables
-    name: str = "telemetry_topic"
+    name: str = STORED_TOPIC
 
     def read(self) -> DataFrame:
         return self.tables.read(self.name)

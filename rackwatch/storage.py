@@ -6,13 +6,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatch.session import is_on_cluster
 
-_scoped_folders: ContextVar[list["Folder"] | None] = ContextVar("scoped_folders", default=None)
+_scoped_folders: ContextVar[list["OwnFolder"] | None] = ContextVar("scoped_folders", default=None)
 
 
 @dataclass(frozen=True)
@@ -22,8 +24,8 @@ class Folder:
     spark: SparkSession
     path: str
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
     @property
     def pattern(self) -> str:
@@ -53,47 +55,58 @@ class Folder:
         listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return re.findall(rf"/{re.escape(column)}=([\w+-]+)[,}}]", listing)
 
-    def create(self) -> "Folder":
+    def create(self) -> Self:
+        """Make sure that the folder exists."""
         file_system, location = self._hadoop()
         file_system.mkdirs(location)
         return self
 
-    def move_to(self, target: "Folder") -> None:
-        """Rename this folder, so that all of its files appear under `target` at once."""
+    def move_to(self, target: "Folder") -> Self:
+        """Rename this folder, so that all of its files appear at once under `target`, which must not exist."""
         file_system, location = self._hadoop()
         _, destination = target._hadoop()
         if file_system.exists(destination) or not file_system.rename(location, destination):
             raise OSError(f"cannot move {self.path} to {target.path}")
+        return replace(self, path=target.path)
 
-    def remove(self) -> None:
-        """Only for a folder that the caller has made itself."""
-        file_system, location = self._hadoop()
-        file_system.delete(location, True)
+    def new_subfolder(self, label: str) -> "OwnFolder":
+        return OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path).create()
 
     @contextmanager
-    def draft(self) -> Iterator["Folder"]:
+    def draft(self) -> Iterator["OwnFolder"]:
         """Make a new folder inside this one that readers ignore, and remove it after use."""
-        draft = (self / f"_draft-{uuid.uuid4().hex}").create()
+        draft = self.new_subfolder("_draft")
         try:
             yield draft
         finally:
             draft.remove()
 
-    def _hadoop(self):
+    def _hadoop(self) -> tuple[JavaObject, JavaObject]:
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+class OwnFolder(Folder):
+    """A folder that this run made with `new_subfolder`, or one that came out of it. Only these can be removed."""
+
+    def remove(self) -> None:
+        file_system, location = self._hadoop()
+        file_system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        file_system, location = self._hadoop()
+        file_system.deleteOnExit(location)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """Make a new folder under `spark.checkpoint.dir`.
 
     It lasts until the enclosing `scratch_scope` ends or, without one, until the application does.
     """
-    folder = (Folder(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}").create()
+    folder = Folder(spark, _shared_root(spark)).new_subfolder(label)
     scope = _scoped_folders.get()
     if scope is None:
-        file_system, location = folder._hadoop()
-        file_system.deleteOnExit(location)
+        folder.remove_at_exit()
     else:
         scope.append(folder)
     return folder
@@ -107,7 +120,7 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside this block, so that a stream doesn't pile them up."""
-    made_here: list[Folder] = []
+    made_here: list[OwnFolder] = []
     token = _scoped_folders.set(made_here)
     try:
         yield

@@ -10,9 +10,9 @@ from rackwatch.operators.validation import with_verdict
 from rackwatch.scaling.skew import spread
 from rackwatch.schema import RECORD_KEY
 from rackwatch.sinks.tables import AppendTable, CurrentTable
-from rackwatch.sources.topics import EARLIEST, LATEST, POSITIONS_SCHEMA, Start, Topic, positions_after, start_positions
+from rackwatch.sources.topics import POSITIONS_SCHEMA, positions_after, start_positions
 from rackwatch.storage import Folder
-from rackwatch.streaming.jobs import StreamJob, into_sink, into_tables
+from rackwatch.streaming.jobs import StreamJob, into_tables
 
 
 class ValiditySplit:
@@ -38,12 +38,12 @@ class ValiditySplit:
             self.quarantine.append(rejected.withColumns(columns(is_valid="false")), batch_id)
 
 
-def ingest_job(topic: Topic, folder: Folder, start: Start = EARLIEST) -> StreamJob:
+def ingest_job(records: DataFrame, folder: Folder) -> StreamJob:
     """Append every record, decoded, to `readings`, and keep in `positions` where reading got to.
 
     Those positions are what another consumer needs as its `start` to take over.
     """
-    records = topic.stream(start, folder).select(*RECORD_KEY, "msg_value")
+    records = records.select(*RECORD_KEY, "msg_value")
     readings = AppendTable(folder / "readings", decode_readings(records).schema)
     positions = CurrentTable(folder / "positions", POSITIONS_SCHEMA)
 
@@ -56,11 +56,6 @@ def ingest_job(topic: Topic, folder: Folder, start: Start = EARLIEST) -> StreamJ
     return into_tables(records, folder, {"readings": readings, "positions": positions}, write)
 
 
-def tail_job(topic: Topic, folder: Folder, start: Start = LATEST, sink: str = "console", **options: str) -> StreamJob:
-    """Show readings, decoded, as they are published."""
-    return into_sink(decode_readings(topic.stream(start, folder)), folder, sink, "append", **options)
-
-
 def validation_job(readings: DataFrame, folder: Folder) -> StreamJob:
     """Split a stream of readings into `valid_readings` and `quarantine`."""
     judged = with_verdict(readings)

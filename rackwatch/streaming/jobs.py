@@ -21,6 +21,8 @@ _QUERY_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A task may write to this many partitions of a table without sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Unlike the default, this type of timestamp has statistics by which readers skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # The windows of a large fleet do not fit the executors' heaps.

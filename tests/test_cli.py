@@ -59,6 +59,17 @@ def test_the_monitor_takes_over_from_an_ingest_job_with_its_own_rules_and_window
     assert "CRITICAL LOUD FAN" in capsys.readouterr().out
 
 
+def test_a_report_goes_to_the_chosen_sink_in_the_chosen_mode(spark, tmp_path):
+    readings = [reading(0, temperature=30.0), reading(1, temperature=99.0), reading(1200)]
+    write_tables(tmp_path, telemetry_topic=[record(payload(row)) for row in readings])
+    arguments = (
+        f"report rack_thermal --source {tmp_path} --topic telemetry_topic --slide 600 "
+        f"--mode append --sink json --sink-option path={tmp_path}/heat"
+    )
+    topic_job(spark, parse_arguments(arguments.split(), {})).catch_up()
+    assert column(spark.read.json(f"{tmp_path}/heat"), "max_rack_temperature") == [30.0]
+
+
 def test_a_ready_made_job_writes_its_result_or_keeps_its_tables(spark, tmp_path):
     write_tables(tmp_path, telemetry=[reading(), reading(rack_id=None)])
     for job in ("topology_counts", "validate_telemetry_stream"):

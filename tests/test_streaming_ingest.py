@@ -8,11 +8,11 @@ import pytest
 from rackwatch.operators.decoding import decode_readings, encode_readings
 from rackwatch.plans.ingestion import backfill_merge, capture_files_ingest
 from rackwatch.schema import READING_FIELDS
+from rackwatch.service import TopicService
 from rackwatch.sinks.topics import kafka_records
 from rackwatch.sources.captures import stream_capture_files
-from rackwatch.sources.tables import StoredTables
-from rackwatch.sources.topics import LATEST, KafkaTopic, StoredTopic, from_kafka, open_topic, saved_positions
-from rackwatch.streaming.ingest import capture_job, ingest_job, tail_job, validation_job
+from rackwatch.sources.topics import LATEST, STORED_TOPIC, KafkaTopic, from_kafka, open_topic, saved_positions
+from rackwatch.streaming.ingest import capture_job, validation_job
 from tests.builders import frame, payload, reading, record, write_tables
 from tests.compare import assert_same_rows
 from tests.streams import Runs, column, crash_after_writing
@@ -27,8 +27,8 @@ def line(*args, **fields):
 
 
 @pytest.fixture
-def topic(spark, tmp_path):
-    return StoredTopic(StoredTables(spark, str(tmp_path)))
+def service_from(spark, tmp_path, folder):
+    return lambda start: TopicService(spark, str(tmp_path), STORED_TOPIC, start, folder.path)
 
 
 def test_kafka_is_told_where_to_start_and_to_carry_on_past_lost_records(spark):
@@ -60,9 +60,9 @@ def test_readings_survive_the_column_names_of_the_kafka_connector(spark):
     )
 
 
-def test_ingestion_takes_over_from_saved_positions_and_saves_new_ones(spark, tmp_path, topic, folder):
+def test_ingestion_takes_over_from_saved_positions_and_saves_new_ones(spark, tmp_path, service_from, folder):
     start = frame(spark, [(0, 11), (1, 5), (2, 99)], "consumer_offsets")
-    runs = Runs(spark, tmp_path, "telemetry_topic", lambda _: ingest_job(topic, folder, start))
+    runs = Runs(spark, tmp_path, "telemetry_topic", lambda _: service_from(start).ingest())
     runs.deliver(records(0, 10, 11, 14) + records(1, 20) + records(2, 30) + records(3, 40))
     with crash_after_writing("readings"):
         runs.deliver(records(0, 15))
@@ -70,15 +70,15 @@ def test_ingestion_takes_over_from_saved_positions_and_saves_new_ones(spark, tmp
     assert dict(saved_positions(folder / "positions").collect()) == {0: 16, 1: 21, 2: 99, 3: 41}
 
 
-def test_latest_means_latest_at_the_first_start_only(spark, tmp_path, topic, folder):
-    runs = Runs(spark, tmp_path, "telemetry_topic", lambda _: ingest_job(topic, folder, LATEST))
+def test_latest_means_latest_at_the_first_start_only(spark, tmp_path, service_from):
+    runs = Runs(spark, tmp_path, "telemetry_topic", lambda _: service_from(LATEST).ingest())
     assert runs.deliver(records(0, 1, 2)).read("readings").isEmpty()
     assert column(runs.deliver(records(0, 3) + records(1, 0)).read("readings"), "msg_offset") == [0, 3]
 
 
-def test_a_tail_shows_only_what_is_published_while_it_runs(spark, tmp_path, topic, folder):
+def test_a_tail_shows_only_what_is_published_while_it_runs(spark, tmp_path, service_from):
     write_tables(tmp_path, telemetry_topic=records(0, 1, 2))
-    query = tail_job(topic, folder, sink="memory", queryName="tail").start()
+    query = service_from(LATEST).tail("memory", queryName="tail").start()
     try:
         write_tables(tmp_path, telemetry_topic=records(0, 3))
         query.processAllAvailable()
