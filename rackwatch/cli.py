@@ -72,7 +72,9 @@ def parse_arguments(arguments: Sequence[str] | None, environment: Mapping[str, s
 
 def topic_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
     start = options.start if options.start in (EARLIEST, LATEST) else saved_positions(Folder(spark, options.start))
-    service = TopicService(spark, options.source, options.topic, start, options.output, dict(options.kafka_option))
+    service = TopicService(
+        spark, options.source, options.topic, start, options.output, dict(options.kafka_option), options.partitions
+    )
     match options.command:
         case "tail":
             return service.tail(options.sink, **dict(options.sink_option))
@@ -130,6 +132,7 @@ def _add_topic_arguments(command: argparse.ArgumentParser, environment: Mapping[
         help="earliest, latest or the path of a table of saved positions (default: STARTING_OFFSETS)",
     )
     _add_settings(command, "--kafka-option", "for the Kafka connector, such as maxOffsetsPerTrigger=50000000")
+    command.add_argument("--partitions", type=int, help="how many the topic has; lets Kafka seek to saved positions")
     command.add_argument("--every", type=_seconds, default=timedelta(0), help="least seconds between two batches")
     command.add_argument("--once", action="store_true", help="stop when the topic has been read to its end")
 

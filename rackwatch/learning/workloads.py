@@ -1,14 +1,14 @@
 """What kind of work each server does, learnt from its mean resource use."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import listed, literal, named
 from rackwatch.learning.classifier import IS_HELD_OUT, class_probabilities
+from rackwatch.session import side_by_side
 from rackwatch.storage import checkpointed, pin
 
 RESOURCES = (
@@ -81,11 +81,6 @@ def _tightest_model(points: DataFrame, groups: int, attempts: int) -> KMeansMode
     """Seeds pick points by their place in a partition, so reruns agree only on a fixed layout."""
     layout = points.repartition(points.count() // 100_000 + 1, "server_id").sortWithinPartitions("server_id")
     features = checkpointed(layout.select("features"))
-
-    @inheritable_thread_target(points.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=groups, seed=seed, initSteps=groups, tol=0, maxIter=1000).fit(features)
-
-    with ThreadPoolExecutor(attempts) as pool:
-        models = list(pool.map(fit, range(attempts)))
+    seeded = [KMeans(k=groups, seed=seed, initSteps=groups, tol=0, maxIter=1000) for seed in range(attempts)]
+    models = side_by_side(points.sparkSession, [partial(k_means.fit, features) for k_means in seeded])
     return min(models, key=lambda model: model.summary.trainingCost)

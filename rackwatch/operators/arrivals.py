@@ -8,8 +8,10 @@ from rackwatch.functions.sql import columns, listed, named
 from rackwatch.functions.times import (
     EPOCH,
     MINUTE,
+    SECOND,
     TEN_MINUTES,
     at_least_apart,
+    instant,
     interval_text,
     seconds_between,
     shifted,
@@ -18,7 +20,7 @@ from rackwatch.functions.times import (
 from rackwatch.operators.validation import with_verdict
 from rackwatch.operators.windows import Windows
 from rackwatch.rules import SILENCE
-from rackwatch.scaling.skew import join_lookup, reusable
+from rackwatch.scaling.skew import join_lookup
 from rackwatch.scaling.timeline import Timeline, highest, latest
 from rackwatch.schema import ID_FIELDS, METRICS, READING_FIELDS
 from rackwatch.storage import pin
@@ -33,20 +35,27 @@ def newest_time(rows: DataFrame, time: str = "event_time") -> datetime | None:
 
 
 def late_readings(readings: DataFrame, allowance: timedelta = TEN_MINUTES) -> DataFrame:
-    """Readings more than `allowance` behind their front, the newest time that arrived before them."""
-    is_late = f"{shifted('event_time', allowance)} < front_time"
-    arrivals = readings.groupBy("received_at").agg(*named(newest="max(event_time)", event_time="min(event_time)"))
-    fronts = Timeline.of(reusable(arrivals), [], ["received_at"]).scan(front_time=highest("newest", own_row=False))
-    late_fronts = pin(fronts.rows().where(is_late).select("received_at", "front_time"))
+    """Readings more than `allowance` behind their front, the newest time that arrived before them.
 
-    # A far smaller table, with one front per minute, weeds out the punctual readings before the join.
-    minute = slot_start("received_at", MINUTE)
-    by_minute = late_fronts.groupBy(*named(minute=minute)).agg(*named(front_time="max(front_time)"))
+    Only the first arrival of a time can move the front, and only a reading that is behind at the end
+    of its minute can be late. So just those few rows are shuffled and put in order of arrival.
+    """
+    is_late = f"{shifted('event_time', allowance)} < front_time"
     own = ["reading_id", "server_id", "rack_id", "event_time", "received_at"]
-    suspects = join_lookup(readings.select(*own, *named(minute=minute)), by_minute, ["minute"]).where(is_late)
+    readings = readings.select(*own, *named(minute=slot_start("received_at", MINUTE)))
+    firsts = pin(readings.groupBy("minute", "event_time").agg(*named(received_at="min(received_at)")))
+
+    minutes = firsts.groupBy("minute").agg(*named(front_time="max(event_time)"))
+    at_minute_ends = Timeline.of(minutes, [], ["minute"]).scan(front_time=highest("front_time")).rows()
+    suspects = pin(join_lookup(readings, at_minute_ends, ["minute"]).where(is_late).select(own))
+
+    # Of rows that arrive together the suspects sort first, so that only earlier arrivals count for them.
+    marks = suspects.unionByName(firsts, allowMissingColumns=True).withColumns(columns(is_first="reading_id IS NULL"))
     return (
-        join_lookup(suspects.select(*own), late_fronts, ["received_at"])
-        .where(is_late)
+        Timeline.of(marks, [], ["received_at", "is_first", "reading_id", "event_time"])
+        .scan(front_time=highest("if(is_first, event_time, NULL)"))
+        .rows()
+        .where(f"NOT is_first AND {is_late}")
         .selectExpr(
             *own,
             "front_time",
@@ -81,13 +90,15 @@ def without_copies(readings: DataFrame, lateness: timedelta = TEN_MINUTES) -> Da
     fields = readings.selectExpr("event_time", *ID_FIELDS, *(f"{metric} + 0D AS {metric}" for metric in METRICS))
     if not readings.isStreaming:
         return fields.distinct()
+    # The watermark starts at zero, and would take a clock that was reset to zero for late from the outset.
+    timed = columns(due=f"greatest(event_time, {instant(EPOCH + SECOND)})", batch_time="current_timestamp()")
     return (
-        fields.withWatermark("event_time", interval_text(lateness))
-        .withColumns(columns(batch_time="current_timestamp()"))
-        .groupBy(*READING_FIELDS)
+        fields.withColumns(timed)
+        .withWatermark("due", interval_text(lateness))
+        .groupBy("due", *READING_FIELDS)
         .agg(*named(is_new="min(batch_time) = max(batch_time)"))
         .where("is_new")
-        .drop("is_new")
+        .select(*READING_FIELDS)
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import fan_out, named
-from rackwatch.scaling.skew import join_lookup
+from rackwatch.scaling.skew import join_lookup, reusable
 from rackwatch.storage import pin
 
 
@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.selectExpr("a AS node", "b AS leader")
     components = merges.pop()
     while merges:
-        components = pin(with_leaders(merges.pop(), "leader", components))
-    return components
+        components = reusable(with_leaders(merges.pop(), "leader", components))
+    return pin(components)
 
 
 def with_leaders(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

@@ -41,18 +41,26 @@ def look_back(
     however many points they share. Without points the results are null.
     """
     values = {**sums, **(peaks or {})}
+    combine = {name: "sum" if name in sums else "max" for name in values}
     halves = [{"at": "event_time", "is_head": "true"}, {"at": shifted("event_time", -length), "is_head": "false"}]
-    asking = probes.select(*keys, *named(probe="struct(*)", is_point="false", salt="hash(*)"), fan_out(halves))
-    giving = points.select(*keys, *named(at="event_time", is_point="true", salt="hash(*)", **values))
+    asking = probes.select(*keys, *named(probe="struct(*)", is_point="false", tie_break="hash(*)"), fan_out(halves))
+    giving = points.select(*keys, *named(at="event_time", is_point="true", tie_break="hash(*)", **values))
     rows = asking.unionByName(giving, allowMissingColumns=True).withColumns(columns(block=slot_start("at", length)))
 
+    def condensed(rows: DataFrame, window: str) -> DataFrame:
+        """The points between two neighbouring ends of lookbacks always count together, so they become one."""
+        stretch = f"count_if(NOT is_point) OVER ({window} ROWS UNBOUNDED PRECEDING)"
+        stretches = rows.withColumns(columns(tie_break=stretch)).groupBy(rows.drop("at", *values).columns)
+        return stretches.agg(*named(at="min(at)", **{name: f"{combine[name]}({name})" for name in values}))
+
     scans, results = {}, {}
     for name in values:
         scan = total if name in sums else highest
         scans |= {f"{name}_head": scan(name), f"{name}_tail": scan(name, from_end=True)}
-        results[name] = f"{'sum' if name in sums else 'max'}(if(is_head, {name}_head, {name}_tail))"
-    scanned = Timeline.of(rows, [*keys, "block"], ["at", "is_point", "salt"]).scan(**scans).rows()
-    return scanned.where("NOT is_point").groupBy("probe").agg(*named(**results)).select("probe.*", *results)
+        results[name] = f"{combine[name]}(if(is_head, {name}_head, {name}_tail))"
+    timeline = Timeline.of(rows, [*keys, "block"], ["at", "is_point", "tie_break"])
+    answered = timeline.within_slices(condensed).scan(**scans).rows().where("NOT is_point")
+    return answered.groupBy("probe").agg(*named(**results)).select("probe.*", *results)
 
 
 def join_ranges(points: DataFrame, number: str, ranges: DataFrame, low: str, high: str) -> DataFrame:

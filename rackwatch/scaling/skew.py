@@ -36,9 +36,10 @@ class HeavyKeys:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether, by Spark's estimate from file sizes, all of `frame` is less than one heavy key."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) < _setting(frame.sparkSession, MIN_HEAVY_ROWS) * _STORED_ROW_BYTES
+    """Whether, going by their sizes, all inputs of `frame` together hold fewer rows than one heavy key."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+    return input_bytes < _setting(frame.sparkSession, MIN_HEAVY_ROWS) * _STORED_ROW_BYTES
 
 
 def reusable(frame: DataFrame) -> DataFrame:

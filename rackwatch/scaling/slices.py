@@ -60,4 +60,5 @@ def _cuts(positions: DataFrame, count: float, slices: int) -> str:
 def _cuts_before(position: str, cuts: str, slices: int) -> str:
     """How many of the cuts lie at or before the position, by binary search."""
     steps = listed(str(2**power) for power in reversed(range((slices - 1).bit_length())))
-    return f"aggregate(array({steps}), 0, (_n, _step) -> if(get({cuts}, _n + _step - 1) <= {position}, _n + _step, _n))"
+    search = f"aggregate(array({steps}), 0, (n, step) -> if(get({cuts}, n + step - 1) <= own, n + step, n))"
+    return f"transform(array({position}), own -> {search})[0]"

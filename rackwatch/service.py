@@ -25,6 +25,7 @@ class TopicService:
         start: Where the first run begins: `EARLIEST`, `LATEST` or a table of saved positions.
         output: The folder for the job's tables and checkpoint; without one, fresh scratch space.
         kafka_options: Passed on to the Kafka connector.
+        kafka_partitions: How many partitions the topic has. It lets Kafka seek straight to saved positions.
     """
 
     def __init__(
@@ -35,8 +36,9 @@ class TopicService:
         start: Start = EARLIEST,
         output: str | None = None,
         kafka_options: Mapping[str, str] | None = None,
+        kafka_partitions: int | None = None,
     ):
-        self._topic = open_topic(spark, source, topic, kafka_options)
+        self._topic = open_topic(spark, source, topic, kafka_options, kafka_partitions)
         self._start = start
         self._folder = output_folder(spark, output)
 

@@ -1,11 +1,17 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and helpers for working in one."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # No result depends on these.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -44,3 +50,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         finally:
             for name in added:
                 spark.conf.unset(name)
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at once, so that executors work on one while another is being planned.
+
+    If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -41,11 +41,15 @@ class Topic(Protocol):
 
 
 def open_topic(
-    spark: SparkSession, source: str, name: str = TELEMETRY_TOPIC, kafka_options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    source: str,
+    name: str = TELEMETRY_TOPIC,
+    kafka_options: Mapping[str, str] | None = None,
+    kafka_partitions: int | None = None,
 ) -> Topic:
     """`source` is `kafka://host:port,...` or a folder of stored tables, one of which is the topic."""
     if source.startswith(KAFKA_PREFIX):
-        return KafkaTopic(spark, source.removeprefix(KAFKA_PREFIX), name, more_options=kafka_options or {})
+        return KafkaTopic(spark, source.removeprefix(KAFKA_PREFIX), name, kafka_partitions, kafka_options or {})
     return StoredTopic(StoredTables(spark, source), name)
 
 

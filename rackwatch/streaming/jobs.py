@@ -25,8 +25,8 @@ _QUERY_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# The windows of a large fleet do not fit the executors' heaps.
-_CLUSTER_SETTINGS = {
+# Keeps state on disk instead of on the heap. On a cluster, all state is taken to be large.
+_LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -49,6 +49,7 @@ class StreamJob:
     folder: Folder
     mode: str
     tables: Mapping[str, Table]
+    has_large_state: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in OUTPUT_MODES:
@@ -72,9 +73,9 @@ class StreamJob:
         settings = dict(_QUERY_SETTINGS)
         # Only append mode has anything to emit when the watermark moves without new input.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self.mode == "append").lower()
-        if is_on_cluster(spark):
-            settings |= _CLUSTER_SETTINGS
-        else:
+        if self.has_large_state or is_on_cluster(spark):
+            settings |= _LARGE_STATE_SETTINGS
+        if not is_on_cluster(spark):
             # Partitions that hold state are never coalesced, and 200 are too many for one machine.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         if self.folder.is_mounted():
@@ -90,6 +91,7 @@ def into_tables(
     tables: Mapping[str, Table],
     write: Callable[[DataFrame, int], None],
     mode: str = "append",
+    has_large_state: bool = False,
 ) -> StreamJob:
     """A job that calls `write(rows, batch_id)` for every micro-batch.
 
@@ -106,7 +108,7 @@ def into_tables(
         with scratch_scope():
             write(rows, batch_id)
 
-    return StreamJob(stream.writeStream.foreachBatch(process), folder, mode, tables)
+    return StreamJob(stream.writeStream.foreachBatch(process), folder, mode, tables, has_large_state)
 
 
 def into_sink(

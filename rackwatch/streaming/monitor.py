@@ -1,6 +1,7 @@
 """The monitoring service: from raw records to readings, window tables, incidents and an outbox."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from rackwatch.operators.validation import failed_fields, with_verdict
 from rackwatch.operators.windows import SLIDING, WindowReport, Windows
 from rackwatch.scaling.skew import spread
 from rackwatch.schema import RECORD_KEY
+from rackwatch.session import side_by_side
 from rackwatch.storage import Folder
 from rackwatch.streaming.alerts import AlertSettings, IncidentDetector
 from rackwatch.streaming.ingest import ValiditySplit
@@ -38,8 +40,8 @@ def monitor_job(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         split(_judge(spread(batch)), batch_id)
-        for stage in stages:
-            stage(split.valid.read_batch(batch_id), batch_id)
+        valid = split.valid.read_batch(batch_id)
+        side_by_side(folder.spark, [partial(stage, valid, batch_id) for stage in stages])
 
     tables = {name: table for stage in (split, *stages) for name, table in stage.tables.items()}
     return into_tables(records, folder, tables, write)

@@ -18,7 +18,7 @@ def dedupe_job(readings: DataFrame, folder: Folder, lateness: timedelta = TEN_MI
     """Append each reading to `clean_readings` once. Readings more than `lateness` behind are dropped."""
     first_copies = without_copies(readings, lateness)
     clean = AppendTable(folder / "clean_readings", first_copies.schema)
-    return into_tables(first_copies, folder, {"clean_readings": clean}, clean.append, "update")
+    return into_tables(first_copies, folder, {"clean_readings": clean}, clean.append, "update", has_large_state=True)
 
 
 def latest_readings_job(readings: DataFrame, folder: Folder) -> StreamJob:

@@ -13,6 +13,7 @@ from rackwatch.operators.windows import (
     report_from_panes,
     window_report,
 )
+from rackwatch.session import side_by_side
 from rackwatch.sinks.tables import AppendTable, CurrentTable, by_hour
 from rackwatch.storage import Folder, pin
 from rackwatch.streaming.jobs import StreamJob, into_tables
@@ -56,6 +57,8 @@ class WindowTables:
 
     def __call__(self, readings: DataFrame, batch_id: int) -> None:
         panes = pin(pane_totals(readings, self._reports, self._windows))
-        for report in self._reports:
-            changes = report_from_panes(panes, report, self._windows)
-            self.tables[report.name].merge(changes, partial(merge_reports, report=report), batch_id)
+        side_by_side(readings.sparkSession, [partial(self._add, panes, report, batch_id) for report in self._reports])
+
+    def _add(self, panes: DataFrame, report: WindowReport, batch_id: int) -> None:
+        changes = report_from_panes(panes, report, self._windows)
+        self.tables[report.name].merge(changes, partial(merge_reports, report=report), batch_id)

@@ -63,7 +63,8 @@ def _readings(random: Random) -> list[dict]:
     rows += series([95, 95], server_id="SRV008") + series([95, 60], since=1805, server_id="SRV008")
     rows += series([85, 85, 60], server_id="SRV009")
     rows += [reading(60 * minute, server_id="SRV010", temperature=45.0) for minute in range(40)]
-    rows += [reading(2400, server_id="SRV002"), reading(600, event_time=datetime(2010, 1, 1, tzinfo=UTC))]
+    rows += [reading(2400, server_id="SRV002")]
+    rows += [reading(600, event_time=datetime(year, 1, 1, tzinfo=UTC)) for year in (1970, 2010)]
     rows += [reading(900, **defect) for defect in _DEFECTS]
     rows += [row | {"reading_id": -row["reading_id"], "received_at": at(2400)} for row in random.sample(rows, 40)]
     random.shuffle(rows)

@@ -113,8 +113,13 @@ STATED_IN_SQL = {
 
 @pytest.fixture(scope="module")
 def data_dirs(spark, sample_data, tmp_path_factory):
-    odd_dir = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
-    return {"sample": str(sample_data / "sf0.001"), "odd": odd_dir}
+    odd = odd_tables()
+    only_rules = {name: rows if "rule" in name else [] for name, rows in odd.items()}
+    return {
+        "sample": str(sample_data / "sf0.001"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), **only_rules),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -138,8 +143,8 @@ def runs(request, spark, data_dirs):
 
 
 @pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("tables", ["odd", "sample"])
+@pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
 def test_job_matches_its_sql(runs, data_dirs, job, tables):
     expected = sql_rows(STATED_IN_SQL[job], data_dirs[tables])
-    assert expected or tables == "sample", "the odd tables should give every job something to find"
+    assert expected or tables != "odd", "the odd tables should give every job something to find"
     assert_same_rows(runs[job, tables].result(), expected)

@@ -65,6 +65,13 @@ def test_with_default_settings_a_key_with_a_third_of_the_rows_is_split(spark):
     assert placed.rows().selectExpr("max(place) < 150000", "count(*)").first() == (True, 1_200_000)
 
 
+def test_copies_that_share_one_microsecond_are_split_by_their_ids(spark):
+    rows = spark.range(1_200_000).selectExpr("'SRV001' AS key", "timestamp_micros(1794958200123456) AS time", "id")
+    timeline = Timeline.of(rows, ["key"], ["time", "id"]).scan(step=total("1"))
+    placed = timeline.within_slices(lambda part, window: part.selectExpr("*", f"row_number() OVER ({window}) AS place"))
+    assert placed.rows().selectExpr("max(place) < 150000", "bool_and(step = id + 1)").first() == (True, True)
+
+
 def test_evenly_spread_keys_are_left_alone(spark):
     assert find_heavy_keys(spark.range(1_200_000).selectExpr("id % 1000 AS key"), ["key"]) is None
 
