@@ -13,12 +13,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass each node is merged into the one with the least hash among itself and its
     neighbours. That removes a constant share of the nodes whatever the shape of the graph
     (Bögeholz, Brand and Todor, 2020), so even a long chain takes few passes over ever fewer rows.
+    The first pass goes by the numbers themselves, which folds every star around an early node at once.
     """
     merges: list[DataFrame] = []
     edges = _without_loops(edges)
     while not edges.isEmpty():
         neighbours = edges.select(fan_out({"node": node, "neighbour": other} for node in "ab" for other in "ab"))
-        leader = f"min_by(neighbour, xxhash64({len(merges)}, neighbour))"
+        leader = f"min_by(neighbour, xxhash64({len(merges)}, neighbour))" if merges else "min(neighbour)"
         merges.append(pin(neighbours.groupBy("node").agg(*named(leader=leader))))
         edges = _without_loops(with_leaders(with_leaders(edges, "a", merges[-1]), "b", merges[-1]))
     if not merges:

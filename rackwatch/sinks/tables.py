@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rackwatch.functions.sql import columns
+from rackwatch.functions.sql import columns, listed
 from rackwatch.functions.times import date_text, hour_text
 from rackwatch.storage import Folder, OwnFolder
 
@@ -166,7 +166,14 @@ class CurrentTable(Table):
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Add the rows, each taking the place of any stored row with its keys."""
-        self.merge(rows, lambda stored, new: new.unionByName(stored.join(new, list(keys), "left_anti")), batch_id)
+
+        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            """The one shuffle also packs the result into well-sized files."""
+            versions = stored.selectExpr("*", "1 AS _age").unionByName(new.selectExpr("*", "0 AS _age"))
+            place = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY _age) AS _place"
+            return versions.selectExpr("*", place).where("_place = 1").select(new.columns)
+
+        self.merge(rows, newest, batch_id)
 
     def merge(self, rows: DataFrame, merge: Merge, batch_id: int | None = None) -> None:
         """Combine the rows with the stored ones. Where nothing is stored, they are taken as they are."""

@@ -38,6 +38,8 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # Hadoop already keeps a checksum beside every file there.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
