@@ -110,8 +110,8 @@ def completeness(
     steps = (
         by_server(readings)
         .apply(lambda rows: rows.where(f"event_time >= {instant(start)} AND event_time < {instant(end)}"))
-        .select(at=micros_between(instant(start), "event_time"))
-        .scan(before=previous("at"))
+        .scan(time_before=previous("event_time"))
+        .select(at=micros_between(instant(start), "event_time"), before=micros_between(instant(start), "time_before"))
         .rows()
     )
     slot = "(interval_seconds * 1e6)"

@@ -42,8 +42,12 @@ class Scan:
         """An aggregate for what a whole slice hands on to the next."""
         if self.kind in ("sum", "max"):
             return f"{self.kind}({self.value})"
+        extreme = "min" if self.from_end else "max"
+        if self.value == order[0]:
+            # Needs no struct, and so no sort.
+            return f"{extreme}({self.value})"
         position = f"if(({self.value}) IS NOT NULL, struct({listed(order)}), NULL)"
-        return f"{'min_by' if self.from_end else 'max_by'}({self.value}, {position})"
+        return f"{extreme}_by({self.value}, {position})"
 
     def across_slices(self, summary: str) -> "Scan":
         """The scan that gathers the summaries of the other slices."""

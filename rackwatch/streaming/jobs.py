@@ -15,7 +15,7 @@ from rackwatch.storage import Folder, scratch_scope
 OUTPUT_MODES = ("update", "append", "complete")
 
 _QUERY_SETTINGS = {
-    # Judge lateness by all earlier batches. For chained operators Spark lags one behind.
+    # Measure lateness against all earlier batches. For chained operators Spark lags one behind.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     # A task may update a sketch for each of this many windows without sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
@@ -71,6 +71,15 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         """A query copies the session's settings as it starts, so the caller's session stays as it was."""
+        checkpoint = self.folder / "checkpoint"
+        if not checkpoint.exists() and any(table.batch_ids() for table in self.tables.values()):
+            # Batch ids would begin again at 0, and the tables would take new rows for replays.
+            raise ValueError(f"{self.folder.path} holds tables but not their checkpoint; use a new folder")
+        writer = self.writer.outputMode(self.mode).trigger(**trigger)
+        with default_settings(self.folder.spark, self._settings()):
+            return writer.start(checkpointLocation=checkpoint.path)
+
+    def _settings(self) -> dict[str, str]:
         spark = self.folder.spark
         settings = dict(_QUERY_SETTINGS)
         # Only append mode has anything to emit when the watermark moves without new input.
@@ -82,9 +91,7 @@ class StreamJob:
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         if self.folder.is_mounted():
             settings |= _MOUNTED_CHECKPOINT_SETTINGS
-        writer = self.writer.outputMode(self.mode).trigger(**trigger)
-        with default_settings(spark, settings):
-            return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
+        return settings
 
 
 def into_tables(

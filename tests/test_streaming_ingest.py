@@ -9,6 +9,7 @@ from rackwatch.operators.decoding import decode_readings, encode_readings
 from rackwatch.plans.ingestion import backfill_merge, capture_files_ingest
 from rackwatch.schema import READING_FIELDS
 from rackwatch.service import TopicService
+from rackwatch.sinks.tables import AppendTable
 from rackwatch.sinks.topics import kafka_records
 from rackwatch.sources.captures import stream_capture_files
 from rackwatch.sources.topics import LATEST, STORED_TOPIC, KafkaTopic, from_kafka, open_topic, saved_positions
@@ -97,6 +98,13 @@ def test_validation_neither_loses_nor_repeats_rows_after_a_crash_between_its_tab
     assert_same_rows(job.read("quarantine"), [row | {"is_valid": False} for row in bad])
 
 
+def test_a_job_refuses_tables_that_come_without_their_checkpoint(spark, tmp_path, folder):
+    AppendTable(folder / "valid_readings").append(frame(spark, [reading()]))
+    runs = Runs(spark, tmp_path, "telemetry", lambda readings: validation_job(readings, folder))
+    with pytest.raises(ValueError, match="not their checkpoint"):
+        runs.deliver([reading()])
+
+
 def test_files_dropped_into_a_folder_are_loaded_once_and_bad_lines_keep_their_text(folder):
     inbox = (folder / "inbox").create()
     for name, content in [("a b+.jsonl", line() + "\nsender restarted\n"), ("c.jsonl", line())]:
