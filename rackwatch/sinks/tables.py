@@ -25,14 +25,19 @@ _UNDIVIDED = ""
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Divides a table into `name=value` folders. The value must not be null or need escaping."""
+    """Divides a table into `name=value` folders. The value must not be null or need escaping.
+
+    Where a batch may span many partitions, `gather` spends a shuffle so that not every task writes
+    a small file to each. Spark still splits a large partition among tasks.
+    """
 
     name: str
     value: str
+    gather: bool = False
 
 
-def by_date(time: str) -> Partitioning:
-    return Partitioning("date", date_text(time))
+def by_date(time: str, gather: bool = False) -> Partitioning:
+    return Partitioning("date", date_text(time), gather)
 
 
 def by_hour(time: str) -> Partitioning:
@@ -103,7 +108,10 @@ class Table(ABC):
 
     def _save(self, rows: DataFrame, target: OwnFolder) -> OwnFolder:
         divided_by = {self.partitioning.name: self.partitioning.value} if self.partitioning else {}
-        rows.withColumns(columns(**divided_by)).write.partitionBy(*divided_by).parquet(target.path)
+        rows = rows.withColumns(columns(**divided_by))
+        if self.partitioning and self.partitioning.gather:
+            rows = rows.hint("rebalance", *divided_by)
+        rows.write.partitionBy(*divided_by).parquet(target.path)
         return target
 
     def _load(self, folders: Sequence[Folder]) -> DataFrame:

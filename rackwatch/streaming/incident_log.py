@@ -18,14 +18,17 @@ NOTIFICATION_FIELDS = (
     "message",
 )
 
+_BY_EVENT_DAY = by_date("event_time", gather=True)
+
 # An incident's id tells when it opened, even if its opening event is lost or still to come.
-_BY_OPENING_DAY = Partitioning("opened", "coalesce(regexp_substr(incident_id, '(?<=^INC-)[0-9]{8}'), 'unknown')")
+_OPENING_DAY = "coalesce(regexp_substr(incident_id, '(?<=^INC-)[0-9]{8}'), 'unknown')"
+_BY_OPENING_DAY = Partitioning("opened", _OPENING_DAY, gather=True)
 
 
 def notification_job(events: DataFrame, folder: Folder) -> StreamJob:
     """Append each event that requires a notification to `outbox`, exactly once. Nothing is sent."""
     flagged = events.where("notification_required").select(*NOTIFICATION_FIELDS)
-    outbox = AppendTable(folder / "outbox", flagged.schema, by_date("event_time"))
+    outbox = AppendTable(folder / "outbox", flagged.schema, _BY_EVENT_DAY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         outbox.append_new(batch.distinct(), ["event_id"], batch_id)
@@ -36,7 +39,7 @@ def notification_job(events: DataFrame, folder: Folder) -> StreamJob:
 def incident_table_job(events: DataFrame, folder: Folder) -> StreamJob:
     """Keep one current row per incident in `incidents`. Only events new to `seen_events` count."""
     events = events.drop("message", "threshold")
-    seen = AppendTable(folder / "seen_events", events.schema, by_date("event_time"))
+    seen = AppendTable(folder / "seen_events", events.schema, _BY_EVENT_DAY)
     incidents = CurrentTable(folder / "incidents", summarize_events(events).schema, _BY_OPENING_DAY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
