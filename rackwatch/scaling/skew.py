@@ -35,11 +35,15 @@ class HeavyKeys:
     rows: float
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of all inputs of `frame`. An input of unknown size counts as huge."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether, going by their sizes, all inputs of `frame` together hold fewer rows than one heavy key."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
-    return input_bytes < _setting(frame.sparkSession, MIN_HEAVY_ROWS) * _STORED_ROW_BYTES
+    return input_bytes(frame) < _setting(frame.sparkSession, MIN_HEAVY_ROWS) * _STORED_ROW_BYTES
 
 
 def reusable(frame: DataFrame) -> DataFrame:
