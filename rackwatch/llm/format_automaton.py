@@ -4,20 +4,21 @@ The examples are laid into a prefix tree. Going outwards from the root, each sta
 established one that is statistically compatible with it: in both, and in all states that follow them alike,
 every character and the end of the string must be about equally frequent.
 
-All letters and digits share one arc, and any other character has its own. So the tree stays narrow and its
-counts high even where the examples are random, while each state still learns which characters it emits.
+A sign that nearly all examples hold is a separator and has arcs of its own; all other characters share one. So
+the tree stays narrow and its counts high where the examples are random, while each state still learns which
+characters it emits.
 """
 
 import math
 import string
-from collections import Counter, deque
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import Self
 
-_END, _ALPHANUMERIC = "", "a"
+_END, _SHARED_ARC = "", "any"
 # Characters that stand in for each other: a state that has emitted one may emit the others.
-_FAMILIES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:])
+_FAMILIES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:], "+/", "-_")
 _FAMILY_OF = {character: family for family in _FAMILIES for character in family}
 # A state that has seen fewer characters than this may not have met all the families that it emits.
 _WELL_OBSERVED = 50
@@ -32,7 +33,10 @@ class FormatAutomaton:
     @classmethod
     def infer(cls, examples: Iterable[str], significance: float = 0.001) -> Self:
         """A larger `significance` tells more states apart."""
-        root = _prefix_tree(examples)
+        examples = sorted(examples)
+        holders = Counter(sign for example in examples for sign in set(example) if not sign.isalnum())
+        separators = {sign for sign, count in holders.items() if count >= 0.95 * len(examples)}
+        root = _prefix_tree(examples, separators)
         tolerance = math.sqrt(math.log(2 / significance) / 2)
         numbers = {root: 0}
         while frontier := [(state, arc) for state in numbers for arc in state.arcs if state.arcs[arc] not in numbers]:
@@ -44,7 +48,7 @@ class FormatAutomaton:
             else:
                 parent.arcs[arc] = twin
                 _fold(state, twin)
-        return cls([_transitions(state, numbers) for state in numbers])
+        return cls([_transitions(state, numbers, separators) for state in numbers])
 
     def log_likelihood(self, text: str) -> float:
         """Of the automaton making exactly this string; minus infinity if it cannot."""
@@ -64,34 +68,39 @@ class _State:
     arcs: dict[str, "_State"] = field(default_factory=dict)
 
 
-def _arc(character: str) -> str:
-    return _ALPHANUMERIC if character in _FAMILY_OF else character
-
-
-def _prefix_tree(examples: Iterable[str]) -> _State:
+def _prefix_tree(examples: list[str], separators: set[str]) -> _State:
     root = _State()
-    for example in sorted(examples):
-        state = root
-        for character in [*example, _END]:
-            state.visits += 1
-            state.emitted[character] += 1
-            state.families[_FAMILY_OF.get(character, character)] += 1
-            if character != _END:
-                arc = _arc(character)
-                state = state.arcs.get(arc) or state.arcs.setdefault(arc, _State())
+    growing = [(root, examples, 0)]
+    while growing:
+        state, passing, depth = growing.pop()
+        state.visits, state.emitted = len(passing), Counter([example[depth : depth + 1] for example in passing])
+        for character, count in state.emitted.items():
+            state.families[_FAMILY_OF.get(character, character)] += count
+        by_arc = defaultdict(list)
+        for example in passing:
+            if len(example) > depth:
+                by_arc[example[depth] if example[depth] in separators else _SHARED_ARC].append(example)
+        state.arcs = {arc: _State() for arc in by_arc}
+        growing += [(state.arcs[arc], onward, depth + 1) for arc, onward in by_arc.items()]
     return root
 
 
 def _compatible(established: _State, candidate: _State, tolerance: float) -> bool:
-    """Hoeffding's test on the frequencies of characters and of their families, along the candidate's subtree."""
-    pairs = deque([(established, candidate)])
-    while pairs:
-        one, other = pairs.popleft()
+    """Hoeffding's test on the frequencies of families and of characters, along the candidate's subtree.
+
+    It starts at the far end, where most states differ, and leaves out those too rare to fail it.
+    """
+    pairs, unseen = [], [(established, candidate)]
+    while unseen:
+        one, other = unseen.pop()
+        if other.visits > tolerance**2:
+            pairs.append((one, other))
+            unseen += [(one.arcs[arc], child) for arc, child in other.arcs.items() if arc in one.arcs]
+    for one, other in reversed(pairs):
         bound = tolerance * (one.visits**-0.5 + other.visits**-0.5)
         for ours, theirs in ((one.families, other.families), (one.emitted, other.emitted)):
             if any(abs(ours[key] / one.visits - theirs[key] / other.visits) > bound for key in {*ours, *theirs}):
                 return False
-        pairs.extend((one.arcs[arc], child) for arc, child in other.arcs.items() if arc in one.arcs)
     return True
 
 
@@ -110,14 +119,14 @@ def _fold(candidate: _State, established: _State) -> None:
                 one.arcs[arc] = child
 
 
-def _transitions(state: _State, numbers: dict[_State, int]) -> dict[str, tuple[float, int]]:
+def _transitions(state: _State, numbers: dict[_State, int], separators: set[str]) -> dict[str, tuple[float, int]]:
     """Smooth by Witten and Bell: the more different characters a state has emitted, the likelier is a new one."""
+    seen = state.emitted.keys() - separators - {_END}
     families = [family for family in _FAMILIES if family in state.families or state.visits < _WELL_OBSERVED]
-    possible = "".join(families) if _ALPHANUMERIC in state.arcs else ""
-    spare = len(state.emitted.keys() & _FAMILY_OF) - 1
-    weights = state.emitted + Counter({character: spare / len(possible) for character in possible})
-    total = weights.total()
+    possible = sorted(set("".join(families)) - separators) if seen else []
+    weights = state.emitted + Counter({character: (len(seen) - 1) / len(possible) for character in possible})
+    total, targets = weights.total(), {arc: numbers[target] for arc, target in state.arcs.items()}
     return {
-        character: (math.log(weight / total), numbers[state.arcs[_arc(character)]] if character != _END else 0)
+        character: (math.log(weight / total), targets.get(character, targets.get(_SHARED_ARC, 0)))
         for character, weight in weights.items()
     }

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from rackwatch.llm.arrays import Texts, Words
 from rackwatch.llm.columns import TEXT, text_function
-from rackwatch.llm.crf import Chains, Crf
+from rackwatch.llm.crf import CONTEXT, Chains, Crf
 from rackwatch.llm.spans import SPANS, PatternRule, Span, blanked, pattern_spans, spans_column, with_learnt
-from rackwatch.llm.word_shapes import CLINGING, features_of, forms_of
+from rackwatch.llm.word_shapes import ANY_WORD, CLINGING, features_of, forms_of
 
 
 def _digits(match: "regex.Match") -> list[int]:
@@ -70,11 +70,14 @@ class Tagger:
         return found
 
 
-def train_tagger(examples: DataFrame, max_examples: int = 10_000, max_length: int = 2000) -> Tagger:
+def train_tagger(
+    examples: DataFrame, max_examples: int = 10_000, max_length: int = 2000, caution: float = 1.0
+) -> Tagger:
     """Train on rows of a `text` and its `spans`, each a struct of `kind`, `start` and `end` in code points.
 
     It learns from at most `max_examples` rows, chosen by hash, of at most `max_length` characters. Null texts and
     incomplete spans teach nothing, and a null list has no spans. A tagger without examples finds nothing.
+    Personal data is far rarer in a corpus than in examples, so ordinary words get a head start of `caution` log-odds.
     """
     usable = examples.select("text", "spans").where(F.length("text") <= max_length)
     rows = usable.orderBy(F.xxhash64("text"), "text", "spans").limit(max_examples).toArrow()
@@ -85,9 +88,10 @@ def train_tagger(examples: DataFrame, max_examples: int = 10_000, max_length: in
     kinds = [None, *sorted({span["kind"] for own in spans for span in own})]
     words = Texts.of(rows["text"].combine_chunks()).words()
     forms, form_of = forms_of(words.column())
-    features = {name: n for n, name in enumerate(sorted({name for form in forms for name in features_of(form)}))}
+    features = {name: n for n, name in enumerate(sorted({ANY_WORD}.union(*map(features_of, forms))))}
     chains = Chains.of(form_of, np.flatnonzero(words.line_starts()))
     crf = Crf.fit(chains, _feature_rows(forms, features), _labels(words, spans, kinds), len(kinds))
+    crf.weights[CONTEXT.index(0), features[ANY_WORD], 0] += caution
     return Tagger(crf, kinds, features)
 
 

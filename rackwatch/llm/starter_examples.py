@@ -74,7 +74,11 @@ PERSONAL_SPELLINGS = {
     ),
 }
 # The text around personal data: mostly words, and things that only look personal.
-_WORDS = ["<w1-4>"] * 12 + ["<w1-4>,", "<w1-4>. <W1-4>", "<w1-4>. <W1-4>.", "<W1-4>", "<W1-4>,", "<W1-3> <W1-3> <W1-3>"]
+_WORDS = [
+    *["<w1-4>"] * 6,
+    *("<w1-4>,", "<w1-4>. <W1-4>", "<W1-4>", "<W1-4>,", "<W1-4>.", "<W1-4>. <W1-4>.", "<U1>", "<U1>.", "<U1>. <W1-3>"),
+    *("<W1-3> <W1-3>", "<W1-3> <W1-3> <W1-3>", "<W1-3>. <U1>. <W1-3>", "<w1-3>*** <w1-3>.%%% <W1-3>*** <w1-3>,###"),
+]
 _LOOKALIKES = [
     *_DATES,
     *("<d1-4>", "<d1-7>", "<19|20><d2> <19|20><d2>", "<d1-3>.<d1-2>", "$<d1-3>,<d3>", "<d1-2>%", "<d2>:<d2>", "(<d4>)"),
@@ -100,10 +104,10 @@ def personal_data_examples(spark: SparkSession, lines: int = 2500, seed: int = 0
 
 
 def _labelled_line(chance: random.Random) -> dict:
-    text, spans = "", []
-    for place in range(chance.choice([1, 2, 4, 6, 8, 10])):
+    text, spans, personal = "", [], chance.choice([0, 0.3])
+    for place in range(chance.choice([1, 1, 2, 3, 4, 6])):
         what = chance.random()
-        if what < 0.15:
+        if what < personal:
             kind = chance.choice(list(PERSONAL_SPELLINGS))
             lead, spellings = PERSONAL_SPELLINGS[kind]
             text += f"{_spell_one(chance, [lead])} ".lstrip()
@@ -111,7 +115,7 @@ def _labelled_line(chance: random.Random) -> dict:
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
             text += value + _spell_one(chance, ["<||,|;|!!|***> <w1-3>", " <w1-3>", "."])
         else:
-            filler = _spell_one(chance, _LOOKALIKES if what < 0.4 else _WORDS)
+            filler = _spell_one(chance, _LOOKALIKES if what > 0.75 else _WORDS)
             text += filler[0].upper() + filler[1:] if place == 0 and chance.random() < 0.7 else filler
             text += chance.choice([""] * 16 + [".", " |", "###", "!"])
         text += " "

@@ -15,11 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackwatch.llm.arrays import Texts, Words, list_column, offsets_of, scramble, slices
+from rackwatch.llm.arrays import Texts, Words, list_column, offsets_of, scramble, slices, unroll
 from rackwatch.llm.columns import TEXT, text_function, with_fields
 from rackwatch.llm.descent import descend
 from rackwatch.storage import pin
 
+# The log-odds of a sentence without known features: even ten thousand of them score only 0.06.
+_BIAS = -12.0
 # A word's features are itself and its first so many bytes, which words of one stem share.
 _BEGINNINGS = (5, 6, 8)
 _PUNCTUATION = string.punctuation + "«»“”‘’¿¡…"
@@ -29,11 +31,10 @@ _VERDICT = "struct<score: double, offending: array<struct<start: long, end: long
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The `weights` of the sorted hashes in `features`, and the log-odds of a sentence that has none of them."""
+    """The `weights` of the sorted hashes in `features`."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
 
     def word_weights(self, vocabulary: pa.Array) -> np.ndarray:
         hashes = _features(vocabulary)
@@ -52,7 +53,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     def judge(column: pa.Array) -> pa.Array:
         words = Texts.of(column).words()
         sentences = Sentences.of(words)
-        logits = sentences.logits(model.word_weights(sentences.vocabulary), model.bias)
+        weights = model.word_weights(sentences.vocabulary)[sentences.words]
+        logits = np.add.reduceat(weights, sentences.offsets[:-1]) + _BIAS
         scores = _sigmoid(logits)
         blamed = np.flatnonzero(scores >= sentence_threshold)
         text = sentences.text[blamed]
@@ -60,21 +62,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
         fields = [*words.texts.character_offsets(text, np.stack(spans)), scores[blamed]]
         found = pa.StructArray.from_arrays(fields, ["start", "end", "score"])
         offending = list_column(np.searchsorted(text, np.arange(len(column) + 1)), found)
-        score = -np.expm1(-sentences.hazards(logits, len(column)))
+        score = -np.expm1(-_hazards(sentences.text, logits, len(column)))
         return pa.StructArray.from_arrays([pa.array(score), offending], ["score", "offending"])
 
     return with_fields(docs, text_function(judge, _VERDICT)(F.expr(TEXT)))
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_bytes: int = 32 << 20, sparsity: float = 0.1
+    docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_bytes: int = 32 << 20, sparsity: float = 0.02
 ) -> ToxicityModel:
     """Fit a model to the texts of `docs` and the 0 or 1 in `toxic` of `labels`, matched by `doc_id`.
 
     It is fitted on a sample, chosen by hash, of at most `max_documents` whole documents and `max_bytes` of text.
-    Each label gets up to half the documents, and is weighted back to its true share. `sparsity` is the cost of
-    each unit of weight. Null labels, null ids and texts without words teach nothing; of differing labels
-    for one id, 1 counts. With nothing to learn from, all scores are close to 0.
+    Each label gets up to half the documents, and is weighted back to its true share. A unit of weight costs
+    `sparsity` times the root of the sample's size. Null labels, null ids and texts without words teach nothing; of
+    differing labels for one id, 1 counts. With nothing to learn from, all scores are close to 0.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").selectExpr("doc_id", "int(toxic) > 0 AS toxic")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -88,31 +90,43 @@ def train_toxicity(
     is_toxic = rows["toxic"].to_numpy().astype(np.int64)
     stands_for = (np.array(in_all) / np.maximum(np.bincount(is_toxic, minlength=2), 1))[is_toxic]
     importance = stands_for * len(rows) / max(stands_for.sum(), 1)
-    return fit_noisy_or(rows["text"].combine_chunks(), is_toxic > 0, importance, sparsity)
+    return fit_noisy_or(rows["text"].combine_chunks(), is_toxic > 0, importance, sparsity * len(rows) ** 0.5)
 
 
 def fit_noisy_or(
-    texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, sparsity: float, steps: int = 120
+    texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, sparsity: float, steps: int = 150
 ) -> ToxicityModel:
     """Weights stay at or above zero: no harmless word can excuse an offending one beside it."""
     parts = slices(pc.binary_length(texts).to_numpy())
     sentences = Sentences.joined([(part.start, Sentences.of(Texts.of(texts[part]).words())) for part in parts])
-    features, feature_of = np.unique(_features(sentences.vocabulary), return_inverse=True)
-    word_counts = np.diff(sentences.offsets)
+    features, feature, sentence = _suspect_features(sentences, toxic)
+    suspects, sentence = np.unique(sentence, return_inverse=True)
+    text = sentences.text[suspects]
+    of_others = _hazards(np.delete(sentences.text, suspects), _BIAS, len(texts))
 
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        logits = sentences.logits(parameters[feature_of].sum(axis=1), parameters[-1])
-        hazards = sentences.hazards(logits, len(texts)).clip(1e-12, 50)
-        by_hazard = importance * np.where(toxic, -1 / np.expm1(hazards), 1)
-        by_logit = by_hazard[sentences.text] * _sigmoid(logits)
-        by_word = np.bincount(sentences.words, np.repeat(by_logit, word_counts), len(feature_of))
-        by_feature = np.bincount(feature_of.ravel(), np.repeat(by_word, feature_of.shape[1]), len(features))
-        return np.append(by_feature + sparsity, by_logit.sum())
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        logits = np.bincount(sentence, weights[feature], len(suspects)) + _BIAS
+        hazards = (of_others + _hazards(text, logits, len(texts))).clip(1e-12, 50)
+        by_logit = (importance * np.where(toxic, -1 / np.expm1(hazards), 1))[text] * _sigmoid(logits)
+        return np.bincount(feature, by_logit[sentence], len(features)) + sparsity
 
-    start, floor = np.append(np.zeros(len(features)), -8), np.append(np.zeros(len(features)), -np.inf)
-    *weights, bias = descend(gradient, start, steps, rate=0.25, floor=floor)
-    used = np.flatnonzero(weights)
-    return ToxicityModel(features[used], np.array(weights)[used], float(bias))
+    weights = descend(gradient, np.zeros(len(features)), steps, rate=0.25, floor=0)
+    return ToxicityModel(features[weights > 0], weights[weights > 0])
+
+
+def _suspect_features(sentences: "Sentences", toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features that several toxic texts have, at twice the rate of harmless ones or more.
+
+    Returns their hashes, and for each occurrence the feature's index and the sentence.
+    """
+    hashes, features_of = np.unique(_features(sentences.vocabulary), return_inverse=True)
+    sentence, _ = unroll(np.diff(sentences.offsets))
+    held, _ = np.unique(sentences.words * len(toxic) + sentences.text[sentence], return_counts=True)
+    word, text = np.divmod(held, max(len(toxic), 1))
+    bad, good = (np.bincount(features_of[word[side[text]]].ravel(), None, len(hashes)) for side in (toxic, ~toxic))
+    is_suspect = (bad >= 2) & (bad * good.sum() >= 2 * good * bad.sum())
+    place, kind = np.nonzero(is_suspect[features_of][sentences.words])
+    return hashes[is_suspect], offsets_of(is_suspect)[features_of[sentences.words[place], kind]], sentence[place]
 
 
 @dataclass(frozen=True)
@@ -145,12 +159,10 @@ class Sentences:
             np.concatenate([first + part.text for first, part in parts]),
         )
 
-    def logits(self, word_weights: np.ndarray, bias: float) -> np.ndarray:
-        return np.add.reduceat(word_weights[self.words], self.offsets[:-1]) + bias
 
-    def hazards(self, logits: np.ndarray, texts: int) -> np.ndarray:
-        """For each text, minus the logarithm of the chance that all its sentences are harmless."""
-        return np.bincount(self.text, np.logaddexp(0, logits), texts).astype(float)
+def _hazards(text: np.ndarray, logits: np.ndarray | float, texts: int) -> np.ndarray:
+    """For each text, minus the logarithm of the chance that the given sentences are all harmless."""
+    return np.bincount(text, np.broadcast_to(np.logaddexp(0, logits), text.shape), texts).astype(float)
 
 
 def _features(vocabulary: pa.Array) -> np.ndarray:

@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 
 from rackwatch.llm.arrays import Texts, distinct
 
+# The feature that every word has.
+ANY_WORD = "any"
 # What clings to a word without being part of it.
 CLINGING = "\"'()[]{}<>,.;:!?*#$%&|«»“”‘’¿¡…"
 # Words that announce or belong to personal data, by their role, in English, German, French and Spanish.
@@ -40,10 +42,10 @@ def forms_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def features_of(form: str) -> list[str]:
     core = form.strip(CLINGING)
     cue = _CUES.get(core.lower())
-    shape = "".join("X" if letter.isupper() else "x" for letter in core) if cue else core
+    shape = "".join(map(_sign, core))
     outline = re.sub(r"(.)\1+", r"\1", shape)
     features = [
-        "any",
+        ANY_WORD,
         f"outline={outline[:12]}",
         f"digits={min(shape.count('9'), 24)}",
         f"opens={form[: len(form) - len(form.lstrip(CLINGING))][-1:]}",
@@ -60,8 +62,15 @@ def features_of(form: str) -> list[str]:
 def _shapes(words: pa.Array) -> pa.Array:
     texts = Texts.of(words)
     characters, places = texts.code_points()
-    letters = characters.view("U1")
-    signs = np.where(characters < 128, characters, np.where(np.isin(letters, list(CLINGING)), ord('"'), ord("~")))
-    kinds = [np.strings.isupper(letters), np.strings.isalpha(letters), np.strings.isdigit(letters)]
-    shaped = np.select(kinds, list(b"Xx9"), signs).astype(np.uint8)
-    return Texts(shaped, np.searchsorted(places, texts.offsets)).column().view(pa.string())
+    signs = np.zeros(characters.max(initial=0) + 1, np.uint8)
+    for character in np.flatnonzero(np.bincount(characters)).tolist():
+        signs[character] = ord(_sign(chr(character)))
+    return Texts(signs.take(characters), np.searchsorted(places, texts.offsets)).column().view(pa.string())
+
+
+def _sign(character: str) -> str:
+    if character.isalpha():
+        return "X" if character.isupper() else "x"
+    if character.isdigit():
+        return "9"
+    return character if character.isascii() else '"' if character in CLINGING else "~"
