@@ -57,6 +57,7 @@ def band_counters(readings: Readings, rules: Rules) -> DataFrame:
     _, *ids = timeline.order
     return (
         timeline.select(**rule_values(rules))
+        .for_many_scans()
         .with_columns(**{f"band_{n}": rule.band(f"value_{n}") for n, rule in enumerate(rules)})
         .scan(step=total("1"), **{f"calm_count{suffix}": total(f"int(band{suffix} = 'R')") for suffix in suffixes})
         .scan(**{name: scan for suffix in suffixes for name, scan in run_starts(suffix).items()})

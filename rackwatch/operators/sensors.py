@@ -142,7 +142,7 @@ def outliers(readings: Readings, rules: Rules, min_score: float = 6.0, min_readi
     if timeline.is_cut is None:
         baselines = _baselines_by_window(values, rules)
     else:
-        light, heavy = values.where(f"NOT {timeline.is_cut}"), values.where(timeline.is_cut)
+        light, heavy = values.where(f"NOT {timeline.is_cut}"), pin(values.where(timeline.is_cut))
         baselines = _baselines_by_window(light, rules).unionByName(_baselines_by_ranking(heavy, rules))
     return (
         baselines.withColumns(columns(spread=f"{_NORMAL_SPREAD}D * deviation"))
@@ -176,6 +176,7 @@ def cooling_residuals(
     numbered = (
         by_server(readings)
         .select("cpu_utilization", "temperature")
+        .for_many_scans()
         .scan(step=total("1"), time_before=previous("event_time"))
         .scan(first_step=highest(f"if({at_least_apart('time_before', 'event_time', silence)}, step, 1)"))
         .with_columns(

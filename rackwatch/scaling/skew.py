@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from rackwatch.functions.sql import listed
+from rackwatch.functions.sql import listed, literal
 from rackwatch.storage import pin
 
 # A key with fewer rows than this is never split: one task gets through it in a moment.
@@ -23,6 +23,12 @@ _DEFAULTS = {MIN_HEAVY_ROWS: 200_000, MAX_BROADCAST_BYTES: 32 << 20}
 
 # How many rows of the smallest heavy key the probe expects to see.
 _PROBE_ROWS = 200
+# Of a huge input, the probe takes only about this many rows for each shuffle task.
+_MOST_PROBED_PER_TASK = 50_000
+# Spark's size for an input of which it knows nothing.
+_UNKNOWN_BYTES = 2**63 - 1
+# A longer text is not written into a query plan.
+_LONGEST_NAMED_KEY = 256
 # About what one reading takes in a Parquet file.
 _STORED_ROW_BYTES = 32
 
@@ -60,35 +66,50 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({listed(keys)})"
 
 
-def probe_rate(spark: SparkSession) -> float:
-    """The share of rows to sample so that no heavy key is overlooked."""
-    return min(1.0, _PROBE_ROWS / _setting(spark, MIN_HEAVY_ROWS))
+def probe_rate(frame: DataFrame) -> float:
+    """The share of rows to sample so that no heavy key is overlooked. The sample grows with the cluster only."""
+    spark, size = frame.sparkSession, input_bytes(frame)
+    rate = min(1.0, _PROBE_ROWS / _setting(spark, MIN_HEAVY_ROWS))
+    enough = _MOST_PROBED_PER_TASK * shuffle_tasks(spark) * _STORED_ROW_BYTES
+    return rate if size >= _UNKNOWN_BYTES else min(rate, enough / max(size, 1))
 
 
 def find_heavy_keys(frame: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     """The heavy keys of `frame`, spotted by counting a thin sample, or None if it has none."""
     if is_small(frame):
         return None
-    rate = probe_rate(frame.sparkSession)
+    rate = probe_rate(frame)
     return heavy_keys_in(frame.select(*keys).sample(rate, seed=0), keys, rate)
 
 
 def heavy_keys_in(sample: DataFrame, keys: Sequence[str], rate: float) -> HeavyKeys | None:
-    """A key is heavy if it alone exceeds the fair share of a shuffle task, so there are fewer of them than tasks."""
-    spark = sample.sparkSession
-    tasks = _shuffle_tasks(spark)
-    counts = sample.selectExpr(f"{key_hash(keys)} AS key_hash").rollup("key_hash").count()
+    """A key is heavy if it alone exceeds the fair share of a shuffle task, so there are fewer of them than tasks.
+
+    Where the first key is text, the condition also names its values, so that a Parquet scan can skip other keys.
+    """
+    spark, first = sample.sparkSession, keys[0]
+    tasks = shuffle_tasks(spark)
+    is_text = isinstance(sample.schema[first].dataType, StringType)
+    can_be_named = f"octet_length({first}) <= {_LONGEST_NAMED_KEY} AND is_valid_utf8({first})" if is_text else "false"
+    labelled = sample.selectExpr(f"struct({key_hash(keys)}, if({can_be_named}, {first}, NULL)) AS key")
+    counts = labelled.rollup("key").count()
     large = counts.where(f"count >= {_setting(spark, MIN_HEAVY_ROWS) * rate}")
     seen = dict(large.orderBy(F.desc("count")).take(tasks + 1))
     seen_in_all = seen.pop(None, 0)
-    heavy = {f"{key}L": rows for key, rows in seen.items() if rows * tasks > seen_in_all}
-    return HeavyKeys(f"{key_hash(keys)} IN ({listed(heavy)})", sum(heavy.values()) / rate) if heavy else None
+    heavy = {key: rows for key, rows in seen.items() if rows * tasks > seen_in_all}
+    if not heavy:
+        return None
+    hashes, names = zip(*heavy)
+    condition = f"{key_hash(keys)} IN ({listed(f'{value}L' for value in hashes)})"
+    if None not in names:
+        condition = f"{first} IS NOT NULL AND {first} IN ({listed(map(literal, sorted(set(names))))}) AND {condition}"
+    return HeavyKeys(f"({condition})", sum(heavy.values()) / rate)
 
 
 def pieces_for(spark: SparkSession, rows: float) -> int:
     """Into how many pieces to cut heavy rows. Pieces are hashed to tasks, so several per task even out the load."""
     well_below_heavy = math.ceil(16 * rows / _setting(spark, MIN_HEAVY_ROWS))
-    return max(2, min(well_below_heavy, 4 * _shuffle_tasks(spark)))
+    return max(2, min(well_below_heavy, 4 * shuffle_tasks(spark)))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -117,12 +138,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return light.join(lookup, list(keys), how).unionByName(heavy.join(for_heavy_keys, list(keys), how))
 
 
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shuffle_tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
 def _field_bytes(field: StructField) -> str:

@@ -30,7 +30,7 @@ def find_slicing(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     small = is_small(frame)
     if small and keys:
         return None
-    rate = 1.0 if small else probe_rate(frame.sparkSession)
+    rate = 1.0 if small else probe_rate(frame)
     sample = frame.select(*keys, *order).sample(rate, seed=0).persist()
     try:
         heavy = heavy_keys_in(sample, keys, rate) if keys else HeavyKeys("true", sample.count() / rate)

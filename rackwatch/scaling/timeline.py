@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.functions.sql import columns, listed, named, struct_of
+from rackwatch.scaling.skew import fits_broadcast, is_small
 from rackwatch.scaling.slices import find_slicing
 from rackwatch.storage import pin
 
@@ -94,13 +95,15 @@ def following(value: str) -> Scan:
 class Timeline:
     """Rows grouped by the `keys` and sorted by the `order` columns, which must tell them apart.
 
-    `is_cut` is the condition for the rows of keys that are cut into slices, if there are any.
+    `is_cut` is the condition for the rows of keys that are cut into slices, if there are any. `cut_rows` are
+    those rows once more, from a copy, where the timeline is `for_many_scans`.
     """
 
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_cut: str | None = None
+    cut_rows: DataFrame | None = None
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
@@ -117,16 +120,23 @@ class Timeline:
     def rows(self) -> DataFrame:
         return self.frame.drop(_SLICE)
 
+    def for_many_scans(self) -> "Timeline":
+        """Copy the heavy keys' rows, which every scan sums up. Otherwise each reads the input again for them."""
+        return self if self.is_cut is None else replace(self, cut_rows=pin(self.frame.where(self.is_cut)))
+
     def scan(self, **scans: Scan) -> "Timeline":
         """Add or replace one column per scan. The scans of one call share a single pass."""
         within = self.with_columns(**{name: scan.over(self._groups, self.order) for name, scan in scans.items()})
         if self.is_cut is None:
             return within
-        # One row per slice: at most four per shuffle task, plus one per heavy key.
-        carried = F.broadcast(self._carried_into_slices(scans))
-        joined = within.frame.join(carried, F.expr(f"struct({listed(self._groups)}) = _group"), "left")
-        corrected = {name: scan.joined(name, f"_carried.{name}") for name, scan in scans.items()}
-        return replace(self, frame=joined.withColumns(columns(**corrected)).drop("_group", "_carried"))
+        # One row per slice: at most four per shuffle task, plus one per heavy key. Only long keys make that large.
+        carried = self._carried_into_slices(scans)
+        carried = F.broadcast(carried) if is_small(carried) or fits_broadcast(carried) else carried
+        of_slice = F.expr(f"struct({listed(self._groups)}) = _group")
+        corrected = columns(**{name: scan.joined(name, f"_carried.{name}") for name, scan in scans.items()})
+        return within.apply(
+            lambda rows: rows.join(carried, of_slice, "left").withColumns(corrected).drop("_group", "_carried")
+        )
 
     def with_columns(self, **expressions: str) -> "Timeline":
         return self.apply(lambda rows: rows.withColumns(columns(**expressions)))
@@ -137,11 +147,12 @@ class Timeline:
 
     def apply(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
         """Filter, add or drop columns, or explode. Columns that `change` does not name must stay."""
-        return replace(self, frame=change(self.frame))
+        cut_rows = None if self.cut_rows is None else change(self.cut_rows)
+        return replace(self, frame=change(self.frame), cut_rows=cut_rows)
 
     def within_slices(self, change: Callable[[DataFrame, str], DataFrame]) -> "Timeline":
         """Like `apply`, with a window over consecutive rows that may be only part of a key."""
-        return replace(self, frame=change(self.frame, _window(self._groups, self.order)))
+        return self.apply(lambda rows: change(rows, _window(self._groups, self.order)))
 
     def refine(self, keys: Sequence[str] = (), order: Sequence[str] = ()) -> "Timeline":
         """Add keys or tie-breakers after exploding each row into a fixed number of rows."""
@@ -155,7 +166,7 @@ class Timeline:
         """Put a few rows per key in front of all others, whatever their `order` columns say."""
         later = self.rows().withColumn(_IS_LATER, F.lit(True))
         rows = later.unionByName(earlier.withColumn(_IS_LATER, F.lit(False)), allowMissingColumns=True)
-        return replace(self, frame=rows, order=(_IS_LATER, *self.order)).reconsider()
+        return replace(self, frame=rows, order=(_IS_LATER, *self.order), cut_rows=None).reconsider()
 
     @property
     def _groups(self) -> tuple[str, ...]:
@@ -164,7 +175,8 @@ class Timeline:
     def _carried_into_slices(self, scans: dict[str, Scan]) -> DataFrame:
         """For each slice, what the other slices of its key contribute to each scan."""
         summaries = {name: scan.summary(self.order) for name, scan in scans.items()}
-        slices = self.frame.where(self.is_cut).groupBy(*self._groups).agg(*named(**summaries))
+        cut_rows = self.frame.where(self.is_cut) if self.cut_rows is None else self.cut_rows
+        slices = cut_rows.groupBy(*self._groups).agg(*named(**summaries))
         from_others = {name: scan.across_slices(name).over(self.keys, [_SLICE]) for name, scan in scans.items()}
         return pin(slices.select(*named(_group=f"struct({listed(self._groups)})", _carried=struct_of(from_others))))
 
