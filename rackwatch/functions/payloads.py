@@ -11,8 +11,15 @@ from rackwatch.functions.sql import listed, literal, struct_of
 from rackwatch.schema import METRICS, PAYLOAD_SCHEMA, PAYLOAD_TEXT_KEYS
 
 _MARK = "#"
-_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_NO_LIMITS = listed(f"'{limit}', '{2**31 - 1}'" for limit in ("maxNestingDepth", "maxNumLen", "maxStringLen"))
+_OPTIONS = f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken', {_NO_LIMITS})"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# The parser's limit on the length of keys cannot be lifted. So a long key is made a value:
+# `"#key": 1` becomes `"long": "#key", "rest": 1`. Having no mark, these two keys cannot be the payload's own.
+_LONG_KEY = literal(rf'(?<!\\)("{_MARK}(?:[^"\\]|\\.){{5000}}+{_STRING_BODY}")(?=\s*+:)')
+_MOVED_KEY = literal(rf'"long":("{_STRING_BODY}"),"rest":')
+# The parser skips values of any depth, but returns as text only those that are nested less than 1,000 deep.
+_DEEPEST = 1000
 _PLAIN_TEXT = r'"[ !#-\[\]-~]*+"'
 _PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?+"
 
@@ -54,8 +61,10 @@ def parse_strictly(text: str) -> str:
 
 def members(text: str) -> str:
     """The top-level keys in order, each with the kind of its value; null for a broken payload."""
-    member = struct_of({"key": "substr(entry.key, 2)", "kind": _kind("entry.value")})
-    return _read_marked(text, "map<string, string>", f"transform(map_entries(object), entry -> {member})")
+    key = "if(entry.key = 'rest', get(map_values(object), place - 1), entry.key)"
+    member = struct_of({"key": f"substr({key}, 2)", "kind": _kind("entry.value")})
+    entries = f"transform(map_entries(object), (entry, place) -> if(entry.key = 'long', NULL, {member}))"
+    return _read_marked(text, "map<string, string>", f"filter({entries}, member -> member IS NOT NULL)")
 
 
 def _read_marked(text: str, object_type: str, result: str) -> str:
@@ -67,11 +76,29 @@ def _read_marked(text: str, object_type: str, result: str) -> str:
     outside_strings = f"regexp_replace({text}, {any_string}, '')"
     is_readable = f"is_valid_utf8({text}) AND {outside_strings} NOT RLIKE 'INF|[+]Inf'"
     marked = f"""regexp_replace({text}, {any_string}, '"{_MARK}$1')"""
+    marked = f"""regexp_replace({marked}, {_LONG_KEY}, '"long":$1,"rest"')"""
     items = f"""if({is_readable}, concat('{{"items":[', {marked}, ',{{"last":"item"}}]}}'), NULL)"""
+    is_deep = f"regexp_count(items, '[{{\\\\[]') > {_DEEPEST}"
+    shallow = f"if(size({_whole_objects('items', 'struct<last: string>')}) = 1, {_cut_to_depth('items')}, NULL)"
+    items = f"transform(array({items}), items -> if({is_deep}, {shallow}, items))[0]"
+    return f"get(transform({_whole_objects(items, object_type)}, object -> {result}), 0)"
+
+
+def _whole_objects(items: str, object_type: str) -> str:
+    """An array that holds the payload's object if it is whole, and nothing otherwise."""
     parsed = f"from_json({items}, 'items array<{object_type}>, broken string', {_OPTIONS})"
     is_whole = "doc.broken IS NULL AND get(doc.items, 0) IS NOT NULL AND get(doc.items, 1)['last'] IS NOT NULL"
-    objects = f"transform(filter(array({parsed}), doc -> {is_whole}), doc -> doc.items[0])"
-    return f"get(transform({objects}, object -> {result}), 0)"
+    return f"transform(filter(array({parsed}), doc -> {is_whole}), doc -> doc.items[0])"
+
+
+def _cut_to_depth(json: str) -> str:
+    """Sound JSON with the arrays and objects at the deepest level left empty."""
+    token = literal(rf'"{_STRING_BODY}"|[^"\[\]{{}}]++|.')
+    opens, closes = "int(token IN ('[', '{'))", "int(token IN (']', '}'))"
+    kept = f"if(so_far.depth - {closes} < {_DEEPEST}, concat(so_far.kept, token), so_far.kept)"
+    step = struct_of({"depth": f"so_far.depth + {opens} - {closes}", "kept": kept})
+    start = struct_of({"depth": "0", "kept": "''"})
+    return f"aggregate(regexp_extract_all({json}, {token}, 0), {start}, (so_far, token) -> {step}).kept"
 
 
 def _as_text(token: str) -> str:
@@ -79,7 +106,7 @@ def _as_text(token: str) -> str:
     return f"""CASE
         WHEN startswith({token}, '{_MARK}') THEN substr({token}, 2)
         WHEN startswith({token}, '"') THEN btrim({token}, '"')
-        ELSE regexp_replace({token}, {marked_string}, '"$1')
+        ELSE regexp_replace(regexp_replace({token}, {_MOVED_KEY}, '$1:'), {marked_string}, '"$1')
     END"""
 
 

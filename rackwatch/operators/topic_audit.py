@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from rackwatch.functions import payloads
-from rackwatch.functions.sql import listed, literal, named, struct_of
+from rackwatch.functions.sql import columns, listed, literal, named, struct_of
 from rackwatch.functions.times import TEN_MINUTES, slot_start
 from rackwatch.operators.decoding import decode_readings
 from rackwatch.scaling.skew import join_lookup
@@ -75,7 +75,15 @@ def partition_health(records: DataFrame, positions: DataFrame) -> DataFrame:
     positioned = join_lookup(records, positions, ["partition_id"], "left").selectExpr(
         "*", "octet_length(msg_value) AS bytes", "coalesce(msg_offset >= next_offset, true) AS is_unread"
     )
-    decoded = decode_readings(positioned, keep=["partition_id", "msg_key", "bytes", "is_unread"])
+    # In a payload of the usual layout the id is the fourth text in quotes. Only other payloads are parsed.
+    text = "string(msg_value)"
+    fourth = f"""substring_index(substring_index({text}, '"', 8), '"', -1)"""
+    usual_id = f"if({payloads.has_usual_layout(text)}, {fourth}, NULL)"
+    sorted_out = positioned.selectExpr("*", f"{usual_id} AS usual_id").selectExpr(
+        "*", "if(usual_id IS NULL, msg_value, NULL) AS unusual"
+    )
+    decoded = decode_readings(sorted_out, ["partition_id", "msg_key", "bytes", "is_unread", "usual_id"], "unusual")
+    decoded = decoded.withColumns(columns(server_id="coalesce(usual_id, server_id)"))
     by_key = decoded.groupBy("partition_id", "msg_key").agg(
         *named(
             records="count(*)",

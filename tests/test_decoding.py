@@ -33,6 +33,20 @@ def test_layout_and_unknown_keys_make_no_difference(spark):
     assert decode(spark, values) == [SOUND] * len(values)
 
 
+def test_no_unknown_member_is_too_long_or_too_deep(spark):
+    key = 'k"' * 30_000
+    long_key, deep = json.dumps(key).encode(), b"[" * 5000 + b"]" * 5000
+    values = [ending_in(long_key + b" : 1"), ending_in(b'"deep": ' + deep), ending_in(b'"huge": ' + b"7" * 3000)]
+    values.append(ending_in(b'"nested": {' + long_key + b": " + long_key + b"}"))
+    assert decode(spark, values) == [SOUND] * len(values)
+    problems = payload_problems(frame(spark, [record(value) for value in values], "telemetry_topic"))
+    assert sorted(problems.collect()) == [("unknown_key", name, 1) for name in ("deep", "huge", key, "nested")]
+
+    elsewhere = [ending_in(b'"rack_id": {' + long_key + b":1}"), ending_in(b'"\\x' + long_key[1:] + b": 1")]
+    as_id, misspelt = decode(spark, elsewhere)
+    assert json.loads(as_id["rack_id"]) == {key: 1} and misspelt == NOTHING
+
+
 def test_anything_but_one_complete_object_gives_no_field(spark):
     whole = payload(SOUND)
     values = [None, b"", b"null", b"42", b"{}", b"sender restarted", whole[:-1], whole[:120], whole + b"x", whole * 2]
