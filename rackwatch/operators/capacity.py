@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from rackwatch.functions.sql import columns, fan_out, literal, named
 from rackwatch.functions.times import HOUR, MINUTE, TEN_MINUTES, at_least_apart, micros, slot_start
 from rackwatch.operators.ordering import Readings, by_server
 from rackwatch.rules import SILENCE, Rules, per_rule
+from rackwatch.scaling.skew import join_lookup, reusable
 from rackwatch.scaling.timeline import following
 from rackwatch.schema import METRICS
+from rackwatch.storage import pin
 
 USAGE_METRICS = ("cpu_utilization", "memory_utilization", "disk_utilization", "network_in", "power_consumption")
 USAGE_SUMS = tuple(f"sum_{metric}" for metric in USAGE_METRICS)
@@ -84,28 +86,36 @@ def merge_usage(usage: DataFrame) -> DataFrame:
 
 
 def hourly_rollups(readings: DataFrame) -> DataFrame:
-    """Hourly statistics of every metric per server, per rack and for the fleet, in one shuffle."""
-    statistics = {
-        "min_value": "min({0})",
-        "max_value": "max({0})",
-        "avg_value": "avg({0})",
-        "stddev_value": "if(min({0}) = max({0}), 0, stddev_pop({0}))",
-    }
+    """Hourly statistics of every metric per server, per rack and for the fleet.
+
+    Readings are summed up once, per hour, server and rack. The scopes are merged from those parts: their squared
+    deviations are those within the parts plus those of the parts' means from the scope's.
+    """
+
+    def of_every_metric(**templates: str) -> list[Column]:
+        return named(**{f"{metric}_{name}": templates[name].format(metric) for metric in METRICS for name in templates})
+
+    hours = readings.groupBy(*named(hour_start=slot_start("event_time", HOUR)), "server_id", "rack_id")
+    own = of_every_metric(min="min({0})", max="max({0})", mean="avg({0})", variance="var_pop({0})")
     scopes = {"server": "server_id", "rack": "rack_id", "fleet": "''"}
     by_scope = fan_out({"scope": literal(scope), "scope_id": scope_id} for scope, scope_id in scopes.items())
-    side_by_side = {
-        f"{metric}_{name}": value.format(metric) for metric in METRICS for name, value in statistics.items()
+    parts = pin(hours.agg(*named(readings="count(*)"), *own)).select("*", by_scope)
+
+    keys = ["hour_start", "scope", "scope_id"]
+    means = parts.groupBy(*keys).agg(*of_every_metric(overall="sum(readings * {0}_mean) / sum(readings)"))
+    squares = "sum(readings * ({0}_variance + pow({0}_mean - {0}_overall, 2)))"
+    statistics = {
+        "min_value": "min({0}_min)",
+        "max_value": "max({0}_max)",
+        "avg_value": "min({0}_overall)",
+        "stddev_value": "if(min({0}_min) = max({0}_max), 0, sqrt(" + squares + " / sum(readings)))",
     }
     by_metric = fan_out(
         {"metric": literal(metric), "reading_count": "readings"} | {name: f"{metric}_{name}" for name in statistics}
         for metric in METRICS
     )
-    return (
-        readings.select(*named(hour_start=slot_start("event_time", HOUR)), by_scope, *METRICS)
-        .groupBy("hour_start", "scope", "scope_id")
-        .agg(*named(readings="count(*)", **side_by_side))
-        .select("hour_start", "scope", "scope_id", by_metric)
-    )
+    merged = join_lookup(parts, reusable(means), keys).groupBy(*keys)
+    return merged.agg(*named(readings="sum(readings)"), *of_every_metric(**statistics)).select(*keys, by_metric)
 
 
 def rack_percentiles(readings: DataFrame, rules: Rules, rank_error: float = 0.001) -> DataFrame:

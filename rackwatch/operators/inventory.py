@@ -9,7 +9,7 @@ from rackwatch.functions.times import at_least_apart, instant, micros, micros_be
 from rackwatch.operators.arrivals import newest_time
 from rackwatch.operators.ordering import Readings, by_server
 from rackwatch.rules import SILENCE
-from rackwatch.scaling.intervals import join_ranges
+from rackwatch.scaling.intervals import join_ranges, least_in_ranges
 from rackwatch.scaling.skew import join_lookup
 from rackwatch.scaling.timeline import Timeline, previous, total
 from rackwatch.storage import pin
@@ -105,8 +105,9 @@ def completeness(
     if end <= start:
         raise ValueError("the period must end after it starts")
     length = micros(end - start)
-    owners = ownership(servers, producers.where("nanvl(interval_seconds, 0) > 0"))
-    intervals = pin(owners.groupBy("server_id").agg(*named(interval_seconds="min(interval_seconds)")))
+    listed, sending = servers.select("server_id", "server_no"), producers.where("nanvl(interval_seconds, 0) > 0")
+    owned = least_in_ranges(listed, "server_no", sending, "server_start_index", "server_end_index", "interval_seconds")
+    intervals = pin(owned.drop("server_no"))
     steps = (
         by_server(readings)
         .apply(lambda rows: rows.where(f"event_time >= {instant(start)} AND event_time < {instant(end)}"))

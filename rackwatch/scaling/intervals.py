@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import columns, fan_out, named
 from rackwatch.functions.times import shifted, slot_start
+from rackwatch.scaling.skew import join_lookup, reusable
 from rackwatch.scaling.timeline import Timeline, highest, latest, total
 
 # How many points of a wide range one task lists.
@@ -88,3 +89,26 @@ def join_ranges(points: DataFrame, number: str, ranges: DataFrame, low: str, hig
         .selectExpr("holder", f"explode(sequence(block, least(block + {_BLOCK - 1}, highest))) AS rank")
     )
     return ranked.where("kind = 1").select("point", "rank").join(ranks_held, "rank").select("point.*", "holder.*")
+
+
+def least_in_ranges(points: DataFrame, number: str, ranges: DataFrame, low: str, high: str, value: str) -> DataFrame:
+    """The distinct points that lie in a range, each with the least `value` of those that hold its `number`.
+
+    Bounds are as for `join_ranges`, but points and ranges are never paired. A range is covered by its outermost
+    whole blocks of 1, 2, 4, ... numbers, each block takes the least value, and a point asks its own blocks.
+    """
+    first, last = points.selectExpr(f"coalesce(min({number}), 0)", f"coalesce(max({number}), 0)").first()
+    levels = f"explode(sequence(0, {min((last - first).bit_length(), 63)})) AS level"
+    bounded = ranges.selectExpr(value, f"greatest({low}, {first}L) AS low", f"least({high}, {last}L) AS high", levels)
+    within_block = "~shiftleft(-1L, level)"
+    whole = bounded.withColumns(
+        columns(
+            lowest=f"shiftright(low, level) + int((low & {within_block}) != 0)",
+            highest=f"shiftright(high, level) - int((~high & {within_block}) != 0)",
+        )
+    ).where("lowest <= highest")
+    blocks = whole.selectExpr(value, "level", "explode(array(lowest, highest)) AS block")
+    least = named(**{value: f"min({value})"})
+    asking = points.selectExpr("*", levels).withColumns(columns(block=f"shiftright({number}, level)"))
+    answers = join_lookup(asking, reusable(blocks.groupBy("level", "block").agg(*least)), ["level", "block"])
+    return answers.groupBy(*points.columns).agg(*least)

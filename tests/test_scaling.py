@@ -8,7 +8,7 @@ import pytest
 
 from rackwatch.functions.sql import columns
 from rackwatch.scaling.components import connected_components
-from rackwatch.scaling.intervals import chain_spans, join_ranges, look_back
+from rackwatch.scaling.intervals import chain_spans, join_ranges, least_in_ranges, look_back
 from rackwatch.scaling.quantiles import medians, value_counts
 from rackwatch.scaling.skew import MAX_BROADCAST_BYTES, find_heavy_keys, fits_broadcast, join_lookup
 from rackwatch.scaling.timeline import Timeline, following, highest, latest, previous, total, upcoming
@@ -143,3 +143,18 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     components = connected_components(edges).groupBy("leader").agg({"node": "collect_list"})
     found = sorted(sorted(nodes) for _, nodes in components.collect())
     assert found == [list(range(151)), list(range(1000, 1100)), [2000, 2001]]
+
+
+def test_the_least_value_among_a_thousand_open_ranges_needs_no_pairs(spark, at_any_scale):
+    chance = Random(0)
+    numbers = [*chance.sample(range(-300, 300), 80), -(2**63), 2**63 - 1]
+    ranges = [(chance.choice([None, n]), n + chance.randint(-3, 9), n + chance.randrange(99)) for n in range(-400, 200)]
+    ranges += [(200 + n, None, 999 - n) for n in range(400)]
+    expected = {
+        number: min(values)
+        for number in numbers
+        if (values := [value for a, b, value in ranges if (a is None or a <= number) and (b is None or number <= b)])
+    }
+    points = frame(spark, [(number,) for number in numbers], "number long")
+    least = least_in_ranges(points, "number", frame(spark, ranges, "a long, b long, value long"), "a", "b", "value")
+    assert dict(least.collect()) == expected
