@@ -19,6 +19,10 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def from_micros(since_epoch: int | None) -> datetime | None:
+    return None if since_epoch is None else EPOCH + timedelta(microseconds=since_epoch)
+
+
 def interval_text(duration: timedelta) -> str:
     """A duration as Spark's windows, watermarks and triggers take it."""
     return f"{micros(duration)} microseconds"

@@ -65,6 +65,9 @@ INCIDENT_EVENT_FIELDS = {
     "message": "string",
 }
 
+# When a reading arrived, in stored telemetry and on the topic.
+ARRIVAL_FIELDS = ("received_at", "broker_time")
+
 # What identifies a record of a topic.
 RECORD_KEY = ("partition_id", "msg_offset")
 

@@ -1,4 +1,4 @@
-"""Parquet folders that take each micro-batch all or nothing, and at most once.
+"""Folders of files that take each micro-batch all or nothing, and at most once.
 
 `foreachBatch` may hand over a batch twice, and plain Parquet has no transactions. So a batch is
 written to a hidden folder and then renamed to `batch=N`: readers never see half of it, and a
@@ -8,17 +8,25 @@ replayed batch finds its folder and does nothing. A table has one writer at a ti
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rackwatch.functions.sql import columns, listed
-from rackwatch.functions.times import date_text, hour_text
+from rackwatch.functions.times import TEN_MINUTES, date_text, hour_text, iso_text, slot_start
+from rackwatch.scaling.skew import join_lookup, shuffle_tasks
+from rackwatch.sinks.notes import fixed_number
 from rackwatch.storage import Folder, OwnFolder
 
 # Given the stored rows that a batch touches and the batch's own rows, the rows to write.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+FILE_FORMATS = ("parquet", "orc", "json")
+
+# How many shuffle tasks share a bucket of keys, unless the number of buckets is chosen.
+_TASKS_PER_BUCKET = 256
 # The only partition of a table that has no partitioning.
 _UNDIVIDED = ""
 
@@ -37,20 +45,33 @@ class Partitioning:
 
 
 def by_date(time: str, gather: bool = False) -> Partitioning:
-    return Partitioning("date", date_text(time), gather)
+    return Partitioning("date", f"coalesce({date_text(time)}, 'unknown')", gather)
 
 
 def by_hour(time: str) -> Partitioning:
     return Partitioning("hour", hour_text(time))
 
 
+def by_slot(time: str, length: timedelta, keys: Sequence[str] = (), buckets: int = 1) -> Partitioning:
+    """By slots of time, each divided into `buckets` by the keys, as in `slot=2026-11-18T0110-3`."""
+    start = f"replace(substring_index({iso_text(slot_start(time, length))}, ':', 2), ':')"
+    bucket = f"pmod(xxhash64({listed(keys)}), {buckets})" if keys else "0"
+    return Partitioning("slot", f"concat({start}, '-', {bucket})", gather=buckets > 1)
+
+
+def key_buckets(folder: Folder, chosen: int | None = None) -> int:
+    """Into how many buckets the job in `folder` divides its slots."""
+    return fixed_number(folder, "buckets", chosen, default=1 + shuffle_tasks(folder.spark) // _TASKS_PER_BUCKET)
+
+
 @dataclass
 class Table(ABC):
-    """What the two kinds of table share. A `schema` is needed only to read one that has no rows."""
+    """What all kinds of table share. A `schema` is needed only to read one that has no rows."""
 
     folder: Folder
     schema: StructType | str | None = None
     partitioning: Partitioning | None = None
+    file_format: str = "parquet"
     # A finished batch never changes, so its partitions are listed once.
     _listed: dict[int, dict[str, Folder]] = field(default_factory=dict, init=False, repr=False)
 
@@ -59,7 +80,7 @@ class Table(ABC):
         """The folders that hold the table's rows, or those of some partitions."""
 
     def batch_ids(self) -> list[int]:
-        return sorted(map(int, self.folder.values("batch")))
+        return sorted(map(int, self._workplace.values("batch")))
 
     def has_batch(self, batch_id: int) -> bool:
         return self._batch(batch_id).exists()
@@ -72,6 +93,15 @@ class Table(ABC):
         """The rows that one batch wrote."""
         return self._load([self._batch(batch_id)])
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that the rows fall into."""
+        return {row[0] for row in rows.selectExpr(f"string({self.partitioning.value})").distinct().toLocalIterator()}
+
+    @property
+    def _workplace(self) -> Folder:
+        """Where batches are written."""
+        return self.folder
+
     def _write(self, rows: DataFrame, batch_id: int | None, merge: Merge | None = None) -> OwnFolder | None:
         """Write the given batch, or else the next one. Returns its folder, or None if it was there already."""
         self.schema = self.schema or rows.schema
@@ -79,7 +109,7 @@ class Table(ABC):
             batch_id = max(self.batch_ids(), default=-1) + 1
         elif self.has_batch(batch_id):
             return None
-        with self.folder.draft() as draft:
+        with self._workplace.draft() as draft:
             written = self._save(rows, draft / "new")
             touched = self.current_folders(self._partitions_in(written)) if merge else []
             if touched:
@@ -98,7 +128,7 @@ class Table(ABC):
                     yield partition, folder
 
     def _batch(self, batch_id: int) -> Folder:
-        return self.folder / f"batch={batch_id}"
+        return self._workplace / f"batch={batch_id}"
 
     def _partitions_in(self, batch: Folder) -> dict[str, Folder]:
         if self.partitioning is None:
@@ -111,7 +141,7 @@ class Table(ABC):
         rows = rows.withColumns(columns(**divided_by))
         if self.partitioning and self.partitioning.gather:
             rows = rows.hint("rebalance", *divided_by)
-        rows.write.partitionBy(*divided_by).parquet(target.path)
+        rows.write.partitionBy(*divided_by).save(target.path, self.file_format)
         return target
 
     def _load(self, folders: Sequence[Folder]) -> DataFrame:
@@ -119,7 +149,7 @@ class Table(ABC):
         if not folders and self.schema is None:
             raise ValueError(f"{self.folder.path} has no rows to take a schema from")
         reader = spark.read if self.schema is None else spark.read.schema(self.schema)
-        return reader.parquet(*(folder.pattern for folder in folders), recursiveFileLookup=True)
+        return reader.load([folder.pattern for folder in folders], self.file_format, recursiveFileLookup=True)
 
 
 class AppendTable(Table):
@@ -138,8 +168,14 @@ class AppendTable(Table):
 
         The table itself is the memory of what has been seen, and only the partitions that the rows
         fall into are read. So copies are caught however far apart they come, without growing state.
+        Stored rows are narrowed down to the new keys first, so a few late rows do not shuffle a whole partition.
         """
-        self._write(rows, batch_id, lambda stored, new: new.join(stored, list(keys), "left_anti").select(new.columns))
+
+        def unseen(stored: DataFrame, new: DataFrame) -> DataFrame:
+            known = join_lookup(stored.select(*keys), new.select(*keys), keys, "left_semi")
+            return new.join(known, list(keys), "left_anti").select(new.columns)
+
+        self._write(rows, batch_id, unseen)
 
     def current_folders(self, partitions: Collection[str] | None = None) -> list[Folder]:
         if partitions is None or self.partitioning is None:
@@ -149,10 +185,11 @@ class AppendTable(Table):
 
 @dataclass
 class _OwnBatch:
-    """A batch that a table object wrote, the partitions that it still holds, and for how long it has held none."""
+    """A batch that a table object wrote, the partitions that it still holds, and since when it has held none."""
 
     folder: OwnFolder
     partitions: set[str]
+    needed_at: float = field(default_factory=monotonic)
     obsolete_for: int = 0
 
 
@@ -161,10 +198,11 @@ class CurrentTable(Table):
     """A table of current rows: each partition is what the latest batch wrote for it.
 
     A batch rewrites only the partitions that it touches, so a row's key must decide its partition.
-    A superseded batch stays for another `retained_batches`, since queries may still be reading it.
-    Then it is removed, but only if this very object wrote it.
+    Queries may still be reading a superseded batch, so it stays for the `retention`, or for another
+    `retained_batches` if those come sooner. Then it is removed, but only if this very object wrote it.
     """
 
+    retention: timedelta = TEN_MINUTES
     retained_batches: int = 100
     _own: list[_OwnBatch] = field(default_factory=list, init=False, repr=False)
 
@@ -204,11 +242,53 @@ class CurrentTable(Table):
     def _retire_behind(self, written: OwnFolder | None) -> None:
         if written is None:
             return
-        rewritten = set(self._partitions_in(written))
+        rewritten, now = set(self._partitions_in(written)), monotonic()
         for batch in list(self._own):
+            if batch.partitions:
+                batch.needed_at = now
             batch.partitions -= rewritten
             batch.obsolete_for += not batch.partitions
-            if batch.obsolete_for > self.retained_batches:
+            if batch.obsolete_for > self.retained_batches or now - batch.needed_at > self.retention.total_seconds():
                 batch.folder.remove()
                 self._own.remove(batch)
         self._own.append(_OwnBatch(written, rewritten))
+
+
+@dataclass
+class ServedTable(Table):
+    """A partitioned table whose folder holds its current rows and nothing else, so that any reader can open it.
+
+    A batch is prepared in the folder `_<name>` beside it. Then its partitions change places with the current ones,
+    one rename after the other; if that is interrupted, the replay of the batch finishes it. Replaced partitions are
+    removed if this very object wrote them. Those of earlier runs stay in `_<name>/superseded` for a retention policy.
+    """
+
+    _own: set[str] = field(default_factory=set, init=False, repr=False)
+    _last_written: OwnFolder | None = field(default=None, init=False, repr=False)
+
+    def merge(self, rows: DataFrame, merge: Merge, batch_id: int) -> None:
+        """Combine the rows with the stored ones. Where nothing is stored, they are taken as they are."""
+        written = self._write(rows, batch_id, merge)
+        current, new = self._partitions_in(self.folder.create()), self._partitions_in(self._batch(batch_id))
+        for partition, prepared in new.items():
+            place = self.folder / f"{self.partitioning.name}={partition}"
+            if partition in self._own:
+                OwnFolder(place.spark, place.path).remove()
+            elif partition in current:
+                place.move_to((self._workplace / "superseded").create() / f"{partition}-by-{batch_id}")
+            prepared.move_to(place)
+        self._own = self._own | set(new) if written else self._own - set(new)
+        if written:
+            if self._last_written:
+                self._last_written.remove()
+            self._last_written = written
+
+    def current_folders(self, partitions: Collection[str] | None = None) -> list[Folder]:
+        if partitions is None:
+            return [self.folder] if self.folder.exists() else []
+        return [folder for partition, folder in self._partitions_in(self.folder).items() if partition in partitions]
+
+    @property
+    def _workplace(self) -> Folder:
+        parent, slash, name = self.folder.path.rstrip("/").rpartition("/")
+        return Folder(self.folder.spark, f"{parent}{slash}_{name}")

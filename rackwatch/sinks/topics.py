@@ -1,6 +1,7 @@
 """Handing encoded records to Kafka, and incident events to Kafka or the console."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
@@ -12,6 +13,8 @@ from rackwatch.schema import KAFKA_PREFIX
 # Takes the incident events of one micro-batch.
 EventSink = Callable[[DataFrame], None]
 
+CONSOLE_ROWS = 20
+
 
 def kafka_records(records: DataFrame) -> DataFrame:
     """Encoded readings or events under the column names that Spark's Kafka connector expects."""
@@ -25,10 +28,18 @@ def kafka_writer(records: DataFrame, bootstrap_servers: str) -> DataFrameWriter
     return writer.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
 
 
+def show_events(events: DataFrame, rows: int = CONSOLE_ROWS) -> None:
+    """Print the first events, and how many more there are."""
+    events.show(rows, truncate=False)
+    if (left_out := events.count() - rows) > 0:
+        print(f"{left_out} more events are in the table incident_events")
+
+
 def event_sink(target: str) -> EventSink:
-    """`console` shows the first events of each batch; `kafka://host:port,...` publishes all to the incident topic."""
-    if target == "console":
-        return lambda events: events.show(truncate=False)
+    """`console` or `console:<rows>` shows each batch's events; `kafka://host:port,...` publishes them."""
+    name, _, rows = target.partition(":")
+    if name == "console":
+        return partial(show_events, rows=int(rows or CONSOLE_ROWS))
     if target.startswith(KAFKA_PREFIX):
         return lambda events: kafka_writer(encode_incident_events(events), target.removeprefix(KAFKA_PREFIX)).save()
     raise ValueError(f"events can go to 'console' or to '{KAFKA_PREFIX}host:port', not to '{target}'")

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Self
@@ -55,6 +55,18 @@ class Folder:
         listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return re.findall(rf"/{re.escape(column)}=([\w+-]+)[,}}]", listing)
 
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        file_system, location = self._hadoop()
+        with closing(file_system.open(location)) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Make a small file at this path, which must not exist."""
+        file_system, location = self._hadoop()
+        with closing(file_system.create(location, False)) as file:
+            file.write(bytearray(text.encode()))
+
     def create(self) -> Self:
         """Make sure that the folder exists."""
         file_system, location = self._hadoop()
@@ -153,5 +165,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if is_on_cluster(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rackwatch-"))
+    local = OwnFolder(spark, tempfile.mkdtemp(prefix="rackwatch-"))
+    local.remove_at_exit()
+    context.setCheckpointDir(local.path)
     return context.getCheckpointDir()

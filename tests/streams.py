@@ -21,12 +21,12 @@ class Runs:
         self._tables, self._data_dir, self._table = StoredTables(spark, str(data_dir)), data_dir, table
         self.build = build
 
-    def deliver(self, rows: Sequence[dict | tuple]) -> StreamJob:
+    def deliver(self, rows: Sequence[dict | tuple], flush: bool = True) -> StreamJob:
         write_tables(self._data_dir, **{self._table: rows})
-        return self.restart()
+        return self.restart(flush)
 
-    def restart(self) -> StreamJob:
-        return self.build(self._tables.stream(self._table)).catch_up()
+    def restart(self, flush: bool = True) -> StreamJob:
+        return self.build(self._tables.stream(self._table)).catch_up(flush)
 
 
 @contextmanager
@@ -34,12 +34,14 @@ def crash_after_writing(table: str) -> Iterator[None]:
     """Expect a run to die just after it has put a batch into the table, so that Spark replays the batch."""
     move_to = Folder.move_to
 
-    def move_and_crash(source: Folder, target: Folder) -> None:
-        move_to(source, target)
+    def move_and_crash(source: Folder, target: Folder) -> Folder:
+        moved = move_to(source, target)
         if Path(target.path).parent.name == table:
             raise OSError("made-up crash")
+        return moved
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+    failures = (StreamingQueryException, OSError)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(failures, match="made-up crash"):
         patch.setattr(Folder, "move_to", move_and_crash)
         yield
 

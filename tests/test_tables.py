@@ -1,13 +1,16 @@
 """Tables that tolerate replays and failures, and the scratch space behind intermediate results."""
 
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from rackwatch.sinks.tables import AppendTable, CurrentTable, Partitioning
+from rackwatch.sinks.tables import AppendTable, CurrentTable, Partitioning, ServedTable
 from rackwatch.storage import Folder, pin, scratch_folder, scratch_scope
 from tests.builders import frame
+from tests.streams import crash_after_writing
 
 SCHEMA = "key int, value string"
 BY_TENS = Partitioning("tens", "key div 10")
@@ -69,6 +72,32 @@ def test_a_writer_removes_only_its_own_batches_and_only_long_after_they_were_sup
     assert content(table) == [(1, "version 5"), (11, "still current")]
 
 
+def test_superseded_batches_go_when_their_time_is_up(folder, rows):
+    table = CurrentTable(folder, SCHEMA, retention=timedelta(0))
+    for version in range(4):
+        table.replace(rows((1, f"version {version}")))
+    assert table.batch_ids() == [2, 3]
+
+
+def test_a_served_table_shows_any_reader_only_current_rows_and_removes_only_its_own(spark, folder, rows):
+    def opened():
+        return ServedTable(folder / "served", SCHEMA, BY_TENS, "orc")
+
+    def joined(stored, new):
+        return stored.union(new).groupBy("key").agg(F.expr("array_join(sort_array(collect_list(value)), '') AS value"))
+
+    opened().merge(rows((1, "a"), (11, "a"), (21, "a")), joined, 0)
+    with crash_after_writing("superseded"):
+        opened().merge(rows((1, "b"), (11, "b")), joined, 1)
+    table = opened()
+    for batch_id, value in [(1, "b"), (2, "c"), (3, "d"), (3, "d")]:
+        table.merge(rows((1, value), (11, value)), joined, batch_id)
+
+    assert sorted(spark.read.orc(table.folder.path).drop("tens").collect()) == [(1, "abcd"), (11, "abcd"), (21, "a")]
+    left = spark.read.orc((folder / "_served" / "superseded").path, recursiveFileLookup=True)
+    assert sorted(row.value for row in left.collect()) == ["a", "a", "ab", "ab"]
+
+
 def test_a_path_may_hold_spaces_and_wildcards(spark, tmp_path, rows):
     table = CurrentTable(Folder(spark, str(tmp_path / "rack [1] {a,b} *")), SCHEMA, BY_TENS)
     table.upsert(rows((1, "a")), ["key"])
