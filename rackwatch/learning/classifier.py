@@ -9,30 +9,28 @@ from pyspark.sql import functions as F
 
 from rackwatch.functions.sql import columns, listed, literal
 
-# A model has one row of weights per class, and all of them pass through one machine.
-MAX_CLASSES = 1000
-
 # Servers are held out whole, so that no model is tested on a machine that it has seen.
 IS_HELD_OUT = "pmod(server_no, 4) = 0"
 
 
 def class_probabilities(
-    training: DataFrame, scored: DataFrame, features: Sequence[str], label: str, penalty: float
+    training: DataFrame, scored: DataFrame, features: Sequence[str], label: str, penalty: float, max_classes: int = 1000
 ) -> DataFrame:
     """Learn `label` from `training`, and give `scored` a map `chances` from each class to its probability.
 
     The map has the classes that occur in training: none without training rows, and one that is
     certain if they all agree. The loss is strictly convex, so the model doesn't depend on row order.
+    A model has one row of weights per class, so it learns from the labelled rows of the `max_classes` commonest.
     """
-    classes = sorted(row[0] for row in training.select(label).distinct().take(MAX_CLASSES + 1))
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
+    commonest = training.groupBy(label).count().orderBy(F.desc("count"), label)
+    classes = sorted(row[0] for row in commonest.take(max_classes))
     names = f"cast(array({listed(map(literal, classes))}) AS array<{training.schema[label].dataType.simpleString()}>)"
     if len(classes) < 2:
         return scored.withColumns(columns(chances=f"map_from_arrays({names}, array_repeat(1D, {len(classes)}))"))
 
     vector = array_to_vector(F.expr(f"array({listed(features)})")).alias("features", metadata=_width(len(features)))
     examples = training.select(vector, F.expr(f"double(array_position({names}, {label}) - 1) AS label"))
+    examples = examples.where("label >= 0")
     model = LogisticRegression(regParam=penalty, maxIter=100, tol=1e-6).fit(examples)
     chances = F.map_from_arrays(F.expr(names), vector_to_array("probability"))
     return model.transform(scored.select("*", vector)).select(*scored.columns, chances.alias("chances"))

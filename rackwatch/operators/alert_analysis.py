@@ -5,29 +5,41 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import columns, fan_out, listed, named
-from rackwatch.functions.times import TEN_MINUTES, at_least_apart, micros_between, seconds_between
+from rackwatch.functions.times import TEN_MINUTES, at_least_apart, micros_between, seconds_between, shifted, slot_start
 from rackwatch.operators.incidents import trace_incidents
 from rackwatch.operators.ordering import Readings, by_server
-from rackwatch.rules import SILENCE, Rules, by_rule, for_every_rule, per_rule, rule_values
+from rackwatch.rules import SILENCE, Rules, by_rule, for_every_rule, per_rule, rule_groups, rule_values
 from rackwatch.scaling.intervals import look_back
-from rackwatch.scaling.skew import reusable
+from rackwatch.scaling.skew import join_lookup, reusable
 from rackwatch.scaling.timeline import Timeline, following, total, upcoming
 from rackwatch.schema import CLOSED, ESCALATED, OPENED, RECOVERY_STARTED
-from rackwatch.storage import pin
+from rackwatch.sinks.tables import AppendTable
+from rackwatch.storage import pin, scratch_folder, scratch_scope
+
+_ALARM_COUNTS = {
+    "opened_count": f"count_if(event_type = '{OPENED}')",
+    "escalated_count": f"count_if(event_type = '{ESCALATED}')",
+    "recovery_started_count": f"count_if(event_type = '{RECOVERY_STARTED}')",
+    "closed_count": f"count_if(event_type = '{CLOSED}')",
+    "notification_count": "count_if(notification_required)",
+    "affected_servers": "count_if(is_last AND alarm_at > 0)",
+    "unresolved_servers": "count_if(is_last AND phase != 'NORMAL')",
+}
 
 
 def alarm_load(readings: Readings, rules: Rules) -> DataFrame:
     """Per rule, the events that it raises over these readings. All rules share one shuffle."""
-    counts = {
-        "opened_count": f"count_if(event_type = '{OPENED}')",
-        "escalated_count": f"count_if(event_type = '{ESCALATED}')",
-        "recovery_started_count": f"count_if(event_type = '{RECOVERY_STARTED}')",
-        "closed_count": f"count_if(event_type = '{CLOSED}')",
-        "notification_count": "count_if(notification_required)",
-        "affected_servers": "count_if(is_last AND alarm_at > 0)",
-        "unresolved_servers": "count_if(is_last AND phase != 'NORMAL')",
-    }
-    return _totals_per_rule(trace_incidents(readings, rules), rules, counts)
+    return _totals_per_rule(trace_incidents(readings, rules), rules, _ALARM_COUNTS)
+
+
+def backtest(readings: Readings, trials: DataFrame, per_pass: int = 62) -> DataFrame:
+    """The `alarm_load` of every rule in a table of any length. Each pass over the readings tries `per_pass` of them."""
+    schema = listed(["incident_type string", *(f"{name} bigint" for name in _ALARM_COUNTS)])
+    loads, timeline = AppendTable(scratch_folder(trials.sparkSession, "loads"), schema), by_server(readings)
+    for rules in rule_groups(trials, per_pass):
+        with scratch_scope():
+            loads.append(alarm_load(timeline, rules))
+    return loads.read()
 
 
 def suppression(readings: Readings, rules: Rules) -> DataFrame:
@@ -69,13 +81,16 @@ def opening_context(readings: Readings, rules: Rules, lookback: timedelta = TEN_
     openings = pin(trace_incidents(timeline, rules).where(f"event_type = '{OPENED}'").select(*own, "event_time"))
 
     values = rule_values(rules)
+    sums = {"readings": "count(*)"} | {f"sum_{name}": f"sum({value})" for name, value in values.items()}
+    peaks = {f"max_{name}": f"max({value})" for name, value in values.items()}
+    moments = reusable(_moments_near(openings, timeline.rows(), lookback, heat="sum(temperature)", **sums, **peaks))
     on_server = look_back(
         openings,
-        timeline.rows().select("server_id", "event_time", "reading_id", *named(**values)),
+        moments.where("server_id IS NOT NULL"),
         ["server_id"],
         lookback,
-        sums={"readings": "1L"} | {f"sum_{value}": value for value in values},
-        peaks={f"max_{value}": value for value in values},
+        sums={name: name for name in sums},
+        peaks={name: name for name in peaks},
     ).selectExpr(
         *own,
         "event_time",
@@ -83,8 +98,8 @@ def opening_context(readings: Readings, rules: Rules, lookback: timedelta = TEN_
         f"{by_rule(rules, (f'sum_{value}' for value in values))} / readings AS prior_avg_value",
         f"{by_rule(rules, (f'max_{value}' for value in values))} AS prior_max_value",
     )
-    rack_moments = timeline.rows().groupBy("rack_id", "event_time").agg(*named(n="count(*)", heat="sum(temperature)"))
-    in_rack = look_back(openings, reusable(rack_moments), ["rack_id"], lookback, sums={"n": "n", "heat": "heat"})
+    rack_moments = moments.select("rack_id", "event_time", "server_id", "readings", "heat")
+    in_rack = look_back(openings, rack_moments, ["rack_id"], lookback, sums={"n": "readings", "heat": "heat"})
     rack_means = in_rack.selectExpr("reading_id", "incident_type", "heat / n AS rack_avg_temperature")
     return on_server.join(rack_means, ["reading_id", "incident_type"]).withColumnRenamed("event_time", "opened_at")
 
@@ -119,5 +134,15 @@ def detection_quality(readings: Readings, rules: Rules, faults: DataFrame) -> Da
     return for_every_rule(totals, rules, [name for name in totals.columns if name.endswith("_count")])
 
 
+def _moments_near(openings: DataFrame, rows: DataFrame, lookback: timedelta, **totals: str) -> DataFrame:
+    """Totals per rack and time. They name the server only around its openings, so that there are few of them."""
+    slots = ({"slot": slot_start(time, lookback)} for time in ("event_time", shifted("event_time", -lookback)))
+    near = reusable(openings.select("server_id", fan_out(slots), *named(is_near="true")).distinct())
+    slotted = rows.withColumns(columns(slot=slot_start("event_time", lookback)))
+    marked = join_lookup(slotted, near, ["server_id", "slot"], "left")
+    groups = marked.groupBy("rack_id", "event_time", *named(server_id="if(is_near, server_id, NULL)"))
+    return groups.agg(*named(**totals))
+
+
 def _totals_per_rule(trace: DataFrame, rules: Rules, counts: dict[str, str]) -> DataFrame:
     return for_every_rule(trace.groupBy("incident_type").agg(*named(**counts)), rules, list(counts))

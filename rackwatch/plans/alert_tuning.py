@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rackwatch.operators import alert_analysis
 from rackwatch.operators.capacity import rack_percentiles
-from rackwatch.rules import load_rules
 from rackwatch.sources.tables import StoredTables
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay history under candidate settings, to compare their alarm load before changing the rules."""
     tables = StoredTables(spark, data_dir)
-    trials = load_rules(tables.read("rule_trials").withColumnRenamed("trial_name", "incident_type"))
-    return alert_analysis.alarm_load(tables.valid_timeline(), trials).withColumnRenamed("incident_type", "trial_name")
+    trials = tables.read("rule_trials").withColumnRenamed("trial_name", "incident_type")
+    return alert_analysis.backtest(tables.valid_timeline(), trials).withColumnRenamed("incident_type", "trial_name")
 
 
 def alert_suppression_report(spark: SparkSession, data_dir: str) -> DataFrame:

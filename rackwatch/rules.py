@@ -1,17 +1,15 @@
 """Alert rules: which value to watch, its thresholds, and how many readings confirm a change."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
 from datetime import timedelta
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 
 from rackwatch.functions.sql import fan_out, listed, literal
 from rackwatch.schema import ID_FIELDS, METRICS
 
-# Rules become constants of the query plan, so a rule table has to be small.
-MAX_RULES = 256
-
 # A server that has sent nothing for this long counts as gone.
 SILENCE = timedelta(minutes=30)
 
@@ -74,12 +72,19 @@ DEFAULT_RULES = (
 Rules = Sequence[AlertRule]
 
 
-def load_rules(table: DataFrame) -> Rules:
-    """Read rules from a table whose columns are named like the fields of `AlertRule`."""
+def rule_groups(table: DataFrame, size: int | None) -> Iterator[Rules]:
+    """Read rules, at most `size` at a time, from a table whose columns are named like the fields of `AlertRule`."""
     known = [field.name for field in fields(AlertRule) if field.name in table.columns]
-    rules = [AlertRule(**row.asDict()) for row in table.selectExpr(*known).take(MAX_RULES + 1)]
-    if not 0 < len(rules) <= MAX_RULES:
-        raise ValueError(f"a rule table must hold between 1 and {MAX_RULES} rules")
+    rules = (AlertRule(**row.asDict()) for row in table.selectExpr(*known).toLocalIterator())
+    while group := tuple(islice(rules, size)):
+        yield group
+
+
+def load_rules(table: DataFrame) -> Rules:
+    """Read the rules in force. They become constants of the query plan, which grows with their number."""
+    rules = next(rule_groups(table, None), ())
+    if not rules:
+        raise ValueError("a rule table must hold at least one rule")
     if len({rule.incident_type for rule in rules}) < len(rules):
         raise ValueError("every rule needs an incident_type of its own")
     return tuple(sorted(rules, key=lambda rule: (rule.rule_order, rule.incident_type)))

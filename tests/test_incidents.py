@@ -189,5 +189,7 @@ def test_rules_are_loaded_in_their_order_and_must_be_distinct(spark):
     assert load_rules(frame(spark, rows, "alert_rules")) == DEFAULT_RULES
     with pytest.raises(ValueError, match="of its own"):
         load_rules(frame(spark, rows * 2, "alert_rules"))
-    with pytest.raises(ValueError, match="between 1 and"):
-        load_rules(frame(spark, rows * 100, "alert_rules"))
+    with pytest.raises(ValueError, match="at least one"):
+        load_rules(frame(spark, [], "alert_rules"))
+    many = [rows[0] | {"incident_type": f"RULE_{n}"} for n in range(300)]
+    assert len(load_rules(frame(spark, many, "alert_rules"))) == 300

@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rackwatch.operators.decoding import decode_readings
+from rackwatch.operators.ordering import valid_timeline
 from rackwatch.operators.validation import valid_readings
-from rackwatch.plans import alerting, data_quality, ingestion, sensor_health, windows
+from rackwatch.plans import alert_tuning, alerting, data_quality, ingestion, sensor_health, windows
+from rackwatch.rules import DEFAULT_RULES
+from rackwatch.scaling.skew import MIN_HEAVY_ROWS
 from rackwatch.sources.tables import StoredTables
+from tests.builders import series, write_tables
 
 
 @pytest.fixture
@@ -43,6 +48,38 @@ def test_all_rules_share_one_scan_and_one_shuffle_without_python(plan_of, job):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [
+        (alerting.incident_events, 2),
+        (alerting.alert_band_counters, 2.5),
+        (sensor_health.baseline_outliers, 2.5),
+        (sensor_health.cooling_fault_residuals, 2.5),
+        (alert_tuning.incident_context, 3),
+    ],
+)
+def test_splitting_a_flooding_server_rereads_little(spark, tmp_path, monkeypatch, job, passes):
+    """Half of all readings come from one server. The probe for it counts as one of the passes."""
+    session = spark.newSession()
+    session.conf.set(MIN_HEAVY_ROWS, "1")
+    load = [95, 95, 60, 60] * 5
+    write_tables(tmp_path, telemetry=series(load * 10), alert_rules=[vars(rule) for rule in DEFAULT_RULES])
+    write_tables(tmp_path, telemetry=[row for n in range(10) for row in series(load, server_id=f"other {n}")])
+    rows_read = spark.sparkContext.accumulator(0)
+    telemetry = StoredTables(session, str(tmp_path)).read("telemetry")
+    counted = telemetry.where(F.udf(lambda _: rows_read.add(1) is None, "boolean")("reading_id"))
+    monkeypatch.setattr(StoredTables, "valid_timeline", lambda _: valid_timeline(counted))
+
+    job(session, str(tmp_path)).write.format("noop").mode("append").save()
+    assert 2 * 400 <= rows_read.value <= passes * 400
+
+
+def test_the_filter_for_a_flooding_server_reaches_the_parquet_scan(spark, tmp_path, as_if_huge, capsys):
+    timeline = StoredTables(spark, write_tables(tmp_path, telemetry=series(range(50)))).valid_timeline()
+    timeline.rows().where(timeline.is_cut).explain("formatted")
+    assert "EqualTo(server_id,SRV001)" in capsys.readouterr().out
+
+
 def test_readings_are_added_up_before_they_are_copied_into_sliding_windows(plan_of):
     plan = steps(plan_of(windows.rack_thermal_windows))
     assert plan.index("HashAggregate") < plan.index("Exchange") < plan.index("Expand")
@@ -53,4 +90,4 @@ def test_validation_does_not_repeat_the_parsing_of_payloads(plan_of):
         return decode_readings(StoredTables(spark, data_dir).read("telemetry_topic"))
 
     validated = plan_of(lambda spark, data_dir: valid_readings(decoded(spark, data_dir)))
-    assert validated.count("from_json") == plan_of(decoded).count("from_json") == 2
+    assert validated.count("from_json") == plan_of(decoded).count("from_json") == 3
