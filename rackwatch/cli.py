@@ -4,21 +4,24 @@ import argparse
 import inspect
 import os
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from rackwatch.operators.windows import SLIDING, STANDARD_REPORTS, Windows
 from rackwatch.plans.catalog import JOBS
-from rackwatch.rules import DEFAULT_RULES, load_rules
+from rackwatch.rules import DEFAULT_RULES, SILENCE, Rules, load_rules
 from rackwatch.schema import KAFKA_PREFIX, TELEMETRY_TOPIC
 from rackwatch.service import TopicService
 from rackwatch.session import build_session
+from rackwatch.sinks.tables import FILE_FORMATS
 from rackwatch.sinks.topics import event_sink
 from rackwatch.sources.topics import DEFAULT_BROKER, EARLIEST, LATEST, saved_positions
 from rackwatch.storage import Folder
-from rackwatch.streaming.alerts import AlertSettings
+from rackwatch.streaming.alert_ledger import AlertSettings, sweep_incidents
+from rackwatch.streaming.alerts import LIVE_ALERTS
 from rackwatch.streaming.jobs import OUTPUT_MODES, StreamJob
+from rackwatch.streaming.windows import WINDOW_MODES, WindowOutput
 
 _TOPIC_COMMANDS = {
     "tail": "show newly published readings, decoded",
@@ -38,10 +41,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
     elif options.command == "run":
         run_stored_job(build_session(), options)
+    elif options.command == "sweep":
+        run_sweep(build_session(), options)
     elif options.once:
         topic_job(build_session(), options).catch_up()
     else:
-        topic_job(build_session(), options).start(options.every).awaitTermination()
+        topic_job(build_session(), options).run(options.every)
 
 
 def parse_arguments(arguments: Sequence[str] | None, environment: Mapping[str, str]) -> argparse.Namespace:
@@ -59,9 +64,20 @@ def parse_arguments(arguments: Sequence[str] | None, environment: Mapping[str, s
         _add_window_arguments(commands[name])
     for name in ("alerts", "monitor"):
         _add_alert_arguments(commands[name])
+    for name in ("analytics", "monitor"):
+        _add_table_arguments(commands[name])
+    for name in ("analytics", "alerts", "monitor"):
+        commands[name].add_argument(
+            "--clock-lead", type=_seconds, default=LIVE_ALERTS.clock_lead, help="seconds that a clock may run ahead"
+        )
+    commands["report"].set_defaults(clock_lead=None)
     commands["report"].add_argument("report", choices=_REPORTS)
     commands["report"].add_argument("--mode", choices=OUTPUT_MODES, default="update")
 
+    sweep = subparsers.add_parser("sweep", help="close silent servers' incidents in the state of a stopped job")
+    sweep.add_argument("--output", required=True, help="the folder of the job")
+    sweep.add_argument("--clock", default=datetime.now(UTC), help="the time in ISO 8601 (default: now)")
+    _add_closing_arguments(sweep, default_timeout=SILENCE)
     subparsers.add_parser("jobs", help="list the ready-made jobs")
     run = subparsers.add_parser("run", help="run a ready-made job on a folder of stored tables")
     run.add_argument("job", choices=JOBS, metavar="job")
@@ -84,11 +100,12 @@ def topic_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
             report = _REPORTS[options.report]
             return service.report(report, _windows(options), options.sink, options.mode, **dict(options.sink_option))
         case "analytics":
-            return service.monitor(STANDARD_REPORTS, windows=_windows(options))
+            return service.monitor(STANDARD_REPORTS, windows=_windows(options), output=_window_output(options))
         case "alerts":
             return service.monitor(alerts=_alert_settings(spark, options))
         case _:
-            return service.monitor(STANDARD_REPORTS, _alert_settings(spark, options), _windows(options))
+            alerts = _alert_settings(spark, options)
+            return service.monitor(STANDARD_REPORTS, alerts, _windows(options), _window_output(options))
 
 
 def run_stored_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -102,15 +119,29 @@ def run_stored_job(spark: SparkSession, options: argparse.Namespace) -> None:
         job(spark, options.data).write.parquet(options.output)
 
 
+def run_sweep(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = AlertSettings(_rules(spark, options), options.timeout, forward=options.forward)
+    sweep_incidents(Folder(spark, options.output), options.clock, settings)
+
+
 def _windows(options: argparse.Namespace) -> Windows:
-    return Windows(options.window, options.slide)
+    return Windows(options.window, options.slide, options.lateness, options.clock_lead)
+
+
+def _window_output(options: argparse.Namespace) -> WindowOutput:
+    return WindowOutput(options.mode, options.format, options.buckets)
+
+
+def _rules(spark: SparkSession, options: argparse.Namespace) -> Rules:
+    return load_rules(spark.read.parquet(options.rules)) if options.rules else DEFAULT_RULES
 
 
 def _alert_settings(spark: SparkSession, options: argparse.Namespace) -> AlertSettings:
     return AlertSettings(
-        rules=load_rules(spark.read.parquet(options.rules)) if options.rules else DEFAULT_RULES,
+        rules=_rules(spark, options),
         timeout=options.timeout,
         hold_back=options.hold_back,
+        clock_lead=options.clock_lead,
         keep_notifications=True,
         keep_records=options.records,
         forward=options.forward,
@@ -146,14 +177,29 @@ def _add_sink_arguments(command: argparse.ArgumentParser) -> None:
 def _add_window_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--window", type=_seconds, default=SLIDING.length, help="seconds that a window lasts")
     command.add_argument("--slide", type=_seconds, default=SLIDING.slide, help="seconds between two windows")
+    command.add_argument("--lateness", type=_seconds, default=SLIDING.lateness, help="seconds that a window stays open")
+
+
+def _add_table_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--mode", choices=WINDOW_MODES, default="complete", help="what the window tables hold")
+    command.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the window tables")
+    command.add_argument("--buckets", type=int, help="into how many parts a slot of a window table is divided")
 
 
 def _add_alert_arguments(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--rules", help="a Parquet table of alert rules, instead of the standard five")
-    command.add_argument("--timeout", type=_seconds, help="seconds of silence that close a server's incidents")
-    command.add_argument("--hold-back", type=_seconds, default=timedelta(0), help="seconds to wait for stragglers")
+    _add_closing_arguments(command, default_timeout=None)
+    command.add_argument(
+        "--hold-back", type=_seconds, default=LIVE_ALERTS.hold_back, help="seconds to wait for stragglers"
+    )
     command.add_argument("--records", action="store_true", help="also keep one current record per incident")
-    command.add_argument("--forward", type=event_sink, help="also hand events to console or kafka://host:port")
+
+
+def _add_closing_arguments(command: argparse.ArgumentParser, default_timeout: timedelta | None) -> None:
+    command.add_argument("--rules", help="a Parquet table of alert rules, instead of the standard five")
+    command.add_argument(
+        "--timeout", type=_seconds, default=default_timeout, help="seconds of silence that close a server's incidents"
+    )
+    command.add_argument("--forward", type=event_sink, help="also hand events to console[:rows] or kafka://host:port")
 
 
 def _add_settings(command: argparse.ArgumentParser, flag: str, purpose: str) -> None:

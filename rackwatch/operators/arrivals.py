@@ -6,32 +6,47 @@ from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import columns, listed, named
 from rackwatch.functions.times import (
-    EPOCH,
     MINUTE,
-    SECOND,
     TEN_MINUTES,
     at_least_apart,
-    instant,
-    interval_text,
+    from_micros,
     seconds_between,
     shifted,
     slot_start,
 )
 from rackwatch.operators.validation import with_verdict
-from rackwatch.operators.windows import Windows
+from rackwatch.operators.windows import WindowReport
 from rackwatch.rules import SILENCE
 from rackwatch.scaling.skew import join_lookup
 from rackwatch.scaling.timeline import Timeline, highest, latest
-from rackwatch.schema import ID_FIELDS, METRICS, READING_FIELDS
+from rackwatch.schema import ARRIVAL_FIELDS, ID_FIELDS, METRICS, READING_FIELDS
 from rackwatch.storage import pin
 
 MOMENT = ("event_time", "server_id")
 _CONTENT = listed(["rack_id", *METRICS])
 
+# The share of rejected readings by time of arrival and rack, over `rack_verdicts`.
+QUARANTINE_RATES = WindowReport(
+    "quarantine_rates",
+    keys=("rack_id",),
+    more_totals={"quarantined_count": ("count_if(NOT is_valid)", "sum")},
+    more_figures={"quarantined_share": "quarantined_count / reading_count"},
+    time="received_at",
+)
+
 
 def newest_time(rows: DataFrame, time: str = "event_time") -> datetime | None:
-    since_epoch = rows.selectExpr(f"unix_micros(max({time}))").first()[0]
-    return None if since_epoch is None else EPOCH + timedelta(microseconds=since_epoch)
+    return from_micros(rows.selectExpr(f"unix_micros(max({time}))").first()[0])
+
+
+def arrival_field(rows: DataFrame) -> str | None:
+    return next((name for name in ARRIVAL_FIELDS if name in rows.columns), None)
+
+
+def trusted_time(rows: DataFrame, clock_lead: timedelta | None, time: str = "event_time") -> str:
+    """A row's time, but at most `clock_lead` after its arrival, if both are known."""
+    arrival = arrival_field(rows)
+    return time if clock_lead is None or arrival is None else f"least({time}, {shifted(arrival, clock_lead)})"
 
 
 def late_readings(readings: DataFrame, allowance: timedelta = TEN_MINUTES) -> DataFrame:
@@ -65,41 +80,15 @@ def late_readings(readings: DataFrame, allowance: timedelta = TEN_MINUTES) -> Da
     )
 
 
-def quarantine_rates(readings: DataFrame, slot: timedelta = TEN_MINUTES) -> DataFrame:
-    """The share of rejected readings per slot of arrival and rack; a missing rack shows as empty."""
-    judged = with_verdict(readings).selectExpr("received_at", "coalesce(rack_id, '') AS rack_id", "is_valid")
-    counts = Windows.tumbling(slot).aggregate(
-        judged,
-        ["rack_id"],
-        "received_at",
-        reading_count="count(*)",
-        quarantined_count="count_if(NOT is_valid)",
-        quarantined_share="count_if(NOT is_valid) / count(*)",
-    )
-    return counts.withColumnRenamed("window_start", "slot_start").drop("window_end")
-
+def rack_verdicts(readings: DataFrame) -> DataFrame:
+    """When each reading arrived, from which rack, and whether it is valid; a missing rack shows as empty."""
+    return with_verdict(readings).selectExpr("received_at", "coalesce(rack_id, '') AS rack_id", "is_valid")
 
-def without_copies(readings: DataFrame, lateness: timedelta = TEN_MINUTES) -> DataFrame:
-    """One row per set of readings that agree in all thirteen fields.
 
-    A stream must be written in update mode; it forgets readings after `lateness`. Unlike
-    `dropDuplicates` on a stream, an aggregate merges copies before the shuffle, so a storm of
-    retries doesn't land on one task. A row passes only in the micro-batch that first sees it.
-    """
+def without_copies(readings: DataFrame) -> DataFrame:
+    """One row per set of readings that agree in all thirteen fields. Copies are merged before the shuffle."""
     # Adding zero turns -0.0 into 0.0.
-    fields = readings.selectExpr("event_time", *ID_FIELDS, *(f"{metric} + 0D AS {metric}" for metric in METRICS))
-    if not readings.isStreaming:
-        return fields.distinct()
-    # The watermark starts at zero, and would take a clock that was reset to zero for late from the outset.
-    timed = columns(due=f"greatest(event_time, {instant(EPOCH + SECOND)})", batch_time="current_timestamp()")
-    return (
-        fields.withColumns(timed)
-        .withWatermark("due", interval_text(lateness))
-        .groupBy("due", *READING_FIELDS)
-        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
-        .where("is_new")
-        .select(*READING_FIELDS)
-    )
+    return readings.selectExpr("event_time", *ID_FIELDS, *(f"{name} + 0D AS {name}" for name in METRICS)).distinct()
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -139,19 +128,43 @@ def reporting_sessions(activity: DataFrame, silence: timedelta = SILENCE) -> Dat
     )
 
 
-def one_per_moment(readings: DataFrame, *precedence: str) -> DataFrame:
-    """Of a server's readings with one time, the one that is greatest in the `precedence` columns."""
-    winner = f"max_by(struct({_CONTENT}), struct({listed(precedence)}))"
-    return readings.groupBy(*MOMENT).agg(*named(winner=winner)).select(*MOMENT, "winner.*")
+def stored_history(readings: DataFrame) -> DataFrame:
+    """A history with one row per server and time: of the readings, that with the greatest `reading_id`."""
+    return _history(readings, "reading_id", "string(NULL) AS file_name", "bigint(NULL) AS line_no")
+
+
+def recovered_history(lines: DataFrame) -> DataFrame:
+    """A history with one row per server and time: of the captured lines, the last of the greatest file."""
+    return _history(lines, "bigint(NULL) AS reading_id", "file_name", "line_no")
+
+
+def merge_history(histories: DataFrame) -> DataFrame:
+    """Make one history of several. A recovered reading wins over a stored one, and `merge_action` tells the effect.
+
+    A row remembers where both came from, and what was `overruled`, so the order of merges does not matter.
+    """
+    stored = f"if(reading_id IS NULL, NULL, struct(reading_id, coalesce(overruled, struct({_CONTENT})) AS content))"
+    recovered = f"if(line_no IS NULL, NULL, struct(file_name, line_no, struct({_CONTENT}) AS content))"
+    differs = "new.content != old.content"
+    return (
+        histories.groupBy(*MOMENT)
+        .agg(*named(old=f"max({stored})", new=f"max({recovered})"))
+        .withColumns(columns(winner="coalesce(new.content, old.content)"))
+        .selectExpr(
+            *MOMENT,
+            "winner.*",
+            f"CASE WHEN old IS NULL THEN 'inserted' WHEN {differs} THEN 'updated' ELSE 'kept' END AS merge_action",
+            "old.reading_id",
+            "new.file_name",
+            "new.line_no",
+            f"if({differs}, old.content, NULL) AS overruled",
+        )
+    )
 
 
-def merge_recovered(stored: DataFrame, recovered: DataFrame) -> DataFrame:
-    """Both have one reading per moment. The recovered one wins; `merge_action` tells the effect."""
-    old = stored.selectExpr(*MOMENT, f"struct({_CONTENT}) AS old")
-    new = recovered.selectExpr(*MOMENT, f"struct({_CONTENT}) AS new")
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new != old THEN 'updated' ELSE 'kept' END"
-    merged = old.join(new, list(MOMENT), "full").withColumns(columns(winner="coalesce(new, old)", merge_action=action))
-    return merged.select(*MOMENT, "winner.*", "merge_action")
+def _history(readings: DataFrame, *origin: str) -> DataFrame:
+    nothing_overruled = f"if(false, struct({_CONTENT}), NULL) AS overruled"
+    return merge_history(readings.selectExpr(*READING_FIELDS, *origin, nothing_overruled))
 
 
 def _activity_totals(**more: str) -> dict[str, str]:

@@ -56,6 +56,6 @@ def encode_incident_events(events: DataFrame, keep: Sequence[str] = (), topic: s
 
 
 def _records(rows: DataFrame, keep: Sequence[str], topic: str, fields: Mapping[str, str]) -> DataFrame:
-    """Keyed by server, so that each server's records stay in order within one partition."""
+    """Keyed by server, so that each server's records go to one partition. `streaming.publishing` orders them."""
     payload = f"binary(to_json({struct_of(fields)}, map('ignoreNullFields', 'false')))"
     return rows.select(*keep, *named(topic=literal(topic), msg_key="binary(server_id)", msg_value=payload))

@@ -28,7 +28,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from rackwatch.functions.sql import columns, listed
+from rackwatch.functions.sql import columns, listed, literal
 from rackwatch.functions.times import at_least_apart, instant
 from rackwatch.operators.bands import last_seen, run_lengths, run_starts, turning_points
 from rackwatch.operators.ordering import Readings, by_server
@@ -57,6 +57,7 @@ def trace_incidents(
         timeout: A silence this long adds a `timed_out` row after the reading before it.
         clock: The present time, against which each server's last reading is held for the timeout.
         saved: The `is_last` rows of an earlier trace, to be continued. They come first, marked `resumed`.
+            Those of other rules are handed on as they are.
         with_peaks: Also follow each incident's greatest value, as `peak`.
 
     Returns:
@@ -69,7 +70,7 @@ def trace_incidents(
     if saved is None:
         timeline, scan = timeline.reconsider(), Timeline.scan
     else:
-        timeline, scan = timeline.preceded_by(_still_in_force(saved, rules)), _scan_onwards(saved)
+        timeline, scan = timeline.preceded_by(_resumed(saved.where(_is_in_force(rules)))), _scan_onwards(saved)
 
     timeline = _count_runs(timeline, scan)
     if timeout is not None:
@@ -77,12 +78,35 @@ def trace_incidents(
     timeline = _follow_incidents(_find_events(_find_phases(timeline, rules, scan)), ordered.order, scan)
     if with_peaks:
         timeline = scan(timeline, peak=highest("struct(incident_no, metric_value)"))
-    return timeline.rows()
-
-
-def _still_in_force(saved: DataFrame, rules: Rules) -> DataFrame:
-    in_force = saved.where(saved["incident_type"].isin([rule.incident_type for rule in rules]))
-    return in_force.withColumns(columns(resumed="true"))
+    if saved is None:
+        return timeline.rows()
+    dormant = _resumed(saved.where(f"NOT {_is_in_force(rules)}"))
+    return timeline.rows().unionByName(dormant, allowMissingColumns=True)
+
+
+def close_silent(saved: DataFrame, rules: Rules, clock: datetime, timeout: timedelta) -> DataFrame:
+    """Continue the `is_last` rows of a trace without readings: a silence of `timeout` at `clock` closes incidents."""
+    is_silent = at_least_apart("heard_at", instant(clock), timeout)
+    closing = {
+        "phase": "'NORMAL'",
+        "normal_at": "step",
+        "has_notified": "false",
+        "event_type": f"'{CLOSED}'",
+        "timed_out": "true",
+        "resumed": "false",
+    }
+    closes = f"phase != 'NORMAL' AND {is_silent} AND {_is_in_force(rules)}"
+    changed = {name: f"if({closes}, {value}, {name})" for name, value in closing.items()}
+    return _resumed(saved).withColumns(columns(**changed))
+
+
+def _is_in_force(rules: Rules) -> str:
+    return f"incident_type IN ({listed(literal(rule.incident_type) for rule in rules)})"
+
+
+def _resumed(saved: DataFrame) -> DataFrame:
+    """The events of saved rows have been emitted before."""
+    return saved.withColumns(columns(resumed="true", event_type="string(NULL)", notification_required="false"))
 
 
 def _scan_onwards(saved: DataFrame) -> Scanner:

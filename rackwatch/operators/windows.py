@@ -2,30 +2,35 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.functions.numbers import round_half_up
-from rackwatch.functions.sql import named
-from rackwatch.functions.times import MINUTE, TEN_MINUTES, interval_text, micros, slot_start
+from rackwatch.functions.sql import columns, named
+from rackwatch.functions.times import DAY, MINUTE, TEN_MINUTES, interval_text, micros, shifted, slot_start
 
 WINDOW_BOUNDS = ("window_start", "window_end")
 
+# Spark's watermark starts at 1970. Times are moved ahead by about this much, so that none lies behind it at first.
+_HEAD_START = 10_000 * 365 * DAY
+
 
 @dataclass(frozen=True)
 class Windows:
     """Windows of `length`, one starting at every multiple of `slide` since 1970.
 
     On a stream, a window takes readings until the newest one is `lateness` past its end. Then its
-    state is released.
+    state is released. With a `clock_lead`, jobs that keep tables count no reading as newer than that
+    long after its arrival, so that one fast clock cannot make all others late.
     """
 
     length: timedelta = TEN_MINUTES
     slide: timedelta = MINUTE
     lateness: timedelta = TEN_MINUTES
+    clock_lead: timedelta | None = None
 
     def __post_init__(self) -> None:
         if not timedelta(0) < self.slide <= self.length:
@@ -42,11 +47,14 @@ class Windows:
 
     def aggregate(self, rows: DataFrame, keys: Sequence[str], time: str = "event_time", **results: str) -> DataFrame:
         """One row per window and group that has rows, with the given aggregates."""
+        bounds = {"window_start": "window.start", "window_end": "window.end"}
         if rows.isStreaming:
+            ahead = _HEAD_START // self.slide * self.slide
+            rows = rows.withColumns(columns(**{time: shifted(time, ahead)}))
             rows = rows.withWatermark(time, interval_text(self.lateness))
+            bounds = {name: shifted(bound, -ahead) for name, bound in bounds.items()}
         window = F.window(time, interval_text(self.length), interval_text(self.slide))
-        totals = rows.groupBy(window, *keys).agg(*named(**results))
-        return totals.selectExpr("window.start AS window_start", "window.end AS window_end", *keys, *results)
+        return rows.groupBy(window, *keys).agg(*named(**results)).select(*named(**bounds), *keys, *results)
 
 
 SLIDING = Windows()
@@ -55,32 +63,49 @@ TUMBLING = Windows.tumbling()
 
 @dataclass(frozen=True)
 class WindowReport:
-    """What to report per window and group: the names of means and peaks, and their metrics."""
+    """What to report per window of `time` and group: the names of means and peaks, and their metrics.
+
+    Each of `more_totals` is an aggregate over readings and the function that merges its results.
+    `more_figures` are expressions over the totals.
+    """
 
     name: str
     keys: tuple[str, ...]
-    means: Mapping[str, str]
-    peaks: Mapping[str, str]
+    means: Mapping[str, str] = field(default_factory=dict)
+    peaks: Mapping[str, str] = field(default_factory=dict)
+    more_totals: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    more_figures: Mapping[str, str] = field(default_factory=dict)
+    time: str = "event_time"
 
     def columns(self, with_count: bool = False) -> list[str]:
-        """The columns meant for readers, without the sums behind the means."""
-        return [*WINDOW_BOUNDS, *self.keys, *(["reading_count"] if with_count else []), *self.means, *self.peaks]
+        """The columns meant for readers, without the totals behind the figures."""
+        return [*WINDOW_BOUNDS, *self.keys, *(["reading_count"] if with_count else []), *self.figures]
 
     @property
     def inputs(self) -> list[str]:
-        """The fields of a reading that the report needs."""
-        return ["event_time", *self.keys, *sorted({*self.means.values(), *self.peaks.values()})]
+        """The fields of a reading that the means and peaks need."""
+        return [self.time, *self.keys, *sorted({*self.means.values(), *self.peaks.values()})]
 
     @property
     def totals(self) -> dict[str, str]:
         """Aggregates of readings from which the figures follow."""
-        sums = {f"sum_{metric}": f"sum({metric})" for metric in self.means.values()}
-        return {"reading_count": "count(*)"} | sums | {name: f"max({metric})" for name, metric in self.peaks.items()}
+        return {name: aggregate for name, (aggregate, _) in self._all_totals.items()}
 
     @property
     def merged_totals(self) -> dict[str, str]:
         """The same aggregates, taken over rows that hold `totals` already."""
-        return {name: f"max({name})" if name in self.peaks else f"sum({name})" for name in self.totals}
+        return {name: f"{merge}({name})" for name, (_, merge) in self._all_totals.items()}
+
+    @property
+    def figures(self) -> dict[str, str]:
+        means = {name: round_half_up(f"sum_{metric} / reading_count", 2) for name, metric in self.means.items()}
+        return means | {name: f"round({name}, 2)" for name in self.peaks} | self.more_figures
+
+    @property
+    def _all_totals(self) -> dict[str, tuple[str, str]]:
+        sums = {f"sum_{metric}": (f"sum({metric})", "sum") for metric in self.means.values()}
+        peaks = {name: (f"max({metric})", "max") for name, metric in self.peaks.items()}
+        return {"reading_count": ("count(*)", "sum")} | sums | peaks | self.more_totals
 
 
 SERVER_CPU = WindowReport(
@@ -93,7 +118,6 @@ SERVER_MEMORY_POWER = WindowReport(
     "server_memory_power",
     keys=("server_id",),
     means={"avg_memory_utilization": "memory_utilization", "avg_power_consumption": "power_consumption"},
-    peaks={},
 )
 RACK_THERMAL = WindowReport(
     "rack_thermal",
@@ -103,11 +127,24 @@ RACK_THERMAL = WindowReport(
 )
 STANDARD_REPORTS = (SERVER_CPU, SERVER_MEMORY_POWER, RACK_THERMAL)
 
+# An estimate of the number of servers. The HyperLogLog sketch takes at most 16 kB per window, whatever the size of
+# the fleet, and its standard error is 0.8%. The union with itself makes the estimate independent of row order.
+ACTIVE_SERVERS = WindowReport(
+    "active_servers",
+    keys=(),
+    more_totals={"servers": ("hll_sketch_agg(server_id, 14)", "hll_union_agg")},
+    more_figures={"active_servers": "hll_sketch_estimate(hll_union(servers, servers))"},
+)
 
-def window_report(readings: DataFrame, report: WindowReport, windows: Windows = SLIDING, **more: str) -> DataFrame:
-    """A report over valid readings: its figures, their totals and any `more` aggregates."""
-    if readings.isStreaming or more:
-        return _with_figures(windows.aggregate(readings, report.keys, **report.totals, **more), report)
+
+def window_report(readings: DataFrame, report: WindowReport, windows: Windows = SLIDING) -> DataFrame:
+    """A report over valid readings: its figures and their totals.
+
+    On a stream this is a watermarked aggregate for Spark's own sinks, which cannot go by panes.
+    `streaming.windows` keeps tables at a fraction of its cost.
+    """
+    if readings.isStreaming:
+        return _with_figures(windows.aggregate(readings, report.keys, report.time, **report.totals), report)
     return report_from_panes(pane_totals(readings, [report], windows), report, windows)
 
 
@@ -118,35 +155,25 @@ def standard_reports(readings: DataFrame, windows: Windows = SLIDING) -> dict[st
     }
 
 
-def pane_totals(readings: DataFrame, reports: Sequence[WindowReport], windows: Windows = SLIDING) -> DataFrame:
+def pane_totals(readings: DataFrame, reports: Sequence[WindowReport], windows: Windows, **more: str) -> DataFrame:
     """Totals per pane and finest group, from which each of the reports can be put together.
 
     That way it is not every reading that gets copied into each of its windows, but every pane.
     """
     keys = dict.fromkeys(key for report in reports for key in report.keys)
     totals = {name: value for report in reports for name, value in report.totals.items()}
-    return readings.groupBy(*named(pane=slot_start("event_time", windows.pane)), *keys).agg(*named(**totals))
+    pane = named(pane=slot_start(reports[0].time, windows.pane))
+    return readings.groupBy(*pane, *keys).agg(*named(**totals, **more))
 
 
 def report_from_panes(panes: DataFrame, report: WindowReport, windows: Windows = SLIDING) -> DataFrame:
     return _with_figures(windows.aggregate(panes, report.keys, "pane", **report.merged_totals), report)
 
 
-def merge_reports(earlier: DataFrame, later: DataFrame, report: WindowReport) -> DataFrame:
+def merge_reports(earlier: DataFrame, later: DataFrame, report: WindowReport, **more: str) -> DataFrame:
     """Combine two reports over different readings into the report over all of them."""
-    totals = earlier.unionByName(later).groupBy(*WINDOW_BOUNDS, *report.keys).agg(*named(**report.merged_totals))
-    return _with_figures(totals, report)
-
-
-def active_servers(readings: DataFrame, windows: Windows = SLIDING) -> DataFrame:
-    """Per window, the number of readings and an estimate of the number of servers.
-
-    The HyperLogLog sketch takes at most 16 kB per window, whatever the size of the fleet, and its
-    standard error is 0.8%. The union with itself makes the estimate independent of row order.
-    """
-    sketched = windows.aggregate(readings, [], reading_count="count(*)", servers="hll_sketch_agg(server_id, 14)")
-    estimate = "hll_sketch_estimate(hll_union(servers, servers)) AS active_servers"
-    return sketched.selectExpr(*WINDOW_BOUNDS, "reading_count", estimate)
+    groups = earlier.unionByName(later).groupBy(*WINDOW_BOUNDS, *report.keys)
+    return _with_figures(groups.agg(*named(**report.merged_totals, **more)), report)
 
 
 def hottest_racks(readings: DataFrame, top: int = 3, windows: Windows = SLIDING) -> DataFrame:
@@ -169,7 +196,6 @@ def _with_figures(totals: DataFrame, report: WindowReport) -> DataFrame:
     return totals.selectExpr(
         *WINDOW_BOUNDS,
         *report.keys,
-        *(f"{round_half_up(f'sum_{metric} / reading_count', 2)} AS {name}" for name, metric in report.means.items()),
-        *(f"{round_half_up(name, 2)} AS {name}" for name in report.peaks),
+        *(f"{figure} AS {name}" for name, figure in report.figures.items()),
         *(name for name in totals.columns if name not in report.columns()),
     )

@@ -1,54 +1,66 @@
 """From readings to incidents: live detection, reprocessing, and the whole monitoring service."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatch.functions.sql import columns, literal
-from rackwatch.functions.times import instant
+from rackwatch.functions.times import MINUTE, TEN_MINUTES, instant, slot_start
 from rackwatch.operators import incident_views
 from rackwatch.operators.bands import band_counters
+from rackwatch.operators.decoding import decode_readings
 from rackwatch.operators.incidents import trace_incidents
+from rackwatch.operators.validation import valid_readings, with_verdict
 from rackwatch.operators.windows import STANDARD_REPORTS
 from rackwatch.rules import SILENCE, rule_inputs
-from rackwatch.schema import INCIDENT_EVENT_FIELDS, RECORD_KEY
+from rackwatch.schema import INCIDENT_EVENT_FIELDS, OPENED, READING_FIELDS, RECORD_KEY
 from rackwatch.service import TopicService
 from rackwatch.sinks.tables import CurrentTable
 from rackwatch.sources.replay import Replay
 from rackwatch.sources.tables import StoredTables
 from rackwatch.sources.topics import EARLIEST, STORED_TOPIC, Start
-from rackwatch.storage import output_folder
-from rackwatch.streaming.alerts import AlertSettings, alert_job
+from rackwatch.storage import Folder, output_folder
+from rackwatch.streaming.alert_ledger import AlertSettings, sweep_incidents
+from rackwatch.streaming.alerts import alert_job
+
+_MIDNIGHT = datetime(2026, 11, 18, tzinfo=UTC)
 
 
 def detect_incidents_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the validated stream into incident events, with confirmation, hysteresis and one notification."""
     tables = StoredTables(spark, data_dir)
     job = alert_job(tables.valid_stream(), output_folder(spark, output), AlertSettings(tables.rules()))
-    return job.catch_up().read("incident_events")
+    return job.catch_up().read("incident_events").select("reading_id", *INCIDENT_EVENT_FIELDS)
 
 
 def detect_incidents_with_timeouts(
-    spark: SparkSession, data_dir: str, output: str | None = None, timeout: timedelta = SILENCE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    timeout: timedelta = SILENCE,
+    clock_lead: timedelta | None = None,
 ) -> DataFrame:
-    """Detect incidents on the stream, and close those whose server has been silent for `timeout`."""
+    """Detect incidents on the stream, and close those whose server has been silent for `timeout`.
+
+    Silence is measured against the newest reading. If the job is run again and again, set a `clock_lead`.
+    """
     tables = StoredTables(spark, data_dir)
-    job = alert_job(tables.valid_stream(), output_folder(spark, output), AlertSettings(tables.rules(), timeout))
+    settings = AlertSettings(tables.rules(), timeout, clock_lead=clock_lead)
+    job = alert_job(tables.valid_stream(), output_folder(spark, output), settings)
     return job.catch_up().read("incident_events").select("reading_id", *INCIDENT_EVENT_FIELDS, "timed_out")
 
 
 def incident_stream_restart(
-    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = datetime(2026, 11, 18, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = _MIDNIGHT
 ) -> DataFrame:
     """Detect incidents in two runs, before and from `cut`, that share nothing but the output folder."""
     tables, folder = StoredTables(spark, data_dir), output_folder(spark, output)
     settings = AlertSettings(tables.rules())
-    stored = tables.valid_readings().select("reading_id", *rule_inputs(settings.rules))
-    replay = Replay(stored, f"if(event_time < {instant(cut)}, 1, 2)", folder / "deliveries")
+    replay = _cut_in_two(tables, settings, cut, folder)
     for run_no in (1, 2):
-        if run_no in replay.waiting():
-            replay.deliver(run_no)
+        replay.deliver(run_no)
         readings = replay.stream().withColumns(columns(run_no=literal(run_no)))
         job = alert_job(readings, folder, settings, ids=("reading_id", "run_no")).catch_up()
     return job.read("incident_events").select("reading_id", *INCIDENT_EVENT_FIELDS, "run_no")
@@ -58,13 +70,71 @@ def incidents_in_arrival_order(spark: SparkSession, data_dir: str, output: str |
     """Replay readings as they arrived and alert on each delivery at once, without waiting for stragglers."""
     tables, folder = StoredTables(spark, data_dir), output_folder(spark, output)
     settings = AlertSettings(tables.rules())
-    stored = tables.valid_readings().select("reading_id", "received_at", *rule_inputs(settings.rules))
+    stored = tables.valid_stream().select("reading_id", "received_at", *rule_inputs(settings.rules))
     replay = Replay.by_arrival(stored, folder / "deliveries")
     job = alert_job(replay.stream(), folder, settings, ids=("reading_id", "delivery_start"))
     replay.feed(job.start())
     return job.read("incident_events").select("delivery_start", "reading_id", *INCIDENT_EVENT_FIELDS)
 
 
+def incidents_with_hold_back(
+    spark: SparkSession, data_dir: str, output: str | None = None, hold_back: timedelta = 2 * MINUTE
+) -> DataFrame:
+    """Replay readings as they arrived, and alert on each only after waiting `hold_back` for stragglers.
+
+    `released_in` is the start of the delivery that let the reading count, and null for the flush at the end.
+    """
+    tables, folder = StoredTables(spark, data_dir), output_folder(spark, output)
+    replay = Replay.by_arrival(with_verdict(tables.stream("telemetry")), folder / "deliveries")
+    job = alert_job(replay.stream(), folder, AlertSettings(tables.rules(), hold_back=hold_back))
+    replay.feed(job.start())
+    released_in = f"{slot_start('released_at', TEN_MINUTES)} AS released_in"
+    return job.flush().read("incident_events").selectExpr(released_in, "reading_id", *INCIDENT_EVENT_FIELDS)
+
+
+def sweep_live_incidents(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cut: datetime = _MIDNIGHT,
+    clocks_between: Sequence[datetime | str] = ("2026-11-18 00:10:00",),
+    clocks_after: Sequence[datetime | str] = ("2026-11-18 01:29:55", "2026-11-18 01:35:00"),
+    timeout: timedelta = SILENCE,
+) -> DataFrame:
+    """Detect incidents in two runs, and after each close those of the servers that are silent at the given clocks.
+
+    Only the sweeps time out, and they work on the saved state alone. A close has its clock as `swept_at`.
+    """
+    tables, folder = StoredTables(spark, data_dir), output_folder(spark, output)
+    settings = AlertSettings(tables.rules())
+    replay = _cut_in_two(tables, settings, cut, folder)
+    for run_no, clocks in enumerate((clocks_between, clocks_after), start=1):
+        replay.deliver(run_no)
+        job = alert_job(replay.stream(), folder, settings).catch_up()
+        for clock in clocks:
+            sweep_incidents(folder, clock, AlertSettings(settings.rules, timeout))
+    return job.read("incident_events").select("reading_id", *INCIDENT_EVENT_FIELDS, "swept_at")
+
+
+def history_to_live_handover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Reprocess the stored history, then alert on the topic from its final state, and return the live events.
+
+    Both write one table, in which a stored reading has no `partition_id` and its id as `msg_offset`.
+    An event is `carried_over` if such a reading opened its incident.
+    """
+    tables = StoredTables(spark, data_dir)
+    as_records = ["bigint(NULL) AS partition_id", "reading_id AS msg_offset"]
+    history = tables.valid_readings().selectExpr(*as_records, *READING_FIELDS)
+    live = valid_readings(decode_readings(tables.stream(STORED_TOPIC)))
+    job = alert_job(live, output_folder(spark, output), AlertSettings(tables.rules()), RECORD_KEY, history)
+    events, incident = job.catch_up().read("incident_events"), ["incident_id", "server_id", "incident_type"]
+    live_events = events.where("partition_id IS NOT NULL")
+    opened_live = live_events.where(f"event_type = '{OPENED}'").selectExpr(*incident, "true AS opened_live")
+    return live_events.join(opened_live, incident, "left").selectExpr(
+        *RECORD_KEY, *INCIDENT_EVENT_FIELDS, "opened_live IS NULL AS carried_over"
+    )
+
+
 def incident_records_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one record per incident, which further readings update instead of raising repeated alarms."""
     tables = StoredTables(spark, data_dir)
@@ -130,3 +200,9 @@ def alert_band_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain alert decisions: every reading's band and confirmation counters under every rule."""
     tables = StoredTables(spark, data_dir)
     return band_counters(tables.valid_timeline(), tables.rules())
+
+
+def _cut_in_two(tables: StoredTables, settings: AlertSettings, cut: datetime, folder: Folder) -> Replay:
+    """The valid readings from before `cut` as delivery 1, and all others as delivery 2."""
+    stored = tables.valid_stream().select("reading_id", *rule_inputs(settings.rules))
+    return Replay(stored, f"if(event_time < {instant(cut)}, 1, 2)", folder / "deliveries")

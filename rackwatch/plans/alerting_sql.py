@@ -1,6 +1,17 @@
 """The results of the alerting jobs, in DuckDB SQL."""
 
-from rackwatch.plans.shared_sql import EVENT_FIELDS, IS_VALID, VALID, VALID_TOPIC, counted, seconds, slot, transitions
+from rackwatch.plans.shared_sql import (
+    EVENT_FIELDS,
+    FIELDS,
+    IS_VALID,
+    TOPIC,
+    VALID,
+    VALID_TOPIC,
+    counted,
+    seconds,
+    slot,
+    transitions,
+)
 from rackwatch.plans.windows_sql import TOPIC_WINDOW_TABLES
 
 _STORED = f"WITH RECURSIVE {VALID}, {transitions()}"
@@ -19,8 +30,51 @@ INCIDENT_EVENTS = f"{_STORED} SELECT reading_id, {EVENT_FIELDS} FROM transitions
 
 INCIDENT_MESSAGES = f"SELECT reading_id, incident_type, event_type, message FROM ({INCIDENT_EVENTS})"
 
+_FALLS_SILENT = f"{seconds('event_time', 'coalesce(next_time, (SELECT max(event_time) FROM valid))')} >= 1800"
+
 EVENTS_WITH_TIMEOUTS = f"""
-WITH RECURSIVE {VALID}, {transitions(with_timeouts=True)} SELECT reading_id, {EVENT_FIELDS}, timed_out FROM transitions
+WITH RECURSIVE {VALID}, {transitions(times_out=_FALLS_SILENT)}
+SELECT reading_id, {EVENT_FIELDS}, timed_out FROM transitions
+"""
+
+# The first sweep at which a reading is its server's last and thirty minutes old.
+_SWEPT_AT = """CASE
+    WHEN event_time <= '2026-11-17 23:40:00+00' AND coalesce(next_time >= '2026-11-18 00:00:00+00', true)
+        THEN TIMESTAMPTZ '2026-11-18 00:10:00+00'
+    WHEN event_time <= '2026-11-18 00:59:55+00' AND next_time IS NULL THEN TIMESTAMPTZ '2026-11-18 01:29:55+00'
+    WHEN event_time <= '2026-11-18 01:05:00+00' AND next_time IS NULL THEN TIMESTAMPTZ '2026-11-18 01:35:00+00'
+END"""
+
+EVENTS_WITH_SWEEPS = f"""
+WITH RECURSIVE {VALID}, {transitions(times_out=f"{_SWEPT_AT} IS NOT NULL")}
+SELECT reading_id, {EVENT_FIELDS}, if(timed_out, {_SWEPT_AT}, NULL) AS swept_at FROM transitions
+"""
+
+EVENTS_AFTER_HOLD_BACK = f"""
+WITH RECURSIVE marks AS (
+    SELECT {slot("received_at", 10)} AS delivery, max(received_at) - INTERVAL 2 MINUTE AS mark
+    FROM telemetry GROUP BY ALL
+),
+valid AS MATERIALIZED (
+    SELECT *, (SELECT min(delivery) FROM marks WHERE mark >= event_time AND delivery >= {slot("received_at", 10)})
+        AS released_in
+    FROM telemetry WHERE {IS_VALID}
+),
+{transitions(order="released_in NULLS LAST, event_time, reading_id")}
+SELECT released_in, reading_id, {EVENT_FIELDS} FROM transitions
+"""
+
+LIVE_EVENTS_AFTER_HISTORY = f"""
+WITH RECURSIVE {TOPIC},
+valid AS (
+    SELECT false AS is_live, NULL::BIGINT AS partition_id, reading_id AS msg_offset, {FIELDS}
+    FROM telemetry WHERE {IS_VALID}
+    UNION ALL SELECT true, partition_id, msg_offset, {FIELDS} FROM topic WHERE {IS_VALID}
+),
+{transitions(order="is_live, event_time, partition_id, msg_offset")}
+SELECT partition_id, msg_offset, {EVENT_FIELDS},
+       NOT bool_and(is_live) OVER (PARTITION BY server_id, incident_type, incident_no) AS carried_over
+FROM transitions QUALIFY is_live
 """
 
 EVENTS_BY_RUN = f"""

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatch.operators import arrivals, topic_audit, validation
+from rackwatch.operators.windows import TUMBLING
 from rackwatch.scaling.skew import spread
 from rackwatch.schema import READING_FIELDS
 from rackwatch.sources.tables import StoredTables
 from rackwatch.storage import output_folder
-from rackwatch.streaming.windows import window_job
+from rackwatch.streaming.windows import WindowOutput, window_job
 
 
 def reject_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +18,11 @@ def reject_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rate_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the share of rejected readings per rack as they arrive, to catch failing sensors and senders."""
-    rates = arrivals.quarantine_rates(StoredTables(spark, data_dir).stream("telemetry"))
-    return window_job(rates, ["slot_start", "rack_id"], output_folder(spark, output)).catch_up().read("windows")
+    report = arrivals.QUARANTINE_RATES
+    verdicts = arrivals.rack_verdicts(StoredTables(spark, data_dir).stream("telemetry"))
+    job = window_job(verdicts, report, output_folder(spark, output), TUMBLING, WindowOutput("complete"))
+    rates = job.catch_up().read(report.name)
+    return rates.selectExpr("window_start AS slot_start", "rack_id", *report.totals, *report.figures)
 
 
 def id_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatch.operators import incident_log, incident_overlaps
-from rackwatch.operators.decoding import encode_incident_events
-from rackwatch.schema import INCIDENT_TOPIC
-from rackwatch.sinks.tables import AppendTable
+from rackwatch.schema import INCIDENT_TOPIC, RECORD_KEY
 from rackwatch.sources.tables import StoredTables
 from rackwatch.storage import output_folder
 from rackwatch.streaming.incident_log import incident_table_job, notification_job
+from rackwatch.streaming.publishing import incident_topic_job
 
 
 def notification_feed_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -19,9 +18,8 @@ def notification_feed_stream(spark: SparkSession, data_dir: str, output: str | N
 
 def publish_incident_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each event once, as a keyed JSON record, to a folder that stands in for the incident topic."""
-    topic = AppendTable(output_folder(spark, output) / INCIDENT_TOPIC)
-    topic.append_new(encode_incident_events(_log(spark, data_dir).distinct(), keep=["event_id"]), ["event_id"])
-    return topic.read()
+    job = incident_topic_job(StoredTables(spark, data_dir).stream("incident_log"), output_folder(spark, output))
+    return job.catch_up().read(INCIDENT_TOPIC).drop(*RECORD_KEY)
 
 
 def incident_table_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackwatch.functions.sql import columns
-from rackwatch.operators.arrivals import merge_recovered, one_per_moment
-from rackwatch.operators.decoding import decode_captures, decode_readings, encode_readings
-from rackwatch.operators.validation import quarantined_readings, valid_readings
+from rackwatch.operators.decoding import decode_readings
+from rackwatch.operators.validation import quarantined_readings
 from rackwatch.scaling.skew import spread
-from rackwatch.schema import ID_FIELDS, READING_FIELDS, RECORD_KEY, TELEMETRY_TOPIC
+from rackwatch.scaling.timeline import Timeline, total
+from rackwatch.schema import ID_FIELDS, INCIDENT_TOPIC, READING_FIELDS, RECORD_KEY, TELEMETRY_TOPIC
 from rackwatch.service import TopicService
-from rackwatch.sinks.tables import AppendTable, CurrentTable, by_hour
 from rackwatch.sources.captures import unpack_capture_files
 from rackwatch.sources.tables import StoredTables
-from rackwatch.sources.topics import EARLIEST, STORED_TOPIC, Start
+from rackwatch.sources.topics import EARLIEST, LATER_TOPIC, STORED_TOPIC, Start, positions_after
 from rackwatch.storage import output_folder
+from rackwatch.streaming.backfill import backfill
 from rackwatch.streaming.ingest import capture_job, validation_job
 from rackwatch.streaming.jobs import StreamJob
+from rackwatch.streaming.publishing import Publishing, incident_topic_job, telemetry_topic_job
 from rackwatch.streaming.readings import dedupe_job, latest_readings_job
 
 
@@ -32,6 +32,14 @@ def ingest_from_saved_offsets(spark: SparkSession, data_dir: str, output: str |
     return ingest_telemetry_stream(spark, data_dir, output, start=positions)
 
 
+def live_topic_tail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Join the topic at its latest offsets, and show decoded only what is published afterwards."""
+    folder, so_far = output_folder(spark, output), StoredTables(spark, data_dir).read(STORED_TOPIC)
+    service, shown = TopicService(spark, data_dir, LATER_TOPIC, positions_after(so_far), folder.path), folder / "shown"
+    service.tail("parquet", path=shown.path).catch_up()
+    return spark.read.schema(decode_readings(so_far).schema).parquet(shown.pattern)
+
+
 def decode_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the whole stored topic as a table, to look into it without setting up a stream."""
     return decode_readings(spread(StoredTables(spark, data_dir).read("telemetry_topic")))
@@ -83,22 +91,27 @@ def capture_files_ingest(spark: SparkSession, data_dir: str, output: str | None
 def backfill_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge readings recovered from capture files into the stored ones, filling gaps and correcting rows."""
     tables = StoredTables(spark, data_dir)
-    stored = one_per_moment(tables.valid_readings(), "reading_id").withColumns(columns(merge_action="'kept'"))
-    history = CurrentTable(output_folder(spark, output) / "history", stored.schema, by_hour("event_time"))
-    history.replace(stored, batch_id=0)
-
-    lines = valid_readings(decode_captures(spread(tables.read("capture_files"))))
-    recovered = one_per_moment(lines, "file_name", "line_no").withColumns(columns(merge_action="'inserted'"))
-    history.merge(recovered, merge_recovered)
-    return history.read()
+    history = backfill(tables.valid_stream(), tables.stream("capture_files"), output_folder(spark, output))
+    return history.read().select(*READING_FIELDS, "merge_action")
 
 
 def publish_telemetry_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay valid readings in the senders' wire format into a folder that stands in for the topic."""
-    topic = AppendTable(output_folder(spark, output) / TELEMETRY_TOPIC)
-    records = encode_readings(spread(StoredTables(spark, data_dir).valid_readings()), keep=["reading_id"])
-    topic.append_new(records, ["reading_id"])
-    return topic.read()
+    job = telemetry_topic_job(StoredTables(spark, data_dir).valid_stream(), output_folder(spark, output))
+    return job.catch_up().read(TELEMETRY_TOPIC).drop(*RECORD_KEY)
+
+
+def publish_in_server_order(
+    spark: SparkSession, data_dir: str, output: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Feed both topics with what is new, and read them back with each record's place among those of its key."""
+    tables, folder, how = StoredTables(spark, data_dir), output_folder(spark, output), Publishing(partitions)
+    readings = telemetry_topic_job(tables.valid_stream(), folder / "telemetry", how).catch_up().read(TELEMETRY_TOPIC)
+    logged = tables.stream("incident_log")
+    events = incident_topic_job(logged, folder / "incidents", how).catch_up().read(INCIDENT_TOPIC)
+    records = readings.withColumnRenamed("reading_id", "source_id").union(events)
+    by_key = Timeline.of(records, ["topic", "msg_key"], ["msg_offset"]).scan(key_position=total("1")).rows()
+    return by_key.select("topic", "source_id", *RECORD_KEY, "msg_key", "msg_value", "key_position")
 
 
 def _both_sides(job: StreamJob, *ids: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the ingestion jobs, in DuckDB SQL."""
 
-from rackwatch.plans.shared_sql import FIELDS, IS_VALID, TOPIC, VALID, decoded
+from rackwatch.plans.shared_sql import FIELDS, IS_VALID, LATER, TOPIC, VALID, decoded
 from rackwatch.schema import ID_FIELDS, METRIC_BOUNDS
 
 _PASSES = (
@@ -18,6 +18,8 @@ captured AS ({decoded("filled_lines", "line")})"""
 
 DECODED_RECORDS = f"WITH {TOPIC} SELECT partition_id, msg_offset, {FIELDS} FROM topic"
 
+LATER_RECORDS = f"WITH {LATER} SELECT partition_id, msg_offset, {FIELDS} FROM later"
+
 UNREAD_RECORDS = f"""
 {DECODED_RECORDS} LEFT JOIN consumer_offsets USING (partition_id) WHERE next_offset IS NULL OR msg_offset >= next_offset
 """

@@ -55,6 +55,10 @@ def half_up(value: str) -> str:
     return f"round(({value})::DECIMAL(18, 10), 2)::DOUBLE"
 
 
+def as_printed_half_up(value: str) -> str:
+    return f"round(({value})::VARCHAR::DECIMAL(38, 25), 2)::DOUBLE"
+
+
 def decoded(source: str, text: str) -> str:
     """A query for the rows of `source` with the thirteen fields of their payload `text`."""
     metrics = ", ".join(
@@ -75,6 +79,11 @@ def decoded(source: str, text: str) -> str:
 
 
 TOPIC = f"topic AS MATERIALIZED ({decoded('telemetry_topic', 'try(decode(msg_value))')})"
+_PUBLISHED_LATER = """(
+    SELECT * FROM telemetry_topic_later AS later
+    WHERE NOT EXISTS (FROM telemetry_topic WHERE partition_id = later.partition_id AND msg_offset >= later.msg_offset)
+)"""
+LATER = f"published AS {_PUBLISHED_LATER}, later AS MATERIALIZED ({decoded('published', 'try(decode(msg_value))')})"
 VALID_TOPIC = f"{TOPIC}, valid AS (SELECT * FROM topic WHERE {IS_VALID})"
 
 
@@ -110,10 +119,12 @@ def counted(rules: str = "alert_rules", order: str = "event_time, reading_id") -
 def transitions(
     rules: str = "(SELECT *, 2 AS warning_count, 2 AS critical_count, 2 AS recovery_count FROM alert_rules)",
     order: str = "event_time, reading_id",
-    with_timeouts: bool = False,
+    times_out: str = "false",
 ) -> str:
-    """`counted`, and `transitions`: one row per change of phase. Needs `WITH RECURSIVE`."""
-    silence = seconds("event_time", "coalesce(next_time, (SELECT max(event_time) FROM valid))")
+    """`counted`, and `transitions`: one row per change of phase. Needs `WITH RECURSIVE`.
+
+    `times_out` says after which rows of `counted` a timeout comes.
+    """
     return f"""{counted(rules, order)},
     signals AS (
         SELECT server_id, incident_type, step, false AS timed_out,
@@ -123,7 +134,7 @@ def transitions(
                     WHEN band = 'R' THEN 'calm' END AS signal
         FROM counted
         UNION ALL
-        SELECT server_id, incident_type, step, true, 'silence' FROM counted WHERE {with_timeouts} AND {silence} >= 1800
+        SELECT server_id, incident_type, step, true, 'silence' FROM counted WHERE {times_out}
     ),
     fresh_signals AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY server_id, incident_type ORDER BY step, timed_out) AS turn

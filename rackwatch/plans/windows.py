@@ -1,11 +1,14 @@
 """Load and heat over windows of time, from the stream and from stored history."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatch.functions.sql import literal
 from rackwatch.operators.windows import (
+    ACTIVE_SERVERS,
     RACK_THERMAL,
     SERVER_CPU,
     SERVER_MEMORY_POWER,
@@ -14,88 +17,121 @@ from rackwatch.operators.windows import (
     TUMBLING,
     WindowReport,
     Windows,
-    active_servers,
     hottest_racks,
     window_report,
 )
 from rackwatch.service import TopicService
 from rackwatch.sources.replay import Replay
 from rackwatch.sources.tables import StoredTables
-from rackwatch.sources.topics import EARLIEST, STORED_TOPIC
+from rackwatch.sources.topics import EARLIEST, LATER_TOPIC, STORED_TOPIC, StoredTopic, positions_after
 from rackwatch.storage import output_folder
-from rackwatch.streaming.windows import change_log_job, window_job
+from rackwatch.streaming.monitor import monitor_job
+from rackwatch.streaming.windows import WindowOutput, window_job
 
 
 def server_cpu_windows_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, windows: Windows = SLIDING, mode: str = "update"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    windows: Windows = SLIDING,
+    mode: str = "update",
+    sink: str = "parquet",
 ) -> DataFrame:
     """Track each server's mean and peak CPU load over sliding windows of the validated stream."""
-    return _streamed(spark, data_dir, output, SERVER_CPU, windows, mode).select(SERVER_CPU.columns())
+    return _streamed(spark, data_dir, output, SERVER_CPU, windows, mode, sink).drop("reading_count")
 
 
 def server_memory_power_windows_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, windows: Windows = SLIDING, mode: str = "update"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    windows: Windows = SLIDING,
+    mode: str = "update",
+    sink: str = "parquet",
 ) -> DataFrame:
     """Track each server's mean memory use and power draw over sliding windows of the validated stream."""
-    return _streamed(spark, data_dir, output, SERVER_MEMORY_POWER, windows, mode).select(SERVER_MEMORY_POWER.columns())
+    return _streamed(spark, data_dir, output, SERVER_MEMORY_POWER, windows, mode, sink).drop("reading_count")
 
 
 def rack_thermal_windows_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, windows: Windows = SLIDING, mode: str = "update"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    windows: Windows = SLIDING,
+    mode: str = "update",
+    sink: str = "parquet",
 ) -> DataFrame:
     """Track each rack's mean and peak temperature over sliding windows of the validated stream."""
-    return _streamed(spark, data_dir, output, RACK_THERMAL, windows, mode).select(RACK_THERMAL.columns())
+    return _streamed(spark, data_dir, output, RACK_THERMAL, windows, mode, sink).drop("reading_count")
 
 
 def server_cpu_tumbling_windows(
     spark: SparkSession, data_dir: str, output: str | None = None, windows: Windows = TUMBLING
 ) -> DataFrame:
     """Each server's CPU load in windows that don't overlap, so that the figures can be added up."""
-    return _streamed(spark, data_dir, output, SERVER_CPU, windows, "update").select(SERVER_CPU.columns(with_count=True))
+    return _streamed(spark, data_dir, output, SERVER_CPU, windows, "complete")
 
 
 def final_rack_windows_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append each rack's thermal window once it can no longer change; newer windows stay in the state."""
-    final = _streamed(spark, data_dir, output, RACK_THERMAL, SLIDING, "append")
-    return final.select(RACK_THERMAL.columns(with_count=True))
+    return _streamed(spark, data_dir, output, RACK_THERMAL, SLIDING, "append")
 
 
 def rack_window_updates_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay readings as they arrived, and log every rack window that a delivery changes in time."""
     folder = output_folder(spark, output)
-    readings = StoredTables(spark, data_dir).valid_readings()
+    readings = StoredTables(spark, data_dir).valid_stream()
     replay = Replay.by_arrival(readings.select("received_at", *RACK_THERMAL.inputs), folder / "deliveries")
-    updates = window_report(replay.stream(), RACK_THERMAL, delivery_start="max(delivery_start)")
-    job = change_log_job(updates.select("delivery_start", *RACK_THERMAL.columns(with_count=True)), folder)
+    report = replace(RACK_THERMAL, more_totals={"delivery_start": ("max(delivery_start)", "max")})
+    job = window_job(replay.stream(), report, folder, output=WindowOutput("changes"))
     replay.feed(job.start())
-    return job.read("changes")
+    return job.read(report.name).select("delivery_start", *report.columns(with_count=True))
 
 
 def server_window_table_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay readings as they arrived into a table of current CPU windows, with a restart halfway."""
     folder = output_folder(spark, output)
-    readings = StoredTables(spark, data_dir).valid_readings()
+    readings = StoredTables(spark, data_dir).valid_stream()
     replay = Replay.by_arrival(readings.select("received_at", *SERVER_CPU.inputs), folder / "deliveries")
     for deliveries in (len(replay.waiting()) // 2, None):
-        job = window_job(window_report(replay.stream(), SERVER_CPU), ["window_start", *SERVER_CPU.keys], folder)
+        job = window_job(replay.stream(), SERVER_CPU, folder)
         replay.feed(job.start(), deliveries)
-    return job.read("windows").select(SERVER_CPU.columns(with_count=True))
+    return job.read(SERVER_CPU.name).select(SERVER_CPU.columns(with_count=True))
 
 
 def topic_to_window_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the analytics job from raw topic bytes to the three window tables, and return them stacked."""
     job = TopicService(spark, data_dir, STORED_TOPIC, EARLIEST, output).monitor(STANDARD_REPORTS).catch_up()
-    tables = (
-        job.read(report.name).selectExpr(f"{literal(report.name)} AS table_name", *report.columns())
-        for report in STANDARD_REPORTS
-    )
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return _stacked(job.read)
+
+
+def serve_window_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet", mode: str = "update"
+) -> DataFrame:
+    """Keep the three window tables current over two runs, and return what a reader without this library finds.
+
+    The first run takes the topic and the second what it delivers later. Each table is a folder of its name.
+    """
+    tables, folder = StoredTables(spark, data_dir), output_folder(spark, output)
+    later = StoredTopic(tables, LATER_TOPIC).stream(positions_after(tables.read(STORED_TOPIC)), folder)
+    first = tables.stream(STORED_TOPIC)
+    records = first.selectExpr("*", "1 AS run_no").unionByName(later.selectExpr("*", "2 AS run_no"))
+    replay = Replay(records.drop("msg_key"), "run_no", folder / "deliveries")
+    for run_no in (1, 2):
+        replay.deliver(run_no)
+        job = monitor_job(replay.stream(), folder, STANDARD_REPORTS, output=WindowOutput(mode, file_format)).catch_up()
+
+    def read_plainly(name: str) -> DataFrame:
+        return spark.read.load((folder / name).pattern, file_format, job.tables[name].schema)
+
+    return _stacked(read_plainly)
 
 
 def active_servers_estimate_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate how many servers report in each sliding window, to notice a lost sender at once."""
-    estimates = active_servers(StoredTables(spark, data_dir).valid_stream())
-    return window_job(estimates, ["window_start"], output_folder(spark, output)).catch_up().read("windows")
+    readings = StoredTables(spark, data_dir).valid_stream().select("event_time", "server_id")
+    job = window_job(readings, ACTIVE_SERVERS, output_folder(spark, output), output=WindowOutput("complete"))
+    return job.catch_up().read(ACTIVE_SERVERS.name).select(ACTIVE_SERVERS.columns(with_count=True))
 
 
 def server_cpu_windows(spark: SparkSession, data_dir: str, windows: Windows = SLIDING) -> DataFrame:
@@ -119,11 +155,26 @@ def hottest_racks_per_window(spark: SparkSession, data_dir: str, top: int = 3) -
 
 
 def _streamed(
-    spark: SparkSession, data_dir: str, output: str | None, report: WindowReport, windows: Windows, mode: str
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    report: WindowReport,
+    windows: Windows,
+    mode: str,
+    sink: str = "parquet",
 ) -> DataFrame:
-    aggregate = window_report(StoredTables(spark, data_dir).valid_stream(), report, windows)
-    job = window_job(aggregate, ["window_start", *report.keys], output_folder(spark, output), mode)
-    return job.catch_up().read("windows")
+    inputs = report.inputs if windows.clock_lead is None else [*report.inputs, "received_at"]
+    readings = StoredTables(spark, data_dir).valid_stream().select(inputs)
+    job = window_job(readings, report, output_folder(spark, output), windows, WindowOutput.to(sink, mode))
+    return job.catch_up().read(report.name).select(report.columns(with_count=True))
+
+
+def _stacked(read: Callable[[str], DataFrame]) -> DataFrame:
+    tables = (
+        read(report.name).selectExpr(f"{literal(report.name)} AS table_name", *report.columns())
+        for report in STANDARD_REPORTS
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def _recomputed(spark: SparkSession, data_dir: str, report: WindowReport, windows: Windows) -> DataFrame:

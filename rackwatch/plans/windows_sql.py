@@ -1,6 +1,6 @@
 """The results of the window jobs, in DuckDB SQL."""
 
-from rackwatch.plans.shared_sql import VALID, VALID_TOPIC, half_up, slot
+from rackwatch.plans.shared_sql import IS_VALID, LATER, TOPIC, VALID, VALID_TOPIC, as_printed_half_up, half_up, slot
 
 _WINDOWED = f"""
 windowed AS (
@@ -23,11 +23,14 @@ in_time AS (
 )"""
 
 _CPU = f"""
-{half_up("avg(cpu_utilization)")} AS avg_cpu_utilization, {half_up("max(cpu_utilization)")} AS max_cpu_utilization"""
+{half_up("avg(cpu_utilization)")} AS avg_cpu_utilization,
+{as_printed_half_up("max(cpu_utilization)")} AS max_cpu_utilization"""
 _MEMORY_POWER = f"""
 {half_up("avg(memory_utilization)")} AS avg_memory_utilization,
 {half_up("avg(power_consumption)")} AS avg_power_consumption"""
-_HEAT = f"{half_up('avg(temperature)')} AS avg_rack_temperature, {half_up('max(temperature)')} AS max_rack_temperature"
+_HEAT = f"""
+{half_up("avg(temperature)")} AS avg_rack_temperature,
+{as_printed_half_up("max(temperature)")} AS max_rack_temperature"""
 
 _SERVER_CPU = f"window_start, window_end, server_id, rack_id, {_CPU} FROM windowed GROUP BY ALL"
 _SERVER_MEMORY_POWER = f"window_start, window_end, server_id, {_MEMORY_POWER} FROM windowed GROUP BY ALL"
@@ -39,13 +42,25 @@ SERVER_MEMORY_POWER_WINDOWS = f"WITH {VALID}, {_WINDOWED} SELECT {_SERVER_MEMORY
 
 RACK_THERMAL_WINDOWS = f"WITH {VALID}, {_WINDOWED} SELECT {_RACK_THERMAL}"
 
-TOPIC_WINDOW_TABLES = f"""
-WITH {VALID_TOPIC}, {_WINDOWED}
+_STACKED = f"""
 SELECT 'server_cpu' AS table_name, {_SERVER_CPU}
 UNION ALL BY NAME SELECT 'server_memory_power' AS table_name, {_SERVER_MEMORY_POWER}
 UNION ALL BY NAME SELECT 'rack_thermal' AS table_name, {_RACK_THERMAL}
 """
 
+TOPIC_WINDOW_TABLES = f"WITH {VALID_TOPIC}, {_WINDOWED} {_STACKED}"
+
+WINDOW_TABLES_AFTER_TWO_RUNS = f"""
+WITH {TOPIC}, {LATER},
+valid AS (
+    SELECT *, NULL::TIMESTAMPTZ AS mark FROM topic WHERE {IS_VALID}
+    UNION ALL
+    SELECT *, (SELECT max(event_time) - INTERVAL 10 MINUTE FROM topic WHERE {IS_VALID}) FROM later WHERE {IS_VALID}
+),
+windowed AS (WITH {_WINDOWED} SELECT * FROM windowed WHERE mark IS NULL OR window_end > mark)
+{_STACKED}
+"""
+
 TUMBLING_CPU_WINDOWS = f"""
 WITH {VALID}
 SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, server_id, rack_id,

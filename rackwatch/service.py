@@ -10,10 +10,11 @@ from rackwatch.operators.windows import SLIDING, WindowReport, Windows, window_r
 from rackwatch.schema import TELEMETRY_TOPIC
 from rackwatch.sources.topics import EARLIEST, Start, open_topic
 from rackwatch.storage import output_folder
-from rackwatch.streaming.alerts import AlertSettings
+from rackwatch.streaming.alert_ledger import AlertSettings
 from rackwatch.streaming.ingest import ingest_job
 from rackwatch.streaming.jobs import StreamJob, into_sink
-from rackwatch.streaming.monitor import monitor_job
+from rackwatch.streaming.monitor import NEVER_TOO_LATE, monitor_job
+from rackwatch.streaming.windows import WindowOutput
 
 
 class TopicService:
@@ -63,10 +64,14 @@ class TopicService:
         return into_sink(figures.select(report.columns()), self._folder, sink, mode, **sink_options)
 
     def monitor(
-        self, reports: Sequence[WindowReport] = (), alerts: AlertSettings | None = None, windows: Windows = SLIDING
+        self,
+        reports: Sequence[WindowReport] = (),
+        alerts: AlertSettings | None = None,
+        windows: Windows = SLIDING,
+        output: WindowOutput = NEVER_TOO_LATE,
     ) -> StreamJob:
         """Keep `valid_readings` and `quarantine`, a table for each of the `reports`, and those of the `alerts`."""
-        return monitor_job(self._records(), self._folder, reports, alerts, windows)
+        return monitor_job(self._records(), self._folder, reports, alerts, windows, output)
 
     def _records(self) -> DataFrame:
         return self._topic.stream(self._start, self._folder)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from rackwatch.session import default_settings
 from rackwatch.storage import Folder
 
 
@@ -15,16 +14,14 @@ def stream_capture_files(folder: Folder) -> DataFrame:
 def unpack_capture_files(archive: DataFrame, folder: Folder) -> DataFrame:
     """Lay out what is new in a streamed archive of capture files, and stream the files from there.
 
-    Spark chooses the names of the files that it writes and ends each with a line feed. So every
-    capture lies in a folder that bears its name, and the extra line feed is taken off again.
+    Spark chooses the names of the files that it writes, and no file system takes every name. So each capture is
+    written under a first line with its name, and that line and the line feed that Spark adds are taken off again.
     """
     spark, files = folder.spark, folder / "files"
-    cores = spark.sparkContext.defaultParallelism
-    writer = archive.repartition(cores, "file_name").writeStream
-    writer.trigger(availableNow=True).start(
-        files.path, format="text", partitionBy="file_name", checkpointLocation=(folder / "checkpoint").path
-    ).awaitTermination()
-    # By default, Spark would start one task for each folder that it has to list.
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}):
-        unpacked = spark.readStream.schema("value string, file_name string").text(files.pattern, wholetext=True)
-    return unpacked.selectExpr("coalesce(file_name, '') AS file_name", "left(value, length(value) - 1) AS content")
+    named = archive.selectExpr(r"concat(hex(file_name), '\n', content)")
+    writer = named.repartition(spark.sparkContext.defaultParallelism).writeStream.trigger(availableNow=True)
+    checkpoint = (folder / "checkpoint").path
+    writer.start(files.path, format="text", maxRecordsPerFile=1, checkpointLocation=checkpoint).awaitTermination()
+    unpacked = spark.readStream.schema("value string").text(files.pattern, wholetext=True)
+    parts = unpacked.selectExpr(r"split(left(value, length(value) - 1), '\n', 2) AS parts")
+    return parts.selectExpr("string(unhex(parts[0])) AS file_name", "parts[1] AS content")

@@ -7,41 +7,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rackwatch.functions.sql import columns
 from rackwatch.functions.times import TEN_MINUTES, slot_start
+from rackwatch.sinks.tables import AppendTable, Partitioning
 from rackwatch.storage import Folder
+from rackwatch.streaming.jobs import into_tables
 
 
 class Replay:
-    """Rows cut into numbered deliveries, which are handed to a stream one at a time.
+    """A stream of stored rows cut into numbered deliveries, which are handed to another stream one at a time.
 
     All deliveries are written in one parallel pass. Each is then renamed into the folder that the
     stream watches, so it becomes exactly one micro-batch, however many files it has. A new `Replay`
-    on the same folder goes on with the deliveries that are still waiting.
+    on the same folder takes in the rows added since, and goes on with the deliveries still waiting.
     """
 
     def __init__(self, rows: DataFrame, delivery_no: str, folder: Folder):
-        self._schema = rows.schema
-        self._waiting, self._arrived = folder / "waiting", (folder / "arrived").create()
-        if not self._waiting.exists():
-            with folder.draft() as draft:
-                numbered = rows.withColumns(columns(delivery=delivery_no))
-                numbered.write.partitionBy("delivery").parquet((draft / "rows").path)
-                (draft / "rows").move_to(self._waiting)
+        self._waiting = AppendTable(folder / "waiting", rows.schema, Partitioning("delivery", delivery_no))
+        self._arrived = (folder / "arrived").create()
+        into_tables(rows, folder, {"waiting": self._waiting}, self._waiting.append).catch_up()
 
     @classmethod
     def by_arrival(cls, readings: DataFrame, folder: Folder, slot: timedelta = TEN_MINUTES) -> "Replay":
-        """One delivery per slot of `received_at`, in place of which a reading gets its `delivery_start`."""
+        """One delivery per slot of `received_at`, whose start each reading gets as `delivery_start`."""
         slotted = readings.withColumns(columns(delivery_start=slot_start("received_at", slot)))
-        return cls(slotted.drop("received_at"), "unix_micros(delivery_start)", folder)
+        return cls(slotted, "unix_micros(delivery_start)", folder)
 
     def stream(self) -> DataFrame:
-        reader = self._arrived.spark.readStream.schema(self._schema)
+        reader = self._arrived.spark.readStream.schema(self._waiting.schema)
         return reader.parquet(self._arrived.pattern, recursiveFileLookup=True)
 
     def waiting(self) -> list[int]:
-        return sorted(map(int, self._waiting.values("delivery")))
+        return sorted({int(number) for batch in self._batches().values() for number in batch.values("delivery")})
 
     def deliver(self, delivery_no: int) -> None:
-        (self._waiting / f"delivery={delivery_no}").move_to(self._arrived / f"delivery-{delivery_no}")
+        """Hand over what is waiting under this number, if anything is."""
+        for batch_id, batch in self._batches().items():
+            if (rows := batch / f"delivery={delivery_no}").exists():
+                rows.move_to(self._arrived / f"delivery-{delivery_no}-{batch_id}")
 
     def feed(self, query: StreamingQuery, deliveries: int | None = None) -> None:
         """Take a running query through the next deliveries, or all that are left, and then stop it."""
@@ -52,3 +53,6 @@ class Replay:
                 query.processAllAvailable()
         finally:
             query.stop()
+
+    def _batches(self) -> dict[int, Folder]:
+        return {batch_id: self._waiting.folder / f"batch={batch_id}" for batch_id in self._waiting.batch_ids()}

@@ -24,6 +24,8 @@ from rackwatch.storage import Folder
 EARLIEST, LATEST = "earliest", "latest"
 DEFAULT_BROKER = "localhost:9092"
 STORED_TOPIC = "telemetry_topic"
+# What the same topic delivers afterwards. It may begin with records that the first table holds too.
+LATER_TOPIC = "telemetry_topic_later"
 POSITIONS_SCHEMA = "partition_id bigint, next_offset bigint"
 
 # In Kafka's starting offsets, this number stands for the oldest record of a partition.

@@ -6,137 +6,126 @@ table with one row per server and rule. So live alerts and reprocessing share on
 and the state can be queried like any other table.
 """
 
+import threading
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from rackwatch.functions.sql import listed
-from rackwatch.functions.times import instant
-from rackwatch.operators.arrivals import newest_time
-from rackwatch.operators.incident_views import ENDS_RECORD, IS_EVENT, current_states, incident_events, incident_records
+from rackwatch.functions.times import MINUTE, from_micros, micros
+from rackwatch.operators.arrivals import arrival_field, trusted_time
 from rackwatch.operators.incidents import trace_incidents
 from rackwatch.operators.ordering import by_server
-from rackwatch.rules import DEFAULT_RULES, SILENCE, Rules, rule_inputs
-from rackwatch.schema import INCIDENT_EVENT_FIELDS, READING_FIELDS
-from rackwatch.sinks.tables import AppendTable, CurrentTable, Table, by_date
-from rackwatch.sinks.topics import EventSink
-from rackwatch.storage import Folder
+from rackwatch.rules import rule_inputs
+from rackwatch.schema import READING_FIELDS
+from rackwatch.sinks.tables import CurrentTable
+from rackwatch.storage import Folder, scratch_scope
+from rackwatch.streaming.alert_ledger import AlertLedger, AlertSettings, Step
 from rackwatch.streaming.jobs import StreamJob, into_tables
 
-_STATE_TABLE = "incident_state"
-_RECORD_FIELDS = (
-    "incident_type string, server_id string, rack_id string, severity string, status string, first_seen timestamp, "
-    "last_seen timestamp, current_value double, peak_value double, reading_count bigint, notified boolean, "
-    "superseded boolean"
-)
-
-
-@dataclass(frozen=True)
-class AlertSettings:
-    """How to detect incidents, and where their events go besides the table `incident_events`.
-
-    Attributes:
-        rules: The thresholds and confirmation counts. They may change between two runs.
-        timeout: A server that is silent for this long has its incidents closed.
-        hold_back: Within a batch, readings count in order of time; the newest wait this long for
-            stragglers from later batches. One that is later still counts when it arrives.
-        keep_notifications: Append the events that require a notification to `notifications`.
-        keep_records: Keep one current row per incident in `incident_records`.
-        forward: Also gets each batch's events; after a failure it may get a batch again.
-    """
-
-    rules: Rules = DEFAULT_RULES
-    timeout: timedelta | None = None
-    hold_back: timedelta = timedelta(0)
-    keep_notifications: bool = False
-    keep_records: bool = False
-    forward: EventSink | None = None
-
-    def __post_init__(self) -> None:
-        if self.timeout is not None and self.timeout <= timedelta(0):
-            raise ValueError("the timeout must be positive")
-        if self.hold_back < timedelta(0):
-            raise ValueError("readings cannot be held back for a negative time")
+# For a job that follows a live feed, whose batches are cut anywhere and whose senders' clocks may be wrong.
+LIVE_ALERTS = AlertSettings(hold_back=timedelta(seconds=30), clock_lead=MINUTE)
 
 
 class IncidentDetector:
-    """Turns batches of valid readings into events. The `ids` columns tell readings of one time apart."""
+    """Turns batches of valid readings into events. The `ids` columns tell readings of one time apart.
+
+    Where the readings have a column `is_valid`, those that are not only show how far arrivals have got.
+    Readings without a time of arrival are taken to arrive at once.
+    """
 
     def __init__(self, readings: DataFrame, folder: Folder, settings: AlertSettings, ids: Sequence[str]):
         self._settings, self._ids = settings, ids
         # Readings that wait keep all of their metrics, because the next run may bring other rules.
-        self.inputs = [*ids, *(READING_FIELDS if settings.hold_back else rule_inputs(settings.rules))]
-
-        id_fields = [f"{name} {readings.schema[name].dataType.simpleString()}" for name in ids]
-        event_fields = ({"timed_out": "boolean"} if settings.timeout else {}) | INCIDENT_EVENT_FIELDS
-        event_schema = listed([*id_fields, *(f"{name} {kind}" for name, kind in event_fields.items())])
-        record_schema = listed([*(f"opening_{field}" for field in id_fields), _RECORD_FIELDS])
-
-        self._state = CurrentTable(folder / _STATE_TABLE)
-        self._waiting = CurrentTable(folder / "held_back_readings", readings.select(self.inputs).schema)
-        self._events = AppendTable(folder / "incident_events", event_schema)
-        self._outbox = AppendTable(folder / "notifications", event_schema)
-        self._records = CurrentTable(folder / "incident_records", record_schema, by_date("first_seen"))
-        self.tables: dict[str, Table] = {"incident_events": self._events}
-        if settings.keep_notifications:
-            self.tables["notifications"] = self._outbox
-        if settings.keep_records:
-            self.tables["incident_records"] = self._records
+        self._fields = [*ids, *(READING_FIELDS if settings.hold_back else rule_inputs(settings.rules))]
+        arrival = arrival_field(readings) if settings.hold_back or settings.clock_lead is not None else None
+        self.inputs = [*self._fields, *(name for name in (arrival, "is_valid") if name in readings.columns)]
+        self._waiting = CurrentTable(folder / "held_back_readings", readings.select(self._fields).schema)
+        self._ledger = AlertLedger(folder, settings, [readings.schema[name] for name in ids])
+        self.tables = self._ledger.tables
+        self._one_step_at_a_time = threading.RLock()
 
     def __call__(self, readings: DataFrame, batch_id: int) -> None:
-        """The state is written first and all else is derived from it, so a replay cannot disagree."""
-        settings = self._settings
-        saved = self._state.read_batch(batch_id - 1).where("is_last") if batch_id else None
-        readings = readings.select(self.inputs)
-        if self._waiting.has_batch(batch_id - 1):
-            readings = readings.unionByName(self._waiting.read_batch(batch_id - 1))
-
-        clock = self._clock(readings, saved) if settings.timeout or settings.hold_back else None
-        if settings.hold_back:
-            self._waiting.replace(readings.where(f"event_time > {instant(clock)}"), batch_id)
-            readings = readings.where(f"event_time <= {instant(clock)}")
-
+        with self._one_step_at_a_time:
+            last = self._ledger.last_step()
+            if batch_id > last.batch_id:
+                self._advance(last, readings, batch_id, self._settings.hold_back)
+
+    def start_from(self, history: DataFrame) -> None:
+        """Take in stored readings as the first step, unless the job has made one."""
+        with self._one_step_at_a_time, scratch_scope():
+            last = self._ledger.last_step()
+            if last.number < 0:
+                self._advance(last, history, last.batch_id, timedelta(0))
+
+    def flush(self) -> None:
+        """Let the readings that are held back count now."""
+        with self._one_step_at_a_time, scratch_scope():
+            last = self._ledger.last_step()
+            if last.waiting_in is not None:
+                step = replace(self._ledger.step_after(last), waiting_in=None)
+                self._ledger.begin(step)
+                self._detect(last, step, self._waiting.read_batch(last.waiting_in), last.newest)
+
+    def wait(self, idle: timedelta) -> None:
+        """Nothing has arrived for this long: no straggler is coming, and the clock goes on without readings."""
+        if idle >= self._settings.hold_back:
+            with self._one_step_at_a_time:
+                self.flush()
+                newest = self._ledger.last_step().newest
+                if self._settings.timeout and newest is not None:
+                    self._ledger.sweep(from_micros(newest) + idle)
+
+    def _advance(self, last: Step, readings: DataFrame, batch_id: int, hold_back: timedelta) -> None:
+        step = replace(self._ledger.step_after(last), batch_id=batch_id, waiting_in=None)
+        is_valid = "is_valid" if "is_valid" in readings.columns else "true"
+        arrived = None
+        if self._settings.timeout or hold_back:
+            times = f"if({is_valid}, {trusted_time(readings, self._settings.clock_lead)}, NULL)"
+            arrivals = arrival_field(readings) or times
+            newest, arrived = readings.selectExpr(f"unix_micros(max({times}))", f"unix_micros(max({arrivals}))").first()
+            step = replace(step, newest=max({last.newest, newest} - {None}, default=None))
+        if hold_back:
+            step = replace(step, waiting_in=step.number, released_at=arrived)
+        self._ledger.begin(step)
+
+        readings, clock = readings.where(is_valid).select(self._fields), step.newest
+        if last.waiting_in is not None:
+            readings = readings.unionByName(self._waiting.read_batch(last.waiting_in))
+        if hold_back:
+            mark = None if arrived is None else arrived - micros(hold_back)
+            is_due = "false" if mark is None else f"unix_micros(event_time) <= {mark}"
+            self._waiting.replace(readings.where(f"NOT {is_due}"), step.number)
+            readings, clock = readings.where(is_due), None if None in (clock, mark) else min(clock, mark)
+        self._detect(last, step, readings, clock)
+
+    def _detect(self, last: Step, step: Step, readings: DataFrame, clock: int | None) -> None:
         trace = trace_incidents(
             by_server(readings, ["event_time", *self._ids]),
-            settings.rules,
-            timeout=settings.timeout,
-            clock=clock,
-            saved=saved,
-            with_peaks=settings.keep_records,
+            self._settings.rules,
+            timeout=self._settings.timeout,
+            clock=from_micros(clock),
+            saved=self._ledger.state_after(last),
+            with_peaks=self._settings.keep_records,
         )
-        self._state.replace(trace.where(f"is_last OR {IS_EVENT} OR {ENDS_RECORD}"), batch_id)
-        self._publish(self._state.read_batch(batch_id), batch_id)
-
-    def _clock(self, readings: DataFrame, saved: DataFrame | None) -> datetime | None:
-        """The time up to which readings count by now: the newest of any server, less the hold-back."""
-        times = readings.select("event_time")
-        newest = newest_time(times if saved is None else times.union(saved.select("heard_at")))
-        return None if newest is None else newest - self._settings.hold_back
-
-    def _publish(self, trace: DataFrame, batch_id: int) -> None:
-        settings = self._settings
-        keep = [*self._ids, "timed_out"] if settings.timeout else self._ids
-        events = incident_events(trace, settings.rules, keep, settings.timeout or SILENCE)
-        if settings.forward and not self._events.has_batch(batch_id):
-            settings.forward(events)
-        self._events.append(events, batch_id)
-        if settings.keep_notifications:
-            self._outbox.append(self._events.read_batch(batch_id).where("notification_required"), batch_id)
-        if settings.keep_records:
-            keys = [*(f"opening_{name}" for name in self._ids), "incident_type"]
-            self._records.upsert(incident_records(trace, self._ids), keys, batch_id)
+        self._ledger.commit(step, trace)
 
 
 def alert_job(
-    readings: DataFrame, folder: Folder, settings: AlertSettings | None = None, ids: Sequence[str] = ("reading_id",)
+    readings: DataFrame,
+    folder: Folder,
+    settings: AlertSettings = LIVE_ALERTS,
+    ids: Sequence[str] = ("reading_id",),
+    history: DataFrame | None = None,
 ) -> StreamJob:
-    """Detect incidents on a stream of valid readings, and append their events to `incident_events`."""
-    detector = IncidentDetector(readings, folder, settings or AlertSettings(), ids)
-    return into_tables(readings.select(detector.inputs), folder, detector.tables, detector)
+    """Detect incidents on a stream of valid readings, and append their events to `incident_events`.
 
-
-def live_states(folder: Folder) -> DataFrame:
-    """Where every server stands under every rule, as the job in this folder last saved it."""
-    return current_states(CurrentTable(folder / _STATE_TABLE).read())
+    A new job first reprocesses the valid readings in `history` as one batch, and goes live from their final state.
+    """
+    detector = IncidentDetector(readings, folder, settings, ids)
+    job = into_tables(readings.select(detector.inputs), folder, detector.tables, detector, detector)
+    if history is not None:
+        job.claim_folder()
+        detector.start_from(history)
+    return job

@@ -9,11 +9,13 @@ from rackwatch.operators.decoding import decode_captures, decode_readings
 from rackwatch.operators.validation import with_verdict
 from rackwatch.scaling.skew import spread
 from rackwatch.schema import RECORD_KEY
-from rackwatch.sinks.tables import AppendTable, CurrentTable
+from rackwatch.sinks.tables import AppendTable, CurrentTable, by_date
 from rackwatch.sources.topics import POSITIONS_SCHEMA, positions_after, start_positions
 from rackwatch.storage import Folder
 from rackwatch.streaming.jobs import StreamJob, into_tables
 
+_BY_DAY = by_date("event_time")
+
 
 class ValiditySplit:
     """Appends judged readings to `valid_readings` or to `quarantine`, each row to exactly one.
@@ -24,17 +26,19 @@ class ValiditySplit:
 
     def __init__(self, judged: DataFrame, folder: Folder, evidence: Mapping[str, str] | None = None):
         self._evidence = columns(**{name: f"if(is_valid, NULL, {value})" for name, value in (evidence or {}).items()})
-        self.valid = AppendTable(folder / "valid_readings", judged.drop("is_valid", *self._evidence).schema)
+        self.valid = AppendTable(folder / "valid_readings", judged.drop("is_valid", *self._evidence).schema, _BY_DAY)
         self.quarantine = AppendTable(folder / "quarantine", judged.withColumns(self._evidence).schema)
         self.tables = {"valid_readings": self.valid, "quarantine": self.quarantine}
 
     def __call__(self, judged: DataFrame, batch_id: int) -> None:
         with self.valid.folder.draft() as draft:
             sides = draft / "sides"
-            judged.withColumns(self._evidence).write.partitionBy("is_valid").parquet(sides.path)
+            day = columns(**{_BY_DAY.name: f"if(is_valid, {_BY_DAY.value}, 'any')"})
+            judged.withColumns(self._evidence | day).write.partitionBy("is_valid", *day).parquet(sides.path)
             passed, failed = ((sides / f"is_valid={verdict}").create() for verdict in ("true", "false"))
             self.valid.adopt(passed, batch_id)
-            rejected = judged.sparkSession.read.schema(self.quarantine.schema).parquet(failed.pattern)
+            reader = judged.sparkSession.read.schema(self.quarantine.schema)
+            rejected = reader.parquet(failed.pattern, recursiveFileLookup=True)
             self.quarantine.append(rejected.withColumns(columns(is_valid="false")), batch_id)
 
 
@@ -44,7 +48,7 @@ def ingest_job(records: DataFrame, folder: Folder) -> StreamJob:
     Those positions are what another consumer needs as its `start` to take over.
     """
     records = records.select(*RECORD_KEY, "msg_value")
-    readings = AppendTable(folder / "readings", decode_readings(records).schema)
+    readings = AppendTable(folder / "readings", decode_readings(records).schema, _BY_DAY)
     positions = CurrentTable(folder / "positions", POSITIONS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -3,11 +3,13 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from time import monotonic
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rackwatch.functions.times import interval_text
+from rackwatch.functions.times import SECOND, interval_text
 from rackwatch.session import default_settings, is_on_cluster
 from rackwatch.sinks.tables import Table
 from rackwatch.storage import Folder, scratch_scope
@@ -43,6 +45,16 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
 }
 
 
+class Pending(Protocol):
+    """A part of a job that has something to do when no more input comes."""
+
+    def flush(self) -> None:
+        """The input has ended."""
+
+    def wait(self, idle: timedelta) -> None:
+        """No input has come for this long."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Checkpoint and tables share one folder. A job made again on that folder resumes from it."""
@@ -51,7 +63,7 @@ class StreamJob:
     folder: Folder
     mode: str
     tables: Mapping[str, Table]
-    has_large_state: bool = False
+    pending: Pending | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in OUTPUT_MODES:
@@ -61,20 +73,41 @@ class StreamJob:
         """Run until stopped, looking for new input at most this often."""
         return self._start(processingTime=interval_text(every))
 
-    def catch_up(self) -> "StreamJob":
-        """Process all input that is there now, then stop."""
+    def run(self, every: timedelta = timedelta(0), check_every: timedelta = 10 * SECOND) -> None:
+        """Like `start`, but wait for the query's end, and meanwhile act when the input has gone idle."""
+        query = self.start(every)
+        last_batch, quiet_since = None, monotonic()
+        while not query.awaitTermination(check_every.total_seconds()):
+            batch = max((past["batchId"] for past in query.recentProgress if past["numInputRows"]), default=last_batch)
+            if batch != last_batch or query.status["isDataAvailable"] or query.lastProgress is None:
+                last_batch, quiet_since = batch, monotonic()
+            elif self.pending:
+                self.pending.wait(timedelta(seconds=monotonic() - quiet_since))
+
+    def catch_up(self, flush: bool = True) -> "StreamJob":
+        """Process all input that is there now, then stop. Without `flush`, what is held back waits for the next run."""
         self._start(availableNow=True).awaitTermination()
+        return self.flush() if flush else self
+
+    def flush(self) -> "StreamJob":
+        if self.pending:
+            self.pending.flush()
         return self
 
+    def claim_folder(self) -> Folder:
+        """Make sure of the checkpoint's folder, before anything is written to the tables."""
+        checkpoint = self.folder / "checkpoint"
+        if not checkpoint.exists() and any(table.batch_ids() for table in self.tables.values()):
+            # Batch ids would begin again at 0, and the tables would take new rows for replays.
+            raise ValueError(f"{self.folder.path} holds tables but not their checkpoint; use a new folder")
+        return checkpoint.create()
+
     def read(self, table: str) -> DataFrame:
         return self.tables[table].read()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         """A query copies the session's settings as it starts, so the caller's session stays as it was."""
-        checkpoint = self.folder / "checkpoint"
-        if not checkpoint.exists() and any(table.batch_ids() for table in self.tables.values()):
-            # Batch ids would begin again at 0, and the tables would take new rows for replays.
-            raise ValueError(f"{self.folder.path} holds tables but not their checkpoint; use a new folder")
+        checkpoint = self.claim_folder()
         writer = self.writer.outputMode(self.mode).trigger(**trigger)
         with default_settings(self.folder.spark, self._settings()):
             return writer.start(checkpointLocation=checkpoint.path)
@@ -82,9 +115,7 @@ class StreamJob:
     def _settings(self) -> dict[str, str]:
         spark = self.folder.spark
         settings = dict(_QUERY_SETTINGS)
-        # Only append mode has anything to emit when the watermark moves without new input.
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self.mode == "append").lower()
-        if self.has_large_state or is_on_cluster(spark):
+        if is_on_cluster(spark):
             settings |= _LARGE_STATE_SETTINGS
         if not is_on_cluster(spark):
             # Partitions that hold state are never coalesced, and 200 are too many for one machine.
@@ -99,8 +130,7 @@ def into_tables(
     folder: Folder,
     tables: Mapping[str, Table],
     write: Callable[[DataFrame, int], None],
-    mode: str = "append",
-    has_large_state: bool = False,
+    pending: Pending | None = None,
 ) -> StreamJob:
     """A job that calls `write(rows, batch_id)` for every micro-batch.
 
@@ -110,19 +140,18 @@ def into_tables(
     """
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        if all(table.has_batch(batch_id) for table in tables.values()):
-            # Spark commits the state of an aggregation only if its output has been consumed.
-            rows.write.format("noop").mode("append").save()
-            return
         with scratch_scope():
             write(rows, batch_id)
 
-    return StreamJob(stream.writeStream.foreachBatch(process), folder, mode, tables, has_large_state)
+    return StreamJob(stream.writeStream.foreachBatch(process), folder, "append", tables, pending)
 
 
 def into_sink(
     stream: DataFrame, folder: Folder, sink: str = "console", mode: str = "update", **options: str
 ) -> StreamJob:
-    """A job that writes to one of Spark's own sinks, such as console, memory, parquet, kafka or delta."""
+    """A job that writes to one of Spark's own sinks, such as console, memory, parquet, kafka or delta.
+
+    The console shows as many rows of each batch as its option `numRows` says, by default 20.
+    """
     defaults = {"truncate": "false"} if sink == "console" else {}
     return StreamJob(stream.writeStream.format(sink).options(**defaults | options), folder, mode, {})

@@ -12,10 +12,14 @@ from rackwatch.scaling.skew import spread
 from rackwatch.schema import RECORD_KEY
 from rackwatch.session import side_by_side
 from rackwatch.storage import Folder
-from rackwatch.streaming.alerts import AlertSettings, IncidentDetector
+from rackwatch.streaming.alert_ledger import AlertSettings
+from rackwatch.streaming.alerts import IncidentDetector
 from rackwatch.streaming.ingest import ValiditySplit
 from rackwatch.streaming.jobs import StreamJob, into_tables
-from rackwatch.streaming.windows import WindowTables
+from rackwatch.streaming.windows import WindowOutput, WindowTables
+
+# The monitor's window tables take every reading, however late it is.
+NEVER_TOO_LATE = WindowOutput("complete")
 
 _RECORD_FIELDS = (*RECORD_KEY, "broker_time", "msg_value")
 
@@ -26,6 +30,7 @@ def monitor_job(
     reports: Sequence[WindowReport] = (),
     alerts: AlertSettings | None = None,
     windows: Windows = SLIDING,
+    output: WindowOutput = NEVER_TOO_LATE,
 ) -> StreamJob:
     """Decode and validate a stream of records, then keep window `reports` and raise `alerts` as asked.
 
@@ -35,8 +40,9 @@ def monitor_job(
     records = records.select(*_RECORD_FIELDS)
     judged = _judge(records)
     split = ValiditySplit(judged, folder, evidence={"msg_value": "msg_value", "failed_fields": failed_fields()})
-    stages = [WindowTables(judged, folder, reports, windows)] if reports else []
-    stages += [IncidentDetector(judged, folder, alerts, RECORD_KEY)] if alerts else []
+    keeper = WindowTables(judged, folder, reports, windows, output) if reports else None
+    detector = IncidentDetector(judged.drop("is_valid"), folder, alerts, RECORD_KEY) if alerts else None
+    stages = [stage for stage in (keeper, detector) if stage]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         split(_judge(spread(batch)), batch_id)
@@ -44,7 +50,7 @@ def monitor_job(
         side_by_side(folder.spark, [partial(stage, valid, batch_id) for stage in stages])
 
     tables = {name: table for stage in (split, *stages) for name, table in stage.tables.items()}
-    return into_tables(records, folder, tables, write)
+    return into_tables(records, folder, tables, write, detector)
 
 
 def _judge(records: DataFrame) -> DataFrame:

@@ -9,16 +9,25 @@ from rackwatch.operators.arrivals import activity_of, latest_readings, merge_act
 from rackwatch.operators.capacity import USAGE_METRICS, merge_usage, profile_usage
 from rackwatch.rules import SILENCE
 from rackwatch.schema import ID_FIELDS, READING_FIELDS
-from rackwatch.sinks.tables import AppendTable, CurrentTable, by_date, by_hour
+from rackwatch.sinks.tables import AppendTable, CurrentTable, by_date, by_hour, by_slot, key_buckets
 from rackwatch.storage import Folder
 from rackwatch.streaming.jobs import StreamJob, into_tables
 
 
 def dedupe_job(readings: DataFrame, folder: Folder, lateness: timedelta = TEN_MINUTES) -> StreamJob:
-    """Append each reading to `clean_readings` once. Readings more than `lateness` behind are dropped."""
-    first_copies = without_copies(readings, lateness)
-    clean = AppendTable(folder / "clean_readings", first_copies.schema)
-    return into_tables(first_copies, folder, {"clean_readings": clean}, clean.append, "update", has_large_state=True)
+    """Append each reading to `clean_readings` once, however late it or its copy comes.
+
+    Nothing is remembered in memory. The table is divided into slots as long as the usual `lateness`, and a batch
+    is compared with just the slots that it falls into.
+    """
+    readings = readings.select(*READING_FIELDS)
+    slots = by_slot("event_time", lateness, ["server_id"], key_buckets(folder))
+    clean = AppendTable(folder / "clean_readings", readings.schema, slots)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        clean.append_new(without_copies(batch), READING_FIELDS, batch_id)
+
+    return into_tables(readings, folder, {"clean_readings": clean}, write)
 
 
 def latest_readings_job(readings: DataFrame, folder: Folder) -> StreamJob:

@@ -1,64 +1,142 @@
-"""Jobs that keep tables of windowed figures."""
+"""Jobs that keep tables of windowed figures.
 
-from collections.abc import Sequence
+A batch is first added up per pane, so that only panes, and not readings, are copied into their sliding windows.
+The tables hold the totals behind their figures and are thus their own state: nothing stays in memory.
+
+The job keeps its own mark, the newest time of all earlier batches less the lateness allowed. A reading is left
+out of the windows that end at or before it. The first batch has no mark, so nothing in a backlog is late.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
+from rackwatch.functions.sql import named
+from rackwatch.functions.times import micros
+from rackwatch.operators.arrivals import trusted_time
 from rackwatch.operators.windows import (
+    SLIDING,
     WindowReport,
     Windows,
     merge_reports,
     pane_totals,
     report_from_panes,
-    window_report,
 )
 from rackwatch.session import side_by_side
-from rackwatch.sinks.tables import AppendTable, CurrentTable, by_hour
+from rackwatch.sinks.notes import Notes
+from rackwatch.sinks.tables import FILE_FORMATS, AppendTable, CurrentTable, ServedTable, by_date, by_slot, key_buckets
 from rackwatch.storage import Folder, pin
 from rackwatch.streaming.jobs import StreamJob, into_tables
 
+WINDOW_MODES = ("update", "complete", "append", "changes")
+
 
-def window_job(aggregate: DataFrame, keys: Sequence[str], folder: Folder, mode: str = "update") -> StreamJob:
-    """Write a watermarked aggregate to the table `windows`. Its first key is the window's start.
+@dataclass(frozen=True)
+class WindowOutput:
+    """What a report's table holds, and in which form.
 
-    In update mode each batch upserts the windows that it changed. In append mode a window is
-    written once, when it can no longer change. Complete mode rewrites all and never frees state.
+    Attributes:
+        mode: `update` keeps one current row per window and group. So does `complete`, but without a mark: no
+            reading is ever too late. `append` adds each window once, when the mark passes its end. `changes` adds
+            the new figures of every window that a batch changes.
+        file_format: One of `FILE_FORMATS`.
+        buckets: Into how many parts each slot of a current table is divided by key; by default to suit the cluster.
+        forward: Also gets each batch's result: the changed, all or the final windows. It may get a batch twice.
     """
-    if mode == "append":
-        log = AppendTable(folder / "windows", aggregate.schema)
-        return into_tables(aggregate, folder, {"windows": log}, log.append, mode)
-    table = CurrentTable(folder / "windows", aggregate.schema, by_hour(keys[0]))
-    write = table.replace if mode == "complete" else lambda rows, batch_id: table.upsert(rows, keys, batch_id)
-    return into_tables(aggregate, folder, {"windows": table}, write, mode)
 
+    mode: str = "update"
+    file_format: str = "parquet"
+    buckets: int | None = None
+    forward: Callable[[DataFrame], None] | None = None
 
-def change_log_job(aggregate: DataFrame, folder: Folder) -> StreamJob:
-    """Append to the table `changes` the new figures of every window that a batch changes."""
-    log = AppendTable(folder / "changes", aggregate.schema)
-    return into_tables(aggregate, folder, {"changes": log}, log.append, "update")
+    def __post_init__(self) -> None:
+        if self.mode not in WINDOW_MODES:
+            raise ValueError(f"the mode must be one of {', '.join(WINDOW_MODES)}")
 
+    @classmethod
+    def to(cls, sink: str, mode: str = "update", **options: str) -> Self:
+        """To a table in one of `FILE_FORMATS`, or else also to any sink that Spark can write a batch to."""
+        if sink in FILE_FORMATS:
+            return cls(mode, sink)
+        return cls(mode, forward=lambda rows: rows.write.save(format=sink, mode="append", **options))
 
-class WindowTables:
-    """Keeps one table per report current, from a single pass over each batch of valid readings.
 
-    The tables hold the sums behind their means, and a batch's totals are added to them. They are
-    thus their own state: nothing stays in memory, and no reading is ever too late.
-    """
+class WindowTables:
+    """Keeps one table per report, from a single pass over each batch. All reports go by the same time column."""
 
-    def __init__(self, readings: DataFrame, folder: Folder, reports: Sequence[WindowReport], windows: Windows):
-        self._reports, self._windows = reports, windows
-        self.tables = {
-            report.name: CurrentTable(
-                folder / report.name, window_report(readings, report, windows).schema, by_hour("window_start")
-            )
-            for report in reports
-        }
+    def __init__(
+        self,
+        readings: DataFrame,
+        folder: Folder,
+        reports: Sequence[WindowReport],
+        windows: Windows,
+        output: WindowOutput,
+    ):
+        self._reports, self._windows, self._output = reports, windows, output
+        self._marks = Notes(folder / "_window_marks")
+        self.tables, self._open = {}, {}
+        for report in reports:
+            schema = report_from_panes(pane_totals(readings, [report], windows), report, windows).schema
+            place = (folder / report.name).create()
+            if output.mode in ("update", "complete"):
+                parts = by_slot("window_start", windows.length, report.keys[:1], key_buckets(folder, output.buckets))
+                self.tables[report.name] = ServedTable(place, schema, parts, output.file_format)
+            else:
+                days = by_date("window_start")
+                self.tables[report.name] = AppendTable(place, schema, days, output.file_format)
+                self._open[report.name] = CurrentTable(folder / f"{report.name}_open", schema)
 
     def __call__(self, readings: DataFrame, batch_id: int) -> None:
-        panes = pin(pane_totals(readings, self._reports, self._windows))
-        side_by_side(readings.sparkSession, [partial(self._add, panes, report, batch_id) for report in self._reports])
+        before = newest = None
+        time = trusted_time(readings, self._windows.clock_lead, self._reports[0].time)
+        panes = pane_totals(readings, self._reports, self._windows, newest=f"unix_micros(max({time}))")
+        has_mark = self._output.mode != "complete"
+        if has_mark or len(self._reports) > 1:
+            panes = pin(panes)
+        if has_mark:
+            before = self._marks.read(batch_id - 1).get("newest")
+            newest = max({before, panes.selectExpr("max(newest)").first()[0]} - {None}, default=None)
+            self._marks.write(batch_id, {"newest": newest})
+        add = partial(self._add, panes, self._is_open(before), self._is_open(newest), batch_id)
+        side_by_side(readings.sparkSession, [partial(add, report) for report in self._reports])
+
+    def _is_open(self, newest: int | None) -> str:
+        return "true" if newest is None else f"unix_micros(window_end) > {newest - micros(self._windows.lateness)}"
+
+    def _add(self, panes: DataFrame, was_open: str, is_open: str, batch_id: int, report: WindowReport) -> None:
+        mode, forward, table = self._output.mode, self._output.forward, self.tables[report.name]
+        changes = report_from_panes(panes, report, self._windows).where(was_open)
+        if report.name in self._open:
+            state = self._open[report.name]
+            earlier = state.read_batch(batch_id - 1) if batch_id else changes.limit(0)
+            old, new = earlier.select("*", *named(changed="false")), changes.select("*", *named(changed="true"))
+            merged = pin(merge_reports(old, new, report, changed="any(changed)"))
+            leaving = merged.where("changed" if mode == "changes" else f"NOT {is_open}").drop("changed")
+            staying = merged.where(is_open).drop("changed")
+            writes = partial(table.append, leaving, batch_id), partial(state.replace, staying, batch_id)
+            side_by_side(panes.sparkSession, writes)
+        else:
+            table.merge(changes, partial(merge_reports, report=report), batch_id)
+        if forward:
+            forward(self._result(report, changes, batch_id).select(report.columns()))
+
+    def _result(self, report: WindowReport, changes: DataFrame, batch_id: int) -> DataFrame:
+        table = self.tables[report.name]
+        if self._output.mode == "update":
+            return table.read(table.partitions_of(changes)).join(changes, ["window_start", *report.keys], "left_semi")
+        return table.read() if self._output.mode == "complete" else table.read_batch(batch_id)
+
 
-    def _add(self, panes: DataFrame, report: WindowReport, batch_id: int) -> None:
-        changes = report_from_panes(panes, report, self._windows)
-        self.tables[report.name].merge(changes, partial(merge_reports, report=report), batch_id)
+def window_job(
+    readings: DataFrame,
+    report: WindowReport,
+    folder: Folder,
+    windows: Windows = SLIDING,
+    output: WindowOutput = WindowOutput(),
+) -> StreamJob:
+    """Keep a report over a stream in the table of its name. Select beforehand the columns that it needs."""
+    keeper = WindowTables(readings, folder, [report], windows, output)
+    return into_tables(readings, folder, keeper.tables, keeper)

@@ -36,6 +36,7 @@ SCHEMAS = {
     "fault_labels": "fault_id bigint, server_id string, incident_type string, started_at timestamp, "
     "ended_at timestamp, note string",
 }
+SCHEMAS["telemetry_topic_later"] = SCHEMAS["telemetry_topic"]
 
 # A server at rest: valid, and in the recovery band of every standard rule.
 CALM = dict(zip(METRICS, (35.0, 52.0, 44.0, 180.0, 120.0, 25.0, 380.0, 3100.0, 90.0, 40.0), strict=True))

@@ -31,9 +31,11 @@ _DEFECTS = [
 def odd_tables(seed: int = 7) -> dict[str, list]:
     random = Random(seed)
     readings = _readings(random)
+    records = _records(random, readings)
     return {
         "telemetry": readings,
-        "telemetry_topic": _records(random, readings),
+        "telemetry_topic": records,
+        "telemetry_topic_later": _later_records(records),
         "consumer_offsets": [(0, 200), (1, -5), (9, 3)],
         "capture_files": _capture_files(readings),
         "servers": [
@@ -64,7 +66,7 @@ def _readings(random: Random) -> list[dict]:
     rows += series([85, 85, 60], server_id="SRV009")
     rows += [reading(60 * minute, server_id="SRV010", temperature=45.0) for minute in range(40)]
     rows += [reading(2400, server_id="SRV002")]
-    rows += [reading(600, event_time=datetime(year, 1, 1, tzinfo=UTC)) for year in (1970, 2010)]
+    rows += [reading(600, event_time=datetime(year, 1, 1, tzinfo=UTC)) for year in (1969, 1970, 2010)]
     rows += [reading(900, **defect) for defect in _DEFECTS]
     rows += [row | {"reading_id": -row["reading_id"], "received_at": at(2400)} for row in random.sample(rows, 40)]
     random.shuffle(rows)
@@ -100,6 +102,13 @@ def _records(random: Random, readings: list[dict]) -> list[dict]:
     ]
 
 
+def _later_records(records: list[dict]) -> list[dict]:
+    """Old records once more, old payloads under new offsets, and new readings in a new partition."""
+    sent_again = [row | {"msg_offset": 10**6 + n} for n, row in enumerate(records[::7])]
+    new = [record(payload(reading(2400 + 50 * n)), partition_id=7, msg_offset=n) for n in range(9)]
+    return records[:30] + sent_again + new
+
+
 def _capture_files(readings: list[dict]) -> list[tuple[str, str]]:
     known = [payload(row).decode() for row in readings[:30]]
     corrected = [payload(row | {"disk_read": 1.5}).decode() for row in readings[20:40]]

@@ -32,6 +32,7 @@ from tests.odd_fleet import odd_tables
 STATED_IN_SQL = {
     ingestion.ingest_telemetry_stream: ingestion_sql.DECODED_RECORDS,
     ingestion.ingest_from_saved_offsets: ingestion_sql.UNREAD_RECORDS,
+    ingestion.live_topic_tail: ingestion_sql.LATER_RECORDS,
     ingestion.decode_telemetry: ingestion_sql.DECODED_RECORDS,
     ingestion.validate_telemetry_stream: ingestion_sql.JUDGED_READINGS,
     ingestion.valid_telemetry: ingestion_sql.VALID_READINGS,
@@ -49,6 +50,7 @@ STATED_IN_SQL = {
     windows.rack_window_updates_stream: windows_sql.RACK_WINDOW_UPDATES,
     windows.server_window_table_upsert: windows_sql.PUNCTUAL_CPU_WINDOWS,
     windows.topic_to_window_tables: windows_sql.TOPIC_WINDOW_TABLES,
+    windows.serve_window_tables: windows_sql.WINDOW_TABLES_AFTER_TWO_RUNS,
     windows.server_cpu_windows: windows_sql.SERVER_CPU_WINDOWS,
     windows.server_memory_power_windows: windows_sql.SERVER_MEMORY_POWER_WINDOWS,
     windows.rack_thermal_windows: windows_sql.RACK_THERMAL_WINDOWS,
@@ -57,6 +59,9 @@ STATED_IN_SQL = {
     alerting.detect_incidents_with_timeouts: alerting_sql.EVENTS_WITH_TIMEOUTS,
     alerting.incident_stream_restart: alerting_sql.EVENTS_BY_RUN,
     alerting.incidents_in_arrival_order: alerting_sql.EVENTS_IN_ARRIVAL_ORDER,
+    alerting.incidents_with_hold_back: alerting_sql.EVENTS_AFTER_HOLD_BACK,
+    alerting.sweep_live_incidents: alerting_sql.EVENTS_WITH_SWEEPS,
+    alerting.history_to_live_handover: alerting_sql.LIVE_EVENTS_AFTER_HISTORY,
     alerting.incident_records_upsert: alerting_sql.INCIDENT_RECORDS,
     alerting.topic_to_notifications: alerting_sql.TOPIC_NOTIFICATIONS,
     alerting.fleet_monitoring_job: alerting_sql.MONITORING_ROW_COUNTS,

@@ -10,11 +10,13 @@ from rackwatch.operators.incidents import trace_incidents
 from rackwatch.operators.windows import STANDARD_REPORTS
 from rackwatch.plans.alerting import incident_replay_numbered, incident_stream_restart
 from rackwatch.rules import DEFAULT_RULES, SILENCE
-from rackwatch.schema import CLOSED, OPENED
-from rackwatch.streaming.alerts import AlertSettings, alert_job, live_states
+from rackwatch.schema import CLOSED, OPENED, RECOVERY_STARTED
+from rackwatch.sources.tables import StoredTables
+from rackwatch.streaming.alert_ledger import AlertSettings, live_states, sweep_incidents
+from rackwatch.streaming.alerts import alert_job
 from rackwatch.streaming.monitor import monitor_job
-from tests.builders import frame, payload, reading, record, series, write_tables
-from tests.compare import assert_same_rows
+from tests.builders import at, frame, payload, reading, record, series, write_tables
+from tests.compare import assert_same_rows, rows_of
 from tests.incident_model import compared, cpu_rule, expected_events, random_readings
 from tests.streams import Runs, column, crash_after_writing
 
@@ -36,7 +38,8 @@ def test_runs_cut_anywhere_give_what_one_pass_gives(spark, folder, alerting, at_
     assert_same_rows(compared(job.read("incident_events")), expected_events(readings, rules, SILENCE))
     clock = readings[-1]["event_time"]
     whole = trace_incidents(frame(spark, readings), rules, timeout=SILENCE, clock=clock, with_peaks=True)
-    assert_same_rows(job.read("incident_events").drop("timed_out"), incident_events(whole, rules))
+    events = job.read("incident_events").drop("timed_out", "released_at", "swept_at")
+    assert_same_rows(events, incident_events(whole, rules))
     assert_same_rows(job.read("incident_records"), incident_records(whole))
     assert_same_rows(live_states(folder), current_states(whole))
 
@@ -73,11 +76,94 @@ def test_a_silent_server_times_out_once_on_the_readings_of_others(alerting):
 def test_held_back_readings_wait_for_a_straggler_between_them(alerting):
     spike, straggler, second_spike, confirmation = series([95, 40, 95, 95])
     runs = alerting(hold_back=timedelta(seconds=30))
-    assert runs.deliver([spike, second_spike]).read("incident_events").isEmpty()
-    job = runs.deliver([straggler, confirmation, reading(45, server_id="other")])
+    assert runs.deliver([spike, second_spike], flush=False).read("incident_events").isEmpty()
+    job = runs.deliver([straggler, confirmation, reading(45, server_id="other")], flush=False)
     assert column(job.read("incident_events"), "reading_id") == [confirmation["reading_id"]]
 
 
+def test_what_is_held_back_counts_when_a_run_ends_even_if_that_crashes(alerting):
+    runs, readings = alerting(hold_back=timedelta(seconds=30)), series([95, 95])
+    job = runs.deliver(readings, flush=False)
+    with crash_after_writing("incident_state"):
+        job.flush()
+    for _ in range(2):
+        assert column(runs.restart().read("incident_events"), "reading_id") == [readings[1]["reading_id"]]
+
+
+def test_an_idle_feed_releases_what_is_held_back_and_in_time_closes_its_incidents(alerting):
+    job = alerting(hold_back=timedelta(seconds=30), timeout=SILENCE).deliver(series([95, 95]), flush=False)
+    for idle, expected in [(29, []), (1799, [OPENED]), (1800, [CLOSED, OPENED]), (1810, [CLOSED, OPENED])]:
+        job.pending.wait(timedelta(seconds=idle))
+        assert column(job.read("incident_events"), "event_type") == expected
+
+
+def test_a_running_job_notices_that_its_feed_is_idle(spark, tmp_path, alerting):
+    def stop_at_the_first(events):
+        if not events.isEmpty():
+            spark.streams.active[0].stop()
+
+    readings = StoredTables(spark, write_tables(tmp_path, telemetry=series([95, 95]))).valid_stream()
+    job = alerting(hold_back=timedelta(seconds=0.5), forward=stop_at_the_first).build(readings)
+    job.run(check_every=timedelta(seconds=0.2))
+    assert column(job.read("incident_events"), "event_type") == [OPENED]
+
+
+def test_one_fast_clock_times_out_no_other_server(alerting):
+    runs = alerting(timeout=SILENCE, clock_lead=timedelta(minutes=1))
+    runs.deliver([*series([95, 95]), reading(3600, server_id="fast", received_at=at(5))])
+    assert column(runs.deliver(series([95, 95], since=10)).read("incident_events"), "event_type") == [OPENED]
+
+
+def test_a_sweep_closes_once_without_readings_and_detection_carries_on(folder, alerting):
+    runs = alerting(keep_notifications=True, keep_records=True)
+    sweep_incidents(folder, at(9000))
+    job = runs.deliver(series([95, 95]) + series([95, 95], since=1, server_id="later"))
+    for clock in (None, "half past", at(1804)):
+        sweep_incidents(folder, clock)
+    with crash_after_writing("incident_state"):
+        sweep_incidents(folder, at(1805))
+    sweep_incidents(folder, at(1805).isoformat())
+    assert column(job.read("incident_records"), "status") == ["CLOSED", "OPEN"]
+
+    events = runs.deliver(series([95], since=2000)).read("incident_events").where("server_id = 'SRV001'")
+    shown = events.orderBy("reading_id", "timed_out").select("event_type", "swept_at", "notification_required")
+    assert [tuple(row.values()) for row in rows_of(shown)] == [
+        (OPENED, None, True),
+        (CLOSED, at(1805), False),
+        (OPENED, None, True),
+    ]
+
+
+def test_a_live_job_goes_on_from_history_and_never_takes_it_in_again(spark, tmp_path, folder):
+    *history, third, calm, calmer = series([95, 95, 95, 60, 60])
+    stored = frame(spark, history)
+    runs = Runs(spark, tmp_path, "telemetry", lambda live: alert_job(live, folder, AlertSettings(), history=stored))
+    with crash_after_writing("incident_state"):
+        runs.deliver([third, calm])
+    runs.restart()
+    events = runs.deliver([calmer]).read("incident_events")
+    assert column(events, "event_type") == [CLOSED, OPENED, RECOVERY_STARTED]
+    assert set(column(events, "incident_id")) == {"INC-20261117-SRV001-CPU-0001"}
+
+
+def test_events_are_forwarded_in_each_servers_order(alerting, as_if_huge):
+    forwarded = []
+    readings = [row | {"event_time": at(0)} for row in series([95, 95, 60, 60] * 10)]
+    runs = alerting(forward=lambda events: forwarded.extend(row.event_type for row in events.collect()))
+    runs.deliver(readings[::-1])
+    assert forwarded == [OPENED, RECOVERY_STARTED, CLOSED] * 10
+
+
+def test_a_rule_that_is_left_out_for_a_run_comes_back_with_its_incidents(alerting):
+    cpu, memory, *_ = DEFAULT_RULES
+    readings = series([95, 95, 95, 95, 95, 60, 60, 95, 95])
+    alerting(rules=[cpu]).deliver(readings[:2])
+    alerting(rules=[memory]).deliver(readings[2:3])
+    events = alerting(rules=[cpu]).deliver(readings[3:]).read("incident_events")
+    notified = column(events.where("notification_required"), "incident_id")
+    assert notified == ["INC-20261117-SRV001-CPU-0001", "INC-20261117-SRV001-CPU-0002"] and events.count() == 4
+
+
 def test_open_incidents_carry_over_to_a_run_with_other_rules(alerting):
     cpu, memory, *_ = DEFAULT_RULES
     readings = series([85] * 4, memory_utilization=85.0)

@@ -114,10 +114,27 @@ def test_files_dropped_into_a_folder_are_loaded_once_and_bad_lines_keep_their_te
     assert job.read("quarantine").select("line_no", "line").collect() == [(3, "sender restarted")]
 
 
-def test_a_rerun_unpacks_only_new_captures(spark, tmp_path, folder):
-    for name in ("first", "second"):
-        loaded = capture_files_ingest(spark, write_tables(tmp_path, capture_files=[(name, line())]), folder.path)
-    assert column(loaded, "file_name") == ["first", "second"]
+def test_a_rerun_unpacks_only_new_captures_whatever_their_names(spark, tmp_path, folder):
+    odd_names = ["", "__HIVE_DEFAULT_PARTITION__", "a/b\nü", "n" * 5000]
+    for names in (odd_names, ["second"]):
+        data_dir = write_tables(tmp_path, capture_files=[(name, line()) for name in names])
+        loaded = capture_files_ingest(spark, data_dir, folder.path)
+    assert column(loaded, "file_name") == [*odd_names, "second"]
+
+
+def test_a_backfill_takes_in_the_rows_added_since_on_either_side(spark, tmp_path, folder):
+    first = {"telemetry": [reading(0), reading(5)], "capture_files": [("b", line(5, temperature=30.0) + line(10))]}
+    backfill_merge(spark, write_tables(tmp_path, **first), folder.path)
+    added = [reading(0, temperature=21.0), reading(10), reading(15)]
+    write_tables(tmp_path, telemetry=added, capture_files=[("a", line(5, temperature=40.0) + line(20))])
+    merged = backfill_merge(spark, str(tmp_path), folder.path).orderBy("event_time")
+    assert merged.select("temperature", "merge_action").collect() == [
+        (21.0, "kept"),
+        (30.0, "updated"),
+        (25.0, "kept"),
+        (25.0, "kept"),
+        (25.0, "inserted"),
+    ]
 
 
 def test_merging_the_same_captures_again_changes_no_field(spark, tmp_path, folder):

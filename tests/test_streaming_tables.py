@@ -9,15 +9,19 @@ from tests.compare import rows_of
 from tests.streams import Runs, column, crash_after_writing
 
 
-def test_no_copy_gets_through_and_old_readings_are_forgotten(spark, tmp_path, folder):
+def test_no_copy_gets_through_and_no_late_reading_is_lost(spark, tmp_path, folder):
     runs = Runs(spark, tmp_path, "telemetry", lambda readings: dedupe_job(readings, folder))
     with crash_after_writing("clean_readings"):
         runs.deliver([reading(0, disk_read=0.0), reading(0, disk_read=-0.0), reading(0, disk_read=1.0)])
     runs.deliver([reading(0, disk_read=0.0), reading(700, disk_read=2.0)])
-    job = runs.deliver([reading(0, disk_read=1.0), reading(700, disk_read=2.0)])
-
-    assert column(job.read("clean_readings"), "disk_read") == [0.0, 1.0, 2.0]
-    assert spark.read.format("statestore").load((folder / "checkpoint").path).count() == 1
+    late = [reading(-2700, disk_read=3.0), reading(-2e9, disk_read=4.0)]
+    runs.deliver([reading(0, disk_read=1.0), reading(700, disk_read=2.0), *late])
+    job = runs.deliver(late)
+
+    assert column(job.read("clean_readings"), "disk_read") == [0.0, 1.0, 2.0, 3.0, 4.0]
+    assert not (folder / "checkpoint" / "state").exists()
+    clean = job.tables["clean_readings"]
+    assert column(clean.read(clean.partitions_of(frame(spark, late[:1]))), "disk_read") == [3.0]
 
 
 def test_a_late_reading_never_replaces_a_newer_one(spark, tmp_path, folder):

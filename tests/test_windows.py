@@ -1,13 +1,16 @@
 """Windowed figures on tables and streams: edges, lateness, output modes and restarts."""
 
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from rackwatch.operators.windows import RACK_THERMAL, SERVER_CPU, TUMBLING, Windows, standard_reports, window_report
+from rackwatch.sinks.tables import CurrentTable
 from rackwatch.sources.tables import StoredTables
 from rackwatch.streaming.jobs import into_sink
-from rackwatch.streaming.windows import window_job
+from rackwatch.streaming.windows import WindowOutput, window_job
 from tests.builders import at, frame, reading, series, write_tables
 from tests.compare import assert_same_rows, rows_of
 from tests.streams import Runs, column, crash_after_writing
@@ -19,10 +22,9 @@ def counts_by_start(windows):
 
 @pytest.fixture
 def thermal_runs(spark, tmp_path, folder):
-    def runs(mode):
+    def runs(mode, windows=TUMBLING, **output):
         def build(readings):
-            report = window_report(readings, RACK_THERMAL, TUMBLING)
-            return window_job(report, ["window_start", "rack_id"], folder, mode)
+            return window_job(readings, RACK_THERMAL, folder, windows, WindowOutput(mode, **output))
 
         return Runs(spark, tmp_path, "telemetry", build)
 
@@ -65,30 +67,68 @@ def test_the_standard_reports_are_the_same_through_a_spark_sink(spark, tmp_path,
 
 
 @pytest.mark.parametrize("on_cluster", [False, True])
-def test_late_readings_count_until_their_window_is_released(spark, folder, thermal_runs, monkeypatch, on_cluster):
+def test_a_spark_sink_gets_times_before_1970_and_state_is_released(spark, tmp_path, folder, monkeypatch, on_cluster):
     monkeypatch.setattr("rackwatch.streaming.jobs.is_on_cluster", lambda _: on_cluster)
-    runs = thermal_runs("update")
-    runs.deliver([reading(0), reading(1199)])
-    with crash_after_writing("windows"):
+    tables = StoredTables(spark, write_tables(tmp_path, telemetry=[reading(-3e9), reading(0), reading(1200)]))
+    report = window_report(tables.valid_stream(), RACK_THERMAL, TUMBLING)
+    into_sink(report, folder, "memory", queryName="heat").catch_up()
+    assert counts_by_start(spark.table("heat")) == {at(-3e9): 1, at(0): 1, at(1200): 1}
+    assert spark.read.format("statestore").load((folder / "checkpoint").path).count() == 1
+
+
+def test_late_readings_count_until_the_mark_passes_their_window(spark, folder, thermal_runs):
+    forwarded = []
+    runs = thermal_runs("update", forward=lambda changed: forwarded.append(column(changed, "window_start")))
+    runs.deliver([reading(-3e9), reading(0), reading(1199)])
+    with crash_after_writing("rack_thermal"):
         runs.deliver([reading(1), reading(1200)])
-    job = runs.deliver([reading(2), reading(601)])
+    runs.deliver([reading(2), reading(601)])
 
-    assert counts_by_start(job.read("windows")) == {at(0): 2, at(600): 2, at(1200): 1}
-    state = spark.read.format("statestore").load((folder / "checkpoint").path)
-    assert column(state.select("key.window.start"), "start") == [at(600), at(1200)]
+    as_anyone_reads_it = spark.read.parquet((folder / "rack_thermal").path)
+    assert counts_by_start(as_anyone_reads_it) == {at(-3e9): 1, at(0): 2, at(600): 2, at(1200): 1}
+    assert as_anyone_reads_it.count() == 4
+    assert forwarded == [[at(-3e9), at(0), at(600)], [at(0), at(1200)], [at(600)]]
+    assert not (folder / "checkpoint" / "state").exists()
 
 
-def test_append_mode_writes_a_window_once_it_is_final(thermal_runs):
-    runs = thermal_runs("append")
-    assert counts_by_start(runs.deliver([reading(0), reading(1199)]).read("windows")) == {}
-    assert counts_by_start(runs.deliver([reading(1), reading(1200)]).read("windows")) == {at(0): 2}
-    assert runs.restart().read("windows").count() == 1
+def test_a_late_reading_rewrites_only_its_own_slot_and_bucket(folder, thermal_runs):
+    def files():
+        return set(Path(folder.path, "rack_thermal").glob("*/*.parquet"))
+
+    thermal_runs("update", buckets=4).deliver([reading(s, rack_id=f"RACK{n}") for n in range(20) for s in (0, 600)])
+    before = files()
+    thermal_runs("update").deliver([reading(1, rack_id="RACK7")])
+    assert len({file.parent for file in before}) == 8 and len({file.parent for file in before ^ files()}) == 1
+    with pytest.raises(ValueError, match="started with 4 buckets"):
+        thermal_runs("update", buckets=5).restart()
+
+
+def test_one_fast_clock_makes_no_other_reading_late(thermal_runs):
+    runs = thermal_runs("update", replace(TUMBLING, clock_lead=timedelta(minutes=1)))
+    runs.deliver([reading(0), reading(3600, received_at=at(0))])
+    assert counts_by_start(runs.deliver([reading(5)]).read("rack_thermal")) == {at(0): 2, at(3600): 1}
+
+
+def test_append_mode_writes_a_window_once_it_is_final(folder, thermal_runs):
+    runs = thermal_runs("append", file_format="json")
+    assert counts_by_start(runs.deliver([reading(0), reading(1199)]).read("rack_thermal")) == {}
+    with crash_after_writing("rack_thermal_open"):
+        runs.deliver([reading(1), reading(1200)])
+    assert counts_by_start(runs.restart().read("rack_thermal")) == {at(0): 2}
+    assert runs.restart().read("rack_thermal").count() == 1
+    assert column(CurrentTable(folder / "rack_thermal_open").read(), "window_start") == [at(600), at(1200)]
+
+
+def test_a_peak_just_below_a_half_is_rounded_down(spark):
+    readings = [reading(0, temperature=45.00499999999), reading(600, temperature=45.005)]
+    report = window_report(frame(spark, readings), RACK_THERMAL, TUMBLING)
+    assert column(report, "max_rack_temperature") == [45.0, 45.01]
 
 
 def test_complete_mode_never_drops_a_reading(thermal_runs):
     runs = thermal_runs("complete")
     runs.deliver([reading(0), reading(7200)])
-    assert counts_by_start(runs.deliver([reading(1)]).read("windows")) == {at(0): 2, at(7200): 1}
+    assert counts_by_start(runs.deliver([reading(1)]).read("rack_thermal")) == {at(0): 2, at(7200): 1}
 
 
 def test_starting_a_job_leaves_the_session_settings_alone(spark, thermal_runs):
