@@ -12,7 +12,7 @@ from typing import Self
 import numpy as np
 
 from rackwatch.llm.arrays import offsets_of, unroll
-from rackwatch.llm.descent import descend
+from rackwatch.llm.descent import minimise
 
 # Where the tokens lie whose features count for a label.
 CONTEXT = (-2, -1, 0, 1, 2)
@@ -59,7 +59,7 @@ class Crf:
 
     @classmethod
     def fit(
-        cls, chains: Chains, features: np.ndarray, labels: np.ndarray, kinds: int, steps: int = 60, decay: float = 0.05
+        cls, chains: Chains, features: np.ndarray, labels: np.ndarray, kinds: int, steps: int = 60, decay: float = 0.1
     ) -> Self:
         """Maximise the likelihood of the tokens' `labels`. `features` has a row of zeros and ones for each form."""
         labels, shape = labels[chains.tokens], (len(CONTEXT), features.shape[1], kinds)
@@ -71,14 +71,18 @@ class Crf:
         def unpacked(parameters: np.ndarray) -> Self:
             return cls(parameters[kinds**2 :].reshape(shape), parameters[: kinds**2].reshape(kinds, kinds))
 
-        def gradient(parameters: np.ndarray) -> np.ndarray:
-            surplus, expected = unpacked(parameters).marginals(chains, features)
-            surplus[np.arange(len(labels)), labels] -= 1
+        def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+            crf, truth = unpacked(parameters), (np.arange(len(labels)), labels)
+            scores = crf.emissions(chains, features).astype(float)
+            of_all_paths, surplus, expected = crf.marginals(chains, scores)
+            loss = of_all_paths - scores[truth].sum() - (seen * crf.transitions).sum()
+            surplus[truth] -= 1
             by_form = (np.bincount(own, surplus.ravel(), (len(features) + 1) * kinds)[kinds:] for own in cells)
-            by_weight = [features.T @ sums.reshape(-1, kinds) for sums in by_form]
-            return np.append(expected - seen, by_weight) + decay * parameters
+            by_weight = [features.T @ sums.reshape(-1, kinds).astype(np.float32) for sums in by_form]
+            slope = np.append(expected - seen, by_weight)
+            return loss + decay / 2 * parameters @ parameters, slope + decay * parameters
 
-        return unpacked(descend(gradient, np.zeros(kinds**2 + np.prod(shape)), steps, rate=0.15))
+        return unpacked(minimise(objective, np.zeros(kinds**2 + np.prod(shape)), steps))
 
     def emissions(self, chains: Chains, features: np.ndarray) -> np.ndarray:
         """The score of every label for every token."""
@@ -88,19 +92,24 @@ class Crf:
             scores += table.take(forms, axis=0)
         return scores
 
-    def marginals(self, chains: Chains, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By the forward-backward recursion, each token's chances of each label, and the expected transitions."""
-        scores = self.emissions(chains, features).astype(float)
-        emitted, passing = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(self.transitions)
-        forward, backward, expected = _normalised(emitted), np.ones_like(emitted), np.zeros_like(passing)
+    def marginals(self, chains: Chains, scores: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The forward-backward recursion over the tokens' `emissions`.
+
+        Returns the logarithm of the weight of all paths, each token's chances of each label, and the expected
+        number of each transition.
+        """
+        highest = scores.max(axis=1, keepdims=True)
+        emitted, passing = np.exp(scores - highest), np.exp(self.transitions)
+        reached, backward, expected = emitted.copy(), np.ones_like(emitted), np.zeros_like(passing)
         for before, own in chains.links():
-            forward[own] = _normalised(forward[before] @ passing * emitted[own])
+            reached[own] *= _normalised(reached[before]) @ passing
+        forward, of_all_paths = _normalised(reached), highest.sum() + np.log(reached.sum(axis=1)).sum()
         for before, own in reversed(chains.links()):
             ahead = emitted[own] * backward[own]
             behind = ahead @ passing.T
             expected += forward[before].T @ (ahead / (forward[before] * behind).sum(axis=1, keepdims=True))
             backward[before] = _normalised(behind)
-        return _normalised(forward * backward), expected * passing
+        return of_all_paths, _normalised(forward * backward), expected * passing
 
     def decode(self, chains: Chains, features: np.ndarray) -> np.ndarray:
         """By Viterbi's recursion, the labels of the best path through each sequence, in the tokens' first order."""

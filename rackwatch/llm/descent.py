@@ -1,5 +1,6 @@
 """Gradient descent for the small models that are fitted on a bounded sample."""
 
+from collections import deque
 from collections.abc import Callable
 
 import numpy as np
@@ -25,3 +26,29 @@ def descend(
         parameters -= rate * mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + damping)
         np.maximum(parameters, floor, out=parameters)
     return parameters
+
+
+def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int) -> np.ndarray:
+    """Minimise a smooth and strictly convex function, given with its gradient, by L-BFGS (Liu and Nocedal, 1989)."""
+    parameters, (value, slope) = start, objective(start)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)
+    for _ in range(steps):
+        if np.abs(slope).max() < 1e-3:
+            break
+        direction, shares = -slope, []
+        for moved, turned in reversed(history):
+            shares.append(moved @ direction / (moved @ turned))
+            direction -= shares[-1] * turned
+        moved, turned = history[-1] if history else (slope / np.linalg.norm(slope), slope)
+        direction *= moved @ turned / (turned @ turned)
+        for (moved, turned), share in zip(history, reversed(shares)):
+            direction += (share - turned @ direction / (moved @ turned)) * moved
+        for move in (direction / 2**halvings for halvings in range(10)):
+            new_value, new_slope = objective(parameters + move)
+            if new_value < value:
+                break
+        else:
+            break
+        history.append((move, new_slope - slope))
+        parameters, value, slope = parameters + move, new_value, new_slope
+    return parameters

@@ -13,19 +13,22 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackwatch.llm.arrays import Texts, Words
+from rackwatch.llm.arrays import SLICE_BYTES, Texts, Words
 from rackwatch.llm.columns import TEXT, text_function
 from rackwatch.llm.crf import CONTEXT, Chains, Crf
 from rackwatch.llm.spans import SPANS, PatternRule, Span, blanked, pattern_spans, spans_column, with_learnt
 from rackwatch.llm.word_shapes import ANY_WORD, CLINGING, features_of, forms_of
 
+# The lines of this much text are decoded side by side.
+_BATCH_BYTES = 2 * SLICE_BYTES
+
 
 def _digits(match: "regex.Match") -> list[int]:
     return [int(character) for character in match[0] if character.isdigit()]
 
 
 def _is_address(match: "regex.Match") -> bool:
-    return all(len(part) < 3 or (len(part) == 3 and part <= "255") for part in (p.lstrip("0") for p in match[0].split(".")))
+    return all(float(part) <= 255 for part in match[0].split("."))
 
 
 def _is_card(match: "regex.Match") -> bool:
@@ -52,18 +55,19 @@ class Tagger:
     features: dict[str, int]
 
     def spans(self, column: pa.Array) -> dict[int, list[Span]]:
-        """By row, the runs of words of one kind within a line, less the punctuation that clings to them."""
+        """By row, the runs of words of one kind up to a comma or line end, less the punctuation that clings."""
         words = Texts.of(column).words()
         forms, form_of = forms_of(words.column())
         line_starts = words.line_starts()
         labels = self.crf.decode(Chains.of(form_of, np.flatnonzero(line_starts)), _feature_rows(forms, self.features))
-        borders = np.flatnonzero(np.append(line_starts | (labels != np.roll(labels, 1)), True))
+        after_comma = np.roll(words.texts.data[words.ends - 1] == ord(","), 1)
+        borders = np.flatnonzero(np.append(line_starts | after_comma | (labels != np.roll(labels, 1)), True))
         tagged = labels[borders[:-1]] > 0
         firsts, lasts = borders[:-1][tagged], borders[1:][tagged] - 1
         rows, starts = np.searchsorted(words.offsets, firsts, side="right") - 1, words.starts[firsts]
-        found = defaultdict(list)
+        offsets, found = words.texts.character_offsets(rows, starts), defaultdict(list)
         for row, label, start, end, offset in zip(
-            rows.tolist(), labels[firsts], starts, words.ends[lasts], words.texts.character_offsets(rows, starts).tolist()
+            rows.tolist(), labels[firsts], starts, words.ends[lasts], offsets.tolist()
         ):
             if bounds := _core(str(words.texts.data[start:end].data, "utf-8")):
                 found[row].append(Span(self.kinds[label], offset + bounds[0], offset + bounds[1], True))
@@ -100,7 +104,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     Null and empty texts have no spans. Every row is searched by itself, in linear time, so nothing is shuffled.
     """
-    spans = text_function(lambda column: spans_column(_all_spans(column, tagger)), SPANS)
+    spans = text_function(lambda column: spans_column(_all_spans(column, tagger)), SPANS, _BATCH_BYTES)
     return docs.withColumn("spans", spans(F.expr(TEXT)))
 
 
@@ -111,7 +115,7 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         found = enumerate(_all_spans(column, tagger))
         return pa.array([blanked(column[row].as_py(), spans) if spans else None for row, spans in found], pa.string())
 
-    return docs.withColumn("text", F.coalesce(text_function(redact, "string")(F.expr(TEXT)), "text"))
+    return docs.withColumn("text", F.coalesce(text_function(redact, "string", _BATCH_BYTES)(F.expr(TEXT)), "text"))
 
 
 def _all_spans(column: pa.Array, tagger: Tagger) -> list[list[Span]]:

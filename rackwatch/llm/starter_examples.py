@@ -11,7 +11,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# In a spelling, `<d4>` stands for four digits, `<h8-12>` for eight to twelve hexadecimal ones, and `<a|b>` for a choice.
+# In a spelling, `<d4>` stands for four digits, `<h8-12>` for 8 to 12 hexadecimal ones, and `<a|b>` for a choice.
 _ALPHABETS = {
     "d": string.digits,
     "h": string.digits + "abcdef",
@@ -61,30 +61,61 @@ PERSONAL_SPELLINGS = {
     ),
     "address": (
         "<||lives at|ship to|Address:>",
-        ["<d1-4> <W1-3> <Street|Avenue|Road|Lane|Drive|Blvd>", "<W2-3> <Straße|Platz> <d1-3>", "<d1-3> rue <W1-3>", "Calle <W1-3> <d1-3>"],
+        [
+            "<d1-4> <W1-3> <Street|Avenue|Road|Lane|Drive|Blvd>",
+            "<W2-3> <Straße|Platz> <d1-3>",
+            "<d1-3> rue <W1-3>",
+            "Calle <W1-3> <d1-3>",
+        ],
     ),
     "birth_date": ("<born|born on|DOB:|date of birth:|geboren am|née le|nacido el>", _DATES),
     "identity": ("<||SSN|SSN:|IBAN|passport>", ["<d3>-<d2>-<d4>", "<U2><d20>", "<U2><d2><U4><d14>"]),
-    "email": ("<|||write to|Email:>", ["<w1-3>@<w1-2>.example", "<w1-2>.<d2>@<w1><d1>.example.com", "<V1-2>.<d2>@<V1><d1>.EXAMPLE.COM", "<W1-2>_<w1>@example.org"]),
-    "ip": ("<||from|host>", ["<1|2|><d1-2>.<1|><d1-2>.<1|><d1-2>.<1|><d1-2>", "2001:db8:<h4>:<h2-4>:<h4>:<h1-4>:<h4>:<h4>"]),
-    "card": ("<|||card|Visa|card number:>", ["<d16>", "<d16>", "<d4> <d4> <d4> <d4>", "<d4>-<d4>-<d4>-<d4>", "<d4> <d6> <d5>"]),
+    "email": (
+        "<|||write to|Email:>",
+        [
+            "<w1-3>@<w1-2>.example",
+            "<w1-2>.<d2>@<w1><d1>.example.com",
+            "<V1-2>.<d2>@<V1><d1>.EXAMPLE.COM",
+            "<W1-2>_<w1>@example.org",
+        ],
+    ),
+    "ip": (
+        "<||from|host>",
+        ["<1|2|><d1-2>.<1|><d1-2>.<1|><d1-2>.<1|><d1-2>", "2001:db8:<h4>:<h2-4>:<h4>:<h1-4>:<h4>:<h4>"],
+    ),
+    "card": (
+        "<|||card|Visa|card number:>",
+        ["<d16>", "<d16>", "<d4> <d4> <d4> <d4>", "<d4>-<d4>-<d4>-<d4>", "<d4> <d6> <d5>"],
+    ),
     "phone": (
         "<|||call|Phone:|Tel.|mobile|call me at>",
-        ["+1 (<d3>) 555-<d4>", "(<d3>) 555-<d4>", "<d3>-555-<d4>", "<d3>.555.<d4>", "+<d2> <d2-3> <d3-4> <d4>", "+<d11-12>"],
+        [
+            "+1 (<d3>) 555-<d4>",
+            "(<d3>) 555-<d4>",
+            "<d3>-555-<d4>",
+            "<d3>.555.<d4>",
+            "+<d2> <d2-3> <d3-4> <d4>",
+            "+<d11-12>",
+        ],
     ),
 }
 # The text around personal data: mostly words, and things that only look personal.
 _WORDS = [
     *["<w1-4>"] * 6,
+    "<is|Is|ist|est|es|Es><|.|,> <W1-3>",
     *("<w1-4>,", "<w1-4>. <W1-4>", "<W1-4>", "<W1-4>,", "<W1-4>.", "<W1-4>. <W1-4>.", "<U1>", "<U1>.", "<U1>. <W1-3>"),
     *("<W1-3> <W1-3>", "<W1-3> <W1-3> <W1-3>", "<W1-3>. <U1>. <W1-3>", "<w1-3>*** <w1-3>.%%% <W1-3>*** <w1-3>,###"),
 ]
 _LOOKALIKES = [
     *_DATES,
     *("<d1-4>", "<d1-7>", "<19|20><d2> <19|20><d2>", "<d1-3>.<d1-2>", "$<d1-3>,<d3>", "<d1-2>%", "<d2>:<d2>", "(<d4>)"),
-    *("<d1-4>-<d1-4>", "<h32-40>", '= "<H40>"', "<V1-3>", "<V1-3>!! <V1-3>!!", "<U2>-<U2> <d1>.<d1>", "@<w2>", "<-|&|/>"),
-    *("<version|Version|release> <d1>.<d1-2><|.0|.1.2>", "<order|invoice|ref|ISBN|page|total> <d2-13>", "https://<w2>.example/<w2>"),
-    *("<name|street|road|drive|rue|calle|call|card|carte|tel|born|dear|miss|patient|author|license> <w1-3>", "<W1-2> <W1-2> License,"),
+    *("<d1-4>-<d1-4>", "<h32-40>", '= "<H40>"', "<V1-3>", "<V1-3>!! <V1-3>!!", "<U2>-<U2> <d1>.<d1>"),
+    *("@<w2>", "<-|&|/>"),
+    "<version|Version|release> <d1>.<d1-2><|.0|.1.2>",
+    "<order|invoice|ref|ISBN|page|total> <d2-13>",
+    "https://<w2>.example/<w2>",
+    "<name|street|road|drive|rue|calle|call|card|carte|tel|born|dear|miss|patient|author|license> <w1-3>",
+    "<W1-2> <W1-2> License,",
     *("<Street|Drive|Rue|Call|Card|Dear|Name|Patient|Author> <w1-3> <w1-3>", "<w1-3><d1-4>"),
 ]
 
@@ -97,7 +128,7 @@ def credential_examples(spark: SparkSession, per_kind: int = 400, seed: int = 0)
     return spark.createDataFrame(pa.table(list(zip(*rows)), names=["kind", "secret", "value"]))
 
 
-def personal_data_examples(spark: SparkSession, lines: int = 2500, seed: int = 0) -> DataFrame:
+def personal_data_examples(spark: SparkSession, lines: int = 4000, seed: int = 0) -> DataFrame:
     """Rows of `text` and `spans`, for `personal_data.train_tagger`."""
     chance = random.Random(seed)
     return spark.createDataFrame(pa.Table.from_pylist([_labelled_line(chance) for _ in range(lines)]))
@@ -113,7 +144,7 @@ def _labelled_line(chance: random.Random) -> dict:
             text += f"{_spell_one(chance, [lead])} ".lstrip()
             value = _spell_one(chance, spellings)
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
-            text += value + _spell_one(chance, ["<||,|;|!!|***> <w1-3>", " <w1-3>", "."])
+            text += value + _spell_one(chance, ["<||,|;|!!|***> <w1-3>", " <w1-3>", "<.|,>"])
         else:
             filler = _spell_one(chance, _LOOKALIKES if what > 0.75 else _WORDS)
             text += filler[0].upper() + filler[1:] if place == 0 and chance.random() < 0.7 else filler

@@ -20,6 +20,7 @@ CLINGING = "\"'()[]{}<>,.;:!?*#$%&|«»“”‘’¿¡…"
 _CUE_WORDS = {
     "title": "mr mrs ms miss dr prof herr frau mme monsieur madame sr sra señor señora",
     "naming": "name named dear signed regards sincerely author patient customer nom nombre",
+    "being": "is ist est es",
     "street": "street avenue ave road rd lane drive boulevard blvd straße strasse platz rue calle avenida",
     "calling": "phone tel telephone mobile cell call fax telefon téléphone teléfono",
     "paying": "card visa mastercard amex karte carte tarjeta",
@@ -44,16 +45,12 @@ def features_of(form: str) -> list[str]:
     cue = _CUES.get(core.lower())
     shape = "".join(map(_sign, core))
     outline = re.sub(r"(.)\1+", r"\1", shape)
-    features = [
-        ANY_WORD,
-        f"outline={outline[:12]}",
-        f"digits={min(shape.count('9'), 24)}",
-        f"opens={form[: len(form) - len(form.lstrip(CLINGING))][-1:]}",
-        f"closes={form[len(form.rstrip(CLINGING)) :][:1]}",
-        *(f"holds={sign}" for sign in "@.:/+-_=" if sign in shape),
-    ]
+    opens, closes = form[: len(form) - len(form.lstrip(CLINGING))][-1:], form[len(form.rstrip(CLINGING)) :][:1]
+    features = [ANY_WORD, f"outline={outline[:12]}", f"opens={opens}", f"closes={closes}", f"{outline[:4]} {closes}"]
+    for sign in set(shape) & set("@.:/+-_="):
+        features += [f"holds={sign}", f"holds={sign * min(shape.count(sign), 4)}"]
     if "9" in shape:
-        features.append(f"shape={shape[:24]}")
+        features += [f"shape={shape[:24]}", f"digits={min(shape.count('9'), 24)}", f"length={min(len(shape), 24)}"]
     if re.search(r"\w@[\w-]+\.\w", outline):
         features.append("address")
     return [*features, f"cue={cue}", f"cue={cue}/{outline}"] if cue else features

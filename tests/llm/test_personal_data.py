@@ -31,7 +31,8 @@ def test_the_recursions_agree_with_listing_all_paths():
     crf, features = Crf(chance.normal(size=(len(CONTEXT), 4, 3)), chance.normal(size=(3, 3))), np.eye(4)
     forms, borders = chance.integers(0, 4, 15), [0, 2, 8, 9, 15]
     chains = Chains.of(forms, np.array(borders[:-1]))
-    decoded, marginals = crf.decode(chains, features), crf.marginals(chains, features)[0][np.argsort(chains.tokens)]
+    of_all_paths, marginals, _ = crf.marginals(chains, crf.emissions(chains, features).astype(float))
+    decoded, marginals = crf.decode(chains, features), marginals[np.argsort(chains.tokens)]
 
     for start, end in pairwise(borders):
         paths = np.array(list(product(range(3), repeat=end - start)))
@@ -41,12 +42,15 @@ def test_the_recursions_agree_with_listing_all_paths():
                 scores += crf.weights[place, forms[token + offset], paths[:, token - start]]
         assert decoded[start:end].tolist() == paths[scores.argmax()].tolist()
         assert marginals[start:end] == pytest.approx(np.average(np.eye(3)[paths], 0, np.exp(scores)), abs=1e-5)
+        of_all_paths -= np.log(np.exp(scores).sum())
+    assert of_all_paths == pytest.approx(0, abs=1e-4)
 
 
 def test_unseen_lines_are_tagged_well(spark, tagger):
     unseen = personal_data_examples(spark, lines=800, seed=1).withColumnRenamed("spans", "truth")
     rows = rows_of(find_personal_data(unseen, tagger))
-    truth, found = ({(n, *span) for n, row in enumerate(rows) for span in places(row[name])} for name in ("truth", "spans"))
+    truth = {(n, *span) for n, row in enumerate(rows) for span in places(row["truth"])}
+    found = {(n, *span) for n, row in enumerate(rows) for span in places(row["spans"])}
     assert len(truth & found) >= 0.95 * len(truth) and len(truth & found) >= 0.93 * len(found)
 
 
@@ -69,7 +73,7 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, tagger):
     cases = {
         "Grüße an Frau Ilse Wendtorf, ilse.w@post.example oder 10.1.2.3.": "Grüße an Frau [NAME], [EMAIL] oder [IP].",
         "She moved to 12 Larkspur Road, so call (555) 555-0100 now.": "She moved to [ADDRESS], so call [PHONE] now.",
-        "He paid with 1234567812345678 and was born on 1980-02-29.": "He paid with [CARD] and was born on [BIRTH_DATE].",
+        "He paid 1234567812345678 and was born on 1980-02-29.": "He paid [CARD] and was born on [BIRTH_DATE].",
     }
     harmless = [*ODD_TEXTS, "The Northern Line opened in 1890. It cost $4,000 on 2020-01-01, see Version 2.0."]
     redacted = redact_personal_data(documents(spark, [*cases, *harmless]), tagger)
