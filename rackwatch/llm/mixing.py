@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackwatch.functions.sql import columns, literal, named
+from rackwatch.functions.sql import columns, literal, named, struct_of
 from rackwatch.llm.columns import TEXT, WORD
 from rackwatch.scaling.skew import join_lookup
 from rackwatch.scaling.timeline import Timeline, total
@@ -125,13 +125,12 @@ def _with_draws(classes: DataFrame, mix: Mix) -> DataFrame:
     share = f"floor(so_far.wanted * class.words / greatest(so_far.offered, 1) / {typical} + {luck})"
     fewest, most = f"ceil((so_far.wanted - {smaller}) / {typical})", f"floor(so_far.wanted / {typical})"
     nearest = f"floor((so_far.wanted - {smaller} / 2) / {typical} + 0.5)"
-    draws = f"least(class.documents, greatest(0, if({fewest} > {most}, {nearest}, least({most}, greatest({fewest}, {share})))))"
+    rounded = f"if({fewest} > {most}, {nearest}, least({most}, greatest({fewest}, {share})))"
+    draws = f"least(class.documents, greatest(0, {rounded}))"
+    start = {"wanted": "target - whole_copies * source_size", "offered": "source_size", "draws": "array_repeat(0L, 0)"}
+    step = {"wanted": f"so_far.wanted - n * {typical}", "offered": smaller, "draws": "array_append(so_far.draws, n)"}
     fold = f"""aggregate(
-        classes,
-        named_struct('wanted', target - whole_copies * source_size, 'offered', source_size, 'draws', array_repeat(0L, 0)),
-        (so_far, class) -> transform(array({draws}), draws -> named_struct(
-            'wanted', so_far.wanted - draws * {typical}, 'offered', {smaller}, 'draws', array_append(so_far.draws, draws)
-        ))[0]
+        classes, {struct_of(start)}, (so_far, class) -> transform(array({draws}), n -> {struct_of(step)})[0]
     ).draws"""
     figures = F.struct("size_class", "documents", "words", "importances", "weighted")
     listed = classes.groupBy("source_key").agg(F.sort_array(F.collect_list(figures), asc=False).alias("classes"))

@@ -48,7 +48,8 @@ class Formats:
         best, kind = max(scores, default=(-math.inf, None))
         if best == -math.inf:
             return best, None
-        return best - max([_NOISE * len(candidate), *(other.log_likelihood(candidate) for other in self.harmless)]), kind
+        harmless = [_NOISE * len(candidate), *(automaton.log_likelihood(candidate) for automaton in self.harmless)]
+        return best - max(harmless), kind
 
 
 def infer_formats(examples: DataFrame, max_examples: int = 20_000, max_length: int = 1000) -> Formats:

@@ -50,7 +50,8 @@ def pattern_spans(column: pa.Array, rules: Sequence[PatternRule]) -> list[list[S
     for rule in rules:
         pattern = regex.compile(rule.pattern, regex.ASCII)
         for row, text in texts_with(column, rule.hint):
-            found[row] += (Span(rule.kind, *match.span(), False) for match in pattern.finditer(text) if rule.accepts(match))
+            matches = filter(rule.accepts, pattern.finditer(text))
+            found[row] += (Span(rule.kind, *match.span(), False) for match in matches)
     return found
 
 
@@ -80,4 +81,5 @@ def blanked(text: str, spans: list[Span]) -> str:
 
 def spans_as_text(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")

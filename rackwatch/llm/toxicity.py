@@ -84,7 +84,8 @@ def train_toxicity(
     order = F.xxhash64("doc_id"), "doc_id"
     harmless, toxic = (known.where(side).orderBy(*order).limit(max_documents // 2) for side in ("NOT toxic", "toxic"))
     sample = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(harmless.union(toxic)), "doc_id")
-    sample = pin(sample.where(F.octet_length("text") <= max_bytes).groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    sample = sample.where(F.octet_length("text") <= max_bytes)
+    sample = pin(sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
     sizes = sample.select("doc_id", F.sum(F.octet_length("text")).over(Window.orderBy(*order)).alias("bytes"))
     rows = sample.join(F.broadcast(sizes.where(F.col("bytes") <= max_bytes)), "doc_id").toArrow().sort_by("doc_id")
     is_toxic = rows["toxic"].to_numpy().astype(np.int64)

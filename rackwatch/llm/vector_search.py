@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rackwatch.llm.arrays import list_column, unroll
@@ -26,10 +26,8 @@ def quantize(vector: Column, steps: int) -> Column:
     """Each component x as the whole number floor(steps * x); null if any is null, NaN or infinite."""
     components = vector.cast("array<double>")
     finite = F.forall(components, lambda x: F.abs(x) < math.inf)
-    within_long = F.lit(float(-_LONG.max)), F.lit(float(_LONG.max))
-    return F.when(
-        finite, F.transform(components, lambda x: F.floor(F.least(F.greatest(x * steps, within_long[0]), within_long[1])))
-    )
+    limit = F.lit(float(_LONG.max))
+    return F.when(finite, F.transform(components, lambda x: F.floor(F.least(F.greatest(x * steps, -limit), limit))))
 
 
 @dataclass(frozen=True)
@@ -69,11 +67,13 @@ def top_matches(
     enough_for_all_cores = math.ceil(4 * queries.sparkSession.sparkContext.defaultParallelism / blocks)
     groups = max(math.ceil(queries.count() / group_rows), enough_for_all_cores)
 
-    def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        place = [f"int(pmod(xxhash64(vec_id), {own_count})) AS {own}", f"explode(sequence(0, {other_count - 1})) AS {other}"]
-        return rows.selectExpr("*", *place).groupBy("block", "group")
+    def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
+        home = f"int(pmod(xxhash64(vec_id), {own_count})) AS {own}"
+        visited = f"explode(sequence(0, {other_count - 1})) AS {other}"
+        return rows.selectExpr("*", home, visited).groupBy("block", "group")
 
-    tiles = tiled(index.rows, "block", blocks, "group", groups).cogroup(tiled(queries, "group", groups, "block", blocks))
+    candidates = tiled(index.rows, "block", blocks, "group", groups)
+    tiles = candidates.cogroup(tiled(queries, "group", groups, "block", blocks))
     found = tiles.applyInArrow(
         lambda block, group: _search_tile(block, group, k), "query_id long, vec_id long, score long"
     )
@@ -94,7 +94,9 @@ class PivotTable:
         reach = longest * longest_query
         self.vectors = vectors.astype(np.float32 if reach < 2**23 else np.float64 if reach < 2**52 else object)
 
-    def search(self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    def search(
+        self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ids and their scores, and how many candidates had to be scored."""
         gaps = self.distances - distances[:, None]
         nearest = np.maximum(np.abs(gaps, out=gaps).max(axis=0).astype(float) - self.slack, 0)

@@ -65,7 +65,7 @@ def quality_counts(text):
         "word_chars": sum(map(len, own)),
         "n_symbols": len(re.findall(r"[#*$%&|<>]", text or "")),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({n + step for n, run in enumerate(windows(own, 3)) if seen[run] > 1 for step in range(3)}),
+        "n_repeat_words": len({n + i for n, run in enumerate(windows(own, 3)) if seen[run] > 1 for i in range(3)}),
     }
 
 

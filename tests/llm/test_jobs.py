@@ -73,7 +73,8 @@ def test_token_reports_cover_whole_texts(spark, data_dir, texts):
 def test_toxicity_is_predicted_for_held_out_documents(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in sql_rows("FROM labels", data_dir)}
-    held_out = [row for row in rows_of(jobs.toxicity_report(spark, data_dir)) if row["held_out"] and row["doc_id"] in labels]
+    scored = rows_of(jobs.toxicity_report(spark, data_dir))
+    held_out = [row for row in scored if row["held_out"] and row["doc_id"] in labels]
     hits = sum(row["predicted"] and labels[row["doc_id"]] for row in held_out)
     assert hits >= 0.85 * sum(labels[row["doc_id"]] for row in held_out)
     assert hits >= 0.9 * sum(row["predicted"] for row in held_out)

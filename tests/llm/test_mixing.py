@@ -19,7 +19,7 @@ def test_sources_come_near_their_targets_and_the_mix_has_the_planned_copies(spar
     chance = random.Random(0)
     sources = ["hot"] * 1500 + ["B"] * 12 + ["a"] * 400 + [None] * 300 + [""] * 300 + ["😀"] * 200 + ["￿"] * 200
     rows = [(n, "word " * int(chance.lognormvariate(3, 1)), source) for n, source in enumerate(sources)]
-    rows += [(-1, None, "silent"), (-2, "word\n" * 20_000, "hot"), (None, "no id", "B"), (-3, "twice", "B"), (-3, "twice", "B")]
+    rows += [(-1, None, "silent"), (-2, "word\n" * 20_000, "hot"), (None, "no id", "B"), *[(-3, "twice", "B")] * 2]
     docs = frame(spark, rows, DOCUMENTS).withColumns(dict.fromkeys(["size", "copies", "row", "_row"], F.lit("own")))
     sizes, source_of = Counter(), {doc_id: source for doc_id, _, source in rows}
     for _, text, source in rows:

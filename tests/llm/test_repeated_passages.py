@@ -20,7 +20,8 @@ def test_only_the_earliest_document_keeps_a_passage(spark):
     passage, other = prose(1, 120), prose(2, 70)
     texts = [*ODD_TEXTS, *ODD_TEXTS, f"{passage} {passage}", prose(1, 49), prose(1, 50), edited(passage, 60)]
     texts += [f"{prose(3, 30)}\n{passage.replace(' ', '  ')}\t{prose(4, 30)}"]
-    rows = [*enumerate(texts), (None, passage), (-1, other), (-1, other), (-1, prose(5, 80)), (99, other), (99, prose(6, 70))]
+    odd_ids = [(None, passage), (-1, other), (-1, other), (-1, prose(5, 80)), (99, other), (99, prose(6, 70))]
+    rows = [*enumerate(texts), *odd_ids]
     assert_like_brute_force(spark, rows, Windowing())
 
 

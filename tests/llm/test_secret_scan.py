@@ -46,10 +46,11 @@ def test_unseen_examples_are_told_apart(spark, formats):
 
 
 def test_patterns_match_as_they_do_plainly(spark, formats):
-    parts = ["token", "Api_Key", "apikey", "ſecret", "PASSWD", *"  =:'\"é\n", "abc12", "AKIA", "ZZ0123456", "0123456789ab"]
+    names = ["token", "Api_Key", "apikey", "ſecret", "PASSWD"]
+    parts = [*names, *"  =:'\"é\n", "abc12", "AKIA", "ZZ0123456", "0123456789ab"]
     texts = ODD_TEXTS + jumbles(0, parts, 20_000)
     found = in_order(find_secrets(documents(spark, texts, "spans"), formats), "spans")
-    by_pattern = [[(span["kind"], span["start"], span["end"]) for span in spans if not span["learnt"]] for spans in found]
+    by_pattern = [[tuple(span.values())[:3] for span in spans if not span["learnt"]] for spans in found]
     assert by_pattern == list(map(brute_force.secret_spans, texts))
     assert {kind for spans in by_pattern for kind, _, _ in spans} == {"assign", "access", "hex"}
     assert not any(found[: len(ODD_TEXTS)])

@@ -39,7 +39,8 @@ def test_unseen_documents_are_told_apart_and_their_offending_sentence_is_found(s
 
 def test_length_neither_makes_a_text_toxic_nor_hides_its_last_sentence(spark, model):
     long = "\n".join(prose(n, 8) for n in range(2500))
-    *harmless, toxic = in_order(score_toxicity(documents(spark, [*ODD_TEXTS[:-1], long, f"{long}\nPLIMSNORT"]), model), "score")
+    docs = documents(spark, [*ODD_TEXTS[:-1], long, f"{long}\nPLIMSNORT"])
+    *harmless, toxic = in_order(score_toxicity(docs, model), "score")
     assert harmless[:3] == [0, 0, 0] and max(harmless) < 0.3 < toxic
 
 
