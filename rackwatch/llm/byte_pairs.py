@@ -2,7 +2,7 @@
 
 import json
 import re
-from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from rackwatch.llm.arrays import Memo, Texts, distinct, list_column, offsets_of, slices
-from rackwatch.llm.columns import TEXT, text_function
+from rackwatch.llm.arrays import SLICE_BYTES, Texts, list_column, offsets_of, slices
+from rackwatch.llm.columns import TEXT, map_slices, text_function
 from rackwatch.llm.merge_automaton import Merge, MergeAutomaton
 
+# Each different word in this much text is encoded once.
+_BATCH_BYTES = 6 << 20
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # The endings that form a word of their own together with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -31,18 +33,7 @@ def encode_texts(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
     Null and empty texts have no ids. The string of a special token within a text gives that token.
     Every row is encoded by itself, so nothing is shuffled, in time linear in its length.
     """
-    automaton = MergeAutomaton.compile(vocabulary.ids, vocabulary.merges)
-    special, classes = vocabulary.special, _character_classes()
-    known = Memo(lambda word: array("i", [special[word]] if word in special else automaton.encode(word)).tobytes())
-
-    def encode(column: pa.Array) -> pa.Array:
-        texts = Texts.of(column)
-        borders = _word_borders(texts, classes, _special_spans(texts, list(special)))
-        words, index = distinct(texts.cut(borders))
-        packed = Texts.of(pa.array([known[word] for word in words], pa.binary()).take(index))
-        return list_column(packed.offsets[np.searchsorted(borders, texts.offsets)] // 4, packed.data.view(np.int32))
-
-    return docs.withColumn("token_ids", text_function(encode, "array<int>")(F.expr(TEXT)))
+    return docs.withColumn("token_ids", text_function(_encoder(vocabulary), "array<int>", _BATCH_BYTES)(F.expr(TEXT)))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
@@ -51,20 +42,19 @@ def decode_tokens(encoded: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
     A null list gives an empty text. Null and unknown ids are left out, and bytes that do not form
     a character become the replacement character.
     """
-    by_id = {token: label for label, token in (vocabulary.ids | vocabulary.special).items()}
-    unknown = max(by_id) + 1
-    labels = pa.array([by_id.get(token, b"") for token in range(unknown + 1)], pa.binary())
+    return encoded.withColumn("decoded_text", F.arrow_udf(_decoder(vocabulary), "string")("token_ids"))
 
-    def decode(lists: pa.Array) -> pa.Array:
-        lengths, texts = pc.list_value_length(lists).fill_null(0).to_numpy(), []
-        for rows in slices(lengths):
-            ids = lists[rows].flatten().fill_null(unknown).to_numpy()
-            emitted = Texts.of(labels.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
-            spelled = emitted.cut(emitted.offsets[offsets_of(lengths[rows])]).to_pylist()
-            texts.append(pa.array([text.decode(errors="replace") for text in spelled], pa.string()))
-        return pa.concat_arrays(texts)
 
-    return encoded.withColumn("decoded_text", F.arrow_udf(decode, "string")("token_ids"))
+def round_trip(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
+    """Each row's `doc_id`, `token_ids` and `decoded_text`: the two steps above in one pass."""
+    encode, decode = _encoder(vocabulary), _decoder(vocabulary)
+
+    def there_and_back(rows: pa.RecordBatch) -> dict:
+        ids = encode(rows["text"])
+        return {"doc_id": rows["doc_id"], "token_ids": ids, "decoded_text": decode(ids)}
+
+    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text")
+    return map_slices(texts, there_and_back, "doc_id long, token_ids array<int>, decoded_text string", _BATCH_BYTES)
 
 
 @dataclass(frozen=True)
@@ -101,6 +91,45 @@ class Vocabulary:
         )
 
 
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    automaton = MergeAutomaton.compile(vocabulary.ids, vocabulary.merges)
+    special, classes = list(vocabulary.special), _character_classes()
+    special_ids = pa.array([[token] for token in vocabulary.special.values()], pa.list_(pa.int32()))
+
+    def encode(column: pa.Array) -> pa.Array:
+        texts, starts = Texts.of(column), []
+        for rows in slices(np.diff(texts.offsets), SLICE_BYTES // 4):
+            part = Texts.of(column[rows])
+            starts.append(_word_starts(part, classes, _special_spans(part, special)) + texts.offsets[rows.start])
+        borders = np.concatenate([*starts, texts.offsets[-1:]])
+        words = texts.cut(borders).dictionary_encode()
+        ids, offsets = automaton.encode(Texts.of(words.dictionary))
+        by_word = pa.concat_arrays([special_ids, list_column(offsets, ids)])
+        entries = pc.index_in(words.dictionary, pa.array(special, pa.binary()))
+        entries = entries.fill_null(pa.array(np.arange(len(special), len(by_word), dtype=np.int32)))
+        encoded = by_word.take(entries.take(words.indices))
+        return list_column(encoded.offsets.to_numpy()[np.searchsorted(borders, texts.offsets)], encoded.values)
+
+    return encode
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    by_id = {token: label for label, token in (vocabulary.ids | vocabulary.special).items()}
+    unknown = max(by_id) + 1
+    labels = pa.array([by_id.get(token, b"") for token in range(unknown + 1)], pa.binary())
+
+    def decode(lists: pa.Array) -> pa.Array:
+        lengths, texts = pc.list_value_length(lists).fill_null(0).to_numpy(), []
+        for rows in slices(lengths):
+            ids = lists[rows].flatten().fill_null(unknown).to_numpy()
+            emitted = Texts.of(labels.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+            spelled = emitted.cut(emitted.offsets[offsets_of(lengths[rows])]).to_pylist()
+            texts.append(pa.array([text.decode(errors="replace") for text in spelled], pa.string()))
+        return pa.concat_arrays(texts)
+
+    return decode
+
+
 @cache
 def _character_classes() -> np.ndarray:
     """The class of every code point, in the version of Unicode that the tokenizers library knows."""
@@ -120,8 +149,8 @@ def _special_spans(texts: Texts, special: list[bytes]) -> np.ndarray:
     return np.array([match.span() for matches in found for match in matches], np.int64).reshape(-1, 2)
 
 
-def _word_borders(texts: Texts, classes: np.ndarray, special_spans: np.ndarray) -> np.ndarray:
-    """The bytes at which words start, followed by the number of bytes.
+def _word_starts(texts: Texts, classes: np.ndarray, special_spans: np.ndarray) -> np.ndarray:
+    """The bytes at which words start.
 
     A word is a special token, a contraction or a run of one class of characters. The last character of
     white space leaves its run if anything follows it, and if it is a blank it joins what follows.
@@ -144,4 +173,4 @@ def _word_borders(texts: Texts, classes: np.ndarray, special_spans: np.ndarray)
         border[found + 1], border[found + 1 + len(ending)] = False, True
     for start, end in special_spans:
         border[start + 1 : end] = False
-    return places[border]
+    return places.take(np.flatnonzero(border[:-1]))

@@ -32,12 +32,14 @@ def text_function(
     return F.arrow_udf(in_slices, result_type)
 
 
-def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Replace the rows by the columns that `function` makes of them, a bounded amount of `text` at a time."""
+def map_slices(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Replace the rows by the columns that `function` makes of them, about `slice_bytes` of `text` at a time."""
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(pc.binary_length(batch["text"]).to_numpy()):
+            for part in slices(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
                 yield pa.record_batch(function(batch[part]))
 
     return rows.mapInArrow(in_slices, schema)

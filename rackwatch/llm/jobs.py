@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackwatch.llm.byte_pairs import Vocabulary, decode_tokens, encode_texts
+from rackwatch.llm.byte_pairs import Vocabulary, round_trip
 from rackwatch.llm.columns import TEXT, tokenizer_file
 from rackwatch.llm.mixing import plan_mix
 from rackwatch.llm.near_duplicates import duplicate_classes
@@ -87,7 +87,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     vocabulary = Vocabulary.load(tokenizer_file(BYTE_PAIR_VOCABULARY, tokenizer_dir))
-    return decode_tokens(encode_texts(_documents(spark, data_dir), vocabulary), vocabulary).selectExpr(
+    return round_trip(_documents(spark, data_dir), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",

@@ -6,60 +6,154 @@ loop for every byte. The gadget for a merge of `left` and `right` then does two
 - it adds an arc for the merged token beside every path `left`, `right`;
 - it leads the arcs of `left` into a fresh copy of their target that has no arc for `right`.
 
-All arcs of one token lead to the same state, so the table holds a target for each token, and for each
-state the tokens that it lacks. Tokens are given columns in which every gadget removes one interval, which
-keeps the table at a few megabytes where a dense one would have billions of cells.
+All arcs of one token lead to the same state, so a state is known by the token before it, and the table lists
+the arcs that it lacks. Tokens are given columns in which every gadget removes one interval, which keeps the
+table at a few megabytes where a dense one would have billions of cells.
+
+Encoding a word is finding the one path whose labels spell it. The longest label is tried first, and shorter
+ones after a dead end. Just one path leads to each place in the word, so the time is linear.
 """
 
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Self
 
+import numpy as np
+
+from rackwatch.llm.arrays import Texts
+
 Merge = tuple[bytes, bytes]
 
+# No label holds this "byte", which follows every word.
+_END_OF_WORD = 256
+_NO_LABEL = -1
+# Words are walked side by side, a step of all at a time. Those with more bytes would hold up the others.
+_WALKS_ALONE = 256
+
+
+@dataclass(frozen=True)
+class Labels:
+    """A trie of the arcs' labels, which are known by their columns.
+
+    From a node, a byte leads to `base[node] + byte` if that has the node as its `parent`. `longest` is the longest
+    label that a node's bytes begin with, and `shorter` the next shorter one that a label begins with.
+    """
+
+    base: np.ndarray
+    parent: np.ndarray
+    longest: np.ndarray
+    shorter: np.ndarray
+    length: np.ndarray
+
+    @classmethod
+    def of(cls, columns: Mapping[bytes, int]) -> Self:
+        beginnings = sorted(sorted({label[:end] for label in columns for end in range(1, len(label) + 1)}), key=len)
+        nodes, base, parent, longest = {b"": 0}, {}, [-1], [_NO_LABEL]
+        for stem, group in groupby(beginnings, lambda beginning: beginning[:-1]):
+            node, children = nodes[stem], list(group)
+            base[node], room = len(parent) - children[0][-1], children[-1][-1] - children[0][-1] + 1
+            parent += [-1] * room
+            longest += [_NO_LABEL] * room
+            for child in children:
+                slot = nodes[child] = base[node] + child[-1]
+                parent[slot], longest[slot] = node, columns.get(child, longest[node])
+        shorter, length = np.zeros((2, max(columns.values()) + 1), np.int64)
+        shorter[list(columns.values())] = [longest[nodes[label[:-1]]] for label in columns]
+        length[list(columns.values())] = list(map(len, columns))
+        bases = [base.get(node, 0) for node in range(len(parent))]
+        parent += [-1] * _END_OF_WORD
+        return cls(np.array(bases), np.array(parent, np.int32), np.array(longest, np.int32), shorter, length)
+
+    def longest_at(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The longest label that the data has at each of the places."""
+        deepest, going = np.zeros(len(places), np.int64), np.arange(len(places))
+        nodes = deepest.copy()
+        while len(going):
+            children = self.base.take(nodes) + data.take(places)
+            onward = np.flatnonzero(self.parent.take(children) == nodes)
+            going, nodes, places = going.take(onward), children.take(onward), places.take(onward) + 1
+            deepest[going] = nodes
+        return self.longest.take(deepest).astype(np.int64)
+
 
 @dataclass(frozen=True)
 class MergeAutomaton:
-    """A state is the sorted borders of the intervals of columns for which it has no arc.
+    """The transition table, and the token `ids` by column.
 
-    `arcs` has the id, column and target of each label, and None for what only begins a label.
+    The state after the label in some column has its row begin at cell `rows[column]`; the last entry is for the
+    initial state. `gaps` are the sorted borders of the intervals of cells that hold no arc.
     """
 
-    arcs: dict[bytes, tuple[int, int, array] | None]
+    labels: Labels
+    rows: np.ndarray
+    gaps: np.ndarray
+    ids: np.ndarray
 
     @classmethod
     def compile(cls, ids: Mapping[bytes, int], merges: Sequence[Merge]) -> Self:
-        """Apply one gadget for each merge, in order of rank."""
-        columns, gaps = _lay_out(merges)
-        targets = {bytes([byte]): array("H" if len(columns) < 1 << 16 else "I") for byte in range(256)}
-        for (left, right), gap in zip(merges, gaps):
-            targets[left + right] = targets[right]
-            targets[left] = _without(targets[left], *gap)
-        arcs = dict.fromkeys(label[:end] for label in targets for end in range(1, len(label)))
-        return cls(arcs | {label: (ids[label], columns[label], target) for label, target in targets.items()})
-
-    def encode(self, word: bytes) -> list[int]:
-        """The ids along the one path whose labels spell `word`.
-
-        The longest label is tried first, and shorter ones after a dead end. Just one path leads to
-        each place in the word, so none is visited twice and the time is linear.
-        """
-        arcs, size = self.arcs, len(word)
-        path: list[int] = []
-        untried = []
-        place, state = 0, ()
-        while place < size:
-            for end in range(place + 1, size + 1):
-                arc = arcs.get(word[place:end], False)
-                if arc is False:
-                    break
-                if arc and not bisect_right(state, arc[1]) & 1:
-                    untried.append((len(path), end, arc))
-            depth, place, (token, _, state) = untried.pop()
-            path[depth:] = (token,)
-        return path
+        """Apply one gadget for each merge, in order of rank. Meanwhile a state is the borders of its own gaps."""
+        columns, removed = _lay_out(merges)
+        targets = dict.fromkeys((bytes([byte]) for byte in range(256)), array("q"))
+        for (left, right), interval in zip(merges, removed):
+            if left in targets and right in targets and bisect_right(targets[left], columns[right]) % 2 == 0:
+                targets[left + right] = targets[right]
+                targets[left] = _without(targets[left], *interval)
+        row_of, rows = {b"": 0}, np.zeros(len(columns) + 1, np.int64)
+        for label, state in targets.items():
+            rows[columns[label]] = row_of.setdefault(state.tobytes(), len(row_of) * len(rows))
+        gaps = np.concatenate([np.frombuffer(state, np.int64) + row for state, row in row_of.items()])
+        by_column = np.array([ids[label] for label in sorted(columns, key=columns.get)], np.int32)
+        return cls(Labels.of({label: columns[label] for label in targets}), rows, gaps, by_column)
+
+    def encode(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the words, none of which may be empty, and where each word's begin."""
+        data = np.insert(words.data.astype(np.int16), words.offsets[1:], _END_OF_WORD)
+        borders = words.offsets + np.arange(len(words.offsets))
+        starts, is_long = borders[:-1], np.diff(words.offsets) > _WALKS_ALONE
+        # For each place that a path has come to, the label by which it did.
+        arrived = np.full(len(data), _NO_LABEL, np.int32)
+        arrived[starts] = len(self.rows) - 1
+        for together in np.array_split(starts[~is_long], 1 + len(starts) // 50_000):
+            self._walk_together(data, together, arrived)
+        for start in starts[is_long].tolist():
+            self._walk_alone(data.data, start, arrived.data)
+        arrived[starts] = _NO_LABEL
+        ends = np.flatnonzero(arrived != _NO_LABEL)
+        return self.ids[arrived[ends]], np.searchsorted(ends, borders)
+
+    def _walk_together(self, data: np.ndarray, places: np.ndarray, arrived: np.ndarray) -> None:
+        labels = self.labels
+        tried = labels.longest_at(data, places)
+        while len(places):
+            cells = self.rows.take(arrived.take(places)) + tried
+            passing = np.flatnonzero(np.searchsorted(self.gaps, cells, side="right") & 1 == 0)
+            taken, tried = tried.take(passing), labels.shorter.take(tried)
+            places[passing] = reached = places.take(passing) + labels.length.take(taken)
+            arrived[reached], tried[passing] = taken, labels.longest_at(data, reached)
+            going = np.flatnonzero(data.take(places) != _END_OF_WORD)
+            places, tried = places.take(going), tried.take(going)
+            while len(stuck := np.flatnonzero(tried == _NO_LABEL)):
+                undone, arrived[places[stuck]] = arrived[places[stuck]], _NO_LABEL
+                places[stuck], tried[stuck] = places[stuck] - labels.length[undone], labels.shorter[undone]
+
+    def _walk_alone(self, data: memoryview, place: int, arrived: memoryview) -> None:
+        base, parent, longest, shorter, length = (table.data for table in vars(self.labels).values())
+        rows, gaps = self.rows.data, self.gaps.data
+        while data[place] != _END_OF_WORD:
+            node, ahead = 0, place
+            while parent[child := base[node] + data[ahead]] == node:
+                node, ahead = child, ahead + 1
+            tried = longest[node]
+            while tried == _NO_LABEL or bisect_right(gaps, rows[arrived[place]] + tried) % 2:
+                if tried == _NO_LABEL:
+                    tried, arrived[place] = arrived[place], _NO_LABEL
+                    place -= length[tried]
+                tried = shorter[tried]
+            place += length[tried]
+            arrived[place] = tried
 
 
 def _lay_out(merges: Sequence[Merge]) -> tuple[dict[bytes, int], list[tuple[int, int]]]:
@@ -75,19 +169,19 @@ def _lay_out(merges: Sequence[Merge]) -> tuple[dict[bytes, int], list[tuple[int,
         widths[left + right] = 1
     for left, right in reversed(merges):
         widths[left] += widths[left + right]
-    columns, ends, gaps, used = {}, {}, [], 0
+    columns, ends, removed, used = {}, {}, [], 0
     for label in list(widths)[:256]:
         columns[label] = used
         used = ends[label] = used + widths[label]
     for left, right in merges:
-        gaps.append((columns[right], ends[right]))
+        removed.append((columns[right], ends[right]))
         ends[left + right] = ends[left]
         ends[left] = columns[left + right] = ends[left] - widths[left + right]
-    return columns, gaps
+    return columns, removed
 
 
 def _without(state: array, start: int, end: int) -> array:
     """A copy of the state that also lacks the columns from `start` up to `end`."""
     first, last = bisect_left(state, start), bisect_right(state, end)
     borders = [border for border, index in ((start, first), (end, last)) if index % 2 == 0]
-    return state[:first] + array(state.typecode, borders) + state[last:]
+    return state[:first] + array("q", borders) + state[last:]
