@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 from rackwatch.llm.arrays import GOLDEN, Texts, gram_hashes, scramble, unroll
 
-_NO_DART = np.iinfo(np.uint64).max
+_NO_DART = 2**64 - 1
 # How many darts a square gets, by the top 16 bits of its hash: a Poisson distribution of mean one.
 _DARTS_IN_SQUARE = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
@@ -43,7 +43,10 @@ class Shingles:
         grams, found = gram_hashes(hashes, length), []
         for start, end in pairwise(words.offsets.tolist()):
             missing = length - (end - start)
-            own = gram_hashes(np.pad(hashes[start:end], (0, missing)), length) if missing > 0 else grams[start : end - length + 1]
+            if missing > 0:
+                own = gram_hashes(np.pad(hashes[start:end], (0, missing)), length)
+            else:
+                own = grams[start : end - length + 1]
             found.append(np.unique(own, return_counts=True))
         different, counts = zip(*found)
         owner = np.repeat(np.arange(len(texts)), list(map(len, different)))
@@ -62,7 +65,7 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
     owner, covered = shingles.owner[shingle], shingles.weights[shingle] - column
     seeds = scramble(shingles.hashes[shingle] + column.view(np.uint64) * GOLDEN)
     totals, fractional = shingles.sum_by_text(shingles.weights), (covered < 1).any()
-    earliest = np.full((shingles.count, size), _NO_DART)
+    earliest = np.full((shingles.count, size), _NO_DART, np.uint64)
     thrown, wanted = np.zeros(shingles.count, np.int64), size * (math.log(size) + 1)
     while (unfinished := (earliest == _NO_DART).any(axis=1)).any():
         rows = np.ceil(wanted / totals).astype(np.int64) * unfinished

@@ -25,7 +25,7 @@ from rackwatch.functions.sql import named
 from rackwatch.llm.arrays import list_column
 from rackwatch.llm.columns import TEXT, text_function
 from rackwatch.llm.dart_minhash import Shingles, band_keys, signatures, spanning_links
-from rackwatch.scaling.components import connected_components, with_leaders
+from rackwatch.llm.link_classes import link_classes
 from rackwatch.scaling.skew import join_lookup
 from rackwatch.storage import pin
 
@@ -62,10 +62,7 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     words, so null and empty texts form one class. Rows that share an id are one document, which each of
     its texts can link. Rows without an id take no part and have no class.
     """
-    classes = _linked_documents(docs, likeness)
-    return join_lookup(docs.select("doc_id"), classes, ["doc_id"], "left").selectExpr(
-        "doc_id", "coalesce(class_id, doc_id) AS class_id"
-    )
+    return _classified(docs.select("doc_id"), _linked_documents(docs, likeness))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -93,8 +90,8 @@ def _linked_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
     least_load = None
     for attempt in count():
         links = links.unionByName(_links_within(_anchor_tiles(members, attempt), suspects, likeness))
-        classes = connected_components(links)
-        members = pin(with_leaders(members.withColumn("class_id", F.col("doc_id")), "class_id", classes))
+        classes = link_classes(links)
+        members = pin(_classified(members.drop("class_id"), classes))
         buckets = _unsettled(members)
         if attempt == 0 and _crowded_load(buckets):
             members = _without_loners(members, buckets, suspects, likeness)
@@ -104,10 +101,12 @@ def _linked_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
             break
         least_load, members = load, pin(join_lookup(members, buckets, ["bucket"], "left_semi"))
     last_links = _links_within(_bucket_tiles(members, buckets), suspects, likeness)
-    if not last_links.isEmpty():
-        classes = connected_components(last_links.union(classes.select("leader", "node")))
-    least = pin(classes.groupBy("leader").agg(F.min("node").alias("class_id")))
-    return join_lookup(classes, least, ["leader"]).selectExpr("node AS doc_id", "class_id")
+    return classes if last_links.isEmpty() else link_classes(last_links.union(classes))
+
+
+def _classified(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add `class_id`. A document without links is a class of its own."""
+    return join_lookup(rows, classes, ["doc_id"], "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -182,13 +181,14 @@ def _without_loners(members: DataFrame, buckets: DataFrame, suspects: DataFrame,
     crowded = _crowded(buckets).select("bucket")
     in_crowds = join_lookup(members, crowded, ["bucket"], "left_semi")
     texts = suspects.join(in_crowds.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = texts.withColumn("text_key", F.xxhash64("text"))
     entries = F.inline(text_function(listed, "array<struct<shingle: long, share: double>>")("text"))
-    shingles = texts.select("doc_id", F.xxhash64("text").alias("text_key"), entries)
+    shingles = texts.select("doc_id", "text_key", entries)
     held = named(holders="count(*)", doc_id="min(doc_id)", text_key="min(text_key)", share="min(share)")
     own = shingles.groupBy("shingle").agg(*held).where("holders = 1")
     apart = own.groupBy("doc_id", "text_key").agg(F.sum("share").alias("share"))
     apart = apart.where(F.col("share") > 1 - likeness.threshold + 1e-9)
-    others = texts.select("doc_id", F.xxhash64("text").alias("text_key")).join(apart, ["doc_id", "text_key"], "left_anti")
+    others = texts.select("doc_id", "text_key").join(apart, ["doc_id", "text_key"], "left_anti")
     staying = in_crowds.join(others.select("doc_id"), "doc_id", "left_semi")
     return pin(join_lookup(members, crowded, ["bucket"], "left_anti").unionByName(staying))
 

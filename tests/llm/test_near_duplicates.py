@@ -1,6 +1,7 @@
 """Signatures against exact similarities, and classes against comparing every pair."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,9 @@ import pytest
 
 from rackwatch.llm import near_duplicates
 from rackwatch.llm.dart_minhash import Shingles, signatures, spanning_links
+from rackwatch.llm.link_classes import link_classes
 from rackwatch.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
+from tests.builders import frame
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, numbered, prose, tuples
 
@@ -38,6 +41,14 @@ def test_the_threshold_itself_is_enough():
     assert spanning_links(Likeness().shingles(texts), np.arange(4), 0.8) == [(0, 1)]
 
 
+def test_long_chains_and_large_stars_become_classes_across_many_parts(spark):
+    chain = random.Random(0).sample(range(-200, 200), 400)
+    links = [*pairwise(chain), *((3000, n) for n in range(1000, 3000)), (2**63 - 1, 5000), (6000, 6000), (3000, 1000)]
+    expected = dict.fromkeys(chain, -200) | dict.fromkeys(range(1000, 3001), 1000)
+    expected |= {5000: 5000, 2**63 - 1: 5000, 6000: 6000}
+    assert sorted(tuples(link_classes(frame(spark, links, "a long, b long"), 100))) == sorted(expected.items())
+
+
 def test_classes_are_those_of_comparing_every_pair(spark):
     chain = [edited(prose(7, 200), *range(10, 10 * step, 10)) for step in range(1, 20, 2)]
     texts = [*ODD_TEXTS, *family(1, 40), *family(2, 5), *chain, prose(3, 90), prose(3, 90).upper(), "ONE", "one two"]
