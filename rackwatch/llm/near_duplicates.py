@@ -33,6 +33,8 @@ from rackwatch.storage import pin
 _ROW_BYTES = 4096
 # A bucket is crowded if more blocks than this lie outside its largest class.
 _CROWDED_BLOCKS = 8
+# A text that is wanted in very many tiles gets there by way of several relays, each of which serves this many.
+_TILES_PER_RELAY = 256
 
 
 @dataclass(frozen=True)
@@ -139,10 +141,10 @@ def _anchor_tiles(members: DataFrame, attempt: int) -> DataFrame:
     grouped = pin(anchored.groupBy("doc_id", "class_id").agg(*first, *named(fills="max(fills)")))
     groups = pin(grouped.groupBy("anchor").agg(*named(blocks="ceil(sum(fills))")))
     followers = join_lookup(grouped, groups, ["anchor"]).where("doc_id != anchor")
-    leaders = groups.selectExpr("anchor", "explode(sequence(0L, blocks - 1)) AS block")
-    return followers.selectExpr("xxhash64(anchor, pmod(xxhash64(doc_id), blocks)) AS tile", "doc_id", "class_id").union(
-        leaders.selectExpr("xxhash64(anchor, block)", "anchor", "anchor")
-    )
+    followers = followers.selectExpr("doc_id", "class_id", "xxhash64(anchor, pmod(xxhash64(doc_id), blocks)) AS tile")
+    blocks = groups.selectExpr("anchor", "explode(sequence(0L, blocks - 1)) AS block")
+    leaders = blocks.selectExpr("anchor", "anchor", "xxhash64(anchor, block)", f"block div {_TILES_PER_RELAY}")
+    return followers.withColumn("relay", F.lit(0)).union(leaders)
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -199,7 +201,8 @@ def _bucket_tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
     partner = "explode(sequence(0L, outside + if(class_id = largest, 0, inside) - 1))"
     placed = join_lookup(members, buckets, ["bucket"]).select("*", *named(block=block, partner=partner))
     tile = "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile"
-    return placed.where("block != partner").selectExpr(tile, "doc_id", "class_id")
+    relay = f"partner div {_TILES_PER_RELAY} AS relay"
+    return placed.where("block != partner").selectExpr("doc_id", "class_id", tile, relay)
 
 
 def _links_within(tiles: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
@@ -210,4 +213,7 @@ def _links_within(tiles: DataFrame, suspects: DataFrame, likeness: Likeness) ->
         links = spanning_links(shingles, tile["class_id"].to_numpy(), likeness.threshold)
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), names=["a", "b"])
 
-    return pin(tiles.join(suspects, "doc_id").groupBy("tile").applyInArrow(link, "a long, b long"))
+    relayed = pin(tiles.where("relay > 0").groupBy("doc_id").agg(F.max("relay").alias("relays")))
+    relays = "explode(sequence(0L, coalesce(relays, 0))) AS relay"
+    texts = join_lookup(suspects, relayed, ["doc_id"], "left").selectExpr("doc_id", "text", relays)
+    return pin(tiles.join(texts, ["doc_id", "relay"]).groupBy("tile").applyInArrow(link, "a long, b long"))

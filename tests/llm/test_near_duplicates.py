@@ -49,7 +49,8 @@ def test_long_chains_and_large_stars_become_classes_across_many_parts(spark):
     assert sorted(tuples(link_classes(frame(spark, links, "a long, b long"), 100))) == sorted(expected.items())
 
 
-def test_classes_are_those_of_comparing_every_pair(spark):
+def test_classes_are_those_of_comparing_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_TILES_PER_RELAY", 2)
     chain = [edited(prose(7, 200), *range(10, 10 * step, 10)) for step in range(1, 20, 2)]
     texts = [*ODD_TEXTS, *family(1, 40), *family(2, 5), *chain, prose(3, 90), prose(3, 90).upper(), "ONE", "one two"]
     texts += [prose(4, 60)] * 30
