@@ -29,9 +29,10 @@ from rackwatch.llm.columns import TEXT, map_slices
 from rackwatch.scaling.skew import join_lookup
 from rackwatch.storage import pin
 
-# Where a stretch lies: `windows` windows, of which the `first` starts at that word. The hash `text_key`
-# tells apart different texts under one id.
-_PLACE = ("doc_id", "text_key", "first", "windows")
+# The hash `text_key` tells apart different texts under one id.
+_TEXT_KEY = ["doc_id", "text_key"]
+# Where a stretch lies: so many `windows`, of which the `first` starts at that word.
+_PLACE = (*_TEXT_KEY, "first", "windows")
 _PLACE_SCHEMA = "doc_id long, text_key long, first long, windows long"
 
 
@@ -100,13 +101,20 @@ def _shared_stretches(texts: DataFrame, windowing: Windowing) -> DataFrame:
 
     schema = f"{_PLACE_SCHEMA}, minimiser long, digest binary"
     stretches = pin(map_slices(texts.where("doc_id IS NOT NULL"), describe, schema))
-    shared = stretches.groupBy("minimiser").agg(*named(several="min(doc_id) < max(doc_id)")).where("several")
-    return pin(join_lookup(stretches, pin(shared.select("minimiser")), ["minimiser"], "left_semi").distinct())
+    shared = _in_several_documents(stretches, "minimiser").select("minimiser")
+    return pin(join_lookup(stretches, shared, ["minimiser"], "left_semi").distinct())
 
 
 def _with_earliest(places: DataFrame) -> DataFrame:
     """Add the `earliest` document that has the same `digest`."""
-    return join_lookup(places, pin(places.groupBy("digest").agg(F.min("doc_id").alias("earliest"))), ["digest"])
+    marked = join_lookup(places, _in_several_documents(places, "digest"), ["digest"], "left")
+    return marked.withColumn("earliest", F.coalesce("earliest", "doc_id"))
+
+
+def _in_several_documents(places: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that several documents have, each with the `earliest` of these."""
+    extremes = places.groupBy(key).agg(*named(earliest="min(doc_id)", latest="max(doc_id)"))
+    return pin(extremes.where("earliest < latest").drop("latest"))
 
 
 def _packed(texts: DataFrame, stretches: DataFrame, windowing: Windowing) -> DataFrame:
@@ -114,16 +122,18 @@ def _packed(texts: DataFrame, stretches: DataFrame, windowing: Windowing) -> Dat
 
     def pack(rows: pa.RecordBatch) -> dict:
         words = Texts.of(rows["text"]).words()
-        text, wanted = _entries(rows["wanted"])
+        text, entries = _entries(rows["wanted"])
+        wanted = pa.RecordBatch.from_struct_array(entries)
         first, windows = wanted["first"].to_numpy(), wanted["windows"].to_numpy()
         spelled = _spelled(words, words.offsets[text] + first, windows + windowing.window_words - 1)
         passed_on = {"minimiser": wanted["minimiser"], "crowded": wanted["crowded"]}
         return _places(rows, text, first, windows) | passed_on | {"text": pa.array(spelled, pa.string())}
 
     entry = F.struct("first", "windows", "minimiser", "crowded")
-    wanted = pin(stretches.groupBy("doc_id", "text_key").agg(F.collect_list(entry).alias("wanted")))
+    wanted = pin(stretches.groupBy(_TEXT_KEY).agg(F.collect_list(entry).alias("wanted")))
     schema = f"{_PLACE_SCHEMA}, minimiser long, crowded boolean, text string"
-    return map_slices(join_lookup(texts, wanted, ["doc_id", "text_key"]), pack, schema).distinct()
+    holders = join_lookup(texts, wanted.select(_TEXT_KEY), _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY)
+    return map_slices(holders.join(wanted, _TEXT_KEY), pack, schema)
 
 
 def _repeats_in_buckets(packed: DataFrame, windowing: Windowing) -> DataFrame:
@@ -175,11 +185,11 @@ def _single_windows(packed: DataFrame, windowing: Windowing) -> DataFrame:
 def _without(texts: DataFrame, repeats: DataFrame, windowing: Windowing) -> DataFrame:
     def remove(rows: pa.RecordBatch) -> dict:
         words = Texts.of(rows["text"]).words()
-        text, found = _entries(rows["repeats"])
-        starts = words.offsets[text] + found["first"].to_numpy()
-        ends = starts + found["windows"].to_numpy() + windowing.window_words - 1
-        places = len(words.starts) + 1
-        kept = np.cumsum(np.bincount(starts, minlength=places) - np.bincount(ends, minlength=places))[:-1] == 0
+        covering = np.zeros(len(words.starts) + 1, np.int64)
+        for name, reach, change in (("starts", 0, 1), ("stops", windowing.window_words - 1, -1)):
+            text, windows = _entries(rows[name])
+            np.add.at(covering, words.offsets[text] + windows.to_numpy() + reach, change)
+        kept = np.cumsum(covering[:-1]) == 0
         offsets = offsets_of(kept)[words.offsets]
         return {
             "doc_id": rows["doc_id"],
@@ -188,8 +198,11 @@ def _without(texts: DataFrame, repeats: DataFrame, windowing: Windowing) -> Data
             "kept_text": pc.binary_join(list_column(offsets, words.column().filter(kept)), " "),
         }
 
-    by_text = repeats.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "windows")).alias("repeats"))
-    marked = join_lookup(texts, pin(by_text), ["doc_id", "text_key"], "left")
+    # Runs of windows that follow on each other become one.
+    runs = named(starts="collect_list(first)", stops="collect_list(first + windows)")
+    joined = named(starts="array_except(starts, stops)", stops="array_except(stops, starts)")
+    by_text = repeats.groupBy(_TEXT_KEY).agg(*runs).select(*_TEXT_KEY, *joined)
+    marked = join_lookup(texts, pin(by_text), _TEXT_KEY, "left")
     return map_slices(marked, remove, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
@@ -197,10 +210,10 @@ def _places(rows: pa.RecordBatch, row: np.ndarray, first: np.ndarray, windows: n
     return dict(zip(_PLACE, (rows["doc_id"].take(row), rows["text_key"].take(row), first, windows)))
 
 
-def _entries(lists: pa.ListArray) -> tuple[np.ndarray, pa.RecordBatch]:
-    """For lists of structs, the row of each struct, and the structs. A null list has none."""
+def _entries(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """The row of each entry of the lists, and the entries. A null list has none."""
     row, _ = unroll(pc.list_value_length(lists).fill_null(0).to_numpy())
-    return row, pa.RecordBatch.from_struct_array(lists.flatten())
+    return row, lists.flatten()
 
 
 def _spelled(words: Words, firsts: np.ndarray, lengths: np.ndarray | int) -> list[bytes]:
