@@ -9,11 +9,12 @@ Three things keep the shuffle small and the buckets even:
 
 - A stretch stays home if its minimiser occurs in one document only, as most do.
 - Of stretches with the same 128-bit digest only the earliest document's travels; the others are repeats.
-- A bucket that is still crowded is split into single windows, which meet by their digests.
+- A bucket that is still crowded is split at random. The earliest of each window in each part then meet by digest.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -59,17 +60,14 @@ def remove_repeated_passages(docs: DataFrame, windowing: Windowing = Windowing()
     """
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "xxhash64(text) AS text_key", f"{TEXT} AS text")
     stretches = pin(_with_earliest(_shared_stretches(texts, windowing)))
-    originals = stretches.where("doc_id = earliest")
-    crowded = originals.groupBy("minimiser").count().where(F.col("count") > windowing.bucket_stretches)
-    flagged = join_lookup(originals, pin(crowded.selectExpr("minimiser", "true AS crowded")), ["minimiser"], "left")
-    packed = pin(_packed(texts, flagged.fillna({"crowded": False}), windowing))
-    single_windows = _with_earliest(pin(_single_windows(packed.where("crowded"), windowing)))
+    packed = _packed(texts, _with_buckets(stretches.where("doc_id = earliest"), windowing), windowing)
+    counted = pin(_count_in_buckets(packed, windowing))
     repeats = (
-        _repeats_in_buckets(packed.where("NOT crowded").drop("crowded"), windowing)
-        .union(stretches.where("doc_id > earliest").select(*_PLACE))
-        .union(single_windows.where("doc_id > earliest").select(*_PLACE))
+        stretches.where("doc_id > earliest"),
+        counted.where("digest IS NULL"),
+        _with_earliest(counted.where("digest IS NOT NULL")).where("doc_id > earliest"),
     )
-    return _without(texts, repeats, windowing)
+    return _without(texts, reduce(DataFrame.union, (part.select(*_PLACE) for part in repeats)), windowing)
 
 
 def cut_stretches(words: Words, windowing: Windowing) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,6 +115,14 @@ def _in_several_documents(places: DataFrame, key: str) -> DataFrame:
     return pin(extremes.where("earliest < latest").drop("latest"))
 
 
+def _with_buckets(stretches: DataFrame, windowing: Windowing) -> DataFrame:
+    """Add the `bucket` of the minimiser or, where that would be `crowded`, of one of its parts."""
+    sizes = stretches.groupBy("minimiser").agg(*named(parts=f"ceil(count(*) / {windowing.bucket_stretches})"))
+    marked = join_lookup(stretches, pin(sizes.where("parts > 1")), ["minimiser"], "left")
+    bucket = "xxhash64(minimiser, pmod(xxhash64(doc_id, first), parts))"
+    return marked.select(*_PLACE, *named(bucket=bucket, crowded="parts IS NOT NULL"))
+
+
 def _packed(texts: DataFrame, stretches: DataFrame, windowing: Windowing) -> DataFrame:
     """Fetch the words of the stretches, each as one `text`."""
 
@@ -126,44 +132,60 @@ def _packed(texts: DataFrame, stretches: DataFrame, windowing: Windowing) -> Dat
         wanted = pa.RecordBatch.from_struct_array(entries)
         first, windows = wanted["first"].to_numpy(), wanted["windows"].to_numpy()
         spelled = _spelled(words, words.offsets[text] + first, windows + windowing.window_words - 1)
-        passed_on = {"minimiser": wanted["minimiser"], "crowded": wanted["crowded"]}
+        passed_on = {"bucket": wanted["bucket"], "crowded": wanted["crowded"]}
         return _places(rows, text, first, windows) | passed_on | {"text": pa.array(spelled, pa.string())}
 
-    entry = F.struct("first", "windows", "minimiser", "crowded")
+    entry = F.struct("first", "windows", "bucket", "crowded")
     wanted = pin(stretches.groupBy(_TEXT_KEY).agg(F.collect_list(entry).alias("wanted")))
-    schema = f"{_PLACE_SCHEMA}, minimiser long, crowded boolean, text string"
+    schema = f"{_PLACE_SCHEMA}, bucket long, crowded boolean, text string"
     holders = join_lookup(texts, wanted.select(_TEXT_KEY), _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY)
     return map_slices(holders.join(wanted, _TEXT_KEY), pack, schema)
 
 
-def _repeats_in_buckets(packed: DataFrame, windowing: Windowing) -> DataFrame:
-    """Send the stretches to their buckets, and find there the windows that an earlier document has."""
+def _count_in_buckets(packed: DataFrame, windowing: Windowing) -> DataFrame:
+    """Send the stretches to their buckets, and find there the runs of windows that an earlier document has.
+
+    The other windows of a crowded bucket may yet occur in another of its parts, so they follow with their `digest`.
+    """
 
-    def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_buckets(batches):
             words = Texts.of(rows["text"]).words()
             stretch, place = unroll(rows["windows"].to_numpy())
-            codes = words.column().dictionary_encode().indices.to_numpy()
-            windows = sliding_window_view(codes, windowing.window_words)[words.offsets[stretch] + place]
-            _, kind = np.unique(windows.view(f"V{windows[0].nbytes}").ravel(), return_inverse=True)
-            doc_ids, earliest = rows["doc_id"].to_numpy()[stretch], np.full(len(kind), np.iinfo(np.int64).max)
-            np.minimum.at(earliest, kind, doc_ids)
-            repeated = doc_ids > earliest[kind]
+            starts, first = words.offsets[stretch] + place, rows["first"].to_numpy()[stretch] + place
+            repeated = _follow_an_earlier(words, starts, rows["doc_id"].to_numpy()[stretch], windowing)
+
             changes = np.flatnonzero((place == 0) | (repeated != np.roll(repeated, 1)))
-            lengths, firsts = np.diff(changes, append=len(place))[repeated[changes]], changes[repeated[changes]]
-            first = rows["first"].to_numpy()[stretch[firsts]] + place[firsts]
-            yield pa.record_batch(_places(rows, stretch[firsts], first, lengths))
+            lengths, runs = np.diff(changes, append=len(place))[repeated[changes]], changes[repeated[changes]]
+            no_digests = {"digest": pa.nulls(len(runs), pa.binary())}
+            yield pa.record_batch(_places(rows, stretch[runs], first[runs], lengths) | no_digests)
+
+            unsure = np.flatnonzero(~repeated & rows["crowded"].to_numpy(zero_copy_only=False)[stretch])
+            if len(unsure):
+                digests = {"digest": _digests(words, starts[unsure], windowing.window_words)}
+                yield pa.record_batch(_places(rows, stretch[unsure], first[unsure], np.ones_like(unsure)) | digests)
 
-    return packed.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(count_buckets, _PLACE_SCHEMA)
+    in_buckets = packed.repartition("bucket").sortWithinPartitions("bucket")
+    return in_buckets.mapInArrow(count, f"{_PLACE_SCHEMA}, digest binary")
+
+
+def _follow_an_earlier(words: Words, starts: np.ndarray, doc_ids: np.ndarray, windowing: Windowing) -> np.ndarray:
+    """Sort the windows by their words, and tell for each whether an equal one has a smaller id."""
+    codes = words.column().dictionary_encode().indices.to_numpy()
+    windows = sliding_window_view(codes, windowing.window_words)[starts]
+    _, kind = np.unique(windows.view(f"V{windows[0].nbytes}").ravel(), return_inverse=True)
+    earliest = np.full(len(kind), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, kind, doc_ids)
+    return doc_ids > earliest[kind]
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by minimiser into slices that divide no bucket."""
+    """Regroup rows that are sorted by bucket into slices that divide none."""
     held = []
     for batch in batches:
         rows = pa.concat_batches([*held, batch])
-        minimisers = rows["minimiser"].to_numpy()
-        starts = np.flatnonzero(np.append(True, minimisers[1:] != minimisers[:-1]))
+        keys = rows["bucket"].to_numpy()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         sizes = np.add.reduceat(pc.binary_length(rows["text"]).to_numpy(), starts, dtype=np.int64)
         *full, last = slices(sizes)
         yield from (rows[starts[buckets.start] : starts[buckets.stop]] for buckets in full)
@@ -171,17 +193,6 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from held
 
 
-def _single_windows(packed: DataFrame, windowing: Windowing) -> DataFrame:
-    def split(rows: pa.RecordBatch) -> dict:
-        words = Texts.of(rows["text"]).words()
-        stretch, place = unroll(rows["windows"].to_numpy())
-        digests = _digests(words, words.offsets[stretch] + place, windowing.window_words)
-        first = rows["first"].to_numpy()[stretch] + place
-        return _places(rows, stretch, first, np.ones_like(first)) | {"digest": digests}
-
-    return map_slices(packed, split, f"{_PLACE_SCHEMA}, digest binary")
-
-
 def _without(texts: DataFrame, repeats: DataFrame, windowing: Windowing) -> DataFrame:
     def remove(rows: pa.RecordBatch) -> dict:
         words = Texts.of(rows["text"]).words()
