@@ -5,7 +5,7 @@ merges. Symbols form a linked list, and a heap hands out the adjacent pair of lo
 """
 
 from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from typing import Self
 
 import numpy as np
@@ -20,6 +20,9 @@ from rackwatch.llm.columns import TEXT, text_function
 
 # How SentencePiece writes a blank. It cannot tell the two apart, so here both are a blank.
 _BLANK = "▁"
+# Ranks are multiples of this, which leaves room for a place in the text.
+_PLACES = 1 << 32
+_NO_PIECE = 1 << 59
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
@@ -43,9 +46,10 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Pieces:
-    """The rank of each piece, and for any two bytes whether some token can hold them side by side."""
+    """Each piece's rank, the `characters` that are pieces, and which two bytes a token can hold side by side."""
 
     ranks: dict[str, int]
+    characters: frozenset[str]
     joinable: np.ndarray
 
     @classmethod
@@ -65,7 +69,7 @@ class Pieces:
         joinable = np.zeros((256, 256), bool)
         joinable[spelled.data[inner - 1], spelled.data[inner]] = True
         joinable[:, 0x80:0xC0] = True
-        return cls(dict(zip(pieces, ranks.tolist())), joinable)
+        return cls(dict(zip(pieces, (ranks * _PLACES).tolist())), frozenset("".join(pieces)), joinable)
 
     def borders(self, texts: Texts) -> np.ndarray:
         """The places that no merge can reach across. The stretches between them are short and recur."""
@@ -75,24 +79,33 @@ class Pieces:
         return np.flatnonzero(border)
 
     def count(self, text: str) -> int:
-        """Merge pairs by rank, and from the left among equals. A symbol goes by the place where it starts."""
+        """Merge pairs by rank, and from the left among equals.
+
+        A symbol goes by the place where it starts, and its pair with the next by a key: the pair's rank plus that
+        place. An entry of the heap is out of date if it is no longer its symbol's key.
+        """
         rank_of, size = self.ranks.get, len(text)
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
-        pairs = [(rank, n, n + 1, n + 2) for n in range(size - 1) if (rank := rank_of(text[n : n + 2])) is not None]
-        heapify(pairs)
-        merges = 0
-        while pairs:
-            _, left, right, end = heappop(pairs)
-            if following[left] != right or following[right] != end:
+        following, preceding = list(range(1, size + 1)), list(range(-1, size))
+        keys = [rank_of(text[place : place + 2], _NO_PIECE) + place for place in range(size - 1)] + [_NO_PIECE]
+        heap, merges = sorted(keys), 0
+        while (key := heappop(heap)) < _NO_PIECE:
+            left = key % _PLACES
+            if keys[left] != key:
                 continue
-            following[left], following[right], preceding[end] = end, -1, left
+            right = following[left]
+            end = following[left] = following[right]
+            preceding[end], keys[right], keys[left] = left, _NO_PIECE, _NO_PIECE
             merges += 1
-            if left > 0 and (rank := rank_of(text[preceding[left] : end])) is not None:
-                heappush(pairs, (rank, preceding[left], left, end))
-            if end < size and (rank := rank_of(text[left : following[end]])) is not None:
-                heappush(pairs, (rank, left, end, following[end]))
-        initial_symbols = sum(1 if character in self.ranks else len(character.encode()) for character in text)
-        return initial_symbols - merges
+            if left > 0:
+                before = preceding[left]
+                keys[before] = rank_of(text[before:end], _NO_PIECE) + before
+                heappush(heap, keys[before])
+            if end < size:
+                keys[left] = rank_of(text[left : following[end]], _NO_PIECE) + left
+                heappush(heap, keys[left])
+        if self.characters.issuperset(text):
+            return size - merges
+        return sum(1 if character in self.characters else len(character.encode()) for character in text) - merges
 
 
 def _with_leading_blank(column: pa.Array) -> Texts:
