@@ -30,17 +30,22 @@ class Chains:
     forms: np.ndarray
 
     @classmethod
-    def of(cls, forms: np.ndarray, firsts: np.ndarray) -> Self:
-        """Lay out the sequences that begin at the tokens `firsts`."""
+    def of(cls, forms: np.ndarray, firsts: np.ndarray, longest: int = 1000) -> Self:
+        """Lay out the sequences that begin at the tokens `firsts`.
+
+        After `longest` tokens a sequence goes on as a new one, whose features still reach back into the old.
+        """
+        reach = max(map(abs, CONTEXT))
+        padded = np.insert(forms, np.repeat(np.append(firsts, len(forms)), reach), -1)
+        whole, part = unroll(-(-np.diff(firsts, append=len(forms)) // longest))
+        firsts = firsts[whole] + part * longest
         lengths = np.diff(firsts, append=len(forms))
-        longest_first = np.argsort(-lengths, kind="stable")
         going_on = np.bincount(lengths, minlength=1)[:0:-1].cumsum()[::-1]
         step, rank = unroll(going_on)
-        sequence = longest_first[rank]
-        tokens, reach = firsts[sequence] + step, max(map(abs, CONTEXT))
-        padded = np.insert(forms, np.repeat(np.append(firsts, len(forms)), reach), -1)
-        own = tokens + reach * (sequence + 1)
-        return cls(offsets_of(going_on).tolist(), tokens, np.stack([padded[own + offset] for offset in CONTEXT]))
+        sequence = np.argsort(-lengths, kind="stable")[rank]
+        own = (firsts + reach * (whole + 1))[sequence] + step
+        around = np.stack([padded.take(own + offset) for offset in CONTEXT])
+        return cls(offsets_of(going_on).tolist(), firsts[sequence] + step, around)
 
     def links(self) -> list[tuple[slice, slice]]:
         """For each step but the first, the tokens before its own, and its own."""

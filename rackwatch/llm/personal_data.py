@@ -59,7 +59,8 @@ class Tagger:
         words = Texts.of(column).words()
         forms, form_of = forms_of(words.column())
         line_starts = words.line_starts()
-        labels = self.crf.decode(Chains.of(form_of, np.flatnonzero(line_starts)), _feature_rows(forms, self.features))
+        known, row_of = _feature_rows(forms, self.features)
+        labels = self.crf.decode(Chains.of(row_of[form_of], np.flatnonzero(line_starts)), known)
         after_comma = np.roll(words.texts.data[words.ends - 1] == ord(","), 1)
         borders = np.flatnonzero(np.append(line_starts | after_comma | (labels != np.roll(labels, 1)), True))
         tagged = labels[borders[:-1]] > 0
@@ -93,8 +94,9 @@ def train_tagger(
     words = Texts.of(rows["text"].combine_chunks()).words()
     forms, form_of = forms_of(words.column())
     features = {name: n for n, name in enumerate(sorted({ANY_WORD}.union(*map(features_of, forms))))}
-    chains = Chains.of(form_of, np.flatnonzero(words.line_starts()))
-    crf = Crf.fit(chains, _feature_rows(forms, features), _labels(words, spans, kinds), len(kinds))
+    known, row_of = _feature_rows(forms, features)
+    chains = Chains.of(row_of[form_of], np.flatnonzero(words.line_starts()))
+    crf = Crf.fit(chains, known, _labels(words, spans, kinds), len(kinds))
     crf.weights[CONTEXT.index(0), features[ANY_WORD], 0] += caution
     return Tagger(crf, kinds, features)
 
@@ -131,11 +133,15 @@ def _core(run: str) -> tuple[int, int] | None:
     return (start, end) if start < end else None
 
 
-def _feature_rows(forms: np.ndarray, features: dict[str, int]) -> np.ndarray:
-    rows = np.zeros((len(forms), len(features)), np.float32)
-    for row, form in zip(rows, forms):
-        row[[features[name] for name in features_of(form) if name in features]] = 1
-    return rows
+def _feature_rows(forms: np.ndarray, features: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """One row of zeros and ones for each different set of known features, and the row of each form."""
+    sets: dict[frozenset[int], int] = {}
+    known = (frozenset(features[name] for name in features_of(form) if name in features) for form in forms)
+    row_of = np.array([sets.setdefault(own, len(sets)) for own in known], np.int32)
+    rows = np.zeros((len(sets), len(features)), np.float32)
+    for row, own in zip(rows, sets):
+        row[list(own)] = 1
+    return rows, row_of
 
 
 def _labels(words: Words, spans: list[list[dict]], kinds: list[str | None]) -> np.ndarray:

@@ -29,7 +29,7 @@ SECRET_RULES = (
 )
 
 # A candidate has at least 16 characters. It ends in no full stop, which would be that of the sentence.
-_CANDIDATE = "[A-Za-z0-9+/_.-]{15,}[A-Za-z0-9+/_-]={0,2}"
+_CANDIDATE = "(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{15,}[A-Za-z0-9+/_-]={0,2}"
 _CANDIDATE_HINT = "[A-Za-z0-9+/_.-]{16}"
 # What a character costs in a string that has no known format: one out of the 95 printable ones.
 _NOISE = -math.log(95)

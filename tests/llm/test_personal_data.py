@@ -74,6 +74,7 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, tagger):
         "Grüße an Frau Ilse Wendtorf, ilse.w@post.example oder 10.1.2.3.": "Grüße an Frau [NAME], [EMAIL] oder [IP].",
         "She moved to 12 Larkspur Road, so call (555) 555-0100 now.": "She moved to [ADDRESS], so call [PHONE] now.",
         "He paid 1234567812345678 and was born on 1980-02-29.": "He paid [CARD] and was born on [BIRTH_DATE].",
+        "so " * 2998 + "Dr. Ansa Quell left": "so " * 2998 + "Dr. [NAME] left",
     }
     harmless = [*ODD_TEXTS, "The Northern Line opened in 1890. It cost $4,000 on 2020-01-01, see Version 2.0."]
     redacted = redact_personal_data(documents(spark, [*cases, *harmless]), tagger)

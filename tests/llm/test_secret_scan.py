@@ -56,6 +56,11 @@ def test_patterns_match_as_they_do_plainly(spark, formats):
     assert not any(found[: len(ODD_TEXTS)])
 
 
+def test_long_runs_that_nearly_match_take_no_quadratic_time(spark, formats):
+    texts = ["." * 500_000, "token" + " " * 500_000, "eyJ" + "xY7" * 200_000]
+    assert in_order(find_secrets(documents(spark, texts), formats), "spans") == [[], [], []]
+
+
 def test_a_format_of_ones_own_is_found_where_no_pattern_looks(spark):
     chance = random.Random(0)
     *known, unseen = [f"rw.{chance.getrandbits(60):015X}-{chance.randrange(1000):03}" for _ in range(200)]
