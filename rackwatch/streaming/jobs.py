@@ -77,12 +77,16 @@ class StreamJob:
         """Like `start`, but wait for the query's end, and meanwhile act when the input has gone idle."""
         query = self.start(every)
         last_batch, quiet_since = None, monotonic()
-        while not query.awaitTermination(check_every.total_seconds()):
-            batch = max((past["batchId"] for past in query.recentProgress if past["numInputRows"]), default=last_batch)
-            if batch != last_batch or query.status["isDataAvailable"] or query.lastProgress is None:
-                last_batch, quiet_since = batch, monotonic()
-            elif self.pending:
-                self.pending.wait(timedelta(seconds=monotonic() - quiet_since))
+        try:
+            while not query.awaitTermination(check_every.total_seconds()):
+                batch = max((past.batchId for past in query.recentProgress if past.numInputRows), default=last_batch)
+                if batch != last_batch or query.status["isDataAvailable"] or query.lastProgress is None:
+                    last_batch, quiet_since = batch, monotonic()
+                elif self.pending:
+                    # What has come since the query last looked is not known yet.
+                    self.pending.wait(timedelta(seconds=monotonic() - quiet_since) - every)
+        finally:
+            query.stop()
 
     def catch_up(self, flush: bool = True) -> "StreamJob":
         """Process all input that is there now, then stop. Without `flush`, what is held back waits for the next run."""
