@@ -16,36 +16,38 @@ from rackwatch.llm.descent import minimise
 
 # Where the tokens lie whose features count for a label.
 CONTEXT = (-2, -1, 0, 1, 2)
+# A longer sequence is cut into pieces, each with a margin of its neighbours' tokens that is far wider than any span.
+_PIECE, _MARGIN = 1000, 40
 
 
 @dataclass(frozen=True)
 class Chains:
     """Tokens in the order of steps: step `n` holds those from `steps[n]` on, the longest sequence's first.
 
-    `tokens` says where each stood before. `forms` has a row for each place in `CONTEXT`, with -1 beyond the ends.
+    `tokens` says where each stood before, and `is_margin` whether it is only repeated from another piece.
+    `forms` has a row for each place in `CONTEXT`, with -1 beyond the ends of the sequence.
     """
 
     steps: list[int]
     tokens: np.ndarray
+    is_margin: np.ndarray
     forms: np.ndarray
 
     @classmethod
-    def of(cls, forms: np.ndarray, firsts: np.ndarray, longest: int = 1000) -> Self:
-        """Lay out the sequences that begin at the tokens `firsts`.
-
-        After `longest` tokens a sequence goes on as a new one, whose features still reach back into the old.
-        """
-        reach = max(map(abs, CONTEXT))
-        padded = np.insert(forms, np.repeat(np.append(firsts, len(forms)), reach), -1)
-        whole, part = unroll(-(-np.diff(firsts, append=len(forms)) // longest))
-        firsts = firsts[whole] + part * longest
-        lengths = np.diff(firsts, append=len(forms))
+    def of(cls, forms: np.ndarray, firsts: np.ndarray) -> Self:
+        """Lay out the sequences that begin at the tokens `firsts`."""
+        borders, reach = np.append(firsts, len(forms)), max(map(abs, CONTEXT))
+        sequence, number = unroll(-(-np.diff(borders) // _PIECE))
+        cores = firsts[sequence] + number * _PIECE
+        starts = np.maximum(cores - _MARGIN, firsts[sequence])
+        lengths = np.minimum(cores + _PIECE + _MARGIN, borders[sequence + 1]) - starts
         going_on = np.bincount(lengths, minlength=1)[:0:-1].cumsum()[::-1]
         step, rank = unroll(going_on)
-        sequence = np.argsort(-lengths, kind="stable")[rank]
-        own = (firsts + reach * (whole + 1))[sequence] + step
+        piece = np.argsort(-lengths, kind="stable")[rank]
+        tokens, core = starts[piece] + step, cores[piece]
+        padded, own = np.insert(forms, np.repeat(borders, reach), -1), tokens + (reach * (sequence + 1))[piece]
         around = np.stack([padded.take(own + offset) for offset in CONTEXT])
-        return cls(offsets_of(going_on).tolist(), firsts[sequence] + step, around)
+        return cls(offsets_of(going_on).tolist(), tokens, (tokens < core) | (tokens >= core + _PIECE), around)
 
     def links(self) -> list[tuple[slice, slice]]:
         """For each step but the first, the tokens before its own, and its own."""
@@ -125,8 +127,9 @@ class Crf:
         path = best.argmax(axis=0)
         for before, own in reversed(links):
             path[before] = (best[:, before] + transitions.take(path[own], axis=1)).argmax(axis=0)
-        labels = np.empty_like(path)
-        labels[chains.tokens] = path
+        counting = np.flatnonzero(~chains.is_margin)
+        labels = np.empty_like(counting)
+        labels[chains.tokens[counting]] = path[counting]
         return labels
 
 
