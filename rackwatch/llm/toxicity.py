@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackwatch.llm.arrays import Texts, Words, list_column, offsets_of, scramble, slices, unroll
+from rackwatch.llm.arrays import Texts, Words, list_column, scramble, slices
 from rackwatch.llm.columns import TEXT, text_function, with_fields
 from rackwatch.llm.descent import descend
 from rackwatch.storage import pin
@@ -24,6 +24,8 @@ from rackwatch.storage import pin
 _BIAS = -12.0
 # A word's features are itself and its first so many bytes, which words of one stem share.
 _BEGINNINGS = (5, 6, 8)
+# Before training, the texts that have a feature are counted in this many cells, by its hash.
+_TALLIES = 1 << 22
 _PUNCTUATION = string.punctuation + "«»“”‘’¿¡…"
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _VERDICT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
@@ -98,12 +100,9 @@ def fit_noisy_or(
     texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, sparsity: float, steps: int = 150
 ) -> ToxicityModel:
     """Weights stay at or above zero: no harmless word can excuse an offending one beside it."""
-    parts = slices(pc.binary_length(texts).to_numpy())
-    sentences = Sentences.joined([(part.start, Sentences.of(Texts.of(texts[part]).words())) for part in parts])
-    features, feature, sentence = _suspect_features(sentences, toxic)
+    features, feature, sentence, text_of = _suspect_features(texts, toxic)
     suspects, sentence = np.unique(sentence, return_inverse=True)
-    text = sentences.text[suspects]
-    of_others = _hazards(np.delete(sentences.text, suspects), _BIAS, len(texts))
+    text, of_others = text_of[suspects], _hazards(np.delete(text_of, suspects), _BIAS, len(texts))
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         logits = np.bincount(sentence, weights[feature], len(suspects)) + _BIAS
@@ -115,19 +114,31 @@ def fit_noisy_or(
     return ToxicityModel(features[weights > 0], weights[weights > 0])
 
 
-def _suspect_features(sentences: "Sentences", toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _suspect_features(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
     """The features that several toxic texts have, at twice the rate of harmless ones or more.
 
-    Returns their hashes, and for each occurrence the feature's index and the sentence.
+    Returns their hashes, each occurrence's feature and sentence, and the text of every sentence.
     """
-    hashes, features_of = np.unique(_features(sentences.vocabulary), return_inverse=True)
-    sentence, _ = unroll(np.diff(sentences.offsets))
-    held, _ = np.unique(sentences.words * len(toxic) + sentences.text[sentence], return_counts=True)
-    word, text = np.divmod(held, max(len(toxic), 1))
-    bad, good = (np.bincount(features_of[word[side[text]]].ravel(), None, len(hashes)) for side in (toxic, ~toxic))
-    is_suspect = (bad >= 2) & (bad * good.sum() >= 2 * good * bad.sum())
-    place, kind = np.nonzero(is_suspect[features_of][sentences.words])
-    return hashes[is_suspect], offsets_of(is_suspect)[features_of[sentences.words[place], kind]], sentence[place]
+    parts, (good, bad) = [], np.zeros((2, _TALLIES), np.int32)
+    for rows in slices(pc.binary_length(texts).to_numpy()):
+        sentences = Sentences.of(Texts.of(texts[rows]).words())
+        hashes, text = _features(sentences.vocabulary), rows.start + sentences.text
+        held, _ = np.unique(np.repeat(text, np.diff(sentences.offsets)) << 32 | sentences.words, return_counts=True)
+        cells, is_toxic = (hashes % _TALLIES).view(np.int64)[held & 0xFFFFFFFF], toxic[held >> 32]
+        np.add.at(bad, cells[is_toxic].ravel(), np.int32(1))
+        np.add.at(good, cells[~is_toxic].ravel(), np.int32(1))
+        parts.append((sentences.words, sentences.offsets, hashes, text))
+    is_suspect = bad >= 2
+    is_suspect[is_suspect] = bad[is_suspect] * good.sum() >= 2 * good[is_suspect] * bad.sum()
+
+    found, sentences_before = [], 0
+    for words, offsets, hashes, text in parts:
+        place, kind = np.nonzero(is_suspect[hashes % _TALLIES][words])
+        sentence = sentences_before + np.searchsorted(offsets, place, side="right") - 1
+        found.append((hashes[words[place], kind], sentence, text))
+        sentences_before += len(text)
+    occurring, sentence, text_of = map(np.concatenate, zip(*found))
+    return *np.unique(occurring, return_inverse=True), sentence, text_of
 
 
 @dataclass(frozen=True)
@@ -148,18 +159,6 @@ class Sentences:
         text = np.searchsorted(words.offsets, offsets[:-1], side="right") - 1
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets, text)
 
-    @classmethod
-    def joined(cls, parts: list[tuple[int, Self]]) -> Self:
-        """Put parts together, each given with the number of its first text."""
-        merged = pa.concat_arrays([part.vocabulary for _, part in parts]).dictionary_encode()
-        renumbered = np.split(merged.indices.to_numpy(), offsets_of([len(part.vocabulary) for _, part in parts])[1:])
-        return cls(
-            merged.dictionary,
-            np.concatenate([numbers[part.words] for numbers, (_, part) in zip(renumbered, parts)], dtype=np.int64),
-            offsets_of(np.concatenate([np.diff(part.offsets) for _, part in parts])),
-            np.concatenate([first + part.text for first, part in parts]),
-        )
-
 
 def _hazards(text: np.ndarray, logits: np.ndarray | float, texts: int) -> np.ndarray:
     """For each text, minus the logarithm of the chance that the given sentences are all harmless."""
