@@ -93,6 +93,7 @@ def spanning_links(shingles: Shingles, classes: np.ndarray, threshold: float) ->
     """The fewest pairs of `classes` that connect all texts whose weighted Jaccard similarity reaches `threshold`.
 
     A search spreads from text to text and compares each only with those that it has not reached yet.
+    Each pair starts with the least of the classes that it connects.
     """
     threshold -= 1e-12
     totals = shingles.sum_by_text(shingles.weights)
@@ -102,7 +103,7 @@ def spanning_links(shingles: Shingles, classes: np.ndarray, threshold: float) ->
     offsets = np.searchsorted(shingles.owner, np.arange(shingles.count + 1))
     entries, own_weights, links = np.flatnonzero(shared), np.zeros(len(holders)), []
     while waiting.any():
-        root = classes[waiting.argmax()]
+        root = classes[waiting].min()
         reached, frontier = [root], []
         while len(reached) or (frontier and len(entries)):
             if len(reached):

@@ -6,6 +6,7 @@ others, 2016). So however large a class is, its first member is linked from outs
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,26 @@ _MERGED = "a long, b long, class_id long, settled boolean"
 
 
 def link_classes(links: DataFrame, part_links: int = 500_000) -> DataFrame:
-    """For links between the ids `a` and `b`, each linked `doc_id` and as `class_id` the least that it leads to."""
+    """For links between the ids `a` and `b`, each linked `doc_id` and as `class_id` the least that it leads to.
+
+    Any number of links may share their lesser end, as those from copies to their original do. They are first
+    merged in the parts of their greater ends alone, so that they never meet in the task of the shared one.
+    """
     parts = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / part_links))
-    ends = ", ".join(f"pmod({end}, {_PRIME}) * {_SCATTER} % {_PRIME} * {parts} div {_PRIME}" for end in "ab")
+    links = _merge_in_parts(links, ["greatest(a, b)"], parts)
     while True:
-        dealt = links.selectExpr("a", "b", f"explode(array_distinct(array({ends}))) AS part").groupBy("part")
-        links = pin(dealt.applyInArrow(lambda own: _merged(own, parts), _MERGED))
+        links = _merge_in_parts(links, ["a", "b"], parts)
         if links.where("NOT settled").isEmpty():
             return links.where("class_id IS NOT NULL").selectExpr("a AS doc_id", "class_id")
 
 
+def _merge_in_parts(links: DataFrame, ends: Sequence[str], parts: int) -> DataFrame:
+    """Send each link to the parts of the given `ends`, and merge what meets there."""
+    homes = ", ".join(f"pmod({end}, {_PRIME}) * {_SCATTER} % {_PRIME} * {parts} div {_PRIME}" for end in ends)
+    dealt = links.selectExpr("a", "b", f"explode(array_distinct(array({homes}))) AS part").groupBy("part")
+    return pin(dealt.applyInArrow(lambda own: _merged(own, parts), _MERGED))
+
+
 def _merged(links: pa.Table, parts: int) -> pa.Table:
     """A new link from each id, with the `class_id` so far if the id is of this part.
 

@@ -9,7 +9,7 @@ import pytest
 
 from rackwatch.llm import near_duplicates
 from rackwatch.llm.dart_minhash import Shingles, signatures, spanning_links
-from rackwatch.llm.link_classes import link_classes
+from rackwatch.llm.link_classes import _merged, link_classes
 from rackwatch.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from tests.builders import frame
 from tests.llm import brute_force
@@ -49,6 +49,22 @@ def test_long_chains_and_large_stars_become_classes_across_many_parts(spark):
     assert sorted(tuples(link_classes(frame(spark, links, "a long, b long"), 100))) == sorted(expected.items())
 
 
+def test_no_task_gets_all_links_of_a_large_group_of_copies(spark, monkeypatch):
+    def within_bounds(links, parts):
+        if len(links) > 1000:
+            raise MemoryError(f"{len(links)} links in one task")
+        return _merged(links, parts)
+
+    monkeypatch.setattr("rackwatch.llm.link_classes._merged", within_bounds)
+    star = spark.range(1, 10_000).selectExpr("0L AS a", "id AS b")
+    assert tuples(link_classes(star, part_links=500).groupBy("class_id").count()) == [(0, 10_000)]
+
+
+def test_links_start_from_the_least_class_wherever_it_stands():
+    shingles = Likeness().shingles(pa.array([prose(1, 100)] * 3))
+    assert spanning_links(shingles, np.array([9, 2, 5]), 0.8) == [(2, 5), (2, 9)]
+
+
 def test_classes_are_those_of_comparing_every_pair(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_TILES_PER_RELAY", 2)
     chain = [edited(prose(7, 200), *range(10, 10 * step, 10)) for step in range(1, 20, 2)]
