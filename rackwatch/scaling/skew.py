@@ -31,6 +31,7 @@ _UNKNOWN_BYTES = 2**63 - 1
 _LONGEST_NAMED_KEY = 256
 # About what one reading takes in a Parquet file.
 _STORED_ROW_BYTES = 32
+_PIECE = "_piece_of_key"
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """An inner, left, semi or anti join with a table that has at most one row per key.
 
     Where there are enough rows for skew to hurt, the table is broadcast if its measured size allows.
-    Otherwise only its rows for the heavy keys are, and the light keys meet in a shuffle.
+    Otherwise the light keys meet in a shuffle, and the heavy ones are joined apart.
     """
     if is_small(rows):
         return rows.join(lookup, list(keys), how)
@@ -134,8 +135,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(lookup, list(keys), how)
     light, heavy = rows.where(f"NOT {heavy_keys.condition}"), rows.where(heavy_keys.condition)
     alike = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    for_heavy_keys = F.broadcast(alike.where(heavy_keys.condition))
-    return light.join(lookup, list(keys), how).unionByName(heavy.join(for_heavy_keys, list(keys), how))
+    of_heavy_keys = _join_heavy_keys(heavy, alike.where(heavy_keys.condition), keys, how)
+    return light.join(lookup, list(keys), how).unionByName(of_heavy_keys)
+
+
+def _join_heavy_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The lookup has few rows, but they may be long. Then each key is dealt into pieces, which all get its row."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    pieces = shuffle_tasks(rows.sparkSession)
+    # A row's piece follows from its content, so that a repeated task deals it out the same way.
+    dealt = rows.withColumn(_PIECE, F.expr(f"pmod(xxhash64(string(struct(*))), {pieces})"))
+    copies = lookup.withColumn(_PIECE, F.expr(f"explode(sequence(0L, {pieces - 1}))"))
+    return dealt.join(copies.hint("merge"), [*keys, _PIECE], how).drop(_PIECE)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

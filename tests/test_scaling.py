@@ -89,6 +89,18 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_other(spark, skewed, as_
     assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("long_key", "broadcasts"), [("light", True), ("heavy", False)])
+def test_the_row_of_a_heavy_key_is_broadcast_only_if_it_is_short(spark, as_if_huge, capsys, long_key, broadcasts):
+    rows = spark.range(400).selectExpr("if(id < 390, 'heavy', 'light') AS key", "map('number', id) AS details")
+    notes = [(key, "x" * (2000 if key == long_key else 1)) for key in ("heavy", "light")]
+    spark.conf.set(MAX_BROADCAST_BYTES, "1000")
+    joined = join_lookup(rows, frame(spark, notes, "key string, note string"), ["key"])
+
+    joined.explain(extended=True)
+    assert ("strategy=broadcast" in capsys.readouterr().out) == broadcasts
+    assert sorted(joined.groupBy("key", "note").count().collect()) == [(*notes[0], 390), (*notes[1], 10)]
+
+
 def test_medians_are_exact(skewed, at_any_scale):
     groups = {key: [value for k, _, value in skewed_rows() if k == key and value is not None] for key in "abcdef"}
     expected = {key: statistics.median(values) for key, values in groups.items()}
