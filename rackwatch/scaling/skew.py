publish_in_server_order: number a large batch in two passes

Symptom: A large batch with a flooding server was read and validated three times before its records were written to the topic.
Evidence: On 2,225,719 readings, three stages each scanned all of them: a sample for heavy partitions, a count of their slices, and the shuffle. A micro-batch cannot be pruned, so each read every column.
Fix: Count the rows of each partition and slot of time once, and number each slot from the total before it. Only a slot that is heavy by itself is still sampled and cut. Small batches keep their plan, and offsets are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1358 -> 876 s, shuffle 4.41 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 4.13 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 6267 -> 3961 s, shuffle 28.17 -> 28.55 GB, spill 0.00 -> 0.00 GB, read 29.26 -> 25.27 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1386 -> 1013 s, shuffle 4.51 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.12 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -107,6 +107,11 @@ def heavy_keys_in(sample: DataFrame, keys: Sequence[str], rate: float) -> HeavyK
     return HeavyKeys(f"({condition})", sum(heavy.values()) / rate)
 
 
+def is_heavy(spark: SparkSession, rows: int, rows_in_all: int) -> bool:
+    """Whether a key is heavy, where its rows have been counted and need no sample."""
+    return rows >= _setting(spark, MIN_HEAVY_ROWS) and rows * shuffle_tasks(spark) > rows_in_all
+
+
 def pieces_for(spark: SparkSession, rows: float) -> int:
     """Into how many pieces to cut heavy rows. Pieces are hashed to tasks, so several per task even out the load."""
     well_below_heavy = math.ceil(16 * rows / _setting(spark, MIN_HEAVY_ROWS))

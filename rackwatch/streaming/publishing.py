@@ -3,21 +3,26 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackwatch.functions.sql import columns
+from rackwatch.functions.sql import columns, named
+from rackwatch.functions.times import DAY, MINUTE, slot_start
 from rackwatch.operators.decoding import encode_incident_events, encode_readings
-from rackwatch.scaling.skew import spread
+from rackwatch.scaling.skew import is_heavy, is_small, shuffle_tasks, spread
 from rackwatch.scaling.timeline import Timeline, total
 from rackwatch.schema import INCIDENT_TOPIC, READING_FIELDS, RECORD_KEY, TELEMETRY_TOPIC
 from rackwatch.sinks.notes import Notes, fixed_number
 from rackwatch.sinks.tables import AppendTable, by_date
-from rackwatch.storage import Folder
+from rackwatch.storage import Folder, pin
 from rackwatch.streaming.jobs import StreamJob, into_tables
 
 _DEFAULT_PARTITIONS = 64
+_SLOT_KEY = ("partition_id", "_slot")
+# Slots of time are divided once more for each so many shuffle tasks, so that they stay small on a larger cluster.
+_TASKS_PER_DIVISION = 256
 
 
 @dataclass(frozen=True)
@@ -36,11 +41,22 @@ class Publishing:
 class Publisher:
     """Appends each batch to the table that stands for a topic, after the offsets that are taken.
 
-    Offsets are a running count along each partition. That of a flooding key is counted in slices by many tasks.
+    Offsets are a running count along each partition. A large batch is counted in slots of time, which spreads a
+    flooding key over many tasks. A `slot` should be long enough for many records; no offset depends on it.
     """
 
-    def __init__(self, rows: DataFrame, source_id: str, encode: Callable, folder: Folder, name: str, how: Publishing):
-        self._source_id, self._encode, self._how = source_id, encode, how
+    def __init__(
+        self,
+        rows: DataFrame,
+        source_id: str,
+        encode: Callable,
+        folder: Folder,
+        name: str,
+        how: Publishing,
+        slot: timedelta = MINUTE,
+    ):
+        self._source_id, self._encode, self._how, self._slot = source_id, encode, how, slot
+        self._order = ("event_time", source_id)
         self._partitions = fixed_number(folder, "partitions", how.partitions, _DEFAULT_PARTITIONS)
         self._ends = Notes(folder / "_next_offsets")
         placed = rows.withColumns(columns(partition_id="0L", msg_offset="0L"))
@@ -52,7 +68,10 @@ class Publisher:
         starts = self._ends.read(batch_id - 1).get("next_offsets", [0] * self._partitions)
         start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("partition_id")]
         keyed = rows.withColumns(columns(partition_id=f"pmod(xxhash64(server_id), {self._partitions})"))
-        counted = Timeline.of(keyed, ["partition_id"], ["event_time", self._source_id]).scan(place=total("1")).rows()
+        if is_small(keyed):
+            counted = Timeline.of(keyed, ["partition_id"], self._order).scan(place=total("1")).rows()
+        else:
+            counted = self._counted_in_slots(keyed)
         self.topic.append(self._encoded(spread(counted.withColumn("msg_offset", start + F.col("place") - 1))), batch_id)
 
         records = self.topic.read_batch(batch_id)
@@ -63,6 +82,25 @@ class Publisher:
                 self._how.send(wave)
         self._ends.write(batch_id, {"next_offsets": [offset + added.get(n, 0) for n, offset in enumerate(starts)]})
 
+    def _counted_in_slots(self, keyed: DataFrame) -> DataFrame:
+        """Give each row its `place` in its partition. One pass counts the slots, and a second numbers their rows."""
+        spark = keyed.sparkSession
+        length = self._slot / (1 + shuffle_tasks(spark) // _TASKS_PER_DIVISION)
+        slotted = keyed.withColumns(columns(_slot=slot_start("event_time", length)))
+        slots = pin(slotted.groupBy(*_SLOT_KEY).count())
+        fullest, in_all = slots.agg(*named(fullest="max(count)", in_all="sum(count)")).first()
+
+        # Each slot gets one more row, with the number of records before it. Having no time, that row comes first.
+        ends = Timeline.of(slots, ["partition_id"], ["_slot"]).scan(up_to=total("count")).rows()
+        earlier = ends.selectExpr(*_SLOT_KEY, "up_to - count AS _earlier")
+        rows = slotted.unionByName(earlier, allowMissingColumns=True)
+        if is_heavy(spark, fullest or 0, in_all or 0):
+            # A stuck clock or a burst has filled a slot, which has to be cut further.
+            timeline = Timeline.of(rows, _SLOT_KEY, self._order)
+        else:
+            timeline = Timeline(rows, _SLOT_KEY, self._order)
+        return timeline.scan(place=total("coalesce(_earlier, 1)")).rows().where("_earlier IS NULL")
+
     def _encoded(self, placed: DataFrame) -> DataFrame:
         return self._encode(placed, keep=[self._source_id, *RECORD_KEY])
 
@@ -81,7 +119,7 @@ def telemetry_topic_job(readings: DataFrame, folder: Folder, how: Publishing = P
 
 def incident_topic_job(events: DataFrame, folder: Folder, how: Publishing = Publishing()) -> StreamJob:
     """Publish a stream of logged events, each `event_id` once. Copies are sought only among events of the same day."""
-    publisher = Publisher(events, "event_id", encode_incident_events, folder, INCIDENT_TOPIC, how)
+    publisher = Publisher(events, "event_id", encode_incident_events, folder, INCIDENT_TOPIC, how, slot=DAY)
     seen = AppendTable(folder / "seen_events", events.schema, by_date("event_time", gather=True))
 
     def write(batch: DataFrame, batch_id: int) -> None:

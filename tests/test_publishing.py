@@ -4,11 +4,15 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from rackwatch.operators.decoding import encode_readings
 from rackwatch.plans.ingestion import publish_in_server_order
 from rackwatch.schema import TELEMETRY_TOPIC
 from rackwatch.sinks.topics import event_sink
-from rackwatch.streaming.publishing import Publishing, telemetry_topic_job
+from rackwatch.sources.tables import StoredTables
+from rackwatch.storage import pin
+from rackwatch.streaming.publishing import Publisher, Publishing, telemetry_topic_job
 from tests.builders import logged_event, reading, write_tables
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.streams import Runs, crash_after_writing
@@ -60,6 +64,40 @@ def test_a_rerun_publishes_only_new_rows_after_the_old_ones(spark, tmp_path, fol
         publishing(partitions=3).restart()
 
 
+def publisher_of(rows, folder):
+    return Publisher(rows, "reading_id", encode_readings, folder, TELEMETRY_TOPIC, Publishing(partitions=3))
+
+
+def test_a_large_batch_with_a_flooding_server_is_read_twice(spark, tmp_path, folder, as_if_huge):
+    readings = [reading(10 * n, server_id=server) for n in range(100) for server in ("SRV001", f"other {n % 10}")]
+    telemetry = StoredTables(spark, write_tables(tmp_path, telemetry=readings)).read("telemetry")
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = telemetry.where(F.udf(lambda _: rows_read.add(1) is None, "boolean").asNondeterministic()("reading_id"))
+
+    publisher_of(telemetry, folder)(counted, 0)
+    assert rows_read.value == 2 * len(readings)
+
+
+@pytest.mark.parametrize("stuck", [0, 200], ids=["running clocks", "a stuck clock"])
+def test_offsets_have_no_gaps_despite_nulls_copies_and_empty_batches(spark, tmp_path, folder, as_if_huge, stuck):
+    servers = ["SRV001", "A", "B", "", None]
+    readings = [reading(25 * n, server_id=server) for n in range(20) for server in servers]
+    readings += [reading(server_id=server) | {"event_time": None} for server in servers]
+    readings += [reading() | {"event_time": None, "reading_id": None}, reading(60) | {"reading_id": None}]
+    readings += readings[::7] + [reading(90) for _ in range(stuck)]
+    schema = StoredTables(spark, write_tables(tmp_path, telemetry=[reading()])).read("telemetry").schema
+    telemetry = pin(spark.createDataFrame(readings[::-1], schema))
+
+    publisher = publisher_of(telemetry, folder)
+    for batch_id, batch in enumerate([telemetry, telemetry.where("reading_id < 0"), telemetry]):
+        publisher(batch, batch_id)
+
+    both = telemetry.selectExpr("*", "explode(array(0, 2)) AS batch", "pmod(xxhash64(server_id), 3) AS partition_id")
+    offset = "row_number() OVER (PARTITION BY partition_id ORDER BY batch, event_time, reading_id) - 1"
+    published = publisher.topic.read().select("partition_id", "msg_offset", "reading_id")
+    assert sorted(published.collect()) == sorted(both.selectExpr("partition_id", offset, "reading_id").collect())
+
+
 def test_the_console_says_how_many_events_it_leaves_out(spark, capsys):
     event_sink("console:25")(spark.range(100, 130))
     shown = capsys.readouterr().out
