publish_telemetry_topic: take the next offsets from the slot counts

Symptom: After writing a large batch, the publisher read all of its records back only to learn where each partition ends.
Evidence: On 2,225,719 readings, one stage scanned the 2,183,631 records just written to count them by partition, although the counts by slot already hold those totals.
Fix: Add up the slot counts by partition in the job that looks for a heavy slot. A small batch, and one that was stored before a failure, is still counted from its stored records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 894 -> 577 s, shuffle 1.34 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.41 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4571 -> 2322 s, shuffle 8.08 -> 8.23 GB, spill 0.00 -> 0.00 GB, read 24.52 -> 20.56 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 955 -> 565 s, shuffle 1.37 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 3.38 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.functions.sql import columns, named
@@ -67,39 +67,51 @@ class Publisher:
             return
         starts = self._ends.read(batch_id - 1).get("next_offsets", [0] * self._partitions)
         start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("partition_id")]
-        keyed = rows.withColumns(columns(partition_id=f"pmod(xxhash64(server_id), {self._partitions})"))
-        if is_small(keyed):
-            counted = Timeline.of(keyed, ["partition_id"], self._order).scan(place=total("1")).rows()
-        else:
-            counted = self._counted_in_slots(keyed)
-        self.topic.append(self._encoded(spread(counted.withColumn("msg_offset", start + F.col("place") - 1))), batch_id)
+        # After a failure it is the stored records that count, for the source may have lost some of them since.
+        added = None if self.topic.has_batch(batch_id) else self._append(rows, start, batch_id)
 
         records = self.topic.read_batch(batch_id)
-        added = dict(records.groupBy("partition_id").count().take(self._partitions))
+        if added is None:
+            added = dict(records.groupBy("partition_id").count().take(self._partitions))
         if self._how.send:
             placed = records.withColumn("place", F.col("msg_offset") - start)
             for wave in self._waves(placed, max(added.values(), default=0)):
                 self._how.send(wave)
         self._ends.write(batch_id, {"next_offsets": [offset + added.get(n, 0) for n, offset in enumerate(starts)]})
 
-    def _counted_in_slots(self, keyed: DataFrame) -> DataFrame:
-        """Give each row its `place` in its partition. One pass counts the slots, and a second numbers their rows."""
+    def _append(self, rows: DataFrame, start: Column, batch_id: int) -> dict[int, int] | None:
+        """Store the rows as records. Returns how many each partition got, if they were counted on the way."""
+        keyed = rows.withColumns(columns(partition_id=f"pmod(xxhash64(server_id), {self._partitions})"))
+        if is_small(keyed):
+            counted, added = Timeline.of(keyed, ["partition_id"], self._order).scan(place=total("1")).rows(), None
+        else:
+            counted, added = self._counted_in_slots(keyed)
+        self.topic.append(self._encoded(spread(counted.withColumn("msg_offset", start + F.col("place") - 1))), batch_id)
+        return added
+
+    def _counted_in_slots(self, keyed: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+        """The rows with their `place` in their partition, and the number of rows of each partition.
+
+        One pass counts the slots, and a second numbers their rows.
+        """
         spark = keyed.sparkSession
         length = self._slot / (1 + shuffle_tasks(spark) // _TASKS_PER_DIVISION)
         slotted = keyed.withColumns(columns(_slot=slot_start("event_time", length)))
         slots = pin(slotted.groupBy(*_SLOT_KEY).count())
-        fullest, in_all = slots.agg(*named(fullest="max(count)", in_all="sum(count)")).first()
+        by_partition = slots.groupBy("partition_id").agg(*named(rows="sum(count)", fullest_slot="max(count)"))
+        sizes = by_partition.take(self._partitions)
+        added = {size.partition_id: size.rows for size in sizes}
 
         # Each slot gets one more row, with the number of records before it. Having no time, that row comes first.
         ends = Timeline.of(slots, ["partition_id"], ["_slot"]).scan(up_to=total("count")).rows()
         earlier = ends.selectExpr(*_SLOT_KEY, "up_to - count AS _earlier")
         rows = slotted.unionByName(earlier, allowMissingColumns=True)
-        if is_heavy(spark, fullest or 0, in_all or 0):
+        if is_heavy(spark, max((size.fullest_slot for size in sizes), default=0), sum(added.values())):
             # A stuck clock or a burst has filled a slot, which has to be cut further.
             timeline = Timeline.of(rows, _SLOT_KEY, self._order)
         else:
             timeline = Timeline(rows, _SLOT_KEY, self._order)
-        return timeline.scan(place=total("coalesce(_earlier, 1)")).rows().where("_earlier IS NULL")
+        return timeline.scan(place=total("coalesce(_earlier, 1)")).rows().where("_earlier IS NULL"), added
 
     def _encoded(self, placed: DataFrame) -> DataFrame:
         return self._encode(placed, keep=[self._source_id, *RECORD_KEY])

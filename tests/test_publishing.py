@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from rackwatch.operators.decoding import encode_readings
 from rackwatch.plans.ingestion import publish_in_server_order
 from rackwatch.schema import TELEMETRY_TOPIC
+from rackwatch.sinks.notes import Notes
 from rackwatch.sinks.topics import event_sink
 from rackwatch.sources.tables import StoredTables
 from rackwatch.storage import pin
 from rackwatch.streaming.publishing import Publisher, Publishing, telemetry_topic_job
-from tests.builders import logged_event, reading, write_tables
+from tests.builders import logged_event, reading, series, write_tables
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from tests.streams import Runs, crash_after_writing
+from tests.streams import Runs, column, crash_after_writing
 
 RANKS = """
 SELECT 'server_telemetry' AS topic, reading_id AS source_id,
@@ -64,8 +65,8 @@ def test_a_rerun_publishes_only_new_rows_after_the_old_ones(spark, tmp_path, fol
         publishing(partitions=3).restart()
 
 
-def publisher_of(rows, folder):
-    return Publisher(rows, "reading_id", encode_readings, folder, TELEMETRY_TOPIC, Publishing(partitions=3))
+def publisher_of(rows, folder, partitions=3, **how):
+    return Publisher(rows, "reading_id", encode_readings, folder, TELEMETRY_TOPIC, Publishing(partitions, **how))
 
 
 def test_a_large_batch_with_a_flooding_server_is_read_twice(spark, tmp_path, folder, as_if_huge):
@@ -98,6 +99,27 @@ def test_offsets_have_no_gaps_despite_nulls_copies_and_empty_batches(spark, tmp_
     assert sorted(published.collect()) == sorted(both.selectExpr("partition_id", offset, "reading_id").collect())
 
 
+def test_a_large_batch_is_not_read_back_for_the_next_offsets(spark, tmp_path, folder, as_if_huge, monkeypatch):
+    telemetry = StoredTables(spark, write_tables(tmp_path, telemetry=series(range(100)))).read("telemetry")
+    publisher = publisher_of(telemetry, folder, partitions=1)
+    read_batch, refuse = publisher.topic.read_batch, "assert_true(msg_offset < 0, 'read back') IS NULL"
+    monkeypatch.setattr(publisher.topic, "read_batch", lambda batch_id: read_batch(batch_id).where(refuse))
+
+    publisher(telemetry, 0)
+    assert Notes(folder / "_next_offsets").read(0) == {"next_offsets": [100]}
+
+
+def test_offsets_go_on_after_the_stored_records_if_a_replay_has_fewer(spark, tmp_path, folder, as_if_huge):
+    telemetry = StoredTables(spark, write_tables(tmp_path, telemetry=series(range(100)))).read("telemetry")
+    sent = []
+    publisher = publisher_of(telemetry, folder, partitions=1, send=lambda wave: sent.extend(column(wave, "msg_offset")))
+    with crash_after_writing(TELEMETRY_TOPIC):
+        publisher(telemetry, 0)
+    publisher(telemetry.where("cpu_utilization >= 50"), 0)
+    publisher(telemetry, 1)
+    assert column(publisher.topic.read(), "msg_offset") == sent == list(range(200))
+
+
 def test_the_console_says_how_many_events_it_leaves_out(spark, capsys):
     event_sink("console:25")(spark.range(100, 130))
     shown = capsys.readouterr().out
