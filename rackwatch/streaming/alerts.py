@@ -95,7 +95,8 @@ class IncidentDetector:
             readings = readings.unionByName(self._waiting.read_batch(last.waiting_in))
         if hold_back:
             mark = None if arrived is None else arrived - micros(hold_back)
-            is_due = "false" if mark is None else f"unix_micros(event_time) <= {mark}"
+            # A comparison of the bare column lets Parquet skip held readings that are all due.
+            is_due = "false" if mark is None else f"event_time <= timestamp_micros({mark})"
             self._waiting.replace(readings.where(f"NOT {is_due}"), step.number)
             readings, clock = readings.where(is_due), None if None in (clock, mark) else min(clock, mark)
         self._detect(last, step, readings, clock)

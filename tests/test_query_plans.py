@@ -11,8 +11,10 @@ from rackwatch.operators.validation import valid_readings
 from rackwatch.plans import alert_tuning, alerting, data_quality, ingestion, sensor_health, windows
 from rackwatch.rules import DEFAULT_RULES
 from rackwatch.scaling.skew import MIN_HEAVY_ROWS
+from rackwatch.sinks.tables import CurrentTable
 from rackwatch.sources.tables import StoredTables
-from tests.builders import series, write_tables
+from rackwatch.streaming.alerts import LIVE_ALERTS, IncidentDetector
+from tests.builders import frame, series, write_tables
 
 
 @pytest.fixture
@@ -80,6 +82,21 @@ def test_the_filter_for_a_flooding_server_reaches_the_parquet_scan(spark, tmp_pa
     assert "EqualTo(server_id,SRV001)" in capsys.readouterr().out
 
 
+def test_the_mark_reaches_the_parquet_scan_of_held_readings(spark, folder, monkeypatch, capsys):
+    replace = CurrentTable.replace
+
+    def explained(table, rows, batch_id):
+        if table.folder.path.endswith("held_back_readings"):
+            rows.explain("formatted")
+        replace(table, rows, batch_id)
+
+    monkeypatch.setattr(CurrentTable, "replace", explained)
+    detector = IncidentDetector(frame(spark, series([40])), folder, LIVE_ALERTS, ["reading_id"])
+    for batch_id in range(2):
+        detector(frame(spark, series([40], since=600 * batch_id)), batch_id)
+    assert "GreaterThan(event_time," in capsys.readouterr().out
+
+
 def test_readings_are_added_up_before_they_are_copied_into_sliding_windows(plan_of):
     plan = steps(plan_of(windows.rack_thermal_windows))
     assert plan.index("HashAggregate") < plan.index("Exchange") < plan.index("Expand")
