@@ -17,6 +17,6 @@ def valid_timeline(unvalidated: DataFrame, order: Sequence[str] = STORED_ORDER)
     return by_server(unvalidated, order).apply(valid_readings)
 
 
-def by_server(readings: Readings, order: Sequence[str] = STORED_ORDER) -> Timeline:
+def by_server(readings: Readings, order: Sequence[str] = STORED_ORDER, sample: DataFrame | None = None) -> Timeline:
     """A timeline is taken as it is, with its own order."""
-    return readings if isinstance(readings, Timeline) else Timeline.of(readings, ["server_id"], order)
+    return readings if isinstance(readings, Timeline) else Timeline.of(readings, ["server_id"], order, sample)

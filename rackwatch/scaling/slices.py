@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from rackwatch.functions.sql import listed, literal, struct_of
 from rackwatch.scaling.skew import HeavyKeys, heavy_keys_in, is_small, key_hash, pieces_for, probe_rate
+from rackwatch.storage import pin
 
 # Slices that each hold this many rows of the sample differ in size by about a tenth.
 _SAMPLED_PER_SLICE = 100
@@ -25,13 +26,24 @@ class Slicing:
     number: str
 
 
-def find_slicing(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:
-    """How to cut the heavy keys of `frame`, or None if it has none. Without keys, all of it is cut."""
+def take_sample(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Draw the sample of a large frame now, in one pass over all of its rows."""
+    return pin(frame.select(*keys, *order).sample(probe_rate(frame), seed=0))
+
+
+def find_slicing(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame | None = None
+) -> Slicing | None:
+    """How to cut the heavy keys of `frame`, or None if it has none. Without keys, all of it is cut.
+
+    With a `sample` from `take_sample`, filtered as `frame` has been since, `frame` itself is not read.
+    """
     small = is_small(frame)
     if small and keys:
         return None
     rate = 1.0 if small else probe_rate(frame)
-    sample = frame.select(*keys, *order).sample(rate, seed=0).persist()
+    if sample is None:
+        sample = frame.select(*keys, *order).sample(rate, seed=0).persist()
     try:
         heavy = heavy_keys_in(sample, keys, rate) if keys else HeavyKeys("true", sample.count() / rate)
         if heavy is None:

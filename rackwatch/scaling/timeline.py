@@ -106,13 +106,15 @@ class Timeline:
     cut_rows: DataFrame | None = None
 
     @classmethod
-    def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+    def of(
+        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame | None = None
+    ) -> "Timeline":
         """Order `frame`. Without keys all of it is one timeline, which is always sliced.
 
         A large frame is read more than once and must give the same rows each time. Make it
-        `reusable` if it might not, or if it is costly to compute.
+        `reusable` if it might not, or if it is costly to compute. A `sample` from `take_sample` saves one pass.
         """
-        slicing = find_slicing(frame, keys, order)
+        slicing = find_slicing(frame, keys, order, sample)
         if slicing is None:
             return cls(frame, tuple(keys), tuple(order))
         return cls(frame.withColumn(_SLICE, F.expr(slicing.number)), tuple(keys), tuple(order), slicing.is_cut)

@@ -11,13 +11,16 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
+from rackwatch.functions.sql import named
 from rackwatch.functions.times import MINUTE, from_micros, micros
 from rackwatch.operators.arrivals import arrival_field, trusted_time
 from rackwatch.operators.incidents import trace_incidents
 from rackwatch.operators.ordering import by_server
 from rackwatch.rules import rule_inputs
+from rackwatch.scaling.skew import is_small
+from rackwatch.scaling.slices import take_sample
 from rackwatch.schema import READING_FIELDS
 from rackwatch.sinks.tables import CurrentTable
 from rackwatch.storage import Folder, scratch_scope
@@ -36,7 +39,7 @@ class IncidentDetector:
     """
 
     def __init__(self, readings: DataFrame, folder: Folder, settings: AlertSettings, ids: Sequence[str]):
-        self._settings, self._ids = settings, ids
+        self._settings, self._order = settings, ["event_time", *ids]
         # Readings that wait keep all of their metrics, because the next run may bring other rules.
         self._fields = [*ids, *(READING_FIELDS if settings.hold_back else rule_inputs(settings.rules))]
         arrival = arrival_field(readings) if settings.hold_back or settings.clock_lead is not None else None
@@ -79,31 +82,45 @@ class IncidentDetector:
 
     def _advance(self, last: Step, readings: DataFrame, batch_id: int, hold_back: timedelta) -> None:
         step = replace(self._ledger.step_after(last), batch_id=batch_id, waiting_in=None)
-        is_valid = "is_valid" if "is_valid" in readings.columns else "true"
-        arrived = None
+        arrived = sample = None
         if self._settings.timeout or hold_back:
-            times = f"if({is_valid}, {trusted_time(readings, self._settings.clock_lead)}, NULL)"
-            arrivals = arrival_field(readings) or times
-            newest, arrived = readings.selectExpr(f"unix_micros(max({times}))", f"unix_micros(max({arrivals}))").first()
+            newest, arrived, sample = self._look_over(last, readings)
             step = replace(step, newest=max({last.newest, newest} - {None}, default=None))
         if hold_back:
             step = replace(step, waiting_in=step.number, released_at=arrived)
         self._ledger.begin(step)
 
-        readings, clock = readings.where(is_valid).select(self._fields), step.newest
-        if last.waiting_in is not None:
-            readings = readings.unionByName(self._waiting.read_batch(last.waiting_in))
+        readings, clock = self._unjudged(last, readings), step.newest
         if hold_back:
             mark = None if arrived is None else arrived - micros(hold_back)
             # A comparison of the bare column lets Parquet skip held readings that are all due.
             is_due = "false" if mark is None else f"event_time <= timestamp_micros({mark})"
             self._waiting.replace(readings.where(f"NOT {is_due}"), step.number)
             readings, clock = readings.where(is_due), None if None in (clock, mark) else min(clock, mark)
-        self._detect(last, step, readings, clock)
-
-    def _detect(self, last: Step, step: Step, readings: DataFrame, clock: int | None) -> None:
+            sample = None if sample is None else sample.where(is_due)
+        self._detect(last, step, readings, clock, sample)
+
+    def _look_over(self, last: Step, readings: DataFrame) -> tuple[int | None, int | None, DataFrame | None]:
+        """The newest time and arrival of a batch. Of a large one, the same pass takes the sample for heavy servers."""
+        times = f"if({_is_valid(readings)}, {trusted_time(readings, self._settings.clock_lead)}, NULL)"
+        arrivals = arrival_field(readings) or times
+        maxima = named(newest=f"unix_micros(max({times}))", arrived=f"unix_micros(max({arrivals}))")
+        if is_small(self._unjudged(last, readings)):
+            return *readings.select(maxima).first(), None
+        seen = Observation()
+        sample = take_sample(self._unjudged(last, readings.observe(seen, *maxima)), ["server_id"], self._order)
+        return seen.get["newest"], seen.get["arrived"], sample
+
+    def _unjudged(self, last: Step, readings: DataFrame) -> DataFrame:
+        """The valid readings of a batch, and those that the last step held back."""
+        valid = readings.where(_is_valid(readings)).select(self._fields)
+        return valid if last.waiting_in is None else valid.unionByName(self._waiting.read_batch(last.waiting_in))
+
+    def _detect(
+        self, last: Step, step: Step, readings: DataFrame, clock: int | None, sample: DataFrame | None = None
+    ) -> None:
         trace = trace_incidents(
-            by_server(readings, ["event_time", *self._ids]),
+            by_server(readings, self._order, sample),
             self._settings.rules,
             timeout=self._settings.timeout,
             clock=from_micros(clock),
@@ -130,3 +147,7 @@ def alert_job(
         job.claim_folder()
         detector.start_from(history)
     return job
+
+
+def _is_valid(readings: DataFrame) -> str:
+    return "is_valid" if "is_valid" in readings.columns else "true"

@@ -4,16 +4,18 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from rackwatch.operators.incident_views import current_states, incident_events, incident_records
 from rackwatch.operators.incidents import trace_incidents
+from rackwatch.operators.validation import with_verdict
 from rackwatch.operators.windows import STANDARD_REPORTS
 from rackwatch.plans.alerting import incident_replay_numbered, incident_stream_restart
 from rackwatch.rules import DEFAULT_RULES, SILENCE
 from rackwatch.schema import CLOSED, OPENED, RECOVERY_STARTED
 from rackwatch.sources.tables import StoredTables
 from rackwatch.streaming.alert_ledger import AlertSettings, live_states, sweep_incidents
-from rackwatch.streaming.alerts import alert_job
+from rackwatch.streaming.alerts import IncidentDetector, alert_job
 from rackwatch.streaming.monitor import monitor_job
 from tests.builders import at, frame, payload, reading, record, series, write_tables
 from tests.compare import assert_same_rows, rows_of
@@ -81,6 +83,28 @@ def test_held_back_readings_wait_for_a_straggler_between_them(alerting):
     assert column(job.read("incident_events"), "reading_id") == [confirmation["reading_id"]]
 
 
+def test_a_large_delivery_from_a_flooding_server_is_read_three_times(spark, tmp_path, folder, as_if_huge):
+    """Once for its mark and its heavy servers, once for what has to wait, and once for what is due."""
+    telemetry = StoredTables(spark, write_tables(tmp_path, telemetry=series([95, 95, 60, 60] * 25))).read("telemetry")
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = telemetry.where(F.udf(lambda _: rows_read.add(1) is None, "boolean").asNondeterministic()("reading_id"))
+
+    IncidentDetector(telemetry, folder, AlertSettings(hold_back=timedelta(seconds=30)), ["reading_id"])(counted, 0)
+    assert rows_read.value == 3 * 100
+
+
+def test_invalid_readings_move_the_mark_and_unknown_arrivals_do_not(spark, tmp_path, folder, at_any_scale):
+    settings = AlertSettings(DEFAULT_RULES[:1], hold_back=timedelta(seconds=30))
+    runs = Runs(spark, tmp_path, "telemetry", lambda stream: alert_job(with_verdict(stream), folder, settings))
+    (spike,) = series([95], received_at=None)
+    for delivery in ([], [spike, spike, reading(900, received_at=None)]):
+        assert runs.deliver(delivery, flush=False).read("incident_events").isEmpty()
+
+    job = runs.deliver([reading(30, server_id=None), reading(20, event_time=None)], flush=False)
+    events = job.read("incident_events").select("reading_id", "event_type", "released_at")
+    assert rows_of(events) == [{"reading_id": spike["reading_id"], "event_type": OPENED, "released_at": at(30)}]
+
+
 def test_what_is_held_back_counts_when_a_run_ends_even_if_that_crashes(alerting):
     runs, readings = alerting(hold_back=timedelta(seconds=30)), series([95, 95])
     job = runs.deliver(readings, flush=False)
